@@ -141,8 +141,9 @@ def coincident_peak(readings: DataFrame, meters: DataFrame) -> DataFrame:
             F.max("fleet_kw").alias("fleet_kw"),
         )
     )
+    # There is one peak per calendar day, whatever the size of the fleet.
     return (
-        customers.join(peaks, "peak_ts")
+        customers.join(F.broadcast(peaks), "peak_ts")
         .selectExpr("day", "customer_code", "peak_ts", "fleet_kw", "round(kw, 2) AS customer_kw")
         .withColumn("share", F.expr("if(fleet_kw > 0, customer_kw / fleet_kw, NULL)"))
     )

@@ -45,7 +45,7 @@ def balance_checks(readings: DataFrame) -> DataFrame:
     checks = f"stack({len(rules)}, {', '.join(rules)}) AS (rule, difference, allowed)"
     return (
         readings.selectExpr(*READING_KEY, checks)
-        .withColumn("difference", round_ingest("difference"))
+        .withColumn("difference", round_ingest(F.col("difference")))
         .where("abs(difference) > allowed")
         .drop("allowed")
     )

@@ -59,9 +59,12 @@ def parse_items(body: Column, item: DataType) -> Column:
 
     A well-formed list takes one pass; only the others are read again element by element.
     """
+    outline = blank_strings(body)
+    for key in ("soLieu", "items"):
+        outline = F.from_json(outline, f"{key} STRING")[key]
     one_by_one = F.zip_with(
         _item_list(body, StringType()),
-        _item_list(blank_strings(body), StringType()),
+        F.from_json(outline, "ARRAY<STRING>"),
         lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, item, _STRICT)),
     )
     return F.coalesce(_item_list(body, item, must_fit=True), F.when(is_json(body), one_by_one))

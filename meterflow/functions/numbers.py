@@ -1,8 +1,7 @@
 """Reading, averaging and rounding numbers.
 
-These run once per measure, so they take column names and are written as SQL text: building the
-same trees operator by operator from Python takes longer than running a small load. Each repeats
-its argument, so give it a column of its own instead of nesting one inside another.
+The functions that are called for every measure take column names and build SQL text, because
+assembling that many expressions operator by operator takes longer than running a small load.
 """
 
 from collections.abc import Iterable
@@ -18,12 +17,12 @@ _NUMBER = (
 )
 
 
-def coerce_numeric(field: str) -> Column:
+def coerce_numeric(value: Column) -> Column:
     """A variant as a double: numbers, numeric strings and booleans count, the rest is null."""
     # Of the JSON types only a string casts to binary; asking for the type by name is far slower.
-    is_string = f"try_cast({field} AS BINARY) IS NOT NULL"
-    digits = f"regexp_extract(CAST({field} AS STRING), r'{_NUMBER}', 1)"
-    return F.expr(f"if({is_string}, try_cast({digits} AS DOUBLE), try_cast({field} AS DOUBLE))")
+    is_string = value.try_cast("binary").isNotNull()
+    digits = F.regexp_extract(value.cast("string"), _NUMBER, 1)
+    return F.when(is_string, digits.try_cast("double")).otherwise(value.try_cast("double"))
 
 
 def phase_average(a: str, b: str, c: str) -> Column:
@@ -31,18 +30,18 @@ def phase_average(a: str, b: str, c: str) -> Column:
     return F.expr(f"({a} + {b} + {c}) / 3")
 
 
-def round_ingest(name: str) -> Column:
+def round_ingest(value: Column) -> Column:
     """Round to 2 places on the exact binary value, ties to even, so that 0.975 gives 0.97.
 
     Scaling by 100 can only mislead when the product lands exactly on a half. The sign of the
     product's rounding error then decides, and 100 = 64 + 32 + 4 gives that error without loss.
     """
-    scaled = f"{name} * 100D"
-    error = f"{name} * 64D - {scaled} + {name} * 32D + {name} * 4D"
-    return F.expr(
-        f"""CASE WHEN abs({scaled}) >= {2**53}D THEN {name}
-                 WHEN abs({scaled} - rint({scaled})) < 0.5D THEN rint({scaled}) / 100D
-                 ELSE rint({scaled} + signum({error}) / 2D) / 100D END"""
+    scaled = value * 100
+    error = value * 64 - scaled + value * 32 + value * 4
+    return (
+        F.when(F.abs(scaled) >= 2.0**53, value)
+        .when(F.abs(scaled - F.rint(scaled)) < 0.5, F.rint(scaled) / 100)
+        .otherwise(F.rint(scaled + F.signum(error) / 2) / 100)
     )
 
 

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.kernels import best_matches
@@ -20,13 +20,16 @@ from meterflow.workspace import materialize
 MAX_PIVOTS = 32_768
 """Bounds the broadcast pivots at 6 MB. A larger fleet gets larger cells, and so more tiles."""
 
+# Shapes that differ only by rounding error count as equal.
+_OUTLINE = "transform(shape, level -> bigint(rint(level * 1e6)))"
 _MATCHES = "meter_id STRING, peer_id STRING, similarity DOUBLE"
 
 
 def _with_nearest_cells(shapes: DataFrame, cell_size: int, probes: int | None) -> DataFrame:
     """Add ``cells``, nearest first. By default more are probed the more there are."""
     wanted = min(math.ceil(shapes.count() / cell_size), MAX_PIVOTS)
-    drawn = shapes.select("shape").distinct().orderBy(F.xxhash64("shape")).limit(wanted).collect()
+    different = shapes.groupBy(F.expr(_OUTLINE).alias("outline")).agg(F.min("shape").alias("shape"))
+    drawn = different.orderBy(F.xxhash64("outline")).select("shape").limit(wanted).collect()
     pivots = shapes.sparkSession.sparkContext.broadcast(np.array([row.shape for row in drawn]))
     probes = min(probes or 8 + round(2 * len(drawn) ** 0.4), len(drawn))
 
@@ -53,7 +56,7 @@ def nearest_shapes(
     """For each meter, ``count`` others with nearly its unit ``shape``, ranked by true cosine."""
     shapes = _with_nearest_cells(shapes, cell_size, probes)
     # Ties go to the smaller code, so of many equal shapes only the first few can be anyone's peer.
-    place = F.row_number().over(Window.partitionBy("shape").orderBy("meter_id"))
+    place = F.row_number().over(Window.partitionBy(F.expr(_OUTLINE)).orderBy("meter_id"))
     offers = (
         shapes.withColumn("place", place)
         .where(F.col("place") <= count + 1)
@@ -64,18 +67,19 @@ def nearest_shapes(
         tile_counts(seekers, "cell", tile_size, "seeker_tiles"), "cell"
     )
 
-    def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
         places = own_tile(f"{own}_tiles").alias(own), every_tile(f"{other}_tiles").alias(other)
-        placed = side.join(tiles, "cell").select(*side.columns, *places)
-        return placed.groupBy("cell", "seeker", "offer")
+        return side.join(tiles, "cell").select(*side.columns, F.lit(own).alias("side"), *places)
 
-    def match(seeking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        return best_matches(seeking, offered, count)
+    def match(block: pd.DataFrame) -> pd.DataFrame:
+        seeking = block["side"] == "seeker"
+        return best_matches(block[seeking], block[~seeking], count)
 
     best_first = Window.partitionBy("meter_id").orderBy(F.desc("similarity"), "peer_id")
     return (
         in_blocks(seekers, "seeker", "offer")
-        .cogroup(in_blocks(offers, "offer", "seeker"))
+        .unionByName(in_blocks(offers, "offer", "seeker"))
+        .groupBy("cell", "seeker", "offer")
         .applyInPandas(match, _MATCHES)
         .select("meter_id", F.row_number().over(best_first).alias("rank"), "peer_id", "similarity")
         .where(F.col("rank") <= count)

@@ -1,19 +1,34 @@
 """From source items to typed readings. Every step is a projection or a filter."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.numbers import coerce_numeric, phase_average, round_ingest
 from meterflow.functions.times import reading_time
-from meterflow.operators.responses import ITEM_ORIGIN, as_text, scan_items
+from meterflow.operators.responses import ITEM_ORIGIN, scan_items
 from meterflow.schema import MEASURE_FIELDS, MEASURE_SOURCES, MEASURES, TIME_FIELDS
 
+_MAX_INLINE_COLUMNS = 4
+
+
+def _convert(rows: DataFrame, names: Sequence[str], how: Callable[[Column], Column]) -> DataFrame:
+    """Apply one expression to several columns of one type.
+
+    Twenty copies of it would make a generated method too long for the JVM to compile, so many
+    columns go through a single ``transform`` instead.
+    """
+    if len(names) <= _MAX_INLINE_COLUMNS:
+        return rows.withColumns({name: how(F.col(name)) for name in names})
+    converted = F.transform(F.expr(f"array({', '.join(names)})"), how)
+    unpacked = {name: F.expr(f"converted[{index}]") for index, name in enumerate(names)}
+    return rows.withColumn("converted", converted).withColumns(unpacked).drop("converted")
+
 
 def with_time(items: DataFrame) -> DataFrame:
     """Add ``ts``, which is null for an item without a usable time."""
-    return as_text(items, TIME_FIELDS).withColumn("ts", reading_time(*TIME_FIELDS))
+    return items.withColumn("ts", reading_time(*TIME_FIELDS))
 
 
 def drop_untimed(items: DataFrame) -> DataFrame:
@@ -22,7 +37,7 @@ def drop_untimed(items: DataFrame) -> DataFrame:
 
 
 def as_numbers(items: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return items.withColumns({name: coerce_numeric(name) for name in fields})
+    return _convert(items, fields, coerce_numeric)
 
 
 def map_fields(numbers: DataFrame) -> DataFrame:
@@ -35,7 +50,7 @@ def map_fields(numbers: DataFrame) -> DataFrame:
 
 
 def round_columns(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    return rows.withColumns({name: round_ingest(name) for name in columns})
+    return _convert(rows, columns, round_ingest)
 
 
 def typed_items(responses: DataFrame, fields: Sequence[str]) -> DataFrame:

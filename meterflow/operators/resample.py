@@ -2,7 +2,7 @@
 
 Two readings decide a slot. Its *bucket reading* is the earliest in ``[slot, slot + step)``, and
 its *predecessor* is the latest strictly before it, of any age. Each measure comes from the bucket
-reading, or else from the predecessor. Nothing is averaged.
+reading, or else from the predecessor. Values are rounded to 2 places and never averaged.
 
 Every slot in ``(previous reading, reading]`` is decided by that pair, so the grid is generated
 from the pairs and never joined to anything.
@@ -46,6 +46,12 @@ def _series(readings: DataFrame) -> DataFrame:
     return readings.selectExpr(*READING_KEY, *_measures(readings))
 
 
+def _rounded(readings: DataFrame) -> DataFrame:
+    """Round before the fill, which only copies values. After it, the generated method that makes
+    the slots would be too long for the JVM to compile."""
+    return readings.withColumns({name: round_final(name) for name in _measures(readings)})
+
+
 def first_per_bucket(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
     """The earliest whole reading of each clock ``bucket``, and the bucket's ``n_readings``."""
     buckets = readings.groupBy("meter_id", time_bucket("ts", step).alias("bucket"))
@@ -99,10 +105,8 @@ def flag_interpolated(slots: DataFrame) -> DataFrame:
 
 
 def _finish(slots: DataFrame) -> DataFrame:
-    measures = _measures(slots)
     filled = with_day(flag_interpolated(fill_from_previous(slots)))
-    rounded = filled.withColumns({name: round_final(name) for name in measures})
-    return rounded.selectExpr(*READING_KEY, *measures, "is_interpolated", "day")
+    return filled.selectExpr(*READING_KEY, *_measures(slots), "is_interpolated", "day")
 
 
 def resample_daily(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
@@ -110,7 +114,7 @@ def resample_daily(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
 
     The result has whichever measures ``readings`` has, ``is_interpolated`` and ``day``.
     """
-    return _finish(daily_slots(readings, step))
+    return _finish(daily_slots(_rounded(readings), step))
 
 
 def resample_days(readings: DataFrame, meter_days: DataFrame, step: timedelta = STEP) -> DataFrame:
@@ -124,8 +128,8 @@ def resample_days(readings: DataFrame, meter_days: DataFrame, step: timedelta =
     if "known_from" in readings.columns:
         series = readings.selectExpr(*series.columns, "known_from")
         own = readings.where("known_from IS NULL OR known_from <= date(ts)")
-    pairs = with_previous(on_days(_series(own), meter_days), seeds_for(meter_days, series))
-    return _finish(_slots(pairs, midnight("day"), step))
+    own, seeds = on_days(_series(own), meter_days), seeds_for(meter_days, series)
+    return _finish(_slots(with_previous(_rounded(own), _rounded(seeds)), midnight("day"), step))
 
 
 def resample_range(
@@ -138,7 +142,8 @@ def resample_range(
     """
     series = with_day(_series(readings).where(F.col("ts") < instant(end)))
     from_first_day = F.col("day") >= day_of(instant(start))
-    pairs = with_previous(series.where(from_first_day), daily_seeds(series).where(from_first_day))
+    own, seeds = series.where(from_first_day), daily_seeds(series).where(from_first_day)
+    pairs = with_previous(_rounded(own), _rounded(seeds))
     slots = _slots(pairs.where(within(start, end)), instant(start), step)
     return _finish(slots.drop("day"))
 
@@ -153,7 +158,7 @@ def join_slots(slots: DataFrame, readings: DataFrame, step: timedelta = STEP) ->
 
 def resample_at(slots: DataFrame, readings: DataFrame, step: timedelta = STEP) -> DataFrame:
     """Resample at any distinct ``(meter_id, ts)`` slots, on the clock's grid or not."""
-    series = _series(readings)
+    series = _rounded(_series(readings))
     same_day = on_days(series, with_day(slots).select(*METER_DAY).distinct())
     return _finish(join_slots(previous_at(slots, series), same_day, step))
 
@@ -166,17 +171,19 @@ def resample_max_age(readings: DataFrame, step: timedelta, max_age: timedelta) -
     """
     measures = _measures(readings)
     closes_day = F.lead("ts").over(Window.partitionBy(*METER_DAY).orderBy("ts")).isNull()
+    day_end = midnight("day") + interval(DAY - TICK)
+    # After the day's last reading, that reading is itself the predecessor.
+    predecessor = {f"prev_{c}": F.expr(f"if(slot > ts, {c}, prev_{c})") for c in ("ts", *measures)}
     bounds = {
         "first_slot": _first_slot(midnight("day"), step),
-        "last_slot": F.when(closes_day, midnight("day") + interval(DAY - TICK)).otherwise(F.col("ts")),
+        "last_slot": F.when(closes_day, day_end).otherwise(F.col("ts")),
         "bucket": time_bucket("ts", step),
     }
     slots = (
         with_previous(_series(readings))
         .withColumns(bounds)
         .withColumn("slot", F.explode(slot_grid(F.col("first_slot"), F.col("last_slot"), step)))
-        # After the day's last reading, that reading is itself the predecessor.
-        .withColumns({f"prev_{c}": F.expr(f"if(slot > ts, {c}, prev_{c})") for c in ("ts", *measures)})
+        .withColumns(predecessor)
     )
     is_read = F.col("slot") == F.col("bucket")
     is_recent = F.col("prev_ts") >= F.col("slot") - interval(max_age)

@@ -17,12 +17,8 @@ HTTP_THROTTLED = 429
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One copy of each response.
-
-    Copies agree in every column, so naming the request changes nothing in the result, but it
-    lets Spark reuse the shuffle of a preceding ``select_responses``.
-    """
-    return responses.dropDuplicates([*REQUEST, "payload_id"])
+    """One copy of each response. This also spreads a much-polled meter over all tasks."""
+    return responses.dropDuplicates(["payload_id"])
 
 
 def select_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
@@ -47,7 +43,7 @@ def count_items(responses: DataFrame) -> DataFrame:
 
 
 def scan_items(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
-    """One row per item: its origin, its response's ``n_items`` and ``fields`` as variants.
+    """One row per item: its origin, its response's ``n_items`` and the declared ``fields``.
 
     Failed and malformed responses give no rows. Fields not asked for are skipped by the parser.
     """
@@ -62,11 +58,6 @@ def scan_items(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> Dat
     )
 
 
-def as_text(items: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Decode variant ``fields`` to strings; values of other types give their JSON text."""
-    return items.withColumns({name: F.col(name).cast("string") for name in fields})
-
-
 def page_items(items: DataFrame, offset: int = 0, size: int = PAGE_SIZE) -> DataFrame:
     """One page of each response, in the list's own order; ``n_cut`` items lie beyond it."""
     end = offset + size

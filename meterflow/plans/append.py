@@ -1,4 +1,4 @@
-"""Jobs that add readings to the raw table and leave the 30-minute table as it is."""
+"""Jobs that add readings to the raw table, or correct them, outside the scheduled load."""
 
 import logging
 import uuid
@@ -22,6 +22,7 @@ from meterflow.operators.merge import (
     storable,
 )
 from meterflow.operators.sequence import with_day
+from meterflow.plans.rebuild import rebuild_after_change
 from meterflow.schema import READING_COLUMNS, READING_KEY, REGISTERS
 from meterflow.session import concurrently
 from meterflow.sources.landing import read_landing
@@ -114,14 +115,19 @@ def migrate_history(store: Store, history: DataFrame, multiplier: int = MULTIPLI
     return store.raw.append_new(round_columns(unscaled))
 
 
-def upsert_corrections(store: Store, corrections: DataFrame, arrival: str) -> DataFrame:
+def upsert_corrections(
+    store: Store, corrections: DataFrame, arrival: str, *, rebuild: bool = False
+) -> DataFrame:
     """Merge corrected readings, the highest ``arrival`` of a key winning.
 
     Only days with a change are rewritten. Returns the keys that were touched, with an ``action``
-    of 'inserted' or 'updated'.
+    of 'inserted' or 'updated'. With ``rebuild`` the 30-minute table is brought up to date too.
     """
     stored = store.raw.snapshot(Batch.of(corrections, day_of()).days)
     changes = materialize(with_day(correction_changes(corrections, stored, arrival)))
     days = Batch.of(changes, "day").days
     store.raw.replace(anti_join_existing(store.raw.read(days), changes).unionByName(changes))
+    if rebuild:
+        # All corrected days, because a repeat after a stop between the writes finds no changes.
+        rebuild_after_change(store.grid, store.raw.read(), storable(corrections))
     return changes.selectExpr(*READING_KEY, "if(id IS NULL, 'inserted', 'updated') AS action")

@@ -102,13 +102,12 @@ def rebuild_after_change(grid: ReadingTable, raw: DataFrame, changed: DataFrame)
 
 def rebuild_requested(grid: ReadingTable, raw: DataFrame, requests: DataFrame) -> None:
     """Work off ``(request_id, meter_id, from_ts, to_ts)`` rebuild calls as if in order."""
-    raw = raw.join(requests.select("meter_id").distinct(), "meter_id", "left_semi")
     with scratch(grid.spark) as work:
-        populated = work.keep_batch(populated_days(raw), "day")
-        last_day = max([*populated.days, *grid.days()], default=None)
+        populated, raw_days = work.keep_batch(populated_days(raw), "day")
+        last_day = max([*raw_days, *grid.days()], default=None)
         if last_day is None:
             return
-        pieces = work.keep(with_adjacent_days(daily_pieces(requests, last_day), populated.rows))
-        readings, days = readings_behind(pieces, raw)
+        pieces = work.keep(daily_pieces(requests, last_day))
+        readings, days = readings_behind(with_adjacent_days(populated_days(pieces), populated), raw)
         slots = resample_at(work.keep(surviving_slots(pieces, readings)), readings)
         grid.replace(not_covered(grid.read(days), pieces).unionByName(_stamped(slots)), days)

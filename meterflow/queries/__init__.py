@@ -1,6 +1,6 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of input tables.
 
-They bind the library's jobs and reports to the input tables and to the dates in ``calendar``. A
+They bind the library's jobs and reports to the input tables and to the dates in ``dates``. A
 query that changes a table does so in a new store of its own, under ``spark.checkpoint.dir``.
 Where SQL can state a query's result, ``sql/`` has that statement under the query's name.
 """

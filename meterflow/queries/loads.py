@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.analytics.coverage import stored_per_day
 from meterflow.functions.times import day_of
 from meterflow.plans import append, load, repair
-from meterflow.queries.calendar import RUN_DATES, TODAY
+from meterflow.queries.dates import RUN_DATES, TODAY
 from meterflow.queries.working_copy import GRID, RAW, store_and_landing, stored_slots, working_store
 from meterflow.schema import READING_COLUMNS, READING_KEY
 from meterflow.sources.inputs import read_table

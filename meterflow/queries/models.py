@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.models import faults, forecast, peers, power, sectors, shapes
 from meterflow.operators.sequence import with_day
-from meterflow.queries.calendar import TRAINING_END
+from meterflow.queries.dates import TRAINING_END
 from meterflow.schema import METER_DAY
 from meterflow.sources.inputs import read_readings, read_tables
 from meterflow.workspace import materialize, new_folder

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.analytics import coverage, validation
 from meterflow.defaults import INITIAL_DATE
 from meterflow.operators.merge import key_violations
-from meterflow.queries.calendar import TODAY, YESTERDAY
+from meterflow.queries.dates import TODAY, YESTERDAY
 from meterflow.sources.inputs import read_readings, read_table, read_tables
 from meterflow.workspace import materialize, new_folder
 

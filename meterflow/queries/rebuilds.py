@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import resample
 from meterflow.plans import rebuild
-from meterflow.queries.calendar import (
+from meterflow.queries.dates import (
     CORRECTION_END,
     CORRECTION_START,
     REBUILD_END,

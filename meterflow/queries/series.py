@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.functions.times import DAY, start_of
 from meterflow.operators import days, merge, registers, resample, sequence
-from meterflow.queries.calendar import MONTH_END, TODAY
+from meterflow.queries.dates import MONTH_END, TODAY
 from meterflow.schema import READING_COLUMNS, READING_KEY
 from meterflow.sources.inputs import read_readings, read_table, read_tables
 

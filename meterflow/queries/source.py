@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from meterflow.analytics import source_audit
 from meterflow.operators import clean, responses
 from meterflow.plans import repair
-from meterflow.queries.calendar import TODAY, YESTERDAY
+from meterflow.queries.dates import TODAY, YESTERDAY
 from meterflow.queries.working_copy import landed_payloads, working_store
+from meterflow.schema import TEXT_FIELDS
 from meterflow.sources.inputs import read_table, read_tables
 from meterflow.sources.landing import read_landing
 
 
 def scan_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per source item in the landed files, with its meter and times as text."""
-    fields = ["mA_DIEMDO", "ngaygio", "gio"]
-    items = responses.scan_items(read_landing(spark, landed_payloads(spark, data_dir)), fields)
-    return responses.as_text(items, fields).selectExpr(
+    landed = read_landing(spark, landed_payloads(spark, data_dir))
+    return responses.scan_items(landed, TEXT_FIELDS).selectExpr(
         *responses.ITEM_ORIGIN, "mA_DIEMDO AS item_meter", "ngaygio", "gio"
     )
 
@@ -35,7 +35,7 @@ def select_payloads(spark: SparkSession, data_dir: str, day: date = YESTERDAY) -
 def page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items on the first page of each response, and how many the page cuts off."""
     items = responses.scan_items(read_table(spark, data_dir, "payloads"), ["ngaygio"])
-    page = responses.as_text(responses.page_items(items), ["ngaygio"])
+    page = responses.page_items(items)
     return page.select("payload_id", "pos", "meter_id", "fetch_date", "ngaygio", "n_cut")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterflow.functions import numbers, times
 from meterflow.operators import clean, days, merge, resample, responses
 from meterflow.plans.append import append_if_absent
-from meterflow.queries.calendar import REBUILD_END, REBUILD_START, TODAY
+from meterflow.queries.dates import REBUILD_END, REBUILD_START, TODAY
 from meterflow.queries.working_copy import working_store
 from meterflow.schema import (
     MEASURE_FIELDS,
@@ -56,13 +56,13 @@ def round_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's event time, as sent and as parsed."""
-    items = responses.as_text(_items(spark, data_dir, ["ngaygio"]), ["ngaygio"])
+    items = _items(spark, data_dir, ["ngaygio"])
     return items.select(*_ITEM, "ngaygio", times.parse_event_time("ngaygio").alias("ts"))
 
 
 def parse_fallback_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's display time, as sent and as parsed."""
-    items = responses.as_text(_items(spark, data_dir, ["gio"]), ["gio"])
+    items = _items(spark, data_dir, ["gio"])
     return items.select(*_ITEM, "gio", times.parse_fallback_time("gio").alias("ts"))
 
 

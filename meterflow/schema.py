@@ -1,6 +1,6 @@
 """The data model: measures, source fields and the schemas of the input tables."""
 
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 READING_KEY = ("meter_id", "ts")
 METER_DAY = ("meter_id", "day")
@@ -46,22 +46,27 @@ ITEM_FIELDS = tuple(
     """.split()
 )
 TIME_FIELDS = ("ngaygio", "gio")
+TEXT_FIELDS = ("mA_DIEMDO", *TIME_FIELDS)
 
-# The source does not keep to one JSON type per field, so each is declared as a variant.
-ITEM_SCHEMA = StructType([StructField(name, VariantType()) for name in ITEM_FIELDS])
+# The source does not keep to one JSON type per field. Both of these types take any JSON value: a
+# string holds its text, and a variant also remembers whether a number came in quotes.
+ITEM_SCHEMA = StructType(
+    [StructField(f, StringType() if f in TEXT_FIELDS else VariantType()) for f in ITEM_FIELDS]
+)
 
 MEASURES_DDL = ", ".join(f"{name} DOUBLE" for name in MEASURES)
 READING_DDL = f"meter_id STRING, ts TIMESTAMP_NTZ, {MEASURES_DDL}"
+RESPONSE_DDL = (
+    "payload_id BIGINT, customer_code STRING, meter_id STRING, fetched_at TIMESTAMP_NTZ, "
+    "attempt INT, http_status INT, body STRING"
+)
 
 TABLE_SCHEMAS = {
     "meters": (
         "meter_id STRING, customer_code STRING, area_code STRING, multiplier INT, "
         "nominal_voltage INT, tariff_code STRING, sector STRING"
     ),
-    "payloads": (
-        "payload_id BIGINT, customer_code STRING, meter_id STRING, fetch_date DATE, "
-        "fetched_at TIMESTAMP_NTZ, attempt INT, http_status INT, body STRING"
-    ),
+    "payloads": f"{RESPONSE_DDL}, fetch_date DATE",
     "readings_raw": f"id BIGINT, {READING_DDL}, created_at TIMESTAMP_NTZ",
     "readings_30min": f"{READING_DDL}, is_interpolated BOOLEAN, created_at TIMESTAMP_NTZ",
     "staged_readings": f"arrival_id BIGINT, {READING_DDL}",

@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.schema import TABLE_SCHEMAS
 
 
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read ``path`` with the declared schema of the input ``table``."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.times import TICK, within
 from meterflow.operators.merge import with_audit_columns
 from meterflow.operators.sequence import with_day
-from meterflow.schema import READING_COLUMNS, READING_DDL, READING_KEY
+from meterflow.schema import READING_COLUMNS, READING_DDL, READING_KEY, RESPONSE_DDL
 from meterflow.sources.table import Table
 
 _CREATED_AT = "created_at TIMESTAMP_NTZ DEFAULT localtimestamp()"
@@ -61,7 +61,9 @@ class RawTable(ReadingTable):
         if remembered is not None:
             return int(remembered)
         self.spark.catalog.recoverPartitions(self.name)
-        highest = max(self.read().agg(F.max("id")).first()[0] or 0, 0)
+        highest = 0
+        if self.partitions():
+            highest = self.read().agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
         self.set_property(_LAST_ID, highest)
         return highest
 
@@ -145,9 +147,7 @@ class Store:
     @cached_property
     def quarantine(self) -> Table:
         """Responses that gave no items."""
-        columns = """payload_id BIGINT, customer_code STRING, meter_id STRING,
-                     fetched_at TIMESTAMP_NTZ, attempt INT, http_status INT, body STRING,
-                     reason STRING, recovered BOOLEAN"""
+        columns = f"{RESPONSE_DDL}, reason STRING, recovered BOOLEAN"
         return self.table("quarantined_responses", columns, partition="fetch_date")
 
     def recreate(self) -> None:

@@ -4,6 +4,7 @@ Parquet tables have no ``DELETE`` or ``MERGE``, so rows are changed by rewriting
 they lie in. Every change is a SQL statement on the table; the catalog owns the files.
 """
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -88,8 +89,11 @@ class Table:
             F.collect_set(self.partition).alias("partitions"),
             *metrics,
         )
+        # Hadoop commits every finished task it finds under its attempt number, even those that a
+        # killed application left behind. A number of its own keeps them out of this write.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
         rows.sparkSession.sql(
-            f"INSERT {how} {self.name} BY NAME SELECT * FROM {{rows}}",
+            f"INSERT {how} {self.name} WITH ({attempt}) BY NAME SELECT * FROM {{rows}}",
             rows=observed.sortWithinPartitions(self.partition, *self.sort_by),
         )
         return Row(**written.get)

@@ -1,6 +1,7 @@
 """Keeping the store current from a stream of landed responses."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterflow.functions.times import day_of
@@ -11,6 +12,22 @@ from meterflow.plans.rebuild import rebuild_after_change
 from meterflow.sources.store import Store
 from meterflow.workspace import Batch, scratch
 
+_OUTDATED_AFTER = "meterflow.outdated_after_id"
+
+
+def _append_and_rebuild(store: Store, batch: Batch) -> None:
+    """Append the batch and rebuild only the days on which it brought something new.
+
+    When a batch is repeated after a stop between the two writes, none of it is new any more. The
+    last id from before the first attempt is therefore kept until the rebuild is done.
+    """
+    after_id = int(store.grid.get_property(_OUTDATED_AFTER) or store.raw.last_id())
+    store.grid.set_property(_OUTDATED_AFTER, after_id)
+    if append_batch(store, batch, ARRIVAL_ORDER).last_id > after_id:
+        new = store.raw.read(batch.days).where(F.col("id") > after_id)
+        rebuild_after_change(store.grid, store.raw.read(), new)
+    store.grid.set_property(_OUTDATED_AFTER, None)
+
 
 def ingest_stream(
     responses: DataFrame, store: Store, *, resample: bool = False, finite_only: bool = False
@@ -23,11 +40,11 @@ def ingest_stream(
 
     def load(landed: DataFrame, batch_id: int) -> None:
         with scratch(store.spark) as work:
-            items = work.keep_batch(clean_items(landed), day_of())
-            readings = storable(items.rows) if finite_only else drop_untimed(items.rows)
-            append_batch(store, Batch(readings, items.days), ARRIVAL_ORDER)
-            if resample and items.days:
-                # All of the batch's readings, since after a stop between the writes none is new.
-                rebuild_after_change(store.grid, store.raw.read(), readings)
+            items, days = work.keep_batch(clean_items(landed), day_of())
+            batch = Batch(storable(items) if finite_only else drop_untimed(items), days)
+            if resample:
+                _append_and_rebuild(store, batch)
+            else:
+                append_batch(store, batch, ARRIVAL_ORDER)
 
     return responses.writeStream.foreachBatch(load)

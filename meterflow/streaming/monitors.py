@@ -56,7 +56,7 @@ class LatestState:
         return states.writeStream.outputMode("update").foreachBatch(self.update)
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
-        with scratch(changed.sparkSession) as work:
+        with scratch(self._table.spark) as work:
             changed, shards = work.keep_batch(changed, "shard")
             others = self._table.read(shards).join(changed, "meter_id", "left_anti")
             self._table.replace(others.unionByName(changed))
@@ -94,10 +94,13 @@ class AreaWindows:
             .withColumns({"batch_id": F.lit(batch_id), "day": day_of("window_start")})
         )
         days = self._parts.append(with_label(parts, self._meters, "area_code")).partitions
-        self._windows.replace(
-            self._parts.read(days)
+        window = ["area_code", "window_start", "day"]
+        stored = self._parts.read(days)
+        touched = stored.where(F.col("batch_id") == batch_id).select(*window).distinct()
+        revised = (
+            stored.join(touched, window, "left_semi")
             .distinct()
-            .groupBy("area_code", "window_start", "day")
+            .groupBy(*window)
             .agg(
                 F.countDistinct("meter_id").alias("n_meters"),
                 F.sum("n_readings").alias("n_readings"),
@@ -105,6 +108,8 @@ class AreaWindows:
                 F.max("max_kw").alias("max_kw"),
             )
         )
+        others = self._windows.read(days).join(touched, window, "left_anti")
+        self._windows.replace(others.unionByName(revised))
 
     def read(self) -> DataFrame:
         return self._windows.read().select(
@@ -128,7 +133,7 @@ class ReportingSessions:
     def update(self, times: DataFrame, batch_id: int) -> None:
         stamp = {"batch_id": F.lit(batch_id), "shard": _shard(self._shards)}
         seen = self._seen.read(Batch.of(times, day_of()).days).where(F.col("batch_id") < batch_id)
-        with scratch(times.sparkSession) as work:
+        with scratch(self._seen.spark) as work:
             unseen = anti_join_existing(times.distinct(), seen).withColumns(stamp)
             new, shards = work.keep_batch(unseen, "shard")
             self._seen.append(with_day(new.drop("shard")))
@@ -162,7 +167,8 @@ class FetchHealth:
         self._hours = store.table("fetch_health", f"hour_start TIMESTAMP_NTZ, {counts}")
 
     def watch(self, responses: DataFrame) -> DataStreamWriter:
-        return responses.drop("body").writeStream.foreachBatch(self.update)
+        landed = responses.drop("body").where("fetched_at IS NOT NULL")
+        return landed.writeStream.foreachBatch(self.update)
 
     def update(self, responses: DataFrame, batch_id: int) -> None:
         attempts = responses.select(
@@ -196,7 +202,7 @@ class PhaseLossAlerts:
 
     def update(self, losses: DataFrame, batch_id: int) -> None:
         firsts = losses.groupBy(*self._KEY).agg(*first_row(["id", "ts", "voltage"], "id"))
-        with scratch(losses.sparkSession) as work:
+        with scratch(self._alerts.spark) as work:
             firsts, days = work.keep_batch(firsts, "day")
             self._alerts.append(firsts.join(self._alerts.read(days), self._KEY, "left_anti"))
 

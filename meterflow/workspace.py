@@ -27,11 +27,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a new Parquet folder and continue from there."""
-    path = path or new_folder(rows.sparkSession, "rows")
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a new folder, which stays for as long as the result is needed."""
+    return _written(rows.sparkSession, rows, new_folder(rows.sparkSession, "rows"))
 
 
 class Batch(NamedTuple):
@@ -49,11 +52,13 @@ class Batch(NamedTuple):
 class Scratch:
     """The intermediate results of one job; see ``scratch``."""
 
-    def __init__(self, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._folder = folder
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        """Compute ``rows`` once and continue from the stored result."""
+        return _written(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
 
     def keep_batch(self, rows: DataFrame, day: Column | str) -> Batch:
         """Like ``keep``, noting the values of ``day`` in the same pass."""
@@ -67,7 +72,7 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
     """Make a folder for a job's intermediate results, and remove that folder when it ends."""
     folder = new_folder(spark, "scratch")
     try:
-        yield Scratch(folder)
+        yield Scratch(spark, folder)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
