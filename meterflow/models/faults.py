@@ -27,7 +27,6 @@ SIGNALS = (*MEASURES, "power_variation", "nominal_voltage", "energy_balance", "m
 
 # Signals lie in [-1, 1], so this floor under their variance also keeps every score below 1000.
 _MIN_VARIANCE = 1e-4
-_TRUSTED_SHARE = 0.9
 
 
 def _contrast(value: str, usual: str, scale: str = "0") -> str:
@@ -60,19 +59,21 @@ def daily_signals(readings: DataFrame, meters: DataFrame) -> DataFrame:
         _contrast("energy_kwh", "if(power_total > 0, power_total, NULL)"),
         "missing_values",
     ]
+    # A day that is only partly read differs from a whole one anyway, and is weaker evidence.
+    damped = "signal -> signal * sqrt(least(hours + 0.5, 24) / 24)"
     return (
         with_multiplier(days, meters)
         .join(meters.select("meter_id", "nominal_voltage"), "meter_id", "left")
         .withColumns({r: F.expr(f"try_divide({r} * multiplier, hours)") for r in REGISTERS})
         .withColumn("day_type", day_type("day"))
         .selectExpr("*", *usual)
-        .selectExpr(*METER_DAY, f"array({', '.join(signals)}) AS signals")
+        .selectExpr(*METER_DAY, f"transform(array({', '.join(signals)}), {damped}) AS signals")
     )
 
 
 @dataclass(frozen=True)
 class FaultModel:
-    """The mean and the inverse covariance of the signals on ordinary days."""
+    """The mean and the inverse covariance of the signals."""
 
     mean: np.ndarray
     precision: np.ndarray
@@ -90,7 +91,8 @@ class FaultModel:
         )
 
 
-def _fit(days: DataFrame) -> FaultModel:
+def learn_fault_model(days: DataFrame) -> FaultModel:
+    """Fit on all days, so that a pattern which many of them share counts as ordinary."""
     vectors = days.select(array_to_vector(F.col("signals")).alias("x"))
     summary = Summarizer.metrics("mean", "variance").summary(vectors.x)
     found = vectors.groupBy(F.lit(True)).agg(summary.alias("summary")).first()
@@ -102,13 +104,6 @@ def _fit(days: DataFrame) -> FaultModel:
     return FaultModel(found.summary.mean.toArray(), axes / (variances + _MIN_VARIANCE) @ axes.T)
 
 
-def learn_fault_model(days: DataFrame) -> FaultModel:
-    """Fit twice, the second time without the days that the first fit found most unusual."""
-    scored = materialize(_fit(days).score(days))
-    limit = scored.agg(F.percentile_approx("score", _TRUSTED_SHARE)).first()[0]
-    return _fit(scored.where(F.col("score") <= F.lit(limit)))
-
-
 def _with_rank(scored: DataFrame) -> DataFrame:
     """Rank by falling score from its histogram, which has at most 100,000 distinct values."""
     histogram = scored.groupBy("score").count().toArrow().sort_by([("score", "descending")])
