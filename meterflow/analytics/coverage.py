@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from meterflow.defaults import LOOKBACK_DAYS, MAX_SILENCE
 from meterflow.functions.numbers import all_null
-from meterflow.functions.times import DAY, day_of, day_range, instant, interval, seconds_between
+from meterflow.functions.times import (
+    DAY,
+    day_of,
+    day_range,
+    half_hour_bit,
+    instant,
+    interval,
+    seconds_between,
+)
 from meterflow.operators.resample import daily_slots, resample_daily
 from meterflow.operators.sequence import with_day, with_previous
 from meterflow.schema import MEASURES, METER_DAY, READING_KEY
 
 
 def daily_completeness(readings: DataFrame) -> DataFrame:
-    """Per meter-day, how many of the 48 half hours were read, get filled, or are left off.
-
-    The half hours with a reading are gathered as the bits of one number.
-    """
-    half_hour = "hour(ts) * 2 + int(minute(ts) >= 30)"
+    """Per meter-day, how many of the 48 half hours were read, get filled, or are left off."""
     empty_stretches = "split(lpad(bin(read), 48, '0'), '1')"
     return (
         with_day(readings)
@@ -26,7 +30,7 @@ def daily_completeness(readings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_readings"),
             F.count_if(all_null(MEASURES)).alias("n_blank"),
-            F.expr(f"bit_or(shiftleft(1L, {half_hour})) AS read"),
+            F.bit_or(half_hour_bit()).alias("read"),
         )
         .selectExpr(
             "* EXCEPT (read)",

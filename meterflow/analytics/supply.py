@@ -162,7 +162,7 @@ def voltage_groups(
         .agg(F.collect_list(F.struct(bucket, "voltage_ll_avg")).alias("points"))
         .where(F.size("points") >= min_shared)
         .selectExpr("meter_id", "points.bucket AS buckets", "points.voltage_ll_avg AS values")
-        .join(tiled_areas, "meter_id")
+        .join(tiled_areas.hint("merge"), "meter_id")
         .select("*", own_tile("tiles").alias("tile"), every_tile("tiles").alias("partner"))
         .groupBy("area_code", F.least("tile", "partner"), F.greatest("tile", "partner"))
         .applyInPandas(links_in, "meter_id STRING, linked_id STRING")

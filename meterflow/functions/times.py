@@ -88,6 +88,11 @@ def time_bucket(ts: Column | str, step: timedelta = STEP, origin: Column | None
     return origin + interval(step) * F.call_function("div", _column(ts) - origin, interval(step))
 
 
+def half_hour_bit(ts: str = "ts") -> Column:
+    """One of 48 bits for the half hour of the day, so that a day's set of them is one number."""
+    return F.expr(f"shiftleft(1L, hour({ts}) * 2 + int(minute({ts}) >= 30))")
+
+
 def slot_grid(first: Column, last: Column, step: timedelta = STEP) -> Column:
     """Instants ``step`` apart from ``first`` up to and including ``last``; null if none."""
     return F.when(first <= last, F.sequence(first, last, interval(step)))

@@ -1,11 +1,13 @@
 """Approximate nearest neighbours among the meters' load shapes.
 
 Shapes drawn from the fleet serve as pivots, so dense regions get more of them. Each meter is filed
-in the cell of its nearest pivot and searches the cells of its nearest few. Cells are cut into
-tiles on both sides, so no task grows with the fleet.
+in the cell of its nearest pivot and searches the cells of its nearest few. How many that takes is
+measured on some meters whose peers are found exactly. Cells are cut into tiles on both sides, so
+no task grows with the fleet.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,54 +17,82 @@ from pyspark.sql import functions as F
 from meterflow.functions.kernels import best_matches
 from meterflow.models.shapes import active_shapes
 from meterflow.operators.tiles import every_tile, own_tile, tile_counts
-from meterflow.workspace import materialize
+from meterflow.workspace import materialize, scratch
 
 MAX_PIVOTS = 32_768
 """Bounds the broadcast pivots at 6 MB. A larger fleet gets larger cells, and so more tiles."""
 
+_MIN_PROBES = 8
+_TRIAL_METERS = 256
+_TRIAL_PEERS = 32
+_MATCHES = "meter_id STRING, peer_id STRING, similarity DOUBLE"
 # Shapes that differ only by rounding error count as equal.
 _OUTLINE = "transform(shape, level -> bigint(rint(level * 1e6)))"
-_MATCHES = "meter_id STRING, peer_id STRING, similarity DOUBLE"
 
 
-def _with_nearest_cells(shapes: DataFrame, cell_size: int, probes: int | None) -> DataFrame:
-    """Add ``cells``, nearest first. By default more are probed the more there are."""
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("meter_id").orderBy(F.desc("similarity"), "peer_id")
+    rank = F.row_number().over(best_first).alias("rank")
+    return matches.select("meter_id", rank, "peer_id", "similarity").where(F.col("rank") <= count)
+
+
+def _draw_pivots(shapes: DataFrame, cell_size: int) -> np.ndarray:
     wanted = min(math.ceil(shapes.count() / cell_size), MAX_PIVOTS)
     different = shapes.groupBy(F.expr(_OUTLINE).alias("outline")).agg(F.min("shape").alias("shape"))
     drawn = different.orderBy(F.xxhash64("outline")).select("shape").limit(wanted).collect()
-    pivots = shapes.sparkSession.sparkContext.broadcast(np.array([row.shape for row in drawn]))
-    probes = min(probes or 8 + round(2 * len(drawn) ** 0.4), len(drawn))
+    return np.array([row.shape for row in drawn])
+
+
+def _probes_needed(
+    shapes: DataFrame, pivots: np.ndarray, count: int, recall: float, tolerance: float
+) -> int:
+    """The number of cells in which the trial meters find ``recall`` of their true peers."""
+    at_least = max(_MIN_PROBES, count + 1)
+    if len(pivots) <= at_least:
+        return len(pivots)
+    trial = shapes.orderBy(F.xxhash64("meter_id")).limit(_TRIAL_METERS).toArrow().to_pandas()
+    depth = max(_TRIAL_PEERS, count)
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (best_matches(trial, offers, depth) for offers in batches)
+
+    exact = _best(shapes.mapInPandas(match, _MATCHES), depth)
+    peers = exact.join(shapes.withColumnRenamed("meter_id", "peer_id"), "peer_id")
+    own_shapes, needed = dict(zip(trial["meter_id"], trial["shape"])), []
+    for meter, found in peers.toArrow().to_pandas().groupby("meter_id"):
+        good = found["similarity"] >= found["similarity"].nlargest(count).min() - tolerance
+        homes = (np.stack(found["shape"][good]) @ pivots.T).argmax(axis=1)
+        closeness = pivots @ own_shapes[meter]
+        needed += sorted((closeness >= closeness[homes, None]).sum(axis=1))[:count]
+    return max(at_least, math.ceil(np.quantile(needed, recall)))
+
+
+def _with_cells(shapes: DataFrame, pivots: np.ndarray, probes: int) -> DataFrame:
+    """Add the ``probes`` nearest ``cells``, nearest first."""
+    shared = shapes.sparkSession.sparkContext.broadcast(pivots)
 
     @F.pandas_udf("array<bigint>")
     def nearest_cells(batch: pd.Series) -> pd.Series:
         def nearest(shape: np.ndarray) -> np.ndarray:
-            distances = -(pivots.value @ shape)
+            distances = -(shared.value @ shape)
             closest = np.argpartition(distances, probes - 1)[:probes]
             return closest[np.argsort(distances[closest])]
 
         return batch.map(nearest)
 
-    return materialize(shapes.withColumn("cells", nearest_cells("shape")))
+    return shapes.withColumn("cells", nearest_cells("shape"))
 
 
-def nearest_shapes(
-    shapes: DataFrame,
-    count: int = 5,
-    *,
-    cell_size: int = 64,
-    probes: int | None = None,
-    tile_size: int = 2048,
-) -> DataFrame:
-    """For each meter, ``count`` others with nearly its unit ``shape``, ranked by true cosine."""
-    shapes = _with_nearest_cells(shapes, cell_size, probes)
+def _search_cells(placed: DataFrame, count: int, tile_size: int) -> DataFrame:
+    """Each meter's best matches in every tile of the ``cells`` it probes."""
     # Ties go to the smaller code, so of many equal shapes only the first few can be anyone's peer.
     place = F.row_number().over(Window.partitionBy(F.expr(_OUTLINE)).orderBy("meter_id"))
     offers = (
-        shapes.withColumn("place", place)
+        placed.withColumn("place", place)
         .where(F.col("place") <= count + 1)
         .selectExpr("meter_id", "shape", "cells[0] AS cell")
     )
-    seekers = shapes.select("meter_id", "shape", F.explode("cells").alias("cell"))
+    seekers = placed.select("meter_id", "shape", F.explode("cells").alias("cell"))
     tiles = tile_counts(offers, "cell", tile_size, "offer_tiles").join(
         tile_counts(seekers, "cell", tile_size, "seeker_tiles"), "cell"
     )
@@ -75,17 +105,30 @@ def nearest_shapes(
         seeking = block["side"] == "seeker"
         return best_matches(block[seeking], block[~seeking], count)
 
-    best_first = Window.partitionBy("meter_id").orderBy(F.desc("similarity"), "peer_id")
-    return (
-        in_blocks(seekers, "seeker", "offer")
-        .unionByName(in_blocks(offers, "offer", "seeker"))
-        .groupBy("cell", "seeker", "offer")
-        .applyInPandas(match, _MATCHES)
-        .select("meter_id", F.row_number().over(best_first).alias("rank"), "peer_id", "similarity")
-        .where(F.col("rank") <= count)
-    )
+    blocks = in_blocks(seekers, "seeker", "offer").unionByName(in_blocks(offers, "offer", "seeker"))
+    return blocks.groupBy("cell", "seeker", "offer").applyInPandas(match, _MATCHES)
+
+
+def nearest_shapes(
+    shapes: DataFrame,
+    count: int = 5,
+    *,
+    recall: float = 0.98,
+    tolerance: float = 1e-4,
+    cell_size: int = 64,
+    tile_size: int = 2048,
+) -> DataFrame:
+    """For each meter, ``count`` others with nearly its unit ``shape``, ranked by true cosine.
+
+    About ``recall`` of them are within ``tolerance`` of being among the meter's true best.
+    """
+    pivots = _draw_pivots(shapes, cell_size)
+    probes = _probes_needed(shapes, pivots, count, recall, tolerance)
+    placed = materialize(_with_cells(shapes, pivots, probes))
+    return _best(_search_cells(placed, count, tile_size), count)
 
 
 def similar_meters(readings: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` peers of every meter by its load shape over all days."""
-    return nearest_shapes(materialize(active_shapes(readings)), count)
+    with scratch(readings.sparkSession) as work:
+        return nearest_shapes(work.keep(active_shapes(readings)), count)

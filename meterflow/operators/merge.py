@@ -39,7 +39,9 @@ def first_per_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def anti_join_existing(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming rows whose key is not stored."""
-    return incoming.join(stored.select(*READING_KEY), list(READING_KEY), "left_anti")
+    # Keys compress so well that Spark would take millions of them for small enough to broadcast.
+    keys = stored.select(*READING_KEY).hint("merge")
+    return incoming.join(keys, list(READING_KEY), "left_anti")
 
 
 def new_readings(incoming: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -67,7 +69,8 @@ def with_audit_columns(rows: DataFrame, last_id: int) -> DataFrame:
 
     Ids have gaps and depend on the partitioning, so apply this after the last shuffle.
     """
-    audit = {"id": F.monotonically_increasing_id() + (last_id + 1), "created_at": F.localtimestamp()}
+    new_id = F.monotonically_increasing_id() + (last_id + 1)
+    audit = {"id": new_id, "created_at": F.localtimestamp()}
     if "id" in rows.columns:
         audit = {c: F.when(F.isnull("id"), new).otherwise(F.col(c)) for c, new in audit.items()}
     return rows.withColumns(audit)

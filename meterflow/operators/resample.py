@@ -149,7 +149,7 @@ def resample_range(
 
 
 def join_slots(slots: DataFrame, readings: DataFrame, step: timedelta = STEP) -> DataFrame:
-    """Give each ``(meter_id, ts)`` slot its bucket reading's ``reading_ts`` and measures, if any."""
+    """Give each ``(meter_id, ts)`` slot its bucket reading's ``reading_ts`` and measures."""
     winners = first_per_bucket(readings, step).selectExpr(
         "meter_id", "bucket AS ts", "ts AS reading_ts", *_measures(readings)
     )

@@ -75,7 +75,7 @@ def runs(
 
 
 def merge_periods(periods: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Join a meter's periods that overlap or lie within ``max_gap``, adding their ``n_readings``."""
+    """Join a meter's periods that overlap or lie within ``max_gap``, and add their counts."""
     in_order = Window.partitionBy("meter_id").orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

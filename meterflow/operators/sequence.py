@@ -83,7 +83,7 @@ def with_previous(readings: DataFrame, seeds: DataFrame | None = None) -> DataFr
 
 
 def with_previous_values(readings: DataFrame) -> DataFrame:
-    """Like ``with_previous``, but each ``prev_*`` is its own column's last value that is not null."""
+    """Like ``with_previous``, but each ``prev_*`` skips the nulls of its own column."""
     carried = _carried(readings)
     closing = (
         with_day(readings)

@@ -10,7 +10,6 @@ from meterflow.operators import clean, responses
 from meterflow.plans import repair
 from meterflow.queries.dates import TODAY, YESTERDAY
 from meterflow.queries.working_copy import landed_payloads, working_store
-from meterflow.schema import TEXT_FIELDS
 from meterflow.sources.inputs import read_table, read_tables
 from meterflow.sources.landing import read_landing
 
@@ -18,7 +17,7 @@ from meterflow.sources.landing import read_landing
 def scan_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per source item in the landed files, with its meter and times as text."""
     landed = read_landing(spark, landed_payloads(spark, data_dir))
-    return responses.scan_items(landed, TEXT_FIELDS).selectExpr(
+    return responses.scan_items(landed).selectExpr(
         *responses.ITEM_ORIGIN, "mA_DIEMDO AS item_meter", "ngaygio", "gio"
     )
 

@@ -1,32 +1,40 @@
-"""The raw and 30-minute tables in a relational database, over JDBC."""
+"""The raw and 30-minute tables in a relational database, over JDBC.
+
+For some databases Spark shifts times by the JVM's own zone on the way in and back on the way out.
+Run the JVMs in UTC, so that other clients see the same times.
+"""
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Databases may ignore case or trailing spaces when they compare text. The hash keeps such meter
-# codes apart in the unique key, and being uniform it also splits the table evenly for reading.
-_UNIQUE_KEY = ("key_hash", "meter_id", "ts")
+from meterflow.functions.times import DAY, day_of, instant, interval
+from meterflow.operators.merge import anti_join_existing, key_violations
+from meterflow.schema import READING_KEY
+
+# Databases may ignore case or trailing spaces when they compare text. A hash of the meter-day
+# keeps such codes apart in the unique key, and also splits the table evenly for reading.
+_UNIQUE_KEY = ("key_hash", *READING_KEY)
 _HASH_LIMIT = 2**62
 _COLUMN_TYPES = "meter_id VARCHAR(255)"
 
 
-def _quoted(columns: Sequence[str]) -> str:
+def _quoted(columns: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in columns)
 
 
 def _with_key_hash(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("key_hash", F.pmod(F.xxhash64("meter_id", "ts"), F.lit(_HASH_LIMIT)))
+    return rows.withColumn("key_hash", F.pmod(F.xxhash64("meter_id", day_of()), F.lit(_HASH_LIMIT)))
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """A database table of readings or slots with a unique ``(meter_id, ts)``.
 
-    ``properties`` go to the connection, and at most ``connections`` are open at a time.
+    ``properties`` go to the connection. Reads and writes each use ``connections`` of them.
     """
 
     spark: SparkSession
@@ -37,7 +45,7 @@ class DatabaseTable:
 
     def create(self, schema: str) -> None:
         """Create the table, in the database's own types; it must not exist yet."""
-        self._write(self.spark.createDataFrame([], schema).limit(0), self.name)
+        self._write(self.spark.createDataFrame([], schema).limit(0))
         index = f"{self.name.rpartition('.')[2]}_key"
         self._execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({_quoted(_UNIQUE_KEY)})")
 
@@ -58,26 +66,36 @@ class DatabaseTable:
     def append_if_absent(self, rows: DataFrame) -> int:
         """Insert the rows, whose keys must be distinct, that are not stored; return how many.
 
-        Executors fill a staging table, where a retried task can do no harm, and one statement
-        then moves the rows over, so a batch is stored wholly or not at all.
+        Only the stored keys of the batch's time span are fetched, and only new rows are sent.
+        """
+        first, last = rows.agg(F.min("ts"), F.max("ts")).first()
+        if first is None:
+            return 0
+        # Spark sends a filter's times without the shift it gives stored ones, hence the margin.
+        span = F.col("ts").between(instant(first) - interval(DAY), instant(last) + interval(DAY))
+        return self._insert(anti_join_existing(rows, self.read().where(span)))
+
+    def _insert(self, rows: DataFrame) -> int:
+        """Store the rows wholly or not at all.
+
+        Executors fill a staging table, and one statement then moves the rows over. It drops the
+        copies that a retried task has left, if there are any, as that costs the database a sort.
         """
-        staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
+        staging = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:8]}")
         columns = _quoted([*rows.columns, "key_hash"])
-        same_key = " AND ".join(f'kept."{name}" = sent."{name}"' for name in _UNIQUE_KEY)
-        self._write(rows.limit(0), staging)
+        staging._write(rows.limit(0))
         try:
-            self._write(rows.repartition(self.connections, "meter_id", "ts"), staging, "append")
+            staging._write(rows.repartition(self.connections, *READING_KEY), "append")
+            select = "SELECT" if key_violations(staging.read()).isEmpty() else "SELECT DISTINCT"
             return self._execute(
-                f"""INSERT INTO {self.name} ({columns})
-                    SELECT DISTINCT {columns} FROM {staging} sent
-                    WHERE NOT EXISTS (SELECT 1 FROM {self.name} kept WHERE {same_key})"""
+                f"INSERT INTO {self.name} ({columns}) {select} {columns} FROM {staging.name}"
             )
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {staging.name}")
 
-    def _write(self, rows: DataFrame, table: str, mode: str = "error") -> None:
+    def _write(self, rows: DataFrame, mode: str = "error") -> None:
         writer = _with_key_hash(rows).write.option("createTableColumnTypes", _COLUMN_TYPES)
-        writer.option("batchsize", 10_000).jdbc(self.url, table, mode, dict(self.properties))
+        writer.option("batchsize", 10_000).jdbc(self.url, self.name, mode, dict(self.properties))
 
     def _execute(self, statement: str) -> int:
         """Run a statement that Spark's connector has no call for."""

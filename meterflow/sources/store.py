@@ -73,7 +73,7 @@ class RawTable(ReadingTable):
         return self.read(days)
 
     def append_new(self, readings: DataFrame) -> Appended:
-        """Append readings whose keys are distinct and not stored, adding ``id`` and ``created_at``."""
+        """Append readings whose keys are distinct and new, adding ``id`` and ``created_at``."""
         after_id = self.last_id()
         written = self.append(readings.selectExpr(*READING_COLUMNS))
         return Appended(after_id, written.last_id, written.n_rows, sorted(written.partitions))
@@ -133,14 +133,14 @@ class Store:
 
     @cached_property
     def load_days(self) -> Table:
-        """Every meter-day that a load planned, with its counts; ``n_items`` is 0 if it was empty."""
+        """Every meter-day that a load planned, with its counts, which are 0 if it was empty."""
         columns = """meter_id STRING, day DATE, previous_day DATE,
                      n_items BIGINT, n_clean BIGINT, n_rejected BIGINT, n_inserted BIGINT"""
         return self.table("load_days", columns, partition="run_id", partition_type="STRING")
 
     @cached_property
     def rejected(self) -> Table:
-        """Readings that the raw table cannot hold; ``origin`` is JSON that says where each came from."""
+        """Readings that the raw table cannot hold; ``origin`` says in JSON where each is from."""
         columns = f"origin STRING, reason STRING, {READING_DDL}, {_CREATED_AT}"
         return self.table("rejected_readings", columns, partition="run_id", partition_type="STRING")
 

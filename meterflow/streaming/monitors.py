@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterflow.analytics.supply import phase_losses
 from meterflow.defaults import MAX_ATTEMPTS, MAX_SILENCE
 from meterflow.functions.aggregates import first_row
-from meterflow.functions.times import HOUR, day_of, time_bucket
+from meterflow.functions.times import HOUR, day_of, half_hour_bit, time_bucket
 from meterflow.operators.fleet import with_label
 from meterflow.operators.merge import anti_join_existing, storable
 from meterflow.operators.responses import HTTP_OK, HTTP_THROTTLED
@@ -33,6 +33,12 @@ def _shard(shards: int) -> Column:
     return F.pmod(F.hash("meter_id"), F.lit(shards))
 
 
+def _not_yet_added(rows: DataFrame, stored: DataFrame, partition: str, batch_id: int) -> DataFrame:
+    """Leave out the partitions that already carry this batch's number, from before a stop."""
+    _, done = Batch.of(stored.where(F.col("batch_id") == batch_id), partition)
+    return rows.where(~F.col(partition).isin(done))
+
+
 class LatestState:
     """Each meter's newest reading and its number of rows; late rows never set it back.
 
@@ -68,48 +74,55 @@ class LatestState:
 class AreaWindows:
     """Readings, meters, lost supplies and peak demand per area, in sliding one-hour windows.
 
-    Each batch adds its figures per meter and window, which keeps the count of meters exact.
+    To count meters exactly, the windows that a meter has been seen in are remembered as the bits
+    of one number per day.
     """
 
     def __init__(self, store: Store, meters: DataFrame):
-        figures = """area_code STRING, window_start TIMESTAMP_NTZ,
-                     n_readings BIGINT, n_off BIGINT, max_kw DOUBLE"""
+        seen = "area_code STRING, meter_id STRING, windows BIGINT, batch_id BIGINT"
+        windows = """area_code STRING, window_start TIMESTAMP_NTZ, n_readings BIGINT,
+                     n_meters BIGINT, n_off BIGINT, max_kw DOUBLE, batch_id BIGINT"""
         self._meters = meters
-        self._parts = store.table("meter_windows", f"{figures}, meter_id STRING, batch_id BIGINT")
-        self._windows = store.table("area_windows", f"{figures}, n_meters BIGINT")
+        self._seen = store.table("seen_windows", seen)
+        self._windows = store.table("area_windows", windows)
 
     def watch(self, readings: DataFrame) -> DataStreamWriter:
         needed = readings.select(*READING_KEY, "voltage_ll_avg", "power_total")
         return needed.writeStream.foreachBatch(self.update)
 
     def update(self, readings: DataFrame, batch_id: int) -> None:
-        parts = (
-            readings.withColumn("window_start", F.window("ts", "1 hour", "30 minutes").start)
-            .groupBy("meter_id", "window_start")
+        meter_day, stamp = ["area_code", *METER_DAY], {"batch_id": F.lit(batch_id)}
+        rows = (
+            with_label(readings, self._meters, "area_code")
+            .withColumn("window_start", F.window("ts", "1 hour", "30 minutes").start)
+            .withColumns({"day": day_of("window_start"), "bit": half_hour_bit("window_start")})
+        )
+        sightings = rows.groupBy(*meter_day).agg(F.bit_or("bit").alias("windows"))
+        days = self._seen.append(sightings.withColumns(stamp)).partitions
+        seen = (
+            self._seen.read(days)
+            .where(F.col("batch_id") < batch_id)
+            .groupBy(*meter_day)
+            .agg(F.bit_or("windows").alias("windows"))
+        )
+        added = (
+            rows.groupBy(*meter_day, "window_start", "bit")
             .agg(
                 F.count("*").alias("n_readings"),
                 F.count_if(F.col("voltage_ll_avg") == 0).alias("n_off"),
                 F.max("power_total").alias("max_kw"),
             )
-            .withColumns({"batch_id": F.lit(batch_id), "day": day_of("window_start")})
+            .join(seen, meter_day, "left")
+            .withColumn("n_meters", F.expr("bigint((coalesce(windows, 0) & bit) = 0)"))
         )
-        days = self._parts.append(with_label(parts, self._meters, "area_code")).partitions
-        window = ["area_code", "window_start", "day"]
-        stored = self._parts.read(days)
-        touched = stored.where(F.col("batch_id") == batch_id).select(*window).distinct()
-        revised = (
-            stored.join(touched, window, "left_semi")
-            .distinct()
-            .groupBy(*window)
-            .agg(
-                F.countDistinct("meter_id").alias("n_meters"),
-                F.sum("n_readings").alias("n_readings"),
-                F.sum("n_off").alias("n_off"),
-                F.max("max_kw").alias("max_kw"),
-            )
+        stored = self._windows.read(days)
+        totals = (F.sum(name).alias(name) for name in ("n_readings", "n_meters", "n_off"))
+        self._windows.replace(
+            stored.unionByName(_not_yet_added(added, stored, "day", batch_id), True)
+            .groupBy("area_code", "window_start", "day")
+            .agg(*totals, F.max("max_kw").alias("max_kw"))
+            .withColumns(stamp)
         )
-        others = self._windows.read(days).join(touched, window, "left_anti")
-        self._windows.replace(others.unionByName(revised))
 
     def read(self) -> DataFrame:
         return self._windows.read().select(
@@ -138,9 +151,7 @@ class ReportingSessions:
             new, shards = work.keep_batch(unseen, "shard")
             self._seen.append(with_day(new.drop("shard")))
             stored = self._sessions.read(shards)
-            # A shard that carries this batch's number was written before a stop, and is complete.
-            done = stored.where(F.col("batch_id") == batch_id).select("shard").distinct()
-            pending = new.join(done, "shard", "left_anti").withColumn("state", F.lit(True))
+            pending = _not_yet_added(new, stored, "shard", batch_id).withColumn("state", F.lit(1))
             periods = stored.unionByName(runs(pending, max_gap=self._max_silence), True)
             self._sessions.replace(merge_periods(periods, self._max_silence).withColumns(stamp))
 

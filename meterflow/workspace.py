@@ -38,7 +38,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Batch(NamedTuple):
-    """Rows with the calendar days they fall on, which tell what partitions they can touch."""
+    """Rows with the days (or shards) they fall on, which name the partitions they can touch.
+
+    The list is held in memory; the calendar bounds it, however many rows there are.
+    """
 
     rows: DataFrame
     days: list[date]

@@ -57,7 +57,8 @@ def _series(rng: random.Random, index: int, code: str) -> list[dict]:
             if index % 3:
                 wave = math.sin(ts.toordinal() + ts.hour * (1 + index % 2))
                 values["voltage_ll_avg"] = round(400 + 30 * wave + rng.gauss(0, 5), 2)
-                values["power_total"] = _maybe(rng, rng.choice([9.0, 10.0, 11.0]) * (ts.day // 12 + 1))
+                power = rng.choice([9.0, 10.0, 11.0]) * (ts.day // 12 + 1)
+                values["power_total"] = _maybe(rng, power)
             values = _maybe(rng, values, 0.97) or {}
         loaded = _maybe(rng, ts + timedelta(hours=rng.choice([-1, 0, 1, 1, 24, 49])))
         rows.append({"meter_id": code, "ts": ts, "created_at": loaded, **values})
@@ -155,7 +156,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "rebuild_requests": _numbered(rng, requests, "request_id"),
         "tariffs": [
-            {"tariff_code": code, "valid_from": day, "price_bt": n, "price_cd": 2.5, "price_td": 0.1}
+            {"tariff_code": code, "valid_from": day, "price_bt": n, "price_cd": 2, "price_td": 0.1}
             for code, days in (("early", _DAYS[::15]), ("late", _DAYS[35:36]))
             for n, day in enumerate(days)
         ],

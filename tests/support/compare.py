@@ -34,6 +34,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
+        if got.equals(wanted):
+            continue
         if pa.types.is_floating(got.type):
             close = np.isclose(got.to_numpy(), wanted.to_numpy(), 1e-10, 1e-7, equal_nan=True)
             same = close & (got.is_null().to_numpy() == wanted.is_null().to_numpy())

@@ -114,8 +114,9 @@ def test_a_page_is_cut_per_response(spark):
 
 
 def test_field_profile_goes_by_json_type_and_last_key(spark):
-    items = '{"c1":"true","c1":1,"x":"[1]"},{"c1":"1","x":{"c2":1,"c2":2}},{"c1":null,"x":true},"{}"'
-    assert rows_of(field_profile(with_bodies(spark, [listing(items), listing('{"c1":"\\x"}')]))) == [
+    items = '{"c1":"true","c1":1,"x":"[1]"},{"c1":"1","x":{"c2":1,"c2":2}},{"c1":null,"x":true}'
+    bodies = [listing(items + ',"{}"'), listing('{"c1":"\\x"}')]
+    assert rows_of(field_profile(with_bodies(spark, bodies))) == [
         ("c1", 1, 1, 1, 0, 1, True),
         ("x", 0, 1, 0, 2, 1, False),
     ]

@@ -10,7 +10,18 @@ from meterflow.sources.landing import land_responses
 from meterflow.sources.store import Store
 from meterflow.sources.table import Table
 from tests.support import brute_force
-from tests.support.build import at, fleet, item, on, payloads, raw, reading, response, rows_of, table
+from tests.support.build import (
+    at,
+    fleet,
+    item,
+    on,
+    payloads,
+    raw,
+    reading,
+    response,
+    rows_of,
+    table,
+)
 
 SLOTS = ("meter_id", "ts", "power_total", "is_interpolated")
 METERS = [f"M{n}" for n in range(25)]

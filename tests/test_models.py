@@ -84,7 +84,8 @@ def test_the_forecast_beats_each_meters_mean(spark, data_dir, readings):
     known = readings.dropna(subset="power_total")
     history = known[known.ts < TRAINING_END].groupby("meter_id")
     qualifying = history.day.nunique().loc[lambda days: days >= 7].index
-    assert found.groupby("meter_id").hour_start.nunique().to_dict() == dict.fromkeys(qualifying, 168)
+    n_hours = found.groupby("meter_id").hour_start.nunique()
+    assert n_hours.to_dict() == dict.fromkeys(qualifying, 168)
     actual = known.groupby(["meter_id", known.ts.dt.floor("h")]).power_total.mean()
     keys = pd.MultiIndex.from_frame(found[["meter_id", "hour_start"]])
     assert np.allclose(found.actual_kw, actual.reindex(keys), equal_nan=True)
@@ -155,7 +156,8 @@ def test_planted_faults_rank_first(spark):
         register = 0.0
         for ts in hours(21 * 24):
             fault = planted.get((meter, ts.date()))
-            amperes = size * (5 + ts.hour % 12) * (0.5 if ts.day == 11 else 1) * rng.uniform(0.9, 1.1)
+            holiday_share = 0.5 if ts.day == 11 else 1
+            amperes = size * (5 + ts.hour % 12) * holiday_share * rng.uniform(0.9, 1.1)
             kw = 0.69 * amperes
             register += kw * (fault != "register")
             values = dict.fromkeys(["voltage_an", "voltage_bn", "voltage_cn"], rng.gauss(230, 2))

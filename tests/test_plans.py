@@ -11,11 +11,8 @@ from meterflow.queries.catalog import all_queries
 from tests.support.build import at, on, raw, reading
 
 QUERIES = all_queries()
-REPORTS = [
-    name
-    for name, query in QUERIES.items()
-    if query.__module__.rpartition(".")[2] in ("source", "series", "quality", "energy", "demand", "supply")
-]
+GROUPS = ("source", "series", "quality", "energy", "demand", "supply")
+REPORTS = [name for name, query in QUERIES.items() if query.__module__.endswith(GROUPS)]
 
 
 @pytest.fixture

@@ -11,7 +11,18 @@ from meterflow.plans import append, rebuild
 from meterflow.sources.landing import land_responses
 from meterflow.sources.store import Store
 from tests.support import brute_force
-from tests.support.build import at, item, on, payloads, raw, reading, response, rows_of, staged, table
+from tests.support.build import (
+    at,
+    item,
+    on,
+    payloads,
+    raw,
+    reading,
+    response,
+    rows_of,
+    staged,
+    table,
+)
 
 SLOTS = ("meter_id", "ts", "power_total", "is_interpolated")
 
@@ -87,7 +98,7 @@ def test_an_empty_batch_writes_nothing(spark, store, tmp_path):
 
 
 def test_a_killed_append_leaves_no_duplicates(spark, new_store, tmp_path):
-    """Of two written days, one had reached the table's folder and neither had reached the catalog."""
+    """Of two written days, one had reached the table's folder and neither the catalog."""
     batch = staged(spark, reading("01 00:00", 1), reading("02 00:00", 2))
     finished, killed = new_store(), new_store()
     append.append_if_absent(finished, batch, ["arrival_id"])

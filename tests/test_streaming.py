@@ -39,7 +39,8 @@ def test_a_late_reading_revises_later_days_even_after_a_stop(spark, store, tmp_p
         drain(writer, str(tmp_path / "checkpoint"))
 
     run()
-    land_responses(payloads(spark, response(9, item("01 03:10", 45), item("01 00:40"))), str(landing))
+    late = response(9, item("01 03:10", 45), item("01 00:40"))
+    land_responses(payloads(spark, late), str(landing))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(ingest, "rebuild_after_change", fail)
         run()
