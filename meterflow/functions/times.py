@@ -84,7 +84,10 @@ def day_range(first: Column, last: Column) -> Column:
 
 def time_bucket(ts: Column | str, step: timedelta = STEP, origin: Column | None = None) -> Column:
     """Floor a time to a grid that starts at ``origin``, by default at the time's own midnight."""
-    origin = midnight(ts) if origin is None else origin
+    if origin is None:
+        if step <= timedelta(0) or DAY % step:
+            raise ValueError(f"A step on the clock must divide a day: {step}")
+        origin = midnight(ts)
     return origin + interval(step) * F.call_function("div", _column(ts) - origin, interval(step))
 
 

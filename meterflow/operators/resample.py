@@ -2,10 +2,11 @@
 
 Two readings decide a slot. Its *bucket reading* is the earliest in ``[slot, slot + step)``, and
 its *predecessor* is the latest strictly before it, of any age. Each measure comes from the bucket
-reading, or else from the predecessor. Values are rounded to 2 places and never averaged.
+reading, or else from the predecessor. Nothing is averaged.
 
 Every slot in ``(previous reading, reading]`` is decided by that pair, so the grid is generated
-from the pairs and never joined to anything.
+from the pairs and never joined to anything. The functions work on whichever measures their input
+has, and ``step`` must divide a day.
 """
 
 from datetime import datetime, timedelta
@@ -42,13 +43,16 @@ def _measures(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name in MEASURES]
 
 
-def _series(readings: DataFrame) -> DataFrame:
-    return readings.selectExpr(*READING_KEY, *_measures(readings))
+def _series(readings: DataFrame, *extra: str) -> DataFrame:
+    return readings.selectExpr(*READING_KEY, *_measures(readings), *extra)
 
 
 def _rounded(readings: DataFrame) -> DataFrame:
-    """Round before the fill, which only copies values. After it, the generated method that makes
-    the slots would be too long for the JVM to compile."""
+    """Round to 2 places.
+
+    This is done before the fill, which only copies values. After it, the generated method that
+    makes the slots would be too long for the JVM to compile.
+    """
     return readings.withColumns({name: round_final(name) for name in _measures(readings)})
 
 
@@ -94,6 +98,14 @@ def daily_slots(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
     return _slots(with_previous(_series(readings)), midnight("day"), step)
 
 
+def join_slots(slots: DataFrame, readings: DataFrame, step: timedelta = STEP) -> DataFrame:
+    """Give each ``(meter_id, ts)`` slot its bucket reading's ``reading_ts`` and measures."""
+    winners = first_per_bucket(readings, step).selectExpr(
+        "meter_id", "bucket AS ts", "ts AS reading_ts", *_measures(readings)
+    )
+    return slots.join(winners.hint("merge"), list(READING_KEY), "left")
+
+
 def fill_from_previous(slots: DataFrame) -> DataFrame:
     """Give each null measure the predecessor's value, which may be null too."""
     return slots.withColumns({c: F.expr(f"coalesce({c}, prev_{c})") for c in _measures(slots)})
@@ -109,12 +121,17 @@ def _finish(slots: DataFrame) -> DataFrame:
     return filled.selectExpr(*READING_KEY, *_measures(slots), "is_interpolated", "day")
 
 
+def _day_by_day(series: DataFrame, seeds: DataFrame, step: timedelta) -> DataFrame:
+    return _finish(_slots(with_previous(_rounded(series), _rounded(seeds)), midnight("day"), step))
+
+
 def resample_daily(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
     """Resample every meter-day that has a reading, from midnight up to its last reading.
 
-    The result has whichever measures ``readings`` has, ``is_interpolated`` and ``day``.
+    Each slot has ``meter_id``, ``ts``, the rounded measures, ``is_interpolated`` and ``day``.
     """
-    return _finish(daily_slots(_rounded(readings), step))
+    series = _series(readings)
+    return _day_by_day(series, daily_seeds(series), step)
 
 
 def resample_days(readings: DataFrame, meter_days: DataFrame, step: timedelta = STEP) -> DataFrame:
@@ -123,13 +140,11 @@ def resample_days(readings: DataFrame, meter_days: DataFrame, step: timedelta =
     If the readings have a ``known_from`` date, each is hidden from the days before it. That gives
     in one pass what loading and rebuilding one day after another would.
     """
-    series = _series(readings)
-    own = readings
+    history = own = _series(readings)
     if "known_from" in readings.columns:
-        series = readings.selectExpr(*series.columns, "known_from")
-        own = readings.where("known_from IS NULL OR known_from <= date(ts)")
-    own, seeds = on_days(_series(own), meter_days), seeds_for(meter_days, series)
-    return _finish(_slots(with_previous(_rounded(own), _rounded(seeds)), midnight("day"), step))
+        history = _series(readings, "known_from")
+        own = _series(readings.where("known_from IS NULL OR known_from <= date(ts)"))
+    return _day_by_day(on_days(own, meter_days), seeds_for(meter_days, history), step)
 
 
 def resample_range(
@@ -143,17 +158,8 @@ def resample_range(
     series = with_day(_series(readings).where(F.col("ts") < instant(end)))
     from_first_day = F.col("day") >= day_of(instant(start))
     own, seeds = series.where(from_first_day), daily_seeds(series).where(from_first_day)
-    pairs = with_previous(_rounded(own), _rounded(seeds))
-    slots = _slots(pairs.where(within(start, end)), instant(start), step)
-    return _finish(slots.drop("day"))
-
-
-def join_slots(slots: DataFrame, readings: DataFrame, step: timedelta = STEP) -> DataFrame:
-    """Give each ``(meter_id, ts)`` slot its bucket reading's ``reading_ts`` and measures."""
-    winners = first_per_bucket(readings, step).selectExpr(
-        "meter_id", "bucket AS ts", "ts AS reading_ts", *_measures(readings)
-    )
-    return slots.join(winners, list(READING_KEY), "left")
+    pairs = with_previous(_rounded(own), _rounded(seeds)).where(within(start, end))
+    return _finish(_slots(pairs, instant(start), step).drop("day"))
 
 
 def resample_at(slots: DataFrame, readings: DataFrame, step: timedelta = STEP) -> DataFrame:
@@ -172,13 +178,13 @@ def resample_max_age(readings: DataFrame, step: timedelta, max_age: timedelta) -
     measures = _measures(readings)
     closes_day = F.lead("ts").over(Window.partitionBy(*METER_DAY).orderBy("ts")).isNull()
     day_end = midnight("day") + interval(DAY - TICK)
-    # After the day's last reading, that reading is itself the predecessor.
-    predecessor = {f"prev_{c}": F.expr(f"if(slot > ts, {c}, prev_{c})") for c in ("ts", *measures)}
     bounds = {
         "first_slot": _first_slot(midnight("day"), step),
         "last_slot": F.when(closes_day, day_end).otherwise(F.col("ts")),
         "bucket": time_bucket("ts", step),
     }
+    # After the day's last reading, that reading is itself the predecessor.
+    predecessor = {f"prev_{c}": F.expr(f"if(slot > ts, {c}, prev_{c})") for c in ("ts", *measures)}
     slots = (
         with_previous(_series(readings))
         .withColumns(bounds)

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.defaults import MULTIPLIER
 from meterflow.functions.times import day_of
-from meterflow.operators.clean import clean_readings, round_columns
+from meterflow.operators.clean import clean_items, drop_untimed, round_columns
 from meterflow.operators.merge import (
     LOAD_ORDER,
     anti_join_existing,
@@ -27,7 +27,7 @@ from meterflow.schema import READING_COLUMNS, READING_KEY, REGISTERS
 from meterflow.session import concurrently
 from meterflow.sources.landing import read_landing
 from meterflow.sources.store import Appended, Store
-from meterflow.workspace import Batch, materialize, scratch
+from meterflow.workspace import Batch, distinct_values, materialize, scratch
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +60,16 @@ def append_batch(store: Store, batch: Batch, order: Sequence[str]) -> Appended:
     return store.raw.append_new(absent_from_store(store, batch, order))
 
 
+def _storable_batch(readings: DataFrame) -> Batch:
+    return Batch(storable(readings), distinct_values(readings, day_of()))
+
+
 def append_if_absent(store: Store, readings: DataFrame, order: Sequence[str]) -> Appended:
     """Append the typed readings whose key is new; the first in ``order`` wins.
 
     Rows that the table cannot hold are skipped. ``append_tolerant`` also reports them.
     """
-    days = Batch.of(readings, day_of()).days
-    return append_batch(store, Batch(storable(readings), days), order)
+    return append_batch(store, _storable_batch(readings), order)
 
 
 def append_tolerant(store: Store, readings: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -74,8 +77,7 @@ def append_tolerant(store: Store, readings: DataFrame, arrival: Sequence[str]) -
 
     The ``arrival`` columns must identify a row, and give the order.
     """
-    batch = Batch(storable(readings), Batch.of(readings, day_of()).days)
-    inserted = materialize(absent_from_store(store, batch, arrival))
+    inserted = materialize(absent_from_store(store, _storable_batch(readings), arrival))
     concurrently(
         store.spark,
         lambda: store.raw.append_new(inserted),
@@ -86,6 +88,8 @@ def append_tolerant(store: Store, readings: DataFrame, arrival: Sequence[str]) -
 
 @dataclass(frozen=True)
 class Ingested:
+    """What ``ingest_landing`` did. The rejected readings are stored under ``run_id``."""
+
     run_id: str
     n_offered: int
     n_rejected: int
@@ -94,15 +98,15 @@ class Ingested:
 
 def ingest_landing(store: Store, landing_dir: str) -> Ingested:
     """Clean every landed response, of any meter and day, and append the readings not yet stored."""
-    run_id, offered = new_run_id(), Observation()
-    readings = clean_readings(read_landing(store.spark, landing_dir))
+    run_id = new_run_id()
     with scratch(store.spark) as work:
-        batch = work.keep_batch(readings.observe(offered, F.count("*").alias("n")), day_of())
-        n_offered = offered.get["n"] if batch.days else 0
-        appended, n_rejected = concurrently(
+        items, days = work.keep_batch(clean_items(read_landing(store.spark, landing_dir)), day_of())
+        readings = drop_untimed(items)
+        n_offered, n_rejected, appended = concurrently(
             store.spark,
-            lambda: append_batch(store, Batch(storable(batch.rows), batch.days), LOAD_ORDER),
-            lambda: report_rejected(store, run_id, batch.rows, LOAD_ORDER) if n_offered else 0,
+            readings.count,
+            lambda: report_rejected(store, run_id, readings, LOAD_ORDER) if days else 0,
+            lambda: append_batch(store, Batch(storable(readings), days), LOAD_ORDER),
         )
     log.info("Run %s inserted %d of %d readings", run_id, appended.n_rows, n_offered)
     return Ingested(run_id, n_offered, n_rejected, appended)
@@ -110,7 +114,7 @@ def ingest_landing(store: Store, landing_dir: str) -> Ingested:
 
 def migrate_history(store: Store, history: DataFrame, multiplier: int = MULTIPLIER) -> Appended:
     """Append a history table that has no unique key, no rounding and multiplied registers."""
-    absent = absent_from_store(store, Batch.of(history, day_of()), ["id"])
+    absent = absent_from_store(store, Batch(history, distinct_values(history, day_of())), ["id"])
     unscaled = absent.withColumns({name: F.col(name) / multiplier for name in REGISTERS})
     return store.raw.append_new(round_columns(unscaled))
 
@@ -123,9 +127,9 @@ def upsert_corrections(
     Only days with a change are rewritten. Returns the keys that were touched, with an ``action``
     of 'inserted' or 'updated'. With ``rebuild`` the 30-minute table is brought up to date too.
     """
-    stored = store.raw.snapshot(Batch.of(corrections, day_of()).days)
+    stored = store.raw.snapshot(distinct_values(corrections, day_of()))
     changes = materialize(with_day(correction_changes(corrections, stored, arrival)))
-    days = Batch.of(changes, "day").days
+    days = distinct_values(changes, "day")
     store.raw.replace(anti_join_existing(store.raw.read(days), changes).unionByName(changes))
     if rebuild:
         # All corrected days, because a repeat after a stop between the writes finds no changes.

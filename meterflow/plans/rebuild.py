@@ -16,7 +16,7 @@ from meterflow.operators.resample import resample_at, resample_daily, resample_d
 from meterflow.operators.sequence import with_day
 from meterflow.schema import METER_DAY
 from meterflow.sources.store import ReadingTable
-from meterflow.workspace import Batch, scratch
+from meterflow.workspace import Batch, distinct_values, scratch
 
 
 def _stamped(slots: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def rebuild_range(grid: ReadingTable, raw: DataFrame, start: datetime, end: date
         .agg(F.max(F.when(~in_range, day)).alias("day"), F.bool_or(in_range).alias("active"))
         .where("active")
     )
-    readings = so_far.where(in_range | among_days(Batch.of(last_before, "day").days))
+    readings = so_far.where(in_range | among_days(distinct_values(last_before, "day")))
     replace_range(grid, resample_range(readings, start, end), start, end)
 
 

@@ -12,7 +12,7 @@ from meterflow.plans.append import absent_from_store, new_run_id, report_rejecte
 from meterflow.plans.rebuild import rebuild_after_change
 from meterflow.session import concurrently
 from meterflow.sources.store import Store
-from meterflow.workspace import Batch, materialize, scratch
+from meterflow.workspace import Batch, distinct_values, materialize, scratch
 
 
 def repair_days(
@@ -24,7 +24,7 @@ def repair_days(
     30-minute table is left as it is unless ``rebuild`` is set.
     """
     wanted = requests.select(*REQUESTED_DAY).dropna().distinct()
-    landed = responses.where(among_days(Batch.of(wanted, "fetch_date").days, "fetch_date"))
+    landed = responses.where(among_days(distinct_values(wanted, "fetch_date"), "fetch_date"))
     with scratch(store.spark) as work:
         items = work.keep_batch(clean_items(select_responses(landed, wanted)), day_of())
         offered = Batch(storable(items.rows), items.days)

@@ -1,4 +1,7 @@
-"""Starting a Spark session and running independent jobs in it side by side."""
+"""Starting a Spark session and running independent jobs in it side by side.
+
+The library works in any session. The settings here only affect speed.
+"""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -6,21 +9,36 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot meter's side of a join even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, so each batch would recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_UNLESS_SET = {
+    # Split a hot meter's side of a join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_ON_ONE_MACHINE = {
+    # Small inputs still deserve all cores, and a local disk is listed faster without a job.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
-    """Start or join a session. No result depends on ``SETTINGS``; they only affect speed."""
-    builder = SparkSession.builder.appName("meterflow").config(map={**SETTINGS, **settings})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    builder = SparkSession.builder.appName("meterflow").config(map=_AT_START | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    is_local = spark.sparkContext.master.startswith("local")
+    for key, value in (_UNLESS_SET | _ON_ONE_MACHINE if is_local else _UNLESS_SET).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

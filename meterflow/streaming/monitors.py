@@ -20,7 +20,7 @@ from meterflow.operators.runs import merge_periods, runs
 from meterflow.operators.sequence import with_day
 from meterflow.schema import MEASURES, MEASURES_DDL, METER_DAY, READING_KEY
 from meterflow.sources.store import Store
-from meterflow.workspace import Batch, scratch
+from meterflow.workspace import distinct_values, scratch
 
 SHARDS = 8
 """Partitions of a table with rows per meter; a batch rewrites those that hold one of its meters."""
@@ -35,7 +35,7 @@ def _shard(shards: int) -> Column:
 
 def _not_yet_added(rows: DataFrame, stored: DataFrame, partition: str, batch_id: int) -> DataFrame:
     """Leave out the partitions that already carry this batch's number, from before a stop."""
-    _, done = Batch.of(stored.where(F.col("batch_id") == batch_id), partition)
+    done = distinct_values(stored.where(F.col("batch_id") == batch_id), partition)
     return rows.where(~F.col(partition).isin(done))
 
 
@@ -145,7 +145,7 @@ class ReportingSessions:
 
     def update(self, times: DataFrame, batch_id: int) -> None:
         stamp = {"batch_id": F.lit(batch_id), "shard": _shard(self._shards)}
-        seen = self._seen.read(Batch.of(times, day_of()).days).where(F.col("batch_id") < batch_id)
+        seen = self._seen.read(distinct_values(times, day_of())).where(F.col("batch_id") < batch_id)
         with scratch(self._seen.spark) as work:
             unseen = anti_join_existing(times.distinct(), seen).withColumns(stamp)
             new, shards = work.keep_batch(unseen, "shard")

@@ -37,20 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows.sparkSession, rows, new_folder(rows.sparkSession, "rows"))
 
 
-class Batch(NamedTuple):
-    """Rows with the days (or shards) they fall on, which name the partitions they can touch.
+def distinct_values(rows: DataFrame, partition: Column | str) -> list:
+    """The days (or shards) that rows fall on. The calendar bounds them, however many rows."""
+    return sorted(rows.agg(F.collect_set(partition)).first()[0])
+
 
-    The list is held in memory; the calendar bounds it, however many rows there are.
-    """
+class Batch(NamedTuple):
+    """Rows with their ``distinct_values``, which name the partitions that they can touch."""
 
     rows: DataFrame
     days: list[date]
 
-    @classmethod
-    def of(cls, rows: DataFrame, day: Column | str) -> "Batch":
-        """Look the days up with a pass of its own; for rows that are cheap to read again."""
-        return cls(rows, sorted(rows.agg(F.collect_set(day)).first()[0]))
-
 
 class Scratch:
     """The intermediate results of one job; see ``scratch``."""
