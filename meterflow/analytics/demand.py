@@ -22,9 +22,8 @@ from meterflow.functions.times import (
     seconds_between,
     time_bucket,
 )
-from meterflow.operators.fleet import with_label
+from meterflow.operators.fleet import readings_with_setting
 from meterflow.operators.resample import first_per_bucket, resample_daily
-from meterflow.operators.sequence import with_day
 from meterflow.schema import METER_DAY, READING_KEY
 
 USUAL_TIME = ("day_type", "hour_of_day")
@@ -217,7 +216,7 @@ def approx_power_quantiles(
     """Median, 95th and 99th percentile per sector and day, within ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("power_total", [0.5, 0.95, 0.99], accuracy)
     return (
-        with_label(with_day(_known(_power(readings))), meters, "sector")
+        readings_with_setting(_known(_power(readings)), meters, "sector")
         .groupBy("sector", "day")
         .agg(F.count("*").alias("n_values"), quantiles.alias("kw"))
         .selectExpr("* EXCEPT (kw)", "kw[0] AS p50_kw", "kw[1] AS p95_kw", "kw[2] AS p99_kw")

@@ -17,7 +17,7 @@ from meterflow.functions.times import (
     time_bucket,
 )
 from meterflow.operators.clean import drop_untimed, round_columns, typed_items
-from meterflow.operators.fleet import with_label, with_multiplier
+from meterflow.operators.fleet import fits_broadcast, readings_with_setting, with_setting
 from meterflow.operators.merge import LOAD_ORDER, first_per_key
 from meterflow.operators.registers import daily_advance
 from meterflow.operators.resample import resample_daily
@@ -33,7 +33,8 @@ _IDLE_KW = 0.001
 def billing_view(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """The readings with their four registers in kWh. No other measure is ever scaled."""
     measures = [f"{c} * multiplier AS {c}" if c in REGISTERS else c for c in MEASURES]
-    return with_multiplier(readings, meters).selectExpr(*READING_KEY, "multiplier", *measures)
+    scaled = readings_with_setting(readings, meters, "multiplier")
+    return scaled.selectExpr(*READING_KEY, "multiplier", *measures)
 
 
 def interval_consumption(readings: DataFrame, meters: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def interval_consumption(readings: DataFrame, meters: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("meter_id").orderBy("ts")
     later = {f"next_{c}": F.lead(c).over(in_order) for c in ("ts", "energy_kwh", "is_interpolated")}
     intervals = slots.withColumns(later).where(F.col("next_ts") == F.col("ts") + interval(STEP))
-    return with_multiplier(intervals, meters).selectExpr(
+    return with_setting(intervals, meters, "multiplier").selectExpr(
         *READING_KEY,
         "if(next_energy_kwh < energy_kwh, NULL, next_energy_kwh - energy_kwh) * multiplier AS kwh",
         "is_interpolated OR next_is_interpolated AS is_estimated",
@@ -51,7 +52,7 @@ def interval_consumption(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 def daily_consumption(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """kWh per meter-day, in total and per band. A midnight reading closes the day before."""
-    return with_multiplier(daily_advance(readings, REGISTERS), meters).selectExpr(
+    return with_setting(daily_advance(readings, REGISTERS), meters, "multiplier").selectExpr(
         *METER_DAY,
         "energy_kwh * multiplier AS kwh",
         *(f"energy_{band} * multiplier AS kwh_{band}" for band in BANDS),
@@ -67,7 +68,7 @@ def monthly_bill(consumption: DataFrame, meters: DataFrame, tariffs: DataFrame)
     return (
         consumption.fillna(0.0, [f"kwh_{band}" for band in BANDS])
         .join(meters.select("meter_id", "customer_code", "tariff_code"), "meter_id")
-        .join(prices, F.expr(applies), "left")
+        .join(F.broadcast(prices) if fits_broadcast(tariffs) else prices, F.expr(applies), "left")
         .groupBy("meter_id", month_of("day").alias("month"), "customer_code")
         .agg(
             *(F.sum(f"kwh_{band}").alias(f"kwh_{band}") for band in BANDS),
@@ -105,7 +106,7 @@ def top_consumers(consumption: DataFrame, meters: DataFrame, count: int = 10) ->
         .withColumn("previous_kwh", F.max("kwh").over(by_date.rangeBetween(-7, -7)))
     )
     return (
-        with_label(weeks, meters, "sector")
+        with_setting(weeks, meters, "sector")
         .withColumn("rank", F.row_number().over(by_size))
         .where(F.col("rank") <= count)
         .select("sector", "week_start", "rank", "meter_id", "kwh", "previous_kwh")
@@ -117,7 +118,7 @@ def net_energy_daily(responses: DataFrame, meters: DataFrame) -> DataFrame:
     items = first_per_key(drop_untimed(typed_items(responses, _FLOW_FIELDS)), LOAD_ORDER)
     usable = items.dropna(subset=list(_FLOW_FIELDS)).where(~any_not_finite(_FLOW_FIELDS))
     days = daily_advance(round_columns(usable, _FLOW_FIELDS), _FLOW_FIELDS)
-    return with_multiplier(days.where("importkwh IS NOT NULL"), meters).selectExpr(
+    return with_setting(days.where("importkwh IS NOT NULL"), meters, "multiplier").selectExpr(
         *METER_DAY,
         "round(importkwh * multiplier, 2) AS import_kwh",
         "round(exportkwh * multiplier, 2) AS export_kwh",
@@ -130,7 +131,7 @@ def estimate_gap_energy(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
     Where the meter usually draws nothing in all of those hours, it is spread evenly in time.
     """
-    gaps = with_multiplier(reading_gaps(readings).where("register_change >= 0"), meters)
+    gaps = with_setting(reading_gaps(readings).where("register_change >= 0"), meters, "multiplier")
     hours = slot_grid(time_bucket("gap_start", HOUR), F.col("gap_end") - interval(TICK), HOUR)
     overlap = seconds_between(
         F.greatest("hour_start", "gap_start"),

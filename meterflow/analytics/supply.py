@@ -18,6 +18,7 @@ from meterflow.functions.times import (
     seconds_between,
 )
 from meterflow.operators.components import connected_components
+from meterflow.operators.fleet import readings_with_setting
 from meterflow.operators.resample import first_per_bucket
 from meterflow.operators.runs import runs
 from meterflow.operators.sequence import with_day
@@ -60,7 +61,6 @@ def voltage_excursions(
     readings: DataFrame, meters: DataFrame, max_silence: timedelta = MAX_SILENCE
 ) -> DataFrame:
     """Episodes of 'off', 'low' or 'high' voltage at the meters that have a nominal one."""
-    rated = meters.where("nominal_voltage > 0").select("meter_id", "nominal_voltage")
     voltage, nominal = F.col("voltage"), F.col("nominal_voltage").cast("double")
     # Dividing last gives the double nearest the exact limit, so a value on it compares as equal.
     state = (
@@ -68,12 +68,9 @@ def voltage_excursions(
         .when(voltage < nominal * LOW_BELOW / 100, "low")
         .when(voltage > nominal * HIGH_ABOVE / 100, "high")
     )
-    states = (
-        readings.selectExpr(*READING_KEY, "voltage_ll_avg AS voltage")
-        .where(voltage.isNotNull())
-        .join(rated, "meter_id")
-        .withColumn("state", state)
-    )
+    measured = readings.selectExpr(*READING_KEY, "voltage_ll_avg AS voltage").dropna()
+    rated = readings_with_setting(measured, meters, "nominal_voltage").where(nominal > 0)
+    states = rated.withColumn("state", state)
     episodes = runs(states, max_gap=max_silence, extremes=["voltage"], keep="state IS NOT NULL")
     return episodes.select(
         "meter_id", "start_ts", "end_ts", "state", "n_readings", "min_voltage", "max_voltage"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.defaults import MAX_SILENCE
 from meterflow.functions.numbers import round_ingest
 from meterflow.functions.times import day_of, interval, seconds_between
-from meterflow.operators.fleet import with_multiplier
+from meterflow.operators.fleet import with_setting
 from meterflow.operators.runs import runs
 from meterflow.operators.sequence import with_day, with_previous, with_previous_values
 from meterflow.schema import MEASURES, METER_DAY, READING_KEY, REGISTERS
@@ -104,7 +104,7 @@ def energy_power_mismatch(
         )
     )
     return (
-        with_multiplier(days, meters)
+        with_setting(days, meters, "multiplier")
         .selectExpr(*METER_DAY, "n_pairs", "advance * multiplier AS register_kwh", "power_kwh")
         .withColumn("ratio", F.try_divide("register_kwh", "power_kwh"))
     )

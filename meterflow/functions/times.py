@@ -111,10 +111,18 @@ def within(start: datetime, end: datetime, ts: str = "ts") -> Column:
     return (F.col(ts) >= instant(start)) & (F.col(ts) < instant(end))
 
 
+def _listed(days: Collection[date]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in sorted(days))
+
+
+def day_list(days: Collection[date]) -> Column:
+    """A literal ``array<date>``, which may be empty."""
+    return F.expr(f"CAST(array({_listed(days)}) AS ARRAY<DATE>)")
+
+
 def among_days(days: Collection[date], column: str = "day") -> Column:
     """True on the given days; on a partition column it prunes the others."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
+    return F.expr(f"{column} IN ({_listed(days)})" if days else "false")
 
 
 def day_type(ts: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.times import day_type, seconds_between
 from meterflow.functions.vectors import dot, matrix, total, vector
-from meterflow.operators.fleet import with_multiplier
+from meterflow.operators.fleet import with_setting
 from meterflow.operators.sequence import with_day
 from meterflow.schema import MEASURES, METER_DAY, REGISTERS
 from meterflow.workspace import materialize
@@ -62,8 +62,7 @@ def daily_signals(readings: DataFrame, meters: DataFrame) -> DataFrame:
     # A day that is only partly read differs from a whole one anyway, and is weaker evidence.
     damped = "signal -> signal * sqrt(least(hours + 0.5, 24) / 24)"
     return (
-        with_multiplier(days, meters)
-        .join(meters.select("meter_id", "nominal_voltage"), "meter_id", "left")
+        with_setting(with_setting(days, meters, "multiplier"), meters, "nominal_voltage")
         .withColumns({r: F.expr(f"try_divide({r} * multiplier, hours)") for r in REGISTERS})
         .withColumn("day_type", day_type("day"))
         .selectExpr("*", *usual)

@@ -1,24 +1,41 @@
-"""Looking up a meter's settings.
-
-The meter list grows with the fleet, so no broadcast is forced; Spark picks the join by its size.
-"""
+"""Looking up a meter's settings in the meter list, which grows with the fleet."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterflow.defaults import MULTIPLIER
+from meterflow.operators.days import populated_days
+from meterflow.operators.sequence import with_day
+from meterflow.schema import METER_DAY
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+FALLBACKS = {"multiplier": MULTIPLIER, "sector": "unknown", "area_code": "unknown"}
+"""The settings of a meter that has none of its own, or is not listed. Others stay null."""
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows, as JSON text, against ``MAX_BROADCAST_BYTES``."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
-UNKNOWN = "unknown"
 
+def _or_fallback(rows: DataFrame, name: str) -> DataFrame:
+    return rows.fillna(FALLBACKS[name], [name]) if name in FALLBACKS else rows
 
-def _with_setting(rows: DataFrame, meters: DataFrame, name: str, default: int | str) -> DataFrame:
-    return rows.join(meters.select("meter_id", name), "meter_id", "left").fillna(default, [name])
 
+def with_setting(rows: DataFrame, meters: DataFrame, name: str) -> DataFrame:
+    """Add the setting ``name`` to slots or aggregates, of which no meter has unusually many."""
+    return _or_fallback(rows.join(meters.select("meter_id", name), "meter_id", "left"), name)
 
-def with_multiplier(rows: DataFrame, meters: DataFrame, default: int = MULTIPLIER) -> DataFrame:
-    """Add the meter's ``multiplier``, or ``default`` if it has none or is not listed."""
-    return _with_setting(rows, meters, "multiplier", default)
 
+def readings_with_setting(readings: DataFrame, meters: DataFrame, name: str) -> DataFrame:
+    """Add ``day`` and the setting ``name`` to readings, of which one meter may have a large share.
 
-def with_label(rows: DataFrame, meters: DataFrame, label: str) -> DataFrame:
-    """Add the meter's ``sector`` or ``area_code``, or 'unknown' if it has none or is not listed."""
-    return _with_setting(rows, meters, label, UNKNOWN)
+    A list that is too large to broadcast is joined by meter and day, which splits such a meter.
+    """
+    readings, settings = with_day(readings), meters.select("meter_id", name)
+    if fits_broadcast(settings):
+        return _or_fallback(readings.join(F.broadcast(settings), "meter_id", "left"), name)
+    per_day = populated_days(readings).join(settings, "meter_id")
+    return _or_fallback(readings.join(per_day.hint("merge"), list(METER_DAY), "left"), name)

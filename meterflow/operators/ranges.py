@@ -4,6 +4,7 @@ A request deletes its meter's rows in ``[from_ts, to_ts)`` and inserts new slots
 survives exactly if no later request covers it.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from meterflow.functions.aggregates import last_row
 from meterflow.functions.times import (
     TICK,
     day_bounds,
+    day_list,
     day_of,
     day_range,
     interval,
@@ -24,17 +26,24 @@ from meterflow.operators.sequence import asof_previous
 from meterflow.schema import METER_DAY, READING_KEY
 
 
-def daily_pieces(requests: DataFrame, last_day: date) -> DataFrame:
-    """Cut the requests at midnight into ``[piece_start, piece_end)``, up to ``last_day``.
+def daily_pieces(
+    requests: DataFrame, latest: DataFrame, stored_days: Collection[date]
+) -> DataFrame:
+    """Cut the requests at midnight into ``[piece_start, piece_end)``.
 
     Of equal pieces only the latest request's is kept, so any number of overlapping requests leave
-    one row for a day they cover whole. Null, empty and reversed ranges give none.
+    one row for a day they cover whole. Null, empty and reversed ranges give none. Nothing is
+    inserted after a meter's ``latest_date``, so from there on only the ``stored_days`` count,
+    and a request without a real end costs no more than another.
     """
-    until = F.least(day_of(F.col("to_ts") - interval(TICK)), F.lit(last_day))
+    first, last = day_of("from_ts"), day_of(F.col("to_ts") - interval(TICK))
+    read_days = day_range(first, F.least(last, F.coalesce("latest_date", first)))
+    deleted_days = F.filter(day_list(stored_days), lambda day: day.between(first, last))
     day_start, day_end = day_bounds("day")
     return (
         requests.where("from_ts < to_ts")
-        .withColumn("day", F.explode(day_range(day_of("from_ts"), until)))
+        .join(latest, "meter_id", "left")
+        .withColumn("day", F.explode(F.array_union(F.coalesce(read_days, F.array()), deleted_days)))
         .groupBy(
             *METER_DAY,
             F.greatest("from_ts", day_start).alias("piece_start"),

@@ -6,7 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import day_of, interval
+from meterflow.functions.times import interval
+from meterflow.operators.sequence import with_day
 
 
 def _join_neighbours(
@@ -54,9 +55,9 @@ def runs(
 
     Just the first and last run of each day meet in a window over the whole key.
     """
-    single = rows.select(
+    single = with_day(rows).select(
         key,
-        day_of().alias("day"),
+        "day",
         "state",
         F.col("ts").alias("start_ts"),
         F.col("ts").alias("end_ts"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import DAY, among_days, start_of, within
-from meterflow.operators.days import populated_days, with_adjacent_days
+from meterflow.operators.days import latest_dates, populated_days, with_adjacent_days
 from meterflow.operators.ranges import daily_pieces, not_covered, surviving_slots
 from meterflow.operators.resample import resample_at, resample_daily, resample_days, resample_range
 from meterflow.operators.sequence import with_day
@@ -27,10 +27,10 @@ def _partly_covered(days: list[date], start: datetime, end: datetime) -> list[da
     return [day for day in days if start > start_of(day) or end - start_of(day) < DAY]
 
 
-def readings_behind(meter_days: DataFrame, raw: DataFrame) -> tuple[DataFrame, list[date]]:
-    """For ``with_adjacent_days`` rows, the readings that rebuilding them takes, and their days."""
+def days_involved(meter_days: DataFrame) -> tuple[list[date], set[date]]:
+    """For ``with_adjacent_days`` rows, their days, and the days of readings that rebuild them."""
     days, earlier = meter_days.agg(F.collect_set("day"), F.collect_set("previous_day")).first()
-    return with_day(raw).where(among_days({*days, *earlier})), sorted(days)
+    return sorted(days), {*days, *earlier}
 
 
 def delete_range(grid: ReadingTable, start: datetime, end: datetime) -> None:
@@ -96,18 +96,19 @@ def rebuild_after_change(grid: ReadingTable, raw: DataFrame, changed: DataFrame)
     )
     with scratch(grid.spark) as work:
         affected = work.keep(affected)
-        readings, days = readings_behind(affected, raw)
-        replace_meter_days(grid, resample_days(readings, affected), Batch(affected, days))
+        days, needed = days_involved(affected)
+        slots = resample_days(with_day(raw).where(among_days(needed)), affected)
+        replace_meter_days(grid, slots, Batch(affected, days))
 
 
 def rebuild_requested(grid: ReadingTable, raw: DataFrame, requests: DataFrame) -> None:
     """Work off ``(request_id, meter_id, from_ts, to_ts)`` rebuild calls as if in order."""
+    grid_days = set(grid.days())
     with scratch(grid.spark) as work:
         populated, raw_days = work.keep_batch(populated_days(raw), "day")
-        last_day = max([*raw_days, *grid.days()], default=None)
-        if last_day is None:
-            return
-        pieces = work.keep(daily_pieces(requests, last_day))
-        readings, days = readings_behind(with_adjacent_days(populated_days(pieces), populated), raw)
+        pieces = work.keep(daily_pieces(requests, latest_dates(populated), grid_days))
+        days, needed = days_involved(with_adjacent_days(populated_days(pieces), populated))
+        readings = with_day(raw).where(among_days(needed.intersection(raw_days)))
         slots = resample_at(work.keep(surviving_slots(pieces, readings)), readings)
-        grid.replace(not_covered(grid.read(days), pieces).unionByName(_stamped(slots)), days)
+        covered = grid_days.intersection(days)
+        grid.replace(not_covered(grid.read(covered), pieces).unionByName(_stamped(slots)), covered)

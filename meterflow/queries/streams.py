@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.plans.rebuild import rebuild_all
 from meterflow.queries.working_copy import RAW, stored_slots, working_store
 from meterflow.schema import READING_COLUMNS, READING_KEY
+from meterflow.session import concurrently
 from meterflow.sources.inputs import read_readings, read_table
 from meterflow.streaming import monitors
 from meterflow.streaming.ingest import ingest_stream
@@ -24,8 +25,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-minute table as the stream of responses leaves it."""
-    store = working_store(spark, data_dir, RAW)
-    rebuild_all(store.grid, store.raw.read())
+    store, stored = working_store(spark, data_dir), read_readings(spark, data_dir)
+    concurrently(spark, lambda: store.raw.append(stored), lambda: rebuild_all(store.grid, stored))
     job = partial(ingest_stream, store=store, resample=True)
     replay_responses(read_table(spark, data_dir, "payloads"), job)
     return stored_slots(store)

@@ -5,14 +5,14 @@ Run the JVMs in UTC, so that other clients see the same times.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import DAY, day_of, instant, interval
-from meterflow.operators.merge import anti_join_existing, key_violations
+from meterflow.operators.merge import key_violations, new_readings
 from meterflow.schema import READING_KEY
 
 # Databases may ignore case or trailing spaces when they compare text. A hash of the meter-day
@@ -63,8 +63,8 @@ class DatabaseTable:
         )
         return rows.drop("key_hash")
 
-    def append_if_absent(self, rows: DataFrame) -> int:
-        """Insert the rows, whose keys must be distinct, that are not stored; return how many.
+    def append_if_absent(self, rows: DataFrame, order: Sequence[str]) -> int:
+        """Insert the first row in ``order`` of each key that is not stored, and return how many.
 
         Only the stored keys of the batch's time span are fetched, and only new rows are sent.
         """
@@ -73,10 +73,10 @@ class DatabaseTable:
             return 0
         # Spark sends a filter's times without the shift it gives stored ones, hence the margin.
         span = F.col("ts").between(instant(first) - interval(DAY), instant(last) + interval(DAY))
-        return self._insert(anti_join_existing(rows, self.read().where(span)))
+        return self.insert(new_readings(rows, self.read().where(span), order))
 
-    def _insert(self, rows: DataFrame) -> int:
-        """Store the rows wholly or not at all.
+    def insert(self, rows: DataFrame) -> int:
+        """Store the rows wholly or, if one breaks the key, not at all.
 
         Executors fill a staging table, and one statement then moves the rows over. It drops the
         copies that a retried task has left, if there are any, as that costs the database a sort.

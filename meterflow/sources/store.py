@@ -76,7 +76,8 @@ class RawTable(ReadingTable):
         """Append readings whose keys are distinct and new, adding ``id`` and ``created_at``."""
         after_id = self.last_id()
         written = self.append(readings.selectExpr(*READING_COLUMNS))
-        return Appended(after_id, written.last_id, written.n_rows, sorted(written.partitions))
+        days = sorted(map(date.fromisoformat, written.partitions))
+        return Appended(after_id, written.last_id, written.n_rows, days)
 
     def read_appended(self, appended: Appended) -> DataFrame:
         ids = F.col("id").between(appended.after_id + 1, appended.last_id)
@@ -91,6 +92,18 @@ class RawTable(ReadingTable):
         return written
 
 
+@dataclass(frozen=True)
+class RunTable(Table):
+    """A table with one partition for each run of a job."""
+
+    partition: str = "run_id"
+    partition_type: str = "STRING"
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """A write goes to a single partition, so there is nothing to gather."""
+        return rows
+
+
 class Store:
     """Open the store ``name``. Its database and each of its tables are created when first needed.
 
@@ -129,20 +142,20 @@ class Store:
     def pending(self) -> Table:
         """The new readings of the load in progress; empty between loads."""
         columns = f"{READING_DDL}, fetch_date DATE"
-        return self.table("pending_readings", columns, partition="run_id", partition_type="STRING")
+        return self.table("pending_readings", columns, RunTable)
 
     @cached_property
     def load_days(self) -> Table:
         """Every meter-day that a load planned, with its counts, which are 0 if it was empty."""
         columns = """meter_id STRING, day DATE, previous_day DATE,
                      n_items BIGINT, n_clean BIGINT, n_rejected BIGINT, n_inserted BIGINT"""
-        return self.table("load_days", columns, partition="run_id", partition_type="STRING")
+        return self.table("load_days", columns, RunTable)
 
     @cached_property
     def rejected(self) -> Table:
         """Readings that the raw table cannot hold; ``origin`` says in JSON where each is from."""
         columns = f"origin STRING, reason STRING, {READING_DDL}, {_CREATED_AT}"
-        return self.table("rejected_readings", columns, partition="run_id", partition_type="STRING")
+        return self.table("rejected_readings", columns, RunTable)
 
     @cached_property
     def quarantine(self) -> Table:

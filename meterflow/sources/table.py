@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.workspace import observed_values
+
 
 @dataclass(frozen=True)
 class Table:
@@ -60,7 +62,7 @@ class Table:
         ``rows`` may be computed from the partitions that they replace.
         """
         written = self._insert("OVERWRITE", self._clustered(rows)).partitions
-        self.drop_partitions(set(partitions).difference(written))
+        self.drop_partitions(set(map(str, partitions)).difference(written))
 
     def drop_partitions(self, partitions: Collection) -> None:
         if partitions:
@@ -86,7 +88,7 @@ class Table:
         observed = rows.observe(
             written,
             F.count("*").alias("n_rows"),
-            F.collect_set(self.partition).alias("partitions"),
+            observed_values(self.partition).alias("partitions"),
             *metrics,
         )
         # Hadoop commits every finished task it finds under its attempt number, even those that a

@@ -13,12 +13,13 @@ from meterflow.analytics.supply import phase_losses
 from meterflow.defaults import MAX_ATTEMPTS, MAX_SILENCE
 from meterflow.functions.aggregates import first_row
 from meterflow.functions.times import HOUR, day_of, half_hour_bit, time_bucket
-from meterflow.operators.fleet import with_label
+from meterflow.operators.fleet import with_setting
 from meterflow.operators.merge import anti_join_existing, storable
 from meterflow.operators.responses import HTTP_OK, HTTP_THROTTLED
 from meterflow.operators.runs import merge_periods, runs
 from meterflow.operators.sequence import with_day
 from meterflow.schema import MEASURES, MEASURES_DDL, METER_DAY, READING_KEY
+from meterflow.session import concurrently
 from meterflow.sources.store import Store
 from meterflow.workspace import distinct_values, scratch
 
@@ -63,9 +64,9 @@ class LatestState:
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         with scratch(self._table.spark) as work:
-            changed, shards = work.keep_batch(changed, "shard")
-            others = self._table.read(shards).join(changed, "meter_id", "left_anti")
-            self._table.replace(others.unionByName(changed))
+            changed = work.keep(changed)
+            stored = self._table.read(distinct_values(changed, "shard"))
+            self._table.replace(stored.join(changed, "meter_id", "left_anti").unionByName(changed))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("shard")
@@ -79,7 +80,7 @@ class AreaWindows:
     """
 
     def __init__(self, store: Store, meters: DataFrame):
-        seen = "area_code STRING, meter_id STRING, windows BIGINT, batch_id BIGINT"
+        seen = "meter_id STRING, windows BIGINT, batch_id BIGINT"
         windows = """area_code STRING, window_start TIMESTAMP_NTZ, n_readings BIGINT,
                      n_meters BIGINT, n_off BIGINT, max_kw DOUBLE, batch_id BIGINT"""
         self._meters = meters
@@ -91,29 +92,30 @@ class AreaWindows:
         return needed.writeStream.foreachBatch(self.update)
 
     def update(self, readings: DataFrame, batch_id: int) -> None:
-        meter_day, stamp = ["area_code", *METER_DAY], {"batch_id": F.lit(batch_id)}
+        stamp = {"batch_id": F.lit(batch_id)}
         rows = (
-            with_label(readings, self._meters, "area_code")
-            .withColumn("window_start", F.window("ts", "1 hour", "30 minutes").start)
-            .withColumns({"day": day_of("window_start"), "bit": half_hour_bit("window_start")})
+            readings.withColumn("window_start", F.window("ts", "1 hour", "30 minutes").start)
+            .withColumn("day", day_of("window_start"))
+            .withColumn("bit", half_hour_bit("window_start"))
         )
-        sightings = rows.groupBy(*meter_day).agg(F.bit_or("bit").alias("windows"))
+        sightings = rows.groupBy(*METER_DAY).agg(F.bit_or("bit").alias("windows"))
         days = self._seen.append(sightings.withColumns(stamp)).partitions
         seen = (
             self._seen.read(days)
             .where(F.col("batch_id") < batch_id)
-            .groupBy(*meter_day)
+            .groupBy(*METER_DAY)
             .agg(F.bit_or("windows").alias("windows"))
         )
         added = (
-            rows.groupBy(*meter_day, "window_start", "bit")
+            rows.groupBy(*METER_DAY, "window_start", "bit")
             .agg(
                 F.count("*").alias("n_readings"),
                 F.count_if(F.col("voltage_ll_avg") == 0).alias("n_off"),
                 F.max("power_total").alias("max_kw"),
             )
-            .join(seen, meter_day, "left")
+            .join(seen, list(METER_DAY), "left")
             .withColumn("n_meters", F.expr("bigint((coalesce(windows, 0) & bit) = 0)"))
+            .transform(with_setting, self._meters, "area_code")
         )
         stored = self._windows.read(days)
         totals = (F.sum(name).alias(name) for name in ("n_readings", "n_meters", "n_off"))
@@ -147,13 +149,16 @@ class ReportingSessions:
         stamp = {"batch_id": F.lit(batch_id), "shard": _shard(self._shards)}
         seen = self._seen.read(distinct_values(times, day_of())).where(F.col("batch_id") < batch_id)
         with scratch(self._seen.spark) as work:
-            unseen = anti_join_existing(times.distinct(), seen).withColumns(stamp)
-            new, shards = work.keep_batch(unseen, "shard")
-            self._seen.append(with_day(new.drop("shard")))
-            stored = self._sessions.read(shards)
+            new = work.keep(anti_join_existing(times.distinct(), seen)).withColumns(stamp)
+            stored = self._sessions.read(distinct_values(new, "shard"))
             pending = _not_yet_added(new, stored, "shard", batch_id).withColumn("state", F.lit(1))
             periods = stored.unionByName(runs(pending, max_gap=self._max_silence), True)
-            self._sessions.replace(merge_periods(periods, self._max_silence).withColumns(stamp))
+            sessions = merge_periods(periods, self._max_silence).withColumns(stamp)
+            concurrently(
+                self._seen.spark,
+                lambda: self._seen.append(with_day(new.drop("shard"))),
+                lambda: self._sessions.replace(sessions),
+            )
 
     def read(self) -> DataFrame:
         return self._sessions.read().drop("batch_id", "shard")

@@ -42,8 +42,13 @@ def distinct_values(rows: DataFrame, partition: Column | str) -> list:
     return sorted(rows.agg(F.collect_set(partition)).first()[0])
 
 
+def observed_values(partition: Column | str) -> Column:
+    """The same as a metric, in text: observed dates pass through a calendar that skips days."""
+    return F.collect_set(partition).cast("array<string>")
+
+
 class Batch(NamedTuple):
-    """Rows with their ``distinct_values``, which name the partitions that they can touch."""
+    """Rows with the days they fall on, which name the partitions that they can touch."""
 
     rows: DataFrame
     days: list[date]
@@ -63,8 +68,8 @@ class Scratch:
     def keep_batch(self, rows: DataFrame, day: Column | str) -> Batch:
         """Like ``keep``, noting the values of ``day`` in the same pass."""
         seen = Observation()
-        kept = self.keep(rows.observe(seen, F.collect_set(day).alias("days")))
-        return Batch(kept, sorted(seen.get["days"]))
+        kept = self.keep(rows.observe(seen, observed_values(day).alias("days")))
+        return Batch(kept, sorted(map(date.fromisoformat, seen.get["days"])))
 
 
 @contextmanager

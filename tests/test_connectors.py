@@ -59,18 +59,19 @@ def test_an_export_never_overwrites(readings, tmp_path):
 
 
 def test_a_database_takes_each_key_once_and_reads_back_unchanged(readings, database):
-    assert database.append_if_absent(readings.where("id <= 10")) == 10
-    assert database.append_if_absent(readings) == len(CODES) * len(TIMES) - 10
-    assert database.append_if_absent(readings.fillna(9.0)) == 0
+    assert database.append_if_absent(readings.where("id <= 10"), ["id"]) == 10
+    revised = readings.withColumn("id", readings.id + 1000).fillna(9.0)
+    assert database.append_if_absent(revised.union(readings), ["id"]) == readings.count() - 10
+    assert database.append_if_absent(revised, ["id"]) == 0
     assert rows_of(database.read()) == rows_of(readings)
 
 
 def test_rows_that_a_retried_task_sends_again_do_no_harm(spark, database):
     once = raw(spark, reading("01", 1))
-    assert database.append_if_absent(once.union(once)) == 1
+    assert database.insert(once.union(once)) == 1
 
 
 def test_a_batch_that_breaks_the_key_is_not_stored_at_all(spark, database):
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database.append_if_absent(raw(spark, reading("02"), reading("01", 1), reading("01", 2)))
+        database.insert(raw(spark, reading("02"), reading("01", 1), reading("01", 2)))
     assert database.read().count() == 0

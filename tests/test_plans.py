@@ -4,11 +4,15 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow import workspace
+from meterflow.operators import fleet
 from meterflow.plans import rebuild
 from meterflow.queries.catalog import all_queries
+from meterflow.queries.definitions import definition
 from tests.support.build import at, on, raw, reading
+from tests.support.compare import assert_same_table, run_sql
 
 QUERIES = all_queries()
 GROUPS = ("source", "series", "quality", "energy", "demand", "supply")
@@ -77,6 +81,14 @@ def test_a_rebuild_reads_only_its_days_and_those_of_its_predecessors(spark, stor
     assert used == [{"03", "08"}]
 
 
+@pytest.mark.parametrize("name", ["billing_energy", "voltage_excursions", "monthly_bill"])
+def test_lists_too_large_to_broadcast_give_the_same_result(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(fleet, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.delattr(F, "broadcast")
+    tables = f"{data_root}/sf0.01"
+    assert_same_table(QUERIES[name](spark, tables).toArrow(), run_sql(tables, definition(name)))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -173,3 +173,19 @@ def test_queued_requests_equal_running_them_in_order(spark, store):
         slots[meter] = brute_force.rebuilt(slots[meter], series[meter], start, end)
     assert rows_of(store.grid.read(), *SLOTS) == brute_force.as_rows(slots)
     assert store.grid.read().where("isnull(created_at) != isnull(is_interpolated)").count() == 0
+
+
+def test_an_open_ended_request_reaches_a_wrongly_dated_slot(spark, store):
+    store.grid.append(stale(spark, reading(datetime(9000, 1, 1)), reading("01")))
+    request = {"request_id": 1, "meter_id": "M", "from_ts": at("02"), "to_ts": datetime.max}
+    queue = table(spark, "rebuild_requests", [request])
+    rebuild.rebuild_requested(store.grid, raw(spark, reading("02", 2)), queue)
+    assert rows_of(store.grid.read(), "ts", "power_total") == [(at("01"), None), (at("02"), 2)]
+
+
+def test_readings_from_a_broken_clock_are_stored_once(spark, store):
+    times = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]
+    batch = staged(spark, *map(reading, times))
+    first, second = (append.append_if_absent(store, batch, ["arrival_id"]) for _ in range(2))
+    assert first.days == [ts.date() for ts in times]
+    assert (store.raw.read_appended(first).count(), second.n_rows) == (3, 0)
