@@ -11,6 +11,7 @@ from meterflow.functions.times import day_bounds, parse_event_time, parse_fallba
 from meterflow.operators.accounting import REQUESTED_DAY, with_load_counts
 from meterflow.operators.clean import clean_items, drop_untimed, typed_items, with_time
 from meterflow.operators.days import planned_days, requests_for, resume_points
+from meterflow.operators.fleet import with_setting
 from meterflow.operators.merge import (
     ARRIVAL_ORDER,
     LOAD_ORDER,
@@ -85,6 +86,28 @@ def responses_without_items(responses: DataFrame) -> DataFrame:
     )
 
 
+def abandoned_days(meters: DataFrame, readings: DataFrame, responses: DataFrame) -> DataFrame:
+    """The meter-days whose every fetch failed and that the resume point has already passed.
+
+    A load cannot tell such a day from an empty one, so it stays missing until it is repaired.
+    """
+    answered = response_items([]).isNotNull()
+    failed = (
+        responses.groupBy(*REQUEST)
+        .agg(
+            F.countDistinct("payload_id").alias("n_attempts"),
+            F.max("fetched_at").alias("last_attempt"),
+            F.bool_or(answered).alias("answered"),
+        )
+        .where("NOT answered")
+    )
+    return (
+        failed.join(resume_points(meters, readings), ["customer_code", "meter_id"])
+        .where("fetch_date < resume_date")
+        .select(*REQUESTED_DAY, "n_attempts", "last_attempt")
+    )
+
+
 def item_time_findings(responses: DataFrame) -> DataFrame:
     """The items whose time is missing, unparsable, rescued, contradictory or on another day."""
     items = with_time(scan_items(responses, TIME_FIELDS))
@@ -161,3 +184,13 @@ def device_history(responses: DataFrame) -> DataFrame:
     return runs(first_per_key(sightings, ARRIVAL_ORDER)).selectExpr(
         "meter_id", "start_ts AS valid_from", "next_ts AS valid_to", "state.*", "n_readings"
     )
+
+
+def multiplier_mismatches(history: DataFrame, meters: DataFrame) -> DataFrame:
+    """The ``device_history`` periods whose multiplier is not the one that bills are made with."""
+    reported = history.withColumnRenamed("multiplier", "device_multiplier")
+    return (
+        with_setting(reported, meters, "multiplier")
+        .withColumnRenamed("multiplier", "billed_multiplier")
+        .where("device_multiplier != billed_multiplier")
+    )

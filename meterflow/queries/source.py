@@ -82,3 +82,15 @@ def revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metering point's devices and multipliers, as validity periods."""
     return source_audit.device_history(read_table(spark, data_dir, "payloads"))
+
+
+def multiplier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a device reports another multiplier than the meter is billed with."""
+    history, meters = meter_device_history(spark, data_dir), read_table(spark, data_dir, "meters")
+    return source_audit.multiplier_mismatches(history, meters)
+
+
+def abandoned_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meter-days whose fetches all failed and that no scheduled load will try again."""
+    tables = read_tables(spark, data_dir, "meters", "readings_raw", "payloads")
+    return source_audit.abandoned_days(*tables)

@@ -60,7 +60,7 @@ class RawTable(ReadingTable):
         remembered = self.get_property(_LAST_ID)
         if remembered is not None:
             return int(remembered)
-        self.spark.catalog.recoverPartitions(self.name)
+        self.recover()
         highest = 0
         if self.partitions():
             highest = self.read().agg(F.greatest(F.max("id"), F.lit(0))).first()[0]

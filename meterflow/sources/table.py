@@ -16,6 +16,8 @@ from meterflow.workspace import observed_values
 
 @dataclass(frozen=True)
 class Table:
+    """``columns`` is DDL without the partition column. Files are sorted by ``sort_by``."""
+
     spark: SparkSession
     name: str
     columns: str
@@ -35,6 +37,10 @@ class Table:
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def recover(self) -> None:
+        """Register any partitions that a killed write had filled without telling the catalog."""
+        self.spark.catalog.recoverPartitions(self.name)
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
         # A stream writes through a session of its own, which leaves this one's file list stale.
@@ -93,9 +99,10 @@ class Table:
         )
         # Hadoop commits every finished task it finds under its attempt number, even those that a
         # killed application left behind. A number of its own keeps them out of this write.
-        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        options = f"""'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}',
+                      'partitionOverwriteMode' = 'dynamic'"""
         rows.sparkSession.sql(
-            f"INSERT {how} {self.name} WITH ({attempt}) BY NAME SELECT * FROM {{rows}}",
+            f"INSERT {how} {self.name} WITH ({options}) BY NAME SELECT * FROM {{rows}}",
             rows=observed.sortWithinPartitions(self.partition, *self.sort_by),
         )
         return Row(**written.get)

@@ -1,5 +1,6 @@
 """Live tables for watching the fleet and the source. Each monitor owns its tables in a store.
 
+``watch`` gives the stream's writer, ``update`` takes in one batch, and ``read`` gives the table.
 Batch numbers come from the stream's checkpoint, so a monitor's tables belong to one checkpoint.
 """
 
@@ -214,6 +215,7 @@ class PhaseLossAlerts:
         self._alerts = store.table("phase_loss_alerts", columns)
 
     def watch(self, readings: DataFrame) -> DataStreamWriter:
+        self._alerts.recover()
         return phase_losses(readings).writeStream.foreachBatch(self.update)
 
     def update(self, losses: DataFrame, batch_id: int) -> None:

@@ -33,7 +33,7 @@ def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a new folder, which stays for as long as the result is needed."""
+    """Compute ``rows`` once into a new folder, which is left in place for the result."""
     return _written(rows.sparkSession, rows, new_folder(rows.sparkSession, "rows"))
 
 
@@ -43,7 +43,7 @@ def distinct_values(rows: DataFrame, partition: Column | str) -> list:
 
 
 def observed_values(partition: Column | str) -> Column:
-    """The same as a metric, in text: observed dates pass through a calendar that skips days."""
+    """``distinct_values`` as a metric. It is text, as an observation would shift ancient dates."""
     return F.collect_set(partition).cast("array<string>")
 
 
