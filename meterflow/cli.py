@@ -104,18 +104,19 @@ def _rebuild_all(store: Store, args: Arguments) -> None:
 
 def _rebuild_range(store: Store, args: Arguments) -> None:
     """Rebuild one range of the 30-minute table."""
-    rebuild.rebuild_range(store.grid, store.raw.snapshot(), args.start, args.end)
+    raw, populated = store.raw.snapshot(), store.populated_days()
+    rebuild.rebuild_range(store.grid, raw, args.start, args.end, populated)
 
 
 def _rebuild_yesterday(store: Store, args: Arguments) -> None:
     """Rebuild yesterday's 30-minute rows."""
-    rebuild.rebuild_yesterday(store.grid, store.raw.snapshot(), args.today)
+    rebuild.rebuild_yesterday(store.grid, store.raw.snapshot(), args.today, store.populated_days())
 
 
 def _rebuild_requested(store: Store, args: Arguments) -> None:
     """Work off a queue of (request_id, meter_id, from_ts, to_ts)."""
     requests = read_parquet(store.spark, args.requests, "rebuild_requests")
-    rebuild.rebuild_requested(store.grid, store.raw.snapshot(), requests)
+    rebuild.rebuild_requested(store.grid, store.raw.snapshot(), requests, store.populated_days())
 
 
 def _delete_range(store: Store, args: Arguments) -> None:

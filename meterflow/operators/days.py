@@ -1,7 +1,7 @@
 """Working out which meter-days a job has to load or rebuild.
 
-These need only ``meter_id`` and ``day`` of the stored readings. In the store ``day`` is the
-partition and files are sorted by meter, so looking over all of history reads very little.
+Of the stored readings these need only ``meter_id`` and ``day``, so ``Store.populated_days`` can
+stand in for the raw table.
 """
 
 from datetime import date
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.defaults import INITIAL_DATE, LOOKBACK_DAYS
-from meterflow.functions.times import day_range
+from meterflow.functions.times import day_range, month_of
 from meterflow.operators.sequence import with_day
 from meterflow.schema import METER_DAY, READING_KEY
 
@@ -20,6 +20,26 @@ def populated_days(readings: DataFrame) -> DataFrame:
     return with_day(readings).select(*METER_DAY).distinct()
 
 
+def pack_months(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the readings' days to ``(meter_id, month, days)`` rows, where each day is one bit."""
+    own = with_day(readings).select(
+        "meter_id", month_of("day").alias("month"), F.expr("shiftleft(1L, day(day)) AS days")
+    )
+    return own.unionByName(known).groupBy("meter_id", "month").agg(F.bit_or("days").alias("days"))
+
+
+def unpack_months(months: DataFrame) -> DataFrame:
+    """The meter-days in ``pack_months`` rows."""
+    every_day = months.withColumn("day", F.explode(F.sequence("month", F.last_day("month"))))
+    return every_day.where("bit_get(days, day(day)) = 1").select(*METER_DAY)
+
+
+def newest_days(populated: DataFrame, count: int) -> DataFrame:
+    """Each meter's last ``count`` populated days."""
+    place = F.row_number().over(Window.partitionBy("meter_id").orderBy(F.desc("day")))
+    return populated.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def latest_dates(readings: DataFrame) -> DataFrame:
     """The date of each meter's newest reading, even if that is blank or in the future."""
     return with_day(readings).groupBy("meter_id").agg(F.max("day").alias("latest_date"))

@@ -133,5 +133,5 @@ def upsert_corrections(
     store.raw.replace(anti_join_existing(store.raw.read(days), changes).unionByName(changes))
     if rebuild:
         # All corrected days, because a repeat after a stop between the writes finds no changes.
-        rebuild_after_change(store.grid, store.raw.read(), storable(corrections))
+        rebuild_after_change(store, storable(corrections))
     return changes.selectExpr(*READING_KEY, "if(id IS NULL, 'inserted', 'updated') AS action")

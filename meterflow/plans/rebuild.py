@@ -2,6 +2,7 @@
 
 A predecessor may be of any age, but these jobs never read the measures of all history. They first
 find the days on which the predecessors lie, and read only those besides the days they rebuild.
+Given ``Store.populated_days`` as ``populated``, they find those days without reading ``raw``.
 """
 
 from datetime import date, datetime
@@ -9,13 +10,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import DAY, among_days, start_of, within
+from meterflow.functions.times import DAY, TICK, among_days, start_of, within
 from meterflow.operators.days import latest_dates, populated_days, with_adjacent_days
 from meterflow.operators.ranges import daily_pieces, not_covered, surviving_slots
 from meterflow.operators.resample import resample_at, resample_daily, resample_days, resample_range
 from meterflow.operators.sequence import with_day
 from meterflow.schema import METER_DAY
-from meterflow.sources.store import ReadingTable
+from meterflow.sources.store import ReadingTable, Store
 from meterflow.workspace import Batch, distinct_values, scratch
 
 
@@ -61,51 +62,64 @@ def rebuild_all(grid: ReadingTable, raw: DataFrame) -> None:
     grid.replace(resample_daily(raw), grid.days())
 
 
-def rebuild_range(grid: ReadingTable, raw: DataFrame, start: datetime, end: datetime) -> None:
+def rebuild_range(
+    grid: ReadingTable,
+    raw: DataFrame,
+    start: datetime,
+    end: datetime,
+    populated: DataFrame | None = None,
+) -> None:
     """Rebuild ``[start, end)`` as one range. A meter without a reading in it keeps no rows."""
     day = F.col("day")
-    in_range = day >= F.lit(start.date())
-    so_far = with_day(raw).where(day <= F.lit(end.date()))
+    before, in_range = day < F.lit(start.date()), day.between(start.date(), (end - TICK).date())
     last_before = (
-        so_far.groupBy("meter_id")
-        .agg(F.max(F.when(~in_range, day)).alias("day"), F.bool_or(in_range).alias("active"))
+        with_day(raw if populated is None else populated)
+        .groupBy("meter_id")
+        .agg(F.max(F.when(before, day)).alias("day"), F.bool_or(in_range).alias("active"))
         .where("active")
     )
-    readings = so_far.where(in_range | among_days(distinct_values(last_before, "day")))
+    readings = with_day(raw).where(in_range | among_days(distinct_values(last_before, "day")))
     replace_range(grid, resample_range(readings, start, end), start, end)
 
 
-def rebuild_yesterday(grid: ReadingTable, raw: DataFrame, today: date) -> None:
+def rebuild_yesterday(
+    grid: ReadingTable, raw: DataFrame, today: date, populated: DataFrame | None = None
+) -> None:
     """The nightly rebuild of the day before ``today``."""
-    rebuild_range(grid, raw, start_of(today - DAY), start_of(today))
+    rebuild_range(grid, raw, start_of(today - DAY), start_of(today), populated)
 
 
-def rebuild_after_change(grid: ReadingTable, raw: DataFrame, changed: DataFrame) -> None:
+def rebuild_after_change(store: Store, changed: DataFrame) -> None:
     """Rebuild the meter-days of the ``changed`` readings, and each one's next day with readings.
 
     That next day is affected however much later it is, since its leading slots are filled from
     the last reading before it.
     """
     own_and_next = "stack(2, day, previous_day, next_day, day) AS (day, before)"
+    changed_days = populated_days(changed)
+    populated = store.populated_days().join(changed_days, "meter_id", "left_semi")
     affected = (
-        with_adjacent_days(populated_days(changed), populated_days(raw))
+        with_adjacent_days(changed_days, populated)
         .selectExpr("meter_id", own_and_next)
         .where("day IS NOT NULL")
         .groupBy(*METER_DAY)
         .agg(F.min("before").alias("previous_day"))
     )
-    with scratch(grid.spark) as work:
+    with scratch(store.spark) as work:
         affected = work.keep(affected)
         days, needed = days_involved(affected)
-        slots = resample_days(with_day(raw).where(among_days(needed)), affected)
-        replace_meter_days(grid, slots, Batch(affected, days))
+        slots = resample_days(store.raw.read(needed), affected)
+        replace_meter_days(store.grid, slots, Batch(affected, days))
 
 
-def rebuild_requested(grid: ReadingTable, raw: DataFrame, requests: DataFrame) -> None:
+def rebuild_requested(
+    grid: ReadingTable, raw: DataFrame, requests: DataFrame, populated: DataFrame | None = None
+) -> None:
     """Work off ``(request_id, meter_id, from_ts, to_ts)`` rebuild calls as if in order."""
     grid_days = set(grid.days())
+    populated = populated_days(raw) if populated is None else populated
     with scratch(grid.spark) as work:
-        populated, raw_days = work.keep_batch(populated_days(raw), "day")
+        populated, raw_days = work.keep_batch(populated, "day")
         pieces = work.keep(daily_pieces(requests, latest_dates(populated), grid_days))
         days, needed = days_involved(with_adjacent_days(populated_days(pieces), populated))
         readings = with_day(raw).where(among_days(needed.intersection(raw_days)))

@@ -36,7 +36,7 @@ def repair_days(
             lambda: report_rejected(store, new_run_id(), drop_untimed(items.rows), LOAD_ORDER),
         )
         if rebuild:
-            rebuild_after_change(store.grid, store.raw.read(), offered.rows)
+            rebuild_after_change(store, offered.rows)
     return outcomes.selectExpr(
         *REQUESTED_DAY,
         "n_items",

@@ -16,18 +16,19 @@ from meterflow.streaming.replay import replay_responses, replay_table
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that the stream of responses adds to the raw table."""
+    """The readings that the stream of responses adds to the raw table, NaN included."""
     store = working_store(spark, data_dir, RAW)
     after_id = store.raw.last_id()
-    replay_responses(read_table(spark, data_dir, "payloads"), partial(ingest_stream, store=store))
+    job = partial(ingest_stream, store=store, finite_only=False)
+    replay_responses(read_table(spark, data_dir, "payloads"), job)
     return store.raw.read().where(F.col("id") > after_id).selectExpr(*READING_COLUMNS)
 
 
 def stream_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30-minute table as the stream of responses leaves it."""
+    """The 30-minute table as that stream leaves it."""
     store, stored = working_store(spark, data_dir), read_readings(spark, data_dir)
     concurrently(spark, lambda: store.raw.append(stored), lambda: rebuild_all(store.grid, stored))
-    job = partial(ingest_stream, store=store, resample=True)
+    job = partial(ingest_stream, store=store, resample=True, finite_only=False)
     replay_responses(read_table(spark, data_dir, "payloads"), job)
     return stored_slots(store)
 

@@ -3,6 +3,7 @@
 Writes can be repeated safely but are not atomic across partitions; run one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import TICK, within
+from meterflow.operators.days import pack_months, unpack_months
 from meterflow.operators.merge import with_audit_columns
 from meterflow.operators.sequence import with_day
 from meterflow.schema import READING_COLUMNS, READING_DDL, READING_KEY, RESPONSE_DDL
@@ -20,6 +22,9 @@ from meterflow.sources.table import Table
 
 _CREATED_AT = "created_at TIMESTAMP_NTZ DEFAULT localtimestamp()"
 _LAST_ID = "meterflow.last_id"
+_TOUCHED_DAYS = "meterflow.touched_days"
+# A metastore may limit a property to 4000 characters.
+_MAX_NOTED_DAYS = 250
 
 
 class ReadingTable(Table):
@@ -49,7 +54,11 @@ class Appended:
 
 
 class RawTable(ReadingTable):
-    """The cleaned readings. The table remembers its highest id, so no load has to scan for it."""
+    """The cleaned readings.
+
+    The table notes its highest id and the days that writes have touched, so that a load does not
+    have to scan all of history to learn where it stands.
+    """
 
     def last_id(self) -> int:
         """The highest stored id, or 0.
@@ -64,7 +73,7 @@ class RawTable(ReadingTable):
         highest = 0
         if self.partitions():
             highest = self.read().agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
-        self.set_property(_LAST_ID, highest)
+        self.set_properties({_LAST_ID: highest, _TOUCHED_DAYS: None})
         return highest
 
     def snapshot(self, days: Collection[date] | None = None) -> DataFrame:
@@ -72,6 +81,15 @@ class RawTable(ReadingTable):
         self.last_id()
         return self.read(days)
 
+    def touched_days(self) -> list[date] | None:
+        """The days written since ``forget_touched_days``, or ``None`` if they are not known."""
+        self.last_id()
+        noted = self.get_property(_TOUCHED_DAYS)
+        return None if noted is None else sorted(map(date.fromisoformat, json.loads(noted)))
+
+    def forget_touched_days(self) -> None:
+        self.set_properties({_TOUCHED_DAYS: "[]"})
+
     def append_new(self, readings: DataFrame) -> Appended:
         """Append readings whose keys are distinct and new, adding ``id`` and ``created_at``."""
         after_id = self.last_id()
@@ -84,11 +102,14 @@ class RawTable(ReadingTable):
         return self.read(appended.days).where(ids)
 
     def _insert(self, how: str, rows: DataFrame) -> Row:
-        last_id = self.last_id()
+        last_id, noted = self.last_id(), self.get_property(_TOUCHED_DAYS)
         highest = F.greatest(F.max("id"), F.lit(last_id)).alias("last_id")
-        self.set_property(_LAST_ID, None)
+        self.set_properties({_LAST_ID: None})
         written = super()._insert(how, with_audit_columns(rows, last_id), highest)
-        self.set_property(_LAST_ID, written.last_id)
+        if noted is not None:
+            touched = sorted({*json.loads(noted), *written.partitions})
+            noted = json.dumps(touched) if len(touched) <= _MAX_NOTED_DAYS else None
+        self.set_properties({_LAST_ID: written.last_id, _TOUCHED_DAYS: noted})
         return written
 
 
@@ -138,6 +159,24 @@ class Store:
         columns = f"{READING_DDL}, is_interpolated BOOLEAN DEFAULT false, {_CREATED_AT}"
         return self.table("readings_30min", columns, ReadingTable, sort_by=READING_KEY)
 
+    @cached_property
+    def _months(self) -> Table:
+        return self.table("reading_months", "meter_id STRING, days BIGINT", partition="month")
+
+    def populated_days(self) -> DataFrame:
+        """The meter-days that have a reading, from a summary with one row per meter and month.
+
+        Only the days written since the last call are read to bring the summary up to date.
+        """
+        months, touched = self._months, self.raw.touched_days()
+        if touched is None:
+            months.replace(pack_months(self.raw.read(), months.read([])), months.partitions())
+        elif touched:
+            known = months.read({day.replace(day=1) for day in touched})
+            months.replace(pack_months(self.raw.read(touched), known))
+        self.raw.forget_touched_days()
+        return unpack_months(months.read())
+
     @cached_property
     def pending(self) -> Table:
         """The new readings of the load in progress; empty between loads."""
@@ -165,6 +204,6 @@ class Store:
 
     def recreate(self) -> None:
         """Discard the readings, the slots and any unfinished load, and start with empty tables."""
-        for table in (self.pending, self.grid, self.raw):
+        for table in (self.pending, self.grid, self.raw, self._months):
             table.drop()
             table.create()

@@ -5,7 +5,7 @@ they lie in. Every change is a SQL statement on the table; the catalog owns the
 """
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -78,12 +78,17 @@ class Table:
     def get_property(self, key: str) -> str | None:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
 
-    def set_property(self, key: str, value: object | None) -> None:
-        """Store a small piece of state with the table, in one step; ``None`` removes it."""
-        if value is None:
-            self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES IF EXISTS ('{key}')")
-        else:
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{key}' = '{value}')")
+    def set_properties(self, values: Mapping[str, object | None]) -> None:
+        """Keep small pieces of state with the table.
+
+        Keys whose value is ``None`` are removed first; the others are then set in one step.
+        """
+        removed = ", ".join(f"'{key}'" for key, value in values.items() if value is None)
+        kept = ", ".join(f"'{key}' = '{v}'" for key, v in values.items() if v is not None)
+        if removed:
+            self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES IF EXISTS ({removed})")
+        if kept:
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({kept})")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; Spark splits a large one over tasks."""

@@ -22,20 +22,19 @@ def _append_and_rebuild(store: Store, batch: Batch) -> None:
     last id from before the first attempt is therefore kept until the rebuild is done.
     """
     after_id = int(store.grid.get_property(_OUTDATED_AFTER) or store.raw.last_id())
-    store.grid.set_property(_OUTDATED_AFTER, after_id)
+    store.grid.set_properties({_OUTDATED_AFTER: after_id})
     if append_batch(store, batch, ARRIVAL_ORDER).last_id > after_id:
-        new = store.raw.read(batch.days).where(F.col("id") > after_id)
-        rebuild_after_change(store.grid, store.raw.read(), new)
-    store.grid.set_property(_OUTDATED_AFTER, None)
+        rebuild_after_change(store, store.raw.read(batch.days).where(F.col("id") > after_id))
+    store.grid.set_properties({_OUTDATED_AFTER: None})
 
 
 def ingest_stream(
-    responses: DataFrame, store: Store, *, resample: bool = False, finite_only: bool = False
+    responses: DataFrame, store: Store, *, resample: bool = False, finite_only: bool = True
 ) -> DataStreamWriter:
     """Append each batch's new readings and, with ``resample``, rebuild the days they affect.
 
-    The first reading to arrive for a key is stored as it is. With ``finite_only``, those with a
-    NaN or an infinity are passed over, as they are by the batch loads.
+    The first reading to arrive for a key wins. Those with a NaN or an infinity are passed over, as
+    they are by the batch loads, unless ``finite_only`` is turned off.
     """
 
     def load(landed: DataFrame, batch_id: int) -> None:

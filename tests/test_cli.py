@@ -1,32 +1,80 @@
 """The command line, run in the tests' session."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from meterflow.cli import main
 from meterflow.sources.delimited import read_delimited
 from meterflow.sources.landing import land_responses
-from tests.support.build import at, fleet, item, payloads, reading, response, rows_of, staged
+from tests.support.build import (
+    at,
+    fleet,
+    item,
+    on,
+    payloads,
+    raw,
+    reading,
+    response,
+    rows_of,
+    staged,
+    table,
+)
 
+FIRST, SECOND = at("02 00:00"), at("02 00:30")
 
-def test_a_store_from_load_to_export(spark, store, tmp_path):
-    folders = {name: str(tmp_path / name) for name in ("meters", "landing", "readings", "output")}
 
-    def run(command, *inputs, **values):
-        options = {"store": store.name, **{name: folders[name] for name in inputs}, **values}
-        main([command, *(f"--{name}={value}" for name, value in options.items())])
-        return rows_of(store.grid.read(), "ts", "power_total")
+@pytest.fixture
+def run(store, tmp_path):
+    """Run a job on the store and return its slots. DataFrames are passed as Parquet files."""
 
-    fleet(spark, "M").write.parquet(folders["meters"])
-    land_responses(payloads(spark, response(2, item("02 00:30", 2))), folders["landing"])
-    staged(spark, reading("01 23:00", 1)).write.parquet(folders["readings"])
-    slots = at("02 00:00"), at("02 00:30")
+    def job(command, *flags, **options):
+        for name, value in options.items():
+            if isinstance(value, DataFrame):
+                options[name] = tmp_path / command / name
+                value.write.parquet(str(options[name]))
+        options["store"] = store.name
+        main([command, *flags, *(f"--{name}={value}" for name, value in options.items())])
+        return dict(rows_of(store.grid.read(), "ts", "power_total"))
 
-    assert run("load", "meters", "landing", today="2025-12-02") == list(zip(slots, (None, 2)))
-    assert run("append", "readings") == list(zip(slots, (None, 2)))
-    assert run("rebuild-yesterday", today="2025-12-03") == list(zip(slots, (1, 2)))
-    assert run("delete-range", start="2025-12-02T00:30", end="2025-12-03") == [(slots[0], 1)]
-    run("export", "output", start="2025-12-01", end="2025-12-02")
-    assert rows_of(read_delimited(spark, folders["output"]), "ts") == [(at("01 23:00"),)]
+    return job
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    responses = payloads(spark, response(2, item("02 00:30", 2)), response(3, http_status=500))
+    land_responses(responses, str(tmp_path / "landing"))
+    return tmp_path / "landing"
+
+
+def test_a_store_from_load_to_export(spark, run, landing, tmp_path):
+    loaded = run("load", meters=fleet(spark, "M"), landing=landing, today=on(2))
+    assert loaded == {FIRST: None, SECOND: 2}
+    assert run("append", readings=staged(spark, reading("01 23:00", 1))) == loaded
+    assert run("rebuild-yesterday", today=on(3)) == {FIRST: 1, SECOND: 2}
+    assert run("delete-range", start=SECOND, end=on(3)) == {FIRST: 1}
+    assert run("rebuild-range", start=SECOND, end=on(3)) == {FIRST: 1, SECOND: 2}
+    run("export", start=on(1), end=on(2), output=tmp_path / "out")
+    assert rows_of(read_delimited(spark, str(tmp_path / "out")), "ts") == [(at("01 23:00"),)]
+    assert run("backfill", meters=fleet(spark, "M"), landing=landing, today=on(2)) == loaded
+
+
+def test_a_store_from_stream_to_correction(spark, store, run, landing, tmp_path):
+    streamed = run("stream", landing=landing, checkpoint=tmp_path / "checkpoint")
+    assert streamed == {FIRST: None, SECOND: 2}
+    assert run("migrate", readings=raw(spark, reading(FIRST, 5))) == streamed
+    request = {"request_id": 1, "meter_id": "M", "from_ts": FIRST, "to_ts": SECOND}
+    queue = table(spark, "rebuild_requests", [request])
+    assert run("rebuild-requested", requests=queue) == {FIRST: 5, SECOND: 2}
+    assert run("correct", readings=staged(spark, reading(SECOND, 7))) == {FIRST: 5, SECOND: 7}
+    run("quarantine", landing=landing)
+    assert rows_of(store.quarantine.read(), "reason") == [("http_error",)]
+
+
+def test_ingest_leaves_the_rebuild_to_other_jobs(spark, run, landing):
+    assert run("ingest", landing=landing) == {}
+    requests = table(spark, "repair_requests", [{"meter_id": "M", "fetch_date": on(2)}])
+    repaired = run("repair", "--rebuild", requests=requests, landing=landing)
+    assert repaired == run("rebuild-all") == {FIRST: None, SECOND: 2}
 
 
 def test_a_query_is_written_to_a_new_folder(spark, data_root, tmp_path):

@@ -189,3 +189,26 @@ def test_readings_from_a_broken_clock_are_stored_once(spark, store):
     first, second = (append.append_if_absent(store, batch, ["arrival_id"]) for _ in range(2))
     assert first.days == [ts.date() for ts in times]
     assert (store.raw.read_appended(first).count(), second.n_rows) == (3, 0)
+
+
+def test_populated_days_follow_every_write_and_read_only_what_changed(spark, store, monkeypatch):
+    def add(*times):
+        store.raw.append_new(staged(spark, *map(reading, times)))
+
+    def check(touched):
+        assert store.raw.touched_days() == touched
+        stored = store.raw.read().select("meter_id", "day").distinct()
+        assert rows_of(store.populated_days()) == rows_of(stored)
+
+    add("01", "31", datetime(2026, 1, 1))
+    check(None)
+    check([])
+    add("15")
+    add("31 12:00")
+    check([on(15), on(31)])
+    monkeypatch.setattr("meterflow.sources.store._MAX_NOTED_DAYS", 1)
+    add("02", "03")
+    check(None)
+    store.raw.drop()
+    store.raw.create()
+    check(None)
