@@ -23,7 +23,7 @@ from meterflow.functions.times import (
     time_bucket,
 )
 from meterflow.operators.fleet import readings_with_setting
-from meterflow.operators.resample import first_per_bucket, resample_daily
+from meterflow.operators.resample import first_per_bucket, resample_measure
 from meterflow.schema import METER_DAY, READING_KEY
 
 USUAL_TIME = ("day_type", "hour_of_day")
@@ -36,6 +36,10 @@ def _power(readings: DataFrame) -> DataFrame:
     return readings.select(*READING_KEY, "power_total")
 
 
+def _power_slots(readings: DataFrame) -> DataFrame:
+    return resample_measure(readings, "power_total")
+
+
 def _known(rows: DataFrame) -> DataFrame:
     return rows.where("power_total IS NOT NULL")
 
@@ -69,7 +73,7 @@ def rolling_demand(readings: DataFrame, length: timedelta = DAY) -> DataFrame:
     """At every slot, the mean and peak of the meter's slots in ``(ts - length, ts]``."""
     reach = (length - STEP).total_seconds()
     trailing = f"(PARTITION BY meter_id ORDER BY ts RANGE INTERVAL '{reach}' SECOND PRECEDING)"
-    return resample_daily(_power(readings)).selectExpr(
+    return _power_slots(readings).selectExpr(
         *READING_KEY,
         f"count(power_total) OVER {trailing} AS n_values",
         f"avg(power_total) OVER {trailing} AS mean_kw",
@@ -82,7 +86,7 @@ def day_vectors(readings: DataFrame) -> DataFrame:
     slot = "struct(ts, power_total, if(is_interpolated, 'F', 'R') AS mark)"
     tail = f"array_repeat(double(NULL), {_SLOTS_PER_DAY} - size(slots))"
     return (
-        resample_daily(_power(readings))
+        _power_slots(readings)
         .groupBy(*METER_DAY)
         .agg(F.expr(f"sort_array(collect_list({slot})) AS slots"))
         .selectExpr(
@@ -96,7 +100,7 @@ def day_vectors(readings: DataFrame) -> DataFrame:
 def monthly_peak_demand(readings: DataFrame) -> DataFrame:
     """Each meter's monthly peak over the slots that were read, its time, and the load factor."""
     return (
-        _known(resample_daily(_power(readings)))
+        _known(_power_slots(readings))
         .where("NOT is_interpolated")
         .groupBy("meter_id", month_of("day").alias("month"))
         .agg(
@@ -112,7 +116,7 @@ def monthly_peak_demand(readings: DataFrame) -> DataFrame:
 def fleet_load_curve(readings: DataFrame) -> DataFrame:
     """The fleet's demand in every half hour, and how much of it comes from filled slots."""
     return (
-        _known(resample_daily(_power(readings)))
+        _known(_power_slots(readings))
         .groupBy("ts")
         .agg(
             F.count("*").alias("n_meters"),
@@ -126,7 +130,7 @@ def fleet_load_curve(readings: DataFrame) -> DataFrame:
 def coincident_peak(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Each day's peak slot of the listed meters, and every customer's demand and share in it."""
     customers = (
-        _known(resample_daily(_power(readings)))
+        _known(_power_slots(readings))
         .join(meters.select("meter_id", "customer_code"), "meter_id")
         .groupBy(F.col("ts").alias("peak_ts"), "customer_code")
         .agg(F.sum("power_total").alias("kw"))

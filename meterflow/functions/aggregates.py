@@ -1,7 +1,7 @@
-"""Aggregates that pick a whole row per group.
+"""Aggregates that stay small however large their group is.
 
-One ``min_by`` per column keeps the plan a hash aggregate and lets Spark prune unused columns,
-where a single ``min_by`` over a struct would sort its input. Nulls in the chosen row stay null.
+A whole row is picked with one ``min_by`` per column. That keeps the plan a hash aggregate and lets
+Spark prune unused columns, where one over a struct would sort. Nulls in the row stay null.
 """
 
 from collections.abc import Iterable
@@ -18,3 +18,11 @@ def first_row(columns: Iterable[str], order: str) -> list[Column]:
 def last_row(columns: Iterable[str], order: str) -> list[Column]:
     """``columns`` of the row with the highest ``order``, which must be unique in the group."""
     return [F.expr(f"max_by({name}, {order}) AS {name}") for name in columns]
+
+
+def binned_median(value: Column, width: float) -> Column:
+    """The median to the nearest ``width``, for values of a limited range.
+
+    It needs memory only per bin and, unlike a sketch, does not depend on the order of the rows.
+    """
+    return F.median(F.rint(value / width)) * width

@@ -19,10 +19,18 @@ _HAS_INPUTS = "voltage_ln_avg > 0 AND current_avg > 0 AND power_factor > 0"
 
 
 def learn_scale(readings: DataFrame) -> float:
-    """The median ratio of power to the product. Spikes would drag a least-squares fit."""
-    examples = readings.where(f"{_HAS_INPUTS} AND power_total > 0")
-    ratio = F.expr(f"percentile_approx(try_divide(power_total, {_PRODUCT}), 0.5)")
-    return examples.agg(ratio).first()[0] or BALANCED_THREE_PHASE
+    """The median ratio of power to the product. Spikes would drag a least-squares fit.
+
+    It is read off a histogram with steps of 0.01%, so the order of the rows does not matter.
+    """
+    ratio = F.try_divide("power_total", F.expr(_PRODUCT))
+    histogram = (
+        readings.where(f"{_HAS_INPUTS} AND power_total > 0")
+        .groupBy(F.rint(F.ln(ratio) * 10_000))
+        .agg(F.min(ratio).alias("ratio"), F.count("*").alias("n"))
+    )
+    median = histogram.agg(F.percentile("ratio", 0.5, F.col("n"))).first()[0]
+    return median or BALANCED_THREE_PHASE
 
 
 def estimate_power(readings: DataFrame, scale: float) -> DataFrame:

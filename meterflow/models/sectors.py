@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.aggregates import binned_median
 from meterflow.models.shapes import load_shapes
 from meterflow.workspace import materialize
 
@@ -13,7 +14,7 @@ def _by_hour(shapes: DataFrame, *columns: str) -> DataFrame:
 
 def sector_profiles(labelled: DataFrame) -> DataFrame:
     """Each sector's ``typical`` level per ``hour``: a median, which wrong labels barely move."""
-    median = F.percentile_approx("level", 0.5).alias("typical")
+    median = binned_median(F.col("level"), 1e-4).alias("typical")
     return _by_hour(labelled, "sector").groupBy("sector", "hour").agg(median)
 
 

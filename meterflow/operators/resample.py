@@ -134,6 +134,22 @@ def resample_daily(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
     return _day_by_day(series, daily_seeds(series), step)
 
 
+def resample_measure(readings: DataFrame, measure: str, step: timedelta = STEP) -> DataFrame:
+    """``resample_daily`` for one measure, with the slots of each meter in one partition.
+
+    For such narrow rows it pays to reduce each bucket to its two ends before shuffling. That
+    takes one scan instead of two, and what follows per meter needs no shuffle of its own.
+    """
+    carried = ("ts", measure)
+    ends = readings.groupBy("meter_id", time_bucket("ts", step)).agg(
+        *first_row(carried, "ts"), *(F.max_by(c, "ts").alias(f"last_{c}") for c in carried)
+    )
+    in_order = Window.partitionBy("meter_id").orderBy("ts")
+    previous = (F.lag(f"last_{c}").over(in_order).alias(f"prev_{c}") for c in carried)
+    pairs = with_day(ends.select("meter_id", *carried, *previous))
+    return _rounded(_finish(_slots(pairs, midnight("day"), step)))
+
+
 def resample_days(readings: DataFrame, meter_days: DataFrame, step: timedelta = STEP) -> DataFrame:
     """``resample_daily`` for the distinct ``meter_days`` only.
 

@@ -6,7 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterflow.operators.resample import resample_at, resample_daily, resample_range
+from meterflow.operators.resample import (
+    resample_at,
+    resample_daily,
+    resample_measure,
+    resample_range,
+)
 from meterflow.operators.sequence import asof_previous
 from tests.support import brute_force
 from tests.support.build import at, raw, reading, rows_of, staged
@@ -78,6 +83,11 @@ def test_own_and_carried_values_are_rounded(spark):
     assert [kw for _, kw in rows_of(slots, "ts", "power_total")] == [0.13, 0.13, -1.01]
 
 
+def test_a_step_must_divide_a_day(example):
+    with pytest.raises(ValueError, match="divide a day"):
+        resample_daily(example, timedelta(minutes=7))
+
+
 def test_asof_is_strict_and_keeps_every_probe(spark, example):
     probes = [reading(ts) for ts in ("01 00:40", "01 01:31", "01 01:31", "02 12:00", None)]
     joined = asof_previous(staged(spark, *probes, reading("09 00:00", meter=None)), example)
@@ -98,6 +108,7 @@ def test_daily_equals_brute_force_however_it_is_partitioned(spark, fleet, partit
     expected = brute_force.as_rows({m: brute_force.resampled(own) for m, own in fleet.items()})
     slots = resample_daily(readings)
     assert rows_of(slots, *POWER) == expected
+    assert rows_of(resample_measure(readings, "power_total"), *POWER) == expected
     assert rows_of(resample_at(slots.select("meter_id", "ts"), readings), *POWER) == expected
 
 
