@@ -128,7 +128,8 @@ def item_time_findings(responses: DataFrame) -> DataFrame:
 def field_profile(responses: DataFrame) -> DataFrame:
     """For each field that arrives in an item, how many items have it with each JSON type."""
     as_map = MapType(StringType(), StringType())
-    items = distinct_responses(responses.where(item_count() > 0)).select(
+    answered = distinct_responses(responses.where(F.col("http_status") == HTTP_OK))
+    items = answered.where(item_count() > 0).select(
         F.explode(parse_items(blank_strings(F.col("body")), as_map)).alias("item")
     )
     # With the strings emptied, a value's first character tells its type. Most items share one

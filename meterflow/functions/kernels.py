@@ -1,4 +1,4 @@
-"""The three array computations that SQL cannot state. Each sees one group of bounded size."""
+"""Array computations that SQL cannot state. Each sees one group of bounded size."""
 
 import sys
 
@@ -41,11 +41,12 @@ def level_starts(values: np.ndarray, min_length: int, max_spread: float, min_shi
 
 
 def correlation_links(series: pd.DataFrame, min_shared: int, threshold: float) -> pd.DataFrame:
-    """Link each meter of a block to one member of its chain of correlated series.
+    """Link each meter of a block to the first member of its chain of correlated series.
 
     Each row has a ``meter_id`` with arrays of ``buckets`` and ``values``. Two series are compared
     on the buckets they share. The result has fewer rows than the block, however many correlate.
     """
+    series = series.sort_values("meter_id")
     buckets, columns = np.unique(np.concatenate(series["buckets"].to_list()), return_inverse=True)
     rows = np.repeat(np.arange(len(series)), series["buckets"].map(len))
     present, values = np.zeros((2, len(series), len(buckets)))

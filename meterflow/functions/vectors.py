@@ -11,23 +11,18 @@ def _array_text(values: Iterable[float]) -> str:
     return f"array({', '.join(literals)})"
 
 
-def vector(values: Iterable[float]) -> Column:
-    """A literal ``array<double>``."""
-    return F.expr(_array_text(values))
-
-
 def matrix(rows: Iterable[Iterable[float]]) -> Column:
     """A literal ``array<array<double>>``, which may be empty."""
     return F.expr(f"array({', '.join(map(_array_text, rows))})").cast("array<array<double>>")
 
 
-def total(values: Column | str) -> Column:
+def _total(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
-    return total(F.zip_with(left, right, lambda a, b: a * b))
+    return _total(F.zip_with(left, right, lambda a, b: a * b))
 
 
 def squared_distance(left: Column | str, right: Column | str) -> Column:
-    return total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
+    return _total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))

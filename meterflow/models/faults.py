@@ -6,18 +6,16 @@ currents, powers and registers fall together, scores low, and one lost phase or
 stops following the power scores high.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import day_type, seconds_between
-from meterflow.functions.vectors import dot, matrix, total, vector
 from meterflow.operators.fleet import with_setting
 from meterflow.operators.sequence import with_day
 from meterflow.schema import MEASURES, METER_DAY, REGISTERS
@@ -78,29 +76,38 @@ class FaultModel:
     precision: np.ndarray
 
     def score(self, days: DataFrame) -> DataFrame:
-        """Add the ``score`` and the ``main_signal``, the one that adds most to it."""
-        pulls = F.transform(matrix(self.precision), lambda row: dot(row, "offsets"))
-        largest = F.array_position("parts", F.array_max("parts")).cast("int")
-        return (
-            days.withColumn("offsets", F.zip_with("signals", vector(self.mean), lambda a, b: a - b))
-            .withColumn("parts", F.zip_with("offsets", pulls, lambda a, b: a * b))
-            .withColumn("score", F.round(F.sqrt(F.abs(total("parts"))), 2))
-            .withColumn("main_signal", F.element_at(F.lit(list(SIGNALS)), largest))
-            .drop("offsets", "parts")
-        )
+        """Replace ``signals`` by the ``score`` and the ``main_signal``, which adds most to it."""
+        mean, precision, names = self.mean, self.precision, np.array(SIGNALS)
+
+        @F.pandas_udf("score DOUBLE, main_signal STRING")
+        def judge(signals: pd.Series) -> pd.DataFrame:
+            offsets = np.stack(signals) - mean
+            parts = offsets @ precision * offsets
+            scores = np.sqrt(np.abs(parts.sum(axis=1))).round(2)
+            return pd.DataFrame({"score": scores, "main_signal": names[parts.argmax(axis=1)]})
+
+        judged = days.withColumn("signals", judge("signals"))
+        return judged.selectExpr("* EXCEPT (signals)", "signals.*")
 
 
 def learn_fault_model(days: DataFrame) -> FaultModel:
     """Fit on all days, so that a pattern which many of them share counts as ordinary."""
-    vectors = days.select(array_to_vector(F.col("signals")).alias("x"))
-    summary = Summarizer.metrics("mean", "variance").summary(vectors.x)
-    found = vectors.groupBy(F.lit(True)).agg(summary.alias("summary")).first()
-    if found is None or not found.summary.variance.toArray().any():
-        return FaultModel(np.zeros(len(SIGNALS)), np.eye(len(SIGNALS)) / _MIN_VARIANCE)
-    components = PCA(k=len(SIGNALS), inputCol="x").fit(vectors)
-    variances = components.explainedVariance.toArray() * found.summary.variance.toArray().sum()
-    axes = components.pc.toArray()
-    return FaultModel(found.summary.mean.toArray(), axes / (variances + _MIN_VARIANCE) @ axes.T)
+
+    def sums_of_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # A leading 1 puts the count and the plain sums into the same matrix.
+            rows = np.insert(np.stack(batch["signals"]), 0, 1.0, axis=1)
+            sums = (rows.T @ rows).ravel()
+            yield pd.DataFrame({"cell": np.arange(sums.size), "total": sums})
+
+    cells = days.mapInPandas(sums_of_products, "cell BIGINT, total DOUBLE")
+    sums = np.zeros((len(SIGNALS) + 1,) * 2)
+    for cell, total in cells.groupBy("cell").sum("total").collect():
+        sums.flat[cell] = total
+    moments = sums / max(sums[0, 0], 1)
+    mean = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(mean, mean)
+    return FaultModel(mean, np.linalg.inv(covariance + _MIN_VARIANCE * np.eye(len(SIGNALS))))
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
@@ -114,5 +121,5 @@ def _with_rank(scored: DataFrame) -> DataFrame:
 def fault_scores(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Every meter-day with its ``score``, ``main_signal`` and ``rank``, which ties share."""
     days = materialize(daily_signals(readings, meters))
-    scored = materialize(learn_fault_model(days).score(days).drop("signals"))
+    scored = materialize(learn_fault_model(days).score(days))
     return _with_rank(scored).select(*METER_DAY, "rank", "score", "main_signal")

@@ -31,7 +31,7 @@ from meterflow.functions.times import (
 from meterflow.operators.sequence import (
     daily_seeds,
     on_days,
-    previous_at,
+    readings_around,
     seeds_for,
     with_day,
     with_previous,
@@ -180,9 +180,13 @@ def resample_range(
 
 def resample_at(slots: DataFrame, readings: DataFrame, step: timedelta = STEP) -> DataFrame:
     """Resample at any distinct ``(meter_id, ts)`` slots, on the clock's grid or not."""
-    series = _rounded(_series(readings))
-    same_day = on_days(series, with_day(slots).select(*METER_DAY).distinct())
-    return _finish(join_slots(previous_at(slots, series), same_day, step))
+    in_bucket = time_bucket("next_ts", step) == F.col("ts")
+    own = {name: F.expr(f"if(in_bucket, next_{name}, NULL)") for name in _measures(readings)}
+    return _finish(
+        readings_around(slots, _rounded(_series(readings)))
+        .withColumns({"in_bucket": in_bucket, "reading_ts": F.when(in_bucket, F.col("next_ts"))})
+        .withColumns(own)
+    )
 
 
 def resample_max_age(readings: DataFrame, step: timedelta, max_age: timedelta) -> DataFrame:

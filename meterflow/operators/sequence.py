@@ -9,7 +9,7 @@ The inputs have ``meter_id``, a ``ts`` that is unique within the meter, and any
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.aggregates import last_row
@@ -100,33 +100,32 @@ def with_previous_values(readings: DataFrame) -> DataFrame:
     return _look_back(readings, seeds, lookups)
 
 
-def previous_at(instants: DataFrame, readings: DataFrame) -> DataFrame:
-    """For distinct ``(meter_id, ts)`` instants, the latest reading strictly before, as ``prev_*``.
+def readings_around(instants: DataFrame, readings: DataFrame) -> DataFrame:
+    """For distinct ``(meter_id, ts)`` instants, the readings on either side of each.
 
-    Only the readings of the days asked about are sorted; the others shrink to one row a day.
+    ``prev_*`` is the latest strictly before the instant, of any age, and ``next_*`` the first at or
+    after it on the same day. Only the days asked about are sorted; the others shrink to one row.
     """
     carried = _carried(readings)
     instants = with_day(instants.select(*READING_KEY))
     days = instants.select(*METER_DAY).distinct()
     nearby = on_days(readings, days).unionByName(seeds_for(days, readings))
     packed = nearby.selectExpr(*METER_DAY, "ts", f"struct({', '.join(carried)}) AS reading")
-    instants_first = (
-        Window.partitionBy(*METER_DAY)
-        .orderBy("ts", F.isnotnull("reading"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    nearest = f"IGNORE NULLS OVER ({_WITHIN_DAY}, reading IS NOT NULL)"
+    fields = (f"{side}.{name} AS {side}_{name}" for side in ("prev", "next") for name in carried)
     return (
         instants.unionByName(packed, allowMissingColumns=True)
-        .withColumn("previous", F.last("reading", ignorenulls=True).over(instants_first))
+        .selectExpr("*", f"lag(reading) {nearest} AS prev", f"lead(reading) {nearest} AS next")
         .where("reading IS NULL")
-        .selectExpr(*READING_KEY, *(f"previous.{name} AS prev_{name}" for name in carried))
+        .selectExpr(*READING_KEY, *fields)
     )
 
 
 def asof_previous(rows: DataFrame, readings: DataFrame) -> DataFrame:
-    """Left as-of join: each row with the meter's latest reading strictly before its ``ts``.
+    """Left as-of join: each row with the meter's latest reading strictly before it, as ``prev_*``.
 
     Rows may repeat or have null keys. Each distinct instant is looked up once.
     """
-    instants = rows.select(*READING_KEY).dropna().distinct()
-    return rows.join(previous_at(instants, readings), list(READING_KEY), "left")
+    found = readings_around(rows.select(*READING_KEY).dropna().distinct(), readings)
+    previous = found.selectExpr(*READING_KEY, *(f"prev_{name}" for name in _carried(readings)))
+    return rows.join(previous, list(READING_KEY), "left")

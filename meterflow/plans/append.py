@@ -14,7 +14,6 @@ from meterflow.functions.times import day_of
 from meterflow.operators.clean import clean_items, drop_untimed, round_columns
 from meterflow.operators.merge import (
     LOAD_ORDER,
-    anti_join_existing,
     correction_changes,
     label_outcomes,
     new_readings,
@@ -129,8 +128,8 @@ def upsert_corrections(
     """
     stored = store.raw.snapshot(distinct_values(corrections, day_of()))
     changes = materialize(with_day(correction_changes(corrections, stored, arrival)))
-    days = distinct_values(changes, "day")
-    store.raw.replace(anti_join_existing(store.raw.read(days), changes).unionByName(changes))
+    rewritten = store.raw.read(distinct_values(changes, "day"))
+    store.raw.replace(rewritten.join(changes, list(READING_KEY), "left_anti").unionByName(changes))
     if rebuild:
         # All corrected days, because a repeat after a stop between the writes finds no changes.
         rebuild_after_change(store, storable(corrections))
