@@ -8,9 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from meterflow.defaults import INITIAL_DATE, LOOKBACK_DAYS
-from meterflow.plans import append, load, rebuild, repair
+from meterflow.plans import append, load, publish, rebuild, repair
 from meterflow.queries.catalog import all_queries
 from meterflow.session import build_session
+from meterflow.sources.database import URL_SETTING
 from meterflow.sources.delimited import write_delimited
 from meterflow.sources.inputs import read_parquet
 from meterflow.sources.landing import read_landing, stream_landing
@@ -129,6 +130,13 @@ def _export(store: Store, args: Arguments) -> None:
     write_delimited(store.raw.read_range(args.start, args.end), args.output)
 
 
+def _publish(store: Store, args: Arguments) -> None:
+    """Copy a range of both tables to the database at spark.meterflow.jdbc.url."""
+    url = store.spark.conf.get(URL_SETTING)
+    counts = publish.publish_range(store, url, args.start, args.end, create=args.create)
+    log.info("Published %d new readings and %d slots", *counts)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -152,6 +160,7 @@ _OPTIONS = {
     "end": {"required": True, "type": wall_clock, "help": "first instant after the range"},
     "output": {"required": True, "help": "new folder for the result"},
     "rebuild": {"action": "store_true", "help": "also rebuild the days that this changes"},
+    "create": {"action": "store_true", "help": "create the database's tables first"},
     "checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "every": {"help": "such as '5 minutes'; without it the stream stops when it has caught up"},
     "max-files": {"type": int, "help": "most landed files in one batch"},
@@ -173,6 +182,7 @@ _JOBS: dict[str, tuple[Callable[[Store, Arguments], None], Sequence[str]]] = {
     "rebuild-requested": (_rebuild_requested, ["requests"]),
     "delete-range": (_delete_range, ["start", "end"]),
     "export": (_export, ["start", "end", "output"]),
+    "publish": (_publish, ["start", "end", "create"]),
 }
 
 

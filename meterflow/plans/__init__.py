@@ -1 +1 @@
-"""The batch jobs that change a store. Each can be run again after a failure."""
+"""The batch jobs that change or publish a store. Each can be run again after a failure."""

@@ -5,16 +5,22 @@ Run the JVMs in UTC, so that other clients see the same times.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import DAY, day_of, instant, interval
+from meterflow.functions.times import DAY, day_of, instant, interval, within
 from meterflow.operators.merge import key_violations, new_readings
 from meterflow.schema import READING_KEY
 
+URL_SETTING = "spark.meterflow.jdbc.url"
+"""The session setting from which the command line and the queries take their connection."""
+
 # Databases may ignore case or trailing spaces when they compare text. A hash of the meter-day
 # keeps such codes apart in the unique key, and also splits the table evenly for reading.
 _UNIQUE_KEY = ("key_hash", *READING_KEY)
@@ -76,34 +82,60 @@ class DatabaseTable:
         return self.insert(new_readings(rows, self.read().where(span), order))
 
     def insert(self, rows: DataFrame) -> int:
-        """Store the rows wholly or, if one breaks the key, not at all.
+        """Store the rows wholly or, if one breaks the key, not at all."""
+        with self._staged(rows) as staging:
+            return self._execute(self._copy_from(staging))
 
-        Executors fill a staging table, and one statement then moves the rows over. It drops the
-        copies that a retried task has left, if there are any, as that costs the database a sort.
-        """
+    def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> int:
+        """Make ``[start, end)`` hold exactly the ``rows`` that lie in it, in one transaction."""
+        if start >= end:
+            return 0
+        # The bounds travel as rows, so that they are converted in the same way as stored times.
+        ends = self.spark.tvf.explode(F.array(instant(start), instant(end)))
+        with (
+            self._staged(ends.selectExpr("'' AS meter_id", "col AS ts")) as bounds,
+            self._staged(rows.where(within(start, end))) as staging,
+        ):
+            delete = f"""DELETE FROM {self.name}
+                         WHERE "ts" >= (SELECT MIN("ts") FROM {bounds.name})
+                           AND "ts" < (SELECT MAX("ts") FROM {bounds.name})"""
+            return self._execute(delete, self._copy_from(staging))
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[Self]:
+        """The rows in a short-lived table without a key, where a retried task can do no harm."""
         staging = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:8]}")
-        columns = _quoted([*rows.columns, "key_hash"])
         staging._write(rows.limit(0))
         try:
             staging._write(rows.repartition(self.connections, *READING_KEY), "append")
-            select = "SELECT" if key_violations(staging.read()).isEmpty() else "SELECT DISTINCT"
-            return self._execute(
-                f"INSERT INTO {self.name} ({columns}) {select} {columns} FROM {staging.name}"
-            )
+            yield staging
         finally:
             self._execute(f"DROP TABLE {staging.name}")
 
+    def _copy_from(self, staging: Self) -> str:
+        """The statement that moves staged rows over. It sorts them only if a retry left copies."""
+        staged = staging.read()
+        columns = _quoted([*staged.columns, "key_hash"])
+        select = "SELECT" if key_violations(staged).isEmpty() else "SELECT DISTINCT"
+        return f"INSERT INTO {self.name} ({columns}) {select} {columns} FROM {staging.name}"
+
     def _write(self, rows: DataFrame, mode: str = "error") -> None:
         writer = _with_key_hash(rows).write.option("createTableColumnTypes", _COLUMN_TYPES)
         writer.option("batchsize", 10_000).jdbc(self.url, self.name, mode, dict(self.properties))
 
-    def _execute(self, statement: str) -> int:
-        """Run a statement that Spark's connector has no call for."""
+    def _execute(self, *statements: str) -> int:
+        """Run statements in one transaction, and return the rows that the last one changed."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
         connection = java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
         try:
-            return connection.createStatement().executeUpdate(statement)
+            changed = [connection.createStatement().executeUpdate(text) for text in statements]
+            connection.commit()
+            return changed[-1]
+        except BaseException:
+            connection.rollback()
+            raise
         finally:
             connection.close()

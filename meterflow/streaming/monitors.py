@@ -77,7 +77,7 @@ class AreaWindows:
     """Readings, meters, lost supplies and peak demand per area, in sliding one-hour windows.
 
     To count meters exactly, the windows that a meter has been seen in are remembered as the bits
-    of one number per day.
+    of one number per day. A reading that comes again in another batch is counted again.
     """
 
     def __init__(self, store: Store, meters: DataFrame):

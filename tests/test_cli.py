@@ -1,9 +1,12 @@
 """The command line, run in the tests' session."""
 
+import uuid
+
 import pytest
 from pyspark.sql import DataFrame
 
 from meterflow.cli import main
+from meterflow.sources.database import URL_SETTING, DatabaseTable
 from meterflow.sources.delimited import read_delimited
 from meterflow.sources.landing import land_responses
 from tests.support.build import (
@@ -77,6 +80,20 @@ def test_ingest_leaves_the_rebuild_to_other_jobs(spark, run, landing):
     assert repaired == run("rebuild-all") == {FIRST: None, SECOND: 2}
 
 
+def test_publishing_follows_a_rebuild(spark, run, request):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    spark.conf.set(URL_SETTING, url)
+    request.addfinalizer(lambda: spark.conf.unset(URL_SETTING))
+    run("correct", readings=staged(spark, reading(SECOND, 2)))
+    run("publish", "--create", start=on(1), end=on(3))
+    run("append", readings=staged(spark, reading(FIRST, 1)))
+    run("rebuild-all")
+    run("publish", start=on(1), end=on(3))
+    for name in ("readings_raw", "readings_30min"):
+        published = DatabaseTable(spark, url, name).read()
+        assert rows_of(published, "ts", "power_total") == [(FIRST, 1), (SECOND, 2)]
+
+
 def test_a_query_is_written_to_a_new_folder(spark, data_root, tmp_path):
     tables, output = f"{data_root}/sf0.001", str(tmp_path / "result")
     main(["query", "resume_point", "--tables", tables, "--output", output])

@@ -11,7 +11,7 @@ from meterflow.schema import RAW_COLUMNS, TABLE_SCHEMAS
 from meterflow.sources.database import DatabaseTable
 from meterflow.sources.delimited import read_delimited, write_delimited
 from meterflow.sources.landing import land_responses, read_landing
-from tests.support.build import payloads, raw, reading, response, rows_of
+from tests.support.build import at, payloads, raw, reading, response, rows_of
 
 # Made-up meter codes that text formats and databases tend to mangle or to confuse.
 CODES = ["M", "m", "M ", " M", "", " ", '"', '""', 'a"b', "a\\", '\\"', "\\N", "null", "#1", "đ🙂"]
@@ -75,3 +75,13 @@ def test_a_batch_that_breaks_the_key_is_not_stored_at_all(spark, database):
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.insert(raw(spark, reading("02"), reading("01", 1), reading("01", 2)))
     assert database.read().count() == 0
+
+
+def test_a_range_is_replaced_in_one_transaction(spark, database):
+    database.insert(raw(spark, reading("01", 1), reading("02", 2), reading("03", 3)))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.replace_range(raw(spark, reading("02", 8), reading("02", 9)), at("01"), at("03"))
+    assert database.replace_range(raw(spark), at("03"), at("01")) == 0
+    assert rows_of(database.read(), "power_total") == [(1,), (2,), (3,)]
+    database.replace_range(raw(spark, reading("02 12:00", 7), reading("03", 8)), at("02"), at("03"))
+    assert rows_of(database.read(), "power_total") == [(1,), (3,), (7,)]

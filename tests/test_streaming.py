@@ -131,3 +131,11 @@ def test_an_alert_is_neither_revised_nor_repeated(spark, store):
     replay_table(readings, "id", monitor.watch)
     monitor.update(phase_losses(readings), 2)
     assert rows_of(monitor.read(), "phase", "id", "voltage") == [("B", 1, 114), ("C", 2, 1)]
+
+
+def test_a_monitor_can_follow_the_raw_table(spark, store, tmp_path):
+    monitor = monitors.ReportingSessions(store)
+    for ts in ("01 23:30", "02 00:00"):
+        store.raw.append_new(staged(spark, reading(ts)))
+        drain(monitor.watch(spark.readStream.table(store.raw.name)), str(tmp_path / "checkpoint"))
+    assert rows_of(monitor.read()) == [("M", at("01 23:30"), at("02 00:00"), 2)]
