@@ -23,7 +23,7 @@ from meterflow.functions.times import (
     time_bucket,
 )
 from meterflow.operators.fleet import readings_with_setting
-from meterflow.operators.resample import first_per_bucket, resample_measure
+from meterflow.operators.resample import first_per_bucket, resample_thinned
 from meterflow.schema import METER_DAY, READING_KEY
 
 USUAL_TIME = ("day_type", "hour_of_day")
@@ -37,7 +37,7 @@ def _power(readings: DataFrame) -> DataFrame:
 
 
 def _power_slots(readings: DataFrame) -> DataFrame:
-    return resample_measure(readings, "power_total")
+    return resample_thinned(_power(readings))
 
 
 def _known(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from meterflow.operators.clean import drop_untimed, round_columns, typed_items
 from meterflow.operators.fleet import fits_broadcast, readings_with_setting, with_setting
 from meterflow.operators.merge import LOAD_ORDER, first_per_key
 from meterflow.operators.registers import daily_advance
-from meterflow.operators.resample import resample_measure
+from meterflow.operators.resample import resample_thinned
 from meterflow.schema import MEASURES, METER_DAY, READING_KEY, REGISTERS
 
 BANDS = ("bt", "cd", "td")
@@ -39,7 +39,7 @@ def billing_view(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 def interval_consumption(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """kWh between neighbouring 30-minute slots; ``is_estimated`` if either slot was filled."""
-    slots = resample_measure(readings, "energy_kwh")
+    slots = resample_thinned(readings.select(*READING_KEY, "energy_kwh"))
     in_order = Window.partitionBy("meter_id").orderBy("ts")
     later = {f"next_{c}": F.lead(c).over(in_order) for c in ("ts", "energy_kwh", "is_interpolated")}
     intervals = slots.withColumns(later).where(F.col("next_ts") == F.col("ts") + interval(STEP))

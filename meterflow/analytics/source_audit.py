@@ -72,15 +72,15 @@ def responses_without_items(responses: DataFrame) -> DataFrame:
         .when(n_items.isNull(), F.when(is_json(F.col("body")), "no_list").otherwise("not_json"))
         .when(n_items == 0, "empty")
     )
-    judged = materialize(
+    labelled = materialize(
         responses.withColumn("n_items", F.array_size(response_items([])))
         .withColumn("reason", reason)
         .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
         .drop("n_items")
     )
-    answered = judged.where("reason IS NULL").selectExpr(*REQUESTED_DAY, "true AS recovered")
+    answered = labelled.where("reason IS NULL").selectExpr(*REQUESTED_DAY, "true AS recovered")
     return (
-        distinct_responses(judged.where("reason IS NOT NULL"))
+        distinct_responses(labelled.where("reason IS NOT NULL"))
         .join(answered.distinct(), list(REQUESTED_DAY), "left")
         .fillna(False, ["recovered"])
     )

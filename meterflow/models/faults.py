@@ -49,7 +49,7 @@ def daily_signals(readings: DataFrame, meters: DataFrame) -> DataFrame:
     )
     compared = (*MEASURES, "power_variation")
     usual = [f"median({c}) OVER (PARTITION BY meter_id, day_type) AS usual_{c}" for c in compared]
-    # A band is idle for much of the day, so it is judged against the size of the total.
+    # A band is idle for much of the day, so it is weighed against the size of the total.
     scales = dict.fromkeys(REGISTERS[1:], "usual_energy_kwh")
     signals = [
         *(_contrast(name, f"usual_{name}", scales.get(name, "0")) for name in compared),
@@ -80,14 +80,14 @@ class FaultModel:
         mean, precision, names = self.mean, self.precision, np.array(SIGNALS)
 
         @F.pandas_udf("score DOUBLE, main_signal STRING")
-        def judge(signals: pd.Series) -> pd.DataFrame:
+        def measure(signals: pd.Series) -> pd.DataFrame:
             offsets = np.stack(signals) - mean
             parts = offsets @ precision * offsets
             scores = np.sqrt(np.abs(parts.sum(axis=1))).round(2)
             return pd.DataFrame({"score": scores, "main_signal": names[parts.argmax(axis=1)]})
 
-        judged = days.withColumn("signals", judge("signals"))
-        return judged.selectExpr("* EXCEPT (signals)", "signals.*")
+        scored = days.withColumn("signals", measure("signals"))
+        return scored.selectExpr("* EXCEPT (signals)", "signals.*")
 
 
 def learn_fault_model(days: DataFrame) -> FaultModel:

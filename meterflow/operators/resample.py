@@ -134,13 +134,13 @@ def resample_daily(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
     return _day_by_day(series, daily_seeds(series), step)
 
 
-def resample_measure(readings: DataFrame, measure: str, step: timedelta = STEP) -> DataFrame:
-    """``resample_daily`` for one measure, with the slots of each meter in one partition.
+def resample_thinned(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
+    """The same slots as ``resample_daily``, reducing each bucket to its two ends first.
 
-    For such narrow rows it pays to reduce each bucket to its two ends before shuffling. That
-    takes one scan instead of two, and what follows per meter needs no shuffle of its own.
+    No task then depends on how often a meter reports, and each meter's slots end up in one
+    partition. It shuffles more bytes but scans only once, so it suits few measures or dense series.
     """
-    carried = ("ts", measure)
+    carried = ("ts", *_measures(readings))
     ends = readings.groupBy("meter_id", time_bucket("ts", step)).agg(
         *first_row(carried, "ts"), *(F.max_by(c, "ts").alias(f"last_{c}") for c in carried)
     )

@@ -1,6 +1,6 @@
 WITH wanted AS (
     SELECT DISTINCT * FROM repair_requests WHERE meter_id IS NOT NULL AND fetch_date IS NOT NULL),
-judged AS (
+labelled AS (
     SELECT meter_id, fetch_date,
            CASE WHEN ts IS NULL THEN 'untimed'
                 WHEN NOT is_finite THEN 'rejected'
@@ -13,5 +13,5 @@ SELECT meter_id, fetch_date, count(outcome) AS n_items,
        count(*) FILTER (outcome = 'inserted') AS n_inserted,
        count(*) FILTER (outcome = 'duplicate') AS n_duplicate,
        count(*) FILTER (outcome = 'rejected') AS n_rejected
-FROM wanted LEFT JOIN judged USING (meter_id, fetch_date)
+FROM wanted LEFT JOIN labelled USING (meter_id, fetch_date)
 GROUP BY ALL

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from meterflow.operators.resample import (
     resample_at,
     resample_daily,
-    resample_measure,
     resample_range,
+    resample_thinned,
 )
 from meterflow.operators.sequence import asof_previous
 from tests.support import brute_force
@@ -47,8 +47,9 @@ def example(spark):
     )
 
 
-def test_daily_example(example):
-    assert rows_of(resample_daily(example), *SHOWN) == [
+@pytest.mark.parametrize("resample", [resample_daily, resample_thinned])
+def test_daily_example(example, resample):
+    assert rows_of(resample(example), *SHOWN) == [
         (at("01 00:00"), None, None, True),  # no history
         (at("01 00:30"), 10, None, False),  # the earliest in the bucket
         (at("01 01:00"), 20, 100, True),  # from the reading that lost its bucket
@@ -108,7 +109,7 @@ def test_daily_equals_brute_force_however_it_is_partitioned(spark, fleet, partit
     expected = brute_force.as_rows({m: brute_force.resampled(own) for m, own in fleet.items()})
     slots = resample_daily(readings)
     assert rows_of(slots, *POWER) == expected
-    assert rows_of(resample_measure(readings, "power_total"), *POWER) == expected
+    assert rows_of(resample_thinned(readings), *POWER) == expected
     assert rows_of(resample_at(slots.select("meter_id", "ts"), readings), *POWER) == expected
 
 

@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from meterflow.plans import append, rebuild
+from meterflow.queries.definitions import definition
+from meterflow.queries.steps import audit_columns
 from meterflow.sources.landing import land_responses
 from meterflow.sources.store import Store
 from tests.support import brute_force
@@ -23,6 +25,7 @@ from tests.support.build import (
     staged,
     table,
 )
+from tests.support.compare import assert_same_table, run_sql
 
 SLOTS = ("meter_id", "ts", "power_total", "is_interpolated")
 
@@ -66,6 +69,15 @@ def test_the_first_write_wins_and_ids_only_grow(spark, store):
     assert stamps[0] is None and all(stamps[1:])
 
 
+def test_every_new_key_of_the_sample_gets_its_own_id_and_a_load_time(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    audited = audit_columns(spark, tables).toArrow()
+    keys = run_sql(tables, f"SELECT DISTINCT meter_id, ts FROM ({definition('storable_staged')})")
+    assert_same_table(audited.select(["meter_id", "ts"]), keys)
+    assert len(audited["id"].drop_null().unique()) == keys.num_rows
+    assert audited["created_at"].null_count == 0
+
+
 def test_tolerant_append_reports_bad_rows_and_loads_the_rest(spark, store):
     store.raw.append(raw(spark, reading("01 00:00", 1)))
     batch = [reading("01 00:00", 2), reading(None), *(reading("02", kw) for kw in (math.nan, 4, 5))]
