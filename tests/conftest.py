@@ -6,8 +6,8 @@ import pytest
 from meterflow.session import build_session
 from meterflow.sources.store import Store
 
-# The tests run thousands of tiny jobs, none long enough to repay the optimising compiler.
-_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+# The tests generate code for thousands of plans.
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{_SHORT_JOBS} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -Dderby.system.home={home}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
