@@ -61,9 +61,13 @@ class Scratch:
         self._spark = spark
         self._folder = folder
 
+    def new_path(self) -> str:
+        """An unused path that goes away with the job's other intermediate results."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and continue from the stored result."""
-        return _written(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _written(self._spark, rows, self.new_path())
 
     def keep_batch(self, rows: DataFrame, day: Column | str) -> Batch:
         """Like ``keep``, noting the values of ``day`` in the same pass."""
