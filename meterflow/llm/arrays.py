@@ -1,6 +1,6 @@
 """NumPy views of Arrow batches, and word shingles hashed without a Python loop over words."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2**19
+_ROW_BYTES = 256
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -32,10 +33,6 @@ class Ragged(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def owners(self) -> np.ndarray:
-        """The row of each value."""
-        return np.repeat(np.arange(len(self.offsets) - 1), self.lengths())
-
     def row(self, at: int) -> np.ndarray:
         return self.values[self.offsets[at] : self.offsets[at + 1]]
 
@@ -45,8 +42,10 @@ class Ragged(NamedTuple):
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Sum ``values``, which are laid out like this object's own, over each row."""
-        totals = np.cumsum(values)
-        return np.diff(np.concatenate([np.zeros(1, totals.dtype), totals])[self.offsets])
+        filled = self.offsets[1:] > self.offsets[:-1]
+        totals = np.zeros(len(filled), np.int64 if values.dtype == bool else values.dtype)
+        totals[filled] = np.add.reduceat(values, self.offsets[:-1][filled], dtype=totals.dtype)
+        return totals
 
     def to_binary(self) -> pa.Array:
         offsets = (self.offsets * self.values.itemsize).astype(np.int32)
@@ -64,6 +63,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def stacked(parts: Iterable[Ragged]) -> Ragged:
+    values, lengths = zip(*((part.values, part.lengths()) for part in parts))
+    return Ragged(np.concatenate(values), offsets_of(np.concatenate(lengths)))
+
+
 def from_binary(column: pa.Array, dtype: type = np.uint8) -> Ragged:
     """The bytes of a string or binary column as rows of ``dtype``; a null is an empty row."""
     filled = column.cast(pa.large_binary()).fill_null(b"")
@@ -73,12 +77,30 @@ def from_binary(column: pa.Array, dtype: type = np.uint8) -> Ragged:
     return Ragged(values, (offsets - offsets[0]) // values.itemsize)
 
 
+def slices(sizes: np.ndarray, total: int) -> list[slice]:
+    """Runs of rows whose sizes add up to about ``total``, and exceed it by one row at most."""
+    cuts = [0, *(np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // total)) + 1), len(sizes)]
+    return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
+
+
+def text_slices(texts: pa.Array, size: int) -> list[slice]:
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, size)
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Slices of about ``size`` bytes, or one longer text, which bound the working arrays."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 256)[:-1]
-    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1), len(texts)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield texts[start:end]
+    """Whole texts in portions of about ``size`` bytes, which bound the working arrays."""
+    return (texts[part] for part in text_slices(texts, size))
+
+
+def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """Each text's pieces between ASCII white space, as numbers into the distinct pieces.
+
+    White space at either end of a text, or no text, gives an empty piece.
+    """
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = pieces.flatten().dictionary_encode()
+    offsets = offsets_of(pieces.value_lengths().to_numpy())
+    return Ragged(coded.indices.to_numpy().astype(np.int64), offsets), coded.dictionary
 
 
 def mix64(values: np.ndarray) -> np.ndarray:

@@ -1,27 +1,73 @@
 """The corpus operators as functions of ``(spark, data_dir)`` over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import recipes
 from meterflow.llm.columns import text_or_empty
 from meterflow.llm.decontamination import find_contamination
+from meterflow.llm.extraction import extract_main_text, fit_extractor
+from meterflow.llm.language import fit_language_model, identify_languages
 from meterflow.llm.line_dedup import dedup_lines
 from meterflow.llm.mixing import mix
+from meterflow.llm.near_duplicates import Similarity, near_duplicate_groups
+from meterflow.llm.page_examples import labelled_pages
+from meterflow.llm.personal_data import find_personal_data, fit_span_model
 from meterflow.llm.quality import Rules, judge_quality
 from meterflow.llm.sharding import assign_shards, equal_text_links
+from meterflow.llm.span_candidates import KINDS
+from meterflow.llm.span_examples import labelled_examples
+from meterflow.llm.token_files import read_tokens, write_tokens
+from meterflow.workspace import new_folder
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    model = fit_extractor(labelled_pages(spark))
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"), model)
+    return texts.select("page_id", "url", "text", "n_chars")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document contains, with its exact containment."""
     benchmark = read_corpus(spark, data_dir, "benchmark")
     return find_contamination(read_corpus(spark, data_dir), benchmark)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their word pairs."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), Similarity(width=2))
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by kind and then by start."""
+    by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    entries = F.transform(by_kind, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
+    return F.concat_ws(",", entries)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
+    model = fit_span_model(labelled_examples(spark))
+    certain = F.filter("spans", lambda span: span["certain"])
+    return find_personal_data(read_corpus(spark, data_dir).select("doc_id", "text"), model).select(
+        "doc_id",
+        *(F.size(_of_kind(certain, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:4]),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict; ``base_failed`` means too short or too repetitive."""
     failures = Rules().failures()
@@ -53,7 +99,27 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter is ``held_out`` of training, to measure it."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_corpus(spark, data_dir).withColumn("held_out", held_out)
+    judged = identify_languages(docs, fit_language_model(docs.where("NOT held_out")))
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what it keeps."""
     kept = dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_blocks(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and give each document's place and checksum as read back.
+
+    The vocabulary is taken from ``tokenizer_dir``, by default the variable ``TOKENIZER_DIR``.
+    """
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], recipes.TOKENIZER_FILE)
+    folder = new_folder(spark, "tokens")
+    write_tokens(read_corpus(spark, data_dir), folder, vocabulary, recipes.END_OF_DOCUMENT)
+    stored = read_tokens(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
