@@ -1,11 +1,16 @@
-"""Arithmetic on short arrays of doubles."""
+"""Expressions over short arrays."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where a lambda in ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def _array_text(values: Iterable[float]) -> str:
     literals = (f"{float(value)!r}D" for value in values)
     return f"array({', '.join(literals)})"

@@ -8,20 +8,21 @@ each is an aggregate and a join, so no task has to hold a component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.operators.tiles import splittable
 from meterflow.workspace import materialize, scratch
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest of it and its neighbours."""
     smallest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("smallest"))
-    joined = edges.join(smallest, "parent", "left")
+    joined = edges.join(splittable(smallest), "parent", "left")
     return joined.selectExpr("node", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
-    joined = edges.join(smallest, "node")
+    joined = edges.join(splittable(smallest), "node")
     return joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 
