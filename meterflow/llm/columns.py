@@ -26,11 +26,6 @@ def row_key() -> Column:
     )
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where a lambda in ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running results of an associative ``combine`` over an array.
 

@@ -24,7 +24,7 @@ from meterflow.llm.arrays import (
 )
 from meterflow.llm.columns import packed, unpacked
 from meterflow.llm.shipping import ship
-from meterflow.llm.skew import total_before
+from meterflow.operators.offsets import total_before
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000

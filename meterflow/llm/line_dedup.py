@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.columns import WHITE_SPACE, bind, packed, row_key, text_or_empty, unpacked
+from meterflow.functions.vectors import bind
+from meterflow.llm.columns import WHITE_SPACE, packed, row_key, text_or_empty, unpacked
 from meterflow.llm.line_runs import LINE_HASH, LineRuns
 from meterflow.workspace import materialize, scratch
 

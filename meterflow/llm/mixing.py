@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.columns import packed, text_or_empty, unpacked, words
-from meterflow.llm.skew import hash_range, total_before, with_lookup
+from meterflow.llm.skew import hash_range, with_lookup
+from meterflow.operators.offsets import total_before
 from meterflow.workspace import Scratch, materialize, scratch
 
 

@@ -35,6 +35,7 @@ from meterflow.llm.hyperminhash import (
     sketch,
 )
 from meterflow.llm.spanning import TILE_ROWS, linked_families
+from meterflow.operators.tiles import splittable
 from meterflow.workspace import materialize, scratch
 
 
@@ -109,7 +110,8 @@ def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     groups = bands.groupBy("band").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group")
     )
-    return bands.join(groups.where("size > 1"), "band").select("group", "node").distinct()
+    members = bands.join(splittable(groups.where("size > 1")), "band")
+    return members.select("group", "node").distinct()
 
 
 def _neighbourhoods(
@@ -150,8 +152,9 @@ def _first_of_group(docs: DataFrame, similarity: Similarity, tile_rows: int) ->
         members = work.keep(_neighbourhoods(sketches, nodes, similarity, tile_rows))
         parents = _confirmed(docs, members, similarity, tile_rows)
 
-        rooted = nodes.join(parents, "node", "left").withColumn("root", F.coalesce("parent", "node"))
-        firsts = rooted.join(rooted.groupBy("root").agg(F.min("key").alias("first")), "root")
+        rooted = nodes.join(parents, "node", "left").selectExpr("*", "nvl(parent, node) AS root")
+        smallest = rooted.groupBy("root").agg(F.min("key").alias("first"))
+        firsts = rooted.join(splittable(smallest), "root")
         rows = sketches.join(firsts.select("digest", "first"), "digest", "left")
         return materialize(rows.selectExpr("key", "n_shingles", "coalesce(first, key) AS first"))
 

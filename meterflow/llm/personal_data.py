@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.vectors import bind
 from meterflow.llm.boosting import BoostedTrees, fit_trees
-from meterflow.llm.columns import bind, packed, scan, text_or_empty, unpacked
+from meterflow.llm.columns import packed, scan, text_or_empty, unpacked
 from meterflow.llm.span_candidates import KINDS, candidates
 
 SAMPLE_ROWS = 20_000

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.columns import WHITE_SPACE, bind, text_or_empty, words
+from meterflow.functions.vectors import bind
+from meterflow.llm.columns import WHITE_SPACE, text_or_empty, words
 from meterflow.llm.skew import with_lookup
 from meterflow.workspace import materialize
 

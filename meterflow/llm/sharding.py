@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.columns import packed, unpacked
-from meterflow.llm.skew import hash_range, total_before, with_offset
+from meterflow.llm.skew import hash_range
+from meterflow.operators.offsets import total_before, with_offset
 from meterflow.workspace import Scratch, materialize, scratch
 
 

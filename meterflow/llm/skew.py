@@ -1,8 +1,6 @@
-"""Lookups and running totals that stay parallel when one key holds much of the corpus."""
+"""Lookups and sorts that stay parallel when one key holds much of the corpus."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.fleet import fits_broadcast
@@ -33,24 +31,3 @@ def with_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column) ->
 def hash_range(draw: Column | str) -> Column:
     """Which of 4096 equal ranges a 64-bit hash falls in. Ranges sort as their hashes do."""
     return F.shiftright(draw, 64 - _RANGE_BITS)
-
-
-def total_before(value: Column | str, groups: Sequence[str], *order: Column | str) -> Column:
-    """The sum of ``value`` over the earlier rows of a group that is small enough for one task."""
-    window = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(window), F.lit(0))
-
-
-def with_offset(
-    rows: DataFrame, groups: Sequence[str], part: Column, order: Sequence[str], size: Column
-) -> DataFrame:
-    """Add ``offset``, the total ``size`` of a group's earlier rows by ``part``, then ``order``.
-
-    Rows are sorted within their part only; a group's parts meet as one total each.
-    """
-    keys = [*groups, "part"]
-    parted = rows.withColumn("part", part)
-    totals = parted.groupBy(*keys).agg(F.sum(size).alias("total"))
-    bases = totals.select(*keys, total_before("total", groups, "part").alias("base"))
-    offset = F.col("base") + total_before(size, keys, *order)
-    return parted.join(bases, keys).withColumn("offset", offset).drop("part", "base")

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterflow.llm.columns import bind, scan
+from meterflow.functions.vectors import bind
+from meterflow.llm.columns import scan
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 CONTEXT = 40

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.components import connected_components
+from meterflow.operators.tiles import splittable
 from meterflow.workspace import scratch
 
 TILE_BYTES = 8 * 2**20
@@ -97,7 +98,8 @@ def _strays_against_all(members: DataFrame, links: DataFrame) -> DataFrame:
     is_stray, strays = F.col("root") != F.col("main"), F.col("stray_tiles")
     tile = F.when(is_stray, _own_tile(strays)).otherwise(strays + _own_tile("tiles"))
     partners = F.sequence(F.lit(0), strays - 1 + F.when(is_stray, F.col("tiles")).otherwise(0))
-    paired = rooted.join(mains.where(strays > 0), "group").withColumn("other", F.explode(partners))
+    unsettled = rooted.join(splittable(mains.where(strays > 0)), "group")
+    paired = unsettled.withColumn("other", F.explode(partners))
     block = F.xxhash64("group", F.least(tile, "other"), F.greatest(tile, "other"))
     return paired.withColumns({"block": block, "side": F.sign(tile - F.col("other")).cast("int")})
 
@@ -116,9 +118,9 @@ def linked_families(
     )
     spacing = F.greatest(F.ceil(F.col("size") / _ANCHORS), 2 * F.col("tiles"))
     anchor = F.pmod(F.xxhash64("node", "group"), spacing) == 0
-    sized = weighted.join(sizes, "group").withColumn("anchor", anchor).drop("size", "bytes")
+    sized = weighted.join(splittable(sizes), "group").withColumn("anchor", anchor)
     with scratch(members.sparkSession) as work:
-        loaded = work.keep(sized.join(payloads, "node"))
+        loaded = work.keep(sized.drop("size", "bytes").join(payloads, "node"))
         links = work.keep(_solve(_in_tiles(loaded), test))
         divided = loaded.where("tiles > 1")
         if not divided.isEmpty():

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from meterflow.llm.arrays import Ragged, offsets_of, slices, text_slices
 from meterflow.llm.pfor import BLOCK, decode, encode
 from meterflow.llm.shipping import ship
-from meterflow.llm.skew import with_offset
 from meterflow.llm.tokenizing import TOKEN, Encoder
+from meterflow.operators.offsets import with_offset
 
 FILE_BYTES = 256 * 2**20
 
