@@ -1,5 +1,6 @@
 """The quality of supply, and what the readings reveal about the network behind the meters."""
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -139,15 +140,17 @@ def voltage_groups(
     min_shared: int = 48,
     min_correlation: float = 0.9,
     tile_size: int = 128,
+    chunk: timedelta = timedelta(days=32),
 ) -> DataFrame:
     """Group the meters of each area that a chain of strongly correlated voltages connects.
 
-    A task compares two tiles of one area by matrix products and returns at most one link per
-    meter. The result is exact, and neither a whole area nor its pairs ever become rows of a task.
+    A task compares two tiles of one area by matrix products, summed over one ``chunk`` of time
+    after the other, and returns at most one link per meter. The result is exact, and a task's
+    memory grows with neither the area nor its history.
     """
 
-    def links_in(block: pd.DataFrame) -> pd.DataFrame:
-        return correlation_links(block, min_shared, min_correlation)
+    def links_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return correlation_links(batches, min_shared, min_correlation)
 
     areas = _areas(meters)
     tiled_areas = areas.join(tile_counts(areas, "area_code", tile_size, "tiles"), "area_code")
@@ -155,14 +158,18 @@ def voltage_groups(
     links = (
         first_per_bucket(readings.select(*READING_KEY, "voltage_ll_avg"))
         .where("voltage_ll_avg > 0")
-        .groupBy("meter_id")
+        .groupBy("meter_id", F.floor(bucket / chunk.total_seconds()).alias("chunk"))
         .agg(F.collect_list(F.struct(bucket, "voltage_ll_avg")).alias("points"))
-        .where(F.size("points") >= min_shared)
-        .selectExpr("meter_id", "points.bucket AS buckets", "points.voltage_ll_avg AS values")
         .join(tiled_areas.hint("merge"), "meter_id")
         .select("*", own_tile("tiles").alias("tile"), every_tile("tiles").alias("partner"))
-        .groupBy("area_code", F.least("tile", "partner"), F.greatest("tile", "partner"))
-        .applyInPandas(links_in, "meter_id STRING, linked_id STRING")
+        .selectExpr(
+            "concat_ws(' ', least(tile, partner), greatest(tile, partner), hex(area_code)) AS block",
+            *("chunk", "meter_id", "tile <= partner AS is_left", "tile >= partner AS is_right"),
+            *("points.bucket AS buckets", "points.voltage_ll_avg AS values"),
+        )
+        .repartition("block")
+        .sortWithinPartitions("block", "chunk")
+        .mapInPandas(links_in, "meter_id STRING, linked_id STRING")
     )
     members = connected_components(links).toDF("meter_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))

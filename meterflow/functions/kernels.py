@@ -1,6 +1,8 @@
 """Array computations that SQL cannot state. Each sees one group of bounded size."""
 
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -40,48 +42,73 @@ def level_starts(values: np.ndarray, min_length: int, max_spread: float, min_shi
     return sorted(starts)
 
 
-def correlation_links(series: pd.DataFrame, min_shared: int, threshold: float) -> pd.DataFrame:
-    """Link each meter of a block to the first member of its chain of correlated series.
+def _moments(chunk: pd.DataFrame, centres: np.ndarray, size: int) -> np.ndarray:
+    """Sums of 1, x, y, xx, yy and xy over one chunk's shared buckets, for left x and right y."""
+    buckets, columns = np.unique(np.concatenate(chunk["buckets"].to_list()), return_inverse=True)
+    rows = np.repeat(np.arange(len(chunk)), chunk["buckets"].map(len))
+    members, left, right = (chunk[name].to_numpy() for name in ("member", "is_left", "is_right"))
+    centred = np.concatenate(chunk["values"].to_list()) - centres[members[rows]]
+    powers, sums = np.zeros((3, len(chunk), len(buckets))), np.zeros((6, size, size))
+    powers[:, rows, columns] = [centred**power for power in range(3)]
+    for total, (x, y) in zip(sums, ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1))):
+        total[np.ix_(members[left], members[right])] = powers[x, left] @ powers[y, right].T
+    return sums
 
-    Each row has a ``meter_id`` with arrays of ``buckets`` and ``values``. Two series are compared
-    on the buckets they share. The result has fewer rows than the block, however many correlate.
-    """
-    series = series.sort_values("meter_id")
-    buckets, columns = np.unique(np.concatenate(series["buckets"].to_list()), return_inverse=True)
-    rows = np.repeat(np.arange(len(series)), series["buckets"].map(len))
-    present, values = np.zeros((2, len(series), len(buckets)))
-    present[rows, columns] = 1
-    values[rows, columns] = np.concatenate([own - np.median(own) for own in series["values"]])
-
-    shared, sums, squares = present @ present.T, values @ present.T, values**2 @ present.T
-    variance = shared * squares - sums**2
-    variance[variance <= shared * squares * _NOISE] = np.nan
-    correlation = (shared * (values @ values.T) - sums * sums.T) / np.sqrt(variance * variance.T)
+
+def _block_links(chunks: Iterable[pd.DataFrame], min_shared: int, threshold: float) -> pd.DataFrame:
+    meters, centres, totals = pd.Index([], object), np.zeros(0), np.zeros((6, 0, 0))
+    for chunk in chunks:
+        new = chunk[~chunk["meter_id"].isin(meters)]
+        meters = pd.Index([*meters, *new["meter_id"]], object)
+        centres = np.append(centres, [np.median(own) for own in new["values"]])
+        numbered = chunk.assign(member=meters.get_indexer(chunk["meter_id"]))
+        totals = np.pad(totals, [(0, 0), (0, len(new)), (0, len(new))])
+        totals += _moments(numbered, centres, len(meters))
+
+    shared, sums, squares, products = totals[0], totals[1:3], totals[3:5], totals[5]
+    variances = shared * squares - sums**2
+    variances[variances <= shared * squares * _NOISE] = np.nan
+    correlation = (shared * products - sums.prod(axis=0)) / np.sqrt(variances.prod(axis=0))
     linked = (shared >= min_shared) & (correlation >= threshold)
+    linked = linked | linked.T
 
-    members = np.arange(len(series))
+    members = np.arange(len(meters))
     root, lowest = None, members
     while not np.array_equal(root, lowest):
         root = lowest
         lowest = root[np.minimum(root, np.where(linked, root, len(root)).min(axis=1))]
-    names, joined = series["meter_id"].to_numpy(), root != members
+    names, joined = meters.to_numpy(), root != members
     return pd.DataFrame({"meter_id": names[joined], "linked_id": names[root[joined]]})
 
 
+def correlation_links(
+    batches: Iterable[pd.DataFrame], min_shared: int, threshold: float
+) -> Iterator[pd.DataFrame]:
+    """Link each meter of a ``block`` to one member of its chain of correlated series.
+
+    Rows come sorted by block and time ``chunk``, each with one meter's ``buckets`` and ``values``.
+    Left meters are compared with right ones on the buckets they share. Only one chunk is held at a
+    time, and a block gives fewer links than it has meters, however many correlate.
+    """
+    pieces = (piece for batch in batches for piece in batch.groupby(["block", "chunk"]))
+    for _, block in groupby(pieces, lambda piece: piece[0][0]):
+        by_chunk = groupby(block, lambda piece: piece[0])
+        chunks = (pd.concat([rows for _, rows in parts]) for _, parts in by_chunk)
+        yield _block_links(chunks, min_shared, threshold)
+
+
 def best_matches(seekers: pd.DataFrame, offers: pd.DataFrame, count: int) -> pd.DataFrame:
-    """For each seeker, the ``count`` other meters on offer whose unit ``shape`` is most alike."""
+    """For each seeker, the ``count`` meters on offer whose unit ``shape`` is most alike."""
     if seekers.empty or offers.empty:
         return pd.DataFrame()
     offers = offers.sort_values("meter_id")
     names, peers = seekers["meter_id"].to_numpy(), offers["meter_id"].to_numpy()
     # Unlike a matrix product, einsum gives equal shapes equal results wherever they stand.
     cosines = np.einsum("ih,jh->ij", np.stack(seekers["shape"]), np.stack(offers["shape"]))
-    own = pd.Index(peers).get_indexer(names)
-    cosines[own >= 0, own[own >= 0]] = -np.inf
     best = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
     matches = {
         "meter_id": names.repeat(best.shape[1]),
         "peer_id": peers[best].ravel(),
         "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
     }
-    return pd.DataFrame(matches)[np.isfinite(matches["similarity"])]
+    return pd.DataFrame(matches)

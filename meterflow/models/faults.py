@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import day_type, seconds_between
 from meterflow.operators.fleet import with_setting
+from meterflow.operators.offsets import with_offset
 from meterflow.operators.sequence import with_day
 from meterflow.schema import MEASURES, METER_DAY, REGISTERS
 from meterflow.workspace import materialize
@@ -83,7 +83,7 @@ class FaultModel:
         def measure(signals: pd.Series) -> pd.DataFrame:
             offsets = np.stack(signals) - mean
             parts = offsets @ precision * offsets
-            scores = np.sqrt(np.abs(parts.sum(axis=1))).round(2)
+            scores = np.sqrt(np.abs(parts.sum(axis=1)))
             return pd.DataFrame({"score": scores, "main_signal": names[parts.argmax(axis=1)]})
 
         scored = days.withColumn("signals", measure("signals"))
@@ -111,11 +111,10 @@ def learn_fault_model(days: DataFrame) -> FaultModel:
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank by falling score from its histogram, which has at most 100,000 distinct values."""
-    histogram = scored.groupBy("score").count().toArrow().sort_by([("score", "descending")])
-    counts = histogram["count"].to_numpy()
-    ranks = pa.table({"score": histogram["score"], "rank": counts.cumsum() - counts + 1})
-    return scored.join(scored.sparkSession.createDataFrame(ranks), "score")
+    """Rank by falling score. Only distinct scores are sorted, each within its own narrow range."""
+    falling, counts = -F.col("score"), scored.groupBy("score").count()
+    placed = with_offset(counts, [], F.floor(falling * 1000), [falling], F.col("count"))
+    return scored.join(placed.selectExpr("score", "offset + 1 AS rank"), "score")
 
 
 def fault_scores(readings: DataFrame, meters: DataFrame) -> DataFrame:
@@ -123,3 +122,20 @@ def fault_scores(readings: DataFrame, meters: DataFrame) -> DataFrame:
     days = materialize(daily_signals(readings, meters))
     scored = materialize(learn_fault_model(days).score(days))
     return _with_rank(scored).select(*METER_DAY, "rank", "score", "main_signal")
+
+
+def detection_by_kind(scores: DataFrame, reports: DataFrame, share: float = 0.05) -> DataFrame:
+    """How many confirmed fault days of each ``kind`` lie in the top ``share`` of ``fault_scores``.
+
+    Reports are written by hand, so case and outer blanks in their meter codes are ignored.
+    ``n_scored`` of the ``n_days`` have readings, and ``n_found`` would have been inspected.
+    """
+    code = F.upper(F.trim("meter_id")).alias("code")
+    confirmed = reports.select(code, "day", F.coalesce("kind", F.lit("unknown")).alias("kind"))
+    ranks = scores.groupBy(code, "day").agg(F.min("rank").alias("rank"))
+    days = confirmed.dropna().distinct().join(ranks, ["code", "day"], "left")
+    return days.groupBy("kind").agg(
+        F.count("*").alias("n_days"),
+        F.count("rank").alias("n_scored"),
+        F.count_if(F.col("rank") <= share * scores.count()).alias("n_found"),
+    )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.analytics.demand import USUAL_TIME, with_usual_time
@@ -18,34 +18,28 @@ def hourly_power(readings: DataFrame) -> DataFrame:
     )
 
 
-def _median(values: str) -> str:
-    ordered = f"sort_array({values})"
-    return f"({ordered}[(size({values}) - 1) DIV 2] + {ordered}[size({values}) DIV 2]) / 2"
-
-
-def learn_baselines(history: DataFrame, recent_days: int = 3, min_days: int = 7) -> DataFrame:
+def learn_baselines(history: DataFrame, decay: float = 0.7, min_days: int = 7) -> DataFrame:
     """One model per meter that has power on at least ``min_days`` dates.
 
-    ``usual`` maps a day type and hour to its median over the last ``recent_days`` such days, which
-    follows a change of level quickly and still ignores one outage or spike. ``level`` stands in
-    for hours never seen.
+    ``usual`` maps a day type and hour to the weighted median of all its past values, where each
+    weighs ``decay`` times as much as the next newer one. That follows a change of level quickly
+    and still ignores one outage or spike. ``level`` stands in for hours never seen.
     """
-    newest = f"slice(sort_array(collect_list(struct(hour_start, kw)), false).kw, 1, {recent_days})"
-    some_days = F.slice(F.collect_list(day_of("hour_start")), 1, min_days)
+    hours = with_usual_time(hourly_power(history), "hour_start")
+    newest_first = Window.partitionBy("meter_id", *USUAL_TIME).orderBy(F.desc("hour_start"))
+    # A percentile takes whole weights, of which even the oldest value keeps 1.
+    weight = F.floor(F.pow(decay, F.row_number().over(newest_first)) * 2**40) + 1
+    n_days = hours.groupBy("meter_id").agg(F.countDistinct(day_of("hour_start")).alias("n_days"))
     entry = F.struct(F.struct(*USUAL_TIME), "kw")
     return (
-        with_usual_time(hourly_power(history), "hour_start")
+        hours.withColumn("weight", weight)
         .groupBy("meter_id", *USUAL_TIME)
-        .agg(F.expr(newest).alias("recent"), some_days.alias("days"))
-        .withColumn("kw", F.expr(_median("recent")))
+        .agg(F.percentile("kw", 0.5, F.col("weight")).alias("kw"))
         .groupBy("meter_id")
         .agg(
-            F.map_from_entries(F.collect_list(entry)).alias("usual"),
-            F.median("kw").alias("level"),
-            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+            F.map_from_entries(F.collect_list(entry)).alias("usual"), F.median("kw").alias("level")
         )
-        .where(F.size("days") >= min_days)
-        .drop("days")
+        .join(n_days.where(F.col("n_days") >= min_days), "meter_id", "left_semi")
     )
 
 

@@ -1,15 +1,13 @@
 """Approximate nearest neighbours among the meters' load shapes.
 
-Shapes drawn from the fleet serve as pivots, so dense regions get more of them. Each meter is filed
-in the cell of its nearest pivot and searches the cells of its nearest few. How many that takes is
-measured on some meters whose peers are found exactly. Cells are cut into tiles on both sides, so
-no task grows with the fleet.
+The fleet is thinned by hash into nested levels of pivots, each ``fanout`` times sparser than the one
+below. A shape is filed in the cell of its nearest pivot on the level above. Every meter descends
+the levels, keeping its ``probes`` nearest pivots and searching only their cells next. The levels
+grow with the logarithm of the fleet, and cells are cut into tiles, so no task grows with it.
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,12 +17,6 @@ from meterflow.models.shapes import active_shapes
 from meterflow.operators.tiles import every_tile, own_tile, tile_counts
 from meterflow.workspace import materialize, scratch
 
-MAX_PIVOTS = 32_768
-"""Bounds the broadcast pivots at 6 MB. A larger fleet gets larger cells, and so more tiles."""
-
-_MIN_PROBES = 8
-_TRIAL_METERS = 256
-_TRIAL_PEERS = 32
 _MATCHES = "meter_id STRING, peer_id STRING, similarity DOUBLE"
 # Shapes that differ only by rounding error count as equal.
 _OUTLINE = "transform(shape, level -> bigint(rint(level * 1e6)))"
@@ -36,61 +28,23 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return matches.select("meter_id", rank, "peer_id", "similarity").where(F.col("rank") <= count)
 
 
-def _draw_pivots(shapes: DataFrame, cell_size: int) -> np.ndarray:
-    wanted = min(math.ceil(shapes.count() / cell_size), MAX_PIVOTS)
-    different = shapes.groupBy(F.expr(_OUTLINE).alias("outline")).agg(F.min("shape").alias("shape"))
-    drawn = different.orderBy(F.xxhash64("outline")).select("shape").limit(wanted).collect()
-    return np.array([row.shape for row in drawn])
-
-
-def _probes_needed(
-    shapes: DataFrame, pivots: np.ndarray, count: int, recall: float, tolerance: float
-) -> int:
-    """The number of cells in which the trial meters find ``recall`` of their true peers."""
-    at_least = max(_MIN_PROBES, count + 1)
-    if len(pivots) <= at_least:
-        return len(pivots)
-    trial = shapes.orderBy(F.xxhash64("meter_id")).limit(_TRIAL_METERS).toArrow().to_pandas()
-    depth = max(_TRIAL_PEERS, count)
-
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (best_matches(trial, offers, depth) for offers in batches)
-
-    exact = _best(shapes.mapInPandas(match, _MATCHES), depth)
-    peers = exact.join(shapes.withColumnRenamed("meter_id", "peer_id"), "peer_id")
-    own_shapes, needed = dict(zip(trial["meter_id"], trial["shape"])), []
-    for meter, found in peers.toArrow().to_pandas().groupby("meter_id"):
-        good = found["similarity"] >= found["similarity"].nlargest(count).min() - tolerance
-        homes = (np.stack(found["shape"][good]) @ pivots.T).argmax(axis=1)
-        closeness = pivots @ own_shapes[meter]
-        needed += sorted((closeness >= closeness[homes, None]).sum(axis=1))[:count]
-    return max(at_least, math.ceil(np.quantile(needed, recall)))
-
+def _with_height(shapes: DataFrame, count: int, fanout: int) -> DataFrame:
+    """Add the highest level on which a meter is on offer, or null if it is nobody's peer.
 
-def _with_cells(shapes: DataFrame, pivots: np.ndarray, probes: int) -> DataFrame:
-    """Add the ``probes`` nearest ``cells``, nearest first."""
-    shared = shapes.sparkSession.sparkContext.broadcast(pivots)
-
-    @F.pandas_udf("array<bigint>")
-    def nearest_cells(batch: pd.Series) -> pd.Series:
-        def nearest(shape: np.ndarray) -> np.ndarray:
-            distances = -(shared.value @ shape)
-            closest = np.argpartition(distances, probes - 1)[:probes]
-            return closest[np.argsort(distances[closest])]
-
-        return batch.map(nearest)
-
-    return shapes.withColumn("cells", nearest_cells("shape"))
+    Ties go to the smaller code, so of many equal shapes only the first few matter, and only the
+    first can be a pivot.
+    """
+    place = F.row_number().over(Window.partitionBy(F.expr(_OUTLINE)).orderBy("meter_id"))
+    chance = (F.pmod(F.xxhash64("meter_id", F.lit("height")), 2**53) + 1) / 2**53
+    height = F.when(F.col("place") == 1, F.floor(-F.log(float(fanout), chance))).otherwise(0)
+    offered = shapes.withColumn("place", place).where(F.col("place") <= count + 1)
+    return shapes.join(offered.select("meter_id", height.alias("height")), "meter_id", "left")
 
 
-def _search_cells(placed: DataFrame, count: int, tile_size: int) -> DataFrame:
-    """Each meter's best matches in every tile of the ``cells`` it probes."""
-    # Ties go to the smaller code, so of many equal shapes only the first few can be anyone's peer.
-    place = F.row_number().over(Window.partitionBy(F.expr(_OUTLINE)).orderBy("meter_id"))
-    offers = (
-        placed.withColumn("place", place)
-        .where(F.col("place") <= count + 1)
-        .selectExpr("meter_id", "shape", "cells[0] AS cell")
+def _search_level(placed: DataFrame, level: int, count: int, tile_size: int) -> DataFrame:
+    """Each meter's best matches on a level, itself included, in every tile of its ``cells``."""
+    offers = placed.where(F.col("height") >= level).selectExpr(
+        "meter_id", "shape", f"if(height > {level}, meter_id, cells[0]) AS cell"
     )
     seekers = placed.select("meter_id", "shape", F.explode("cells").alias("cell"))
     tiles = tile_counts(offers, "cell", tile_size, "offer_tiles").join(
@@ -110,22 +64,26 @@ def _search_cells(placed: DataFrame, count: int, tile_size: int) -> DataFrame:
 
 
 def nearest_shapes(
-    shapes: DataFrame,
-    count: int = 5,
-    *,
-    recall: float = 0.98,
-    tolerance: float = 1e-4,
-    cell_size: int = 64,
-    tile_size: int = 2048,
+    shapes: DataFrame, count: int = 5, *, probes: int = 48, fanout: int = 32, tile_size: int = 2048
 ) -> DataFrame:
     """For each meter, ``count`` others with nearly its unit ``shape``, ranked by true cosine.
 
-    About ``recall`` of them are within ``tolerance`` of being among the meter's true best.
+    ``probes`` is the search depth: a meter is compared with about ``probes * fanout`` shapes on
+    each level. More find more of the true best where many shapes differ by noise alone.
     """
-    pivots = _draw_pivots(shapes, cell_size)
-    probes = _probes_needed(shapes, pivots, count, recall, tolerance)
-    placed = materialize(_with_cells(shapes, pivots, probes))
-    return _best(_search_cells(placed, count, tile_size), count)
+    probes = max(probes, count + 1)
+    with scratch(shapes.sparkSession) as work:
+        meters = work.keep(_with_height(shapes, count, fanout))
+        size, tallest = meters.selectExpr("count(height) + 1", "coalesce(max(height), 0)").first()
+        top = min(tallest, math.floor(math.log(size, fanout)))
+        meters = meters.withColumn("height", F.expr(f"if(height > {top}, {top}, height)"))
+        placed = meters.withColumn("cells", F.array(F.lit("")))
+        for level in range(top, 0, -1):
+            nearest = _best(_search_level(placed, level, probes, tile_size), probes)
+            cells = F.expr("sort_array(collect_list(struct(rank, peer_id))).peer_id AS cells")
+            placed = work.keep(meters.join(nearest.groupBy("meter_id").agg(cells), "meter_id"))
+        matches = _search_level(placed, 0, count + 1, tile_size)
+        return materialize(_best(matches.where("meter_id != peer_id"), count))
 
 
 def similar_meters(readings: DataFrame, count: int = 5) -> DataFrame:

@@ -1,33 +1,45 @@
 """Telling a meter's business sector from its load shape."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.aggregates import binned_median
+from meterflow.functions.vectors import matrix, squared_distance
 from meterflow.models.shapes import load_shapes
 from meterflow.workspace import materialize
 
 
-def _by_hour(shapes: DataFrame, *columns: str) -> DataFrame:
-    return shapes.select(*columns, F.posexplode("shape").alias("hour", "level"))
-
-
 def sector_profiles(labelled: DataFrame) -> DataFrame:
     """Each sector's ``typical`` level per ``hour``: a median, which wrong labels barely move."""
     median = binned_median(F.col("level"), 1e-4).alias("typical")
-    return _by_hour(labelled, "sector").groupBy("sector", "hour").agg(median)
-
-
-def nearest_sectors(shapes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each meter's ``predicted_sector``, the one whose profile is nearest to its shape."""
-    return (
-        _by_hour(shapes, "meter_id")
-        .join(profiles, "hour")
-        .groupBy("meter_id", "sector")
-        .agg(F.expr("sum(pow(level - typical, 2)) AS distance"))
-        .groupBy("meter_id")
-        .agg(F.expr("min(struct(distance, sector)).sector AS predicted_sector"))
-    )
+    levels = labelled.select("sector", F.posexplode("shape").alias("hour", "level"))
+    return levels.groupBy("sector", "hour").agg(median)
+
+
+def nearest_sectors(shapes: DataFrame, profiles: DataFrame, block_size: int = 256) -> DataFrame:
+    """Each meter's ``predicted_sector``, the one whose profile is nearest to its shape.
+
+    Labels are entered by hand and may be many, so the profiles are counted and then sent to the
+    shapes in blocks of about ``block_size``.
+    """
+    levels = F.expr("sort_array(collect_list(struct(hour, typical))).typical AS levels")
+    sectors = materialize(profiles.groupBy("sector").agg(levels))
+    blocks = max(math.ceil(sectors.count() / block_size), 1)
+
+    def nearest_in(block: int) -> DataFrame:
+        rows = sectors.where(F.pmod(F.xxhash64("sector"), blocks) == block).collect()
+        options = F.zip_with(
+            matrix(row.levels for row in rows),
+            F.lit([row.sector for row in rows]).cast("array<string>"),
+            lambda own, name: F.struct(squared_distance("shape", own), name.alias("sector")),
+        )
+        return shapes.select("meter_id", F.array_min(options).alias("nearest"))
+
+    nearest = reduce(DataFrame.union, map(nearest_in, range(blocks)))
+    return nearest.groupBy("meter_id").agg(F.min("nearest")["sector"].alias("predicted_sector"))
 
 
 def classify_sectors(readings: DataFrame, meters: DataFrame, held_out: Column) -> DataFrame:

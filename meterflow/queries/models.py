@@ -9,7 +9,7 @@ from meterflow.models import faults, forecast, peers, power, sectors, shapes
 from meterflow.operators.sequence import with_day
 from meterflow.queries.dates import TRAINING_END
 from meterflow.schema import METER_DAY
-from meterflow.sources.inputs import read_readings, read_tables
+from meterflow.sources.inputs import read_readings, read_table, read_tables
 from meterflow.workspace import materialize, new_folder
 
 
@@ -49,3 +49,9 @@ def load_shape_clusters(
 def meter_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter-days ranked for field inspection."""
     return faults.fault_scores(*read_tables(spark, data_dir, "readings_raw", "meters"))
+
+
+def fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind of confirmed fault, how many of its days the top twentieth of the ranking holds."""
+    reports = read_table(spark, data_dir, "confirmed_faults")
+    return faults.detection_by_kind(meter_fault_scores(spark, data_dir), reports)

@@ -75,6 +75,7 @@ TABLE_SCHEMAS = {
     "rebuild_requests": (
         "request_id BIGINT, meter_id STRING, from_ts TIMESTAMP_NTZ, to_ts TIMESTAMP_NTZ"
     ),
+    "confirmed_faults": "report_id BIGINT, meter_id STRING, day DATE, kind STRING",
     "tariffs": (
         "tariff_code STRING, valid_from DATE, price_bt DOUBLE, price_cd DOUBLE, price_td DOUBLE"
     ),

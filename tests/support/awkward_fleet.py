@@ -160,6 +160,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for code, days in (("early", _DAYS[::15]), ("late", _DAYS[35:36]))
             for n, day in enumerate(days)
         ],
+        "confirmed_faults": [
+            {"report_id": n, "meter_id": _maybe(rng, rng.choice(_CODES)), "day": _maybe(rng, day)}
+            for n, day in enumerate(_DAYS)
+        ],
     }
 
 

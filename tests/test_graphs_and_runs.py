@@ -35,7 +35,8 @@ def test_a_chain_of_correlations_is_one_group_across_tiles(spark, tile_size):
         for n, volts in enumerate(own)
     ]
     meters = fleet(spark, *series, "unread", area_code="A")
-    found = voltage_groups(raw(spark, *rows), meters, tile_size=tile_size)
+    chunk = timedelta(hours=7)
+    found = voltage_groups(raw(spark, *rows), meters, tile_size=tile_size, chunk=chunk)
     assert rows_of(found, "meter_id", "group_id", "group_size") == [
         (meter, "chain0", 7) if "chain" in meter else (meter, meter, 1)
         for meter in sorted([*series, "unread"])

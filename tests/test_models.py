@@ -102,6 +102,12 @@ def test_the_forecast_ignores_later_readings_and_covers_unseen_hours(spark):
     assert found == [("M", at("08 00:00"), 999, 5), ("M", at("08 01:00"), None, 5)]
 
 
+def test_the_forecast_weighs_old_values_too(spark):
+    levels = {1: 9, 2: 9, 3: 9, 4: 9, 5: 9, 8: 1, 9: 1, 10: 9}
+    history = raw(spark, *(reading(f"{day:02}", kw) for day, kw in levels.items()))
+    assert rows_of(forecast.backtest(history, at("11"), hours=1), "forecast_kw") == [(9,)]
+
+
 def test_imputed_power_is_within_five_percent(spark, data_dir, readings):
     found = result(models.impute_power, spark, data_dir)
     used = readings[(readings[["voltage_ln_avg", "current_avg", "power_factor"]] > 0).all(axis=1)]
@@ -168,7 +174,7 @@ def test_planted_faults_rank_first(spark):
             rows.append(reading(ts, meter=meter) | ({} if fault == "blank" else values))
     scores = faults.fault_scores(raw(spark, *rows), fleet(spark, *meters, multiplier=1))
     ranked = rows_of(scores, "rank", "meter_id", "day", "main_signal", "score")
-    assert len(ranked) == 210
+    assert len({rank for rank, *_ in ranked}) == len(ranked) == 210
     assert all(row[0] == 1 + sum(other[4] > row[4] for other in ranked) for row in ranked)
     signals = {planted.get((meter, day)): signal for _, meter, day, signal, _ in ranked[:3]}
     assert signals["phase"] in ("voltage_bn", "current_b")
@@ -176,6 +182,14 @@ def test_planted_faults_rank_first(spark):
     assert signals["blank"] == "missing_values"
 
 
+def test_confirmed_faults_are_matched_despite_sloppy_codes(spark):
+    days = spark.range(1, 21).selectExpr("'M' meter_id", "make_date(2025, 12, id) day", "id rank")
+    written = [("m ", 1, "frozen"), ("M", 1, "frozen"), ("M", 3, "frozen"), ("M", 30, None)]
+    rows = [{"meter_id": code, "day": on(day), "kind": kind} for code, day, kind in written]
+    found = faults.detection_by_kind(days, table(spark, "confirmed_faults", [*rows, {}]), 0.1)
+    assert rows_of(found) == [("frozen", 2, 2, 1), ("unknown", 1, 0, 0)]
+
+
 def test_approximate_quantiles_hold_their_rank(spark, data_dir, readings):
     found = result(demand.approx_power_quantiles, spark, data_dir).set_index(["sector", "day"])
     labels = pd.read_parquet(f"{data_dir}/meters.parquet").set_index("meter_id").sector
