@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from meterflow.functions.envelope import blank_strings, is_json, parse_items
-from meterflow.functions.times import day_bounds, parse_event_time, parse_fallback_time
+from meterflow.functions.times import (
+    day_bounds,
+    day_of,
+    midnight,
+    parse_event_time,
+    parse_fallback_time,
+)
 from meterflow.operators.accounting import REQUESTED_DAY, with_load_counts
 from meterflow.operators.clean import clean_items, drop_untimed, typed_items, with_time
 from meterflow.operators.days import planned_days, requests_for, resume_points
@@ -87,10 +93,13 @@ def responses_without_items(responses: DataFrame) -> DataFrame:
 
 
 def abandoned_days(meters: DataFrame, readings: DataFrame, responses: DataFrame) -> DataFrame:
-    """The meter-days whose every fetch failed and that the resume point has already passed.
+    """The days without readings whose every fetch failed and that the resume point has passed.
 
-    A load cannot tell such a day from an empty one, so it stays missing until it is repaired.
+    A load cannot tell such a day from an empty one, so it stays missing until it is repaired. A
+    reading exactly at midnight does not count, as it also comes with the day before.
     """
+    loaded = readings.select(*READING_KEY, day_of().alias("fetch_date"))
+    loaded = loaded.where(F.col("ts") > midnight("fetch_date")).select(*REQUESTED_DAY).distinct()
     answered = response_items([]).isNotNull()
     failed = (
         responses.groupBy(*REQUEST)
@@ -104,6 +113,7 @@ def abandoned_days(meters: DataFrame, readings: DataFrame, responses: DataFrame)
     return (
         failed.join(resume_points(meters, readings), ["customer_code", "meter_id"])
         .where("fetch_date < resume_date")
+        .join(loaded, list(REQUESTED_DAY), "left_anti")
         .select(*REQUESTED_DAY, "n_attempts", "last_attempt")
     )
 
@@ -128,9 +138,9 @@ def item_time_findings(responses: DataFrame) -> DataFrame:
 def field_profile(responses: DataFrame) -> DataFrame:
     """For each field that arrives in an item, how many items have it with each JSON type."""
     as_map = MapType(StringType(), StringType())
-    answered = distinct_responses(responses.where(F.col("http_status") == HTTP_OK))
-    items = answered.where(item_count() > 0).select(
-        F.explode(parse_items(blank_strings(F.col("body")), as_map)).alias("item")
+    copies = responses.groupBy("payload_id").agg(F.count("*").alias("n_copies"))
+    items = responses.where(item_count() > 0).select(
+        "payload_id", F.explode(parse_items(blank_strings(F.col("body")), as_map)).alias("item")
     )
     # With the strings emptied, a value's first character tells its type. Most items share one
     # layout of fields and types, so the layouts are counted before they are taken apart.
@@ -138,9 +148,12 @@ def field_profile(responses: DataFrame) -> DataFrame:
         WHEN text IS NULL THEN 'null' WHEN text = '' THEN 'string'
         WHEN left(text, 1) IN ('t', 'f', '[', '{') THEN 'other' ELSE 'number' END)"""
     layouts = materialize(
-        items.selectExpr("map_keys(item) AS field", f"{json_types} AS type")
+        items.selectExpr("payload_id", "map_keys(item) AS field", f"{json_types} AS type")
+        .groupBy("payload_id", "field", "type")
+        .count()
+        .join(copies, "payload_id")
         .groupBy("field", "type")
-        .agg(F.count("*").alias("n"))
+        .agg(F.expr("sum(count DIV n_copies) AS n"))
     )
     n_items = layouts.agg(F.sum("n")).first()[0] or 0
     last_of_each_key = """filter(arrays_zip(field, type),

@@ -4,48 +4,75 @@
 ignores whatever follows the first value, and one element that is not an object loses the list.
 """
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
+
+from meterflow.functions.vectors import bind
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
-_END = "end of the response body"
+# A key that no body can know, so that none can close the wrapper around it and open it again.
+_OWN = f"k{uuid.uuid4().hex}"
+_MARKER = f'{{"{_OWN}":true}}'
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
-def _parse(body: Column, schema: DataType, *, must_fit: bool = False) -> Column:
-    """A one-element array with the parsed body, or null unless it is one whole JSON value.
-
-    The body is wrapped so that the parser has to reach a marker behind it.
-    """
-    wrapper = (
-        StructType()
-        .add("documents", ArrayType(schema))
-        .add(_END, BooleanType())
-        .add("misfit", StringType())
-    )
-    wrapped = F.concat(F.lit('{"documents":['), body, F.lit(f'],"{_END}":true}}'))
+def _parse(
+    body: Column, schema: DataType, is_marker: Callable[[Column], Column], *, must_fit: bool
+) -> Column:
+    """An array of the parsed body and a marker, or null unless the body is one whole JSON value."""
+    wrapper = StructType().add(_OWN, ArrayType(schema)).add("misfit", StringType())
+    wrapped = F.concat(F.lit(f'{{"{_OWN}":['), body, F.lit(f",{_MARKER}]}}"))
 
     def checked(parsed: Column) -> Column:
-        whole = parsed[_END] & (F.array_size(parsed["documents"]) == 1)
-        return F.when(whole & parsed["misfit"].isNull() if must_fit else whole, parsed["documents"])
+        whole = is_marker(F.get(parsed[_OWN], 1))
+        return F.when(whole & parsed["misfit"].isNull() if must_fit else whole, parsed[_OWN])
 
-    # The lambda binds the parse result, so that it is computed once however often it is used.
-    return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), checked)[0]
+    return bind(F.from_json(wrapped, wrapper, _STRICT), checked)
 
 
 def _item_list(body: Column, item: DataType, *, must_fit: bool = False) -> Column:
     envelope = StructType().add("soLieu", StructType().add("items", ArrayType(item)))
-    return _parse(body, envelope, must_fit=must_fit)[0]["soLieu"]["items"]
+    schema = envelope.add(_OWN, BooleanType())
+    return _parse(body, schema, lambda last: last[_OWN], must_fit=must_fit)[0]["soLieu"]["items"]
 
 
 def is_json(body: Column) -> Column:
     """True if the body is exactly one valid JSON value."""
-    return _parse(body, StringType(), must_fit=True).isNotNull()
+    return _parse(body, StringType(), lambda last: last == _MARKER, must_fit=True).isNotNull()
+
+
+def _parse_object(text: Column, outline: Column, item: DataType) -> Column:
+    """Parse one item, given also with its strings emptied.
+
+    A variant that meets a repeated key leaves the parser inside the nested object, where it would
+    take inner keys for the item's own. So variants are read as text first, and then one by one.
+    """
+    fields = item.fields if isinstance(item, StructType) else []
+    variants = [field.name for field in fields if field.dataType == VariantType()]
+    if not variants:
+        return F.from_json(text, item, _STRICT)
+    as_text = ", ".join(f"{name} STRING" for name in item.names)
+
+    def typed(values: Column, shapes: Column) -> Column:
+        return F.zip_with(
+            *(F.array(*(side[name] for name in variants)) for side in (values, shapes)),
+            lambda value, shape: F.coalesce(F.try_parse_json(shape), value.cast("variant")),
+        )
+
+    def rebuilt(values: Column, converted: Column) -> Column:
+        own = (converted[variants.index(n)] if n in variants else values[n] for n in item.names)
+        return F.struct(*own).cast(item)
+
+    both = F.array(F.from_json(text, as_text, _STRICT), F.from_json(outline, as_text, _STRICT))
+    return bind(both, lambda two: bind(typed(two[0], two[1]), lambda new: rebuilt(two[0], new)))
 
 
 def blank_strings(body: Column) -> Column:
@@ -65,6 +92,6 @@ def parse_items(body: Column, item: DataType) -> Column:
     one_by_one = F.zip_with(
         _item_list(body, StringType()),
         F.from_json(outline, "ARRAY<STRING>"),
-        lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, item, _STRICT)),
+        lambda text, shape: F.when(shape.startswith("{"), _parse_object(text, shape, item)),
     )
     return F.coalesce(_item_list(body, item, must_fit=True), F.when(is_json(body), one_by_one))

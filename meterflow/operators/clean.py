@@ -1,4 +1,4 @@
-"""From source items to typed readings. Every step is a projection or a filter."""
+"""From source items to typed readings. Bodies are parsed and typed where they lie."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.numbers import coerce_numeric, phase_average, round_ingest
 from meterflow.functions.times import reading_time
-from meterflow.operators.responses import ITEM_ORIGIN, scan_items
+from meterflow.operators.responses import ITEM_ORIGIN, distinct_items, landed_items
 from meterflow.schema import MEASURE_FIELDS, MEASURE_SOURCES, MEASURES, TIME_FIELDS
 
 _MAX_INLINE_COLUMNS = 4
@@ -55,7 +55,8 @@ def round_columns(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFra
 
 def typed_items(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every item of the responses with its ``ts`` and the given fields as doubles."""
-    return as_numbers(with_time(scan_items(responses, [*TIME_FIELDS, *fields])), fields)
+    timed = with_time(landed_items(responses, [*TIME_FIELDS, *fields])).drop(*TIME_FIELDS)
+    return distinct_items(as_numbers(timed, fields))
 
 
 def clean_items(responses: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ HTTP_THROTTLED = 429
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One copy of each response. This also spreads a much-polled meter over all tasks."""
+    """One copy of each response. This shuffles them, so drop or reduce the bodies first."""
     return responses.dropDuplicates(["payload_id"])
 
 
@@ -42,12 +42,9 @@ def count_items(responses: DataFrame) -> DataFrame:
     return distinct_responses(responses.withColumn("n_items", item_count()).drop("body"))
 
 
-def scan_items(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
-    """One row per item: its origin, its response's ``n_items`` and the declared ``fields``.
-
-    Failed and malformed responses give no rows. Fields not asked for are skipped by the parser.
-    """
-    answered = distinct_responses(responses.where(F.col("http_status") == HTTP_OK))
+def landed_items(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Like ``scan_items``, but a response that landed twice gives its items twice."""
+    answered = responses.where(F.col("http_status") == HTTP_OK)
     # A plain posexplode makes Spark add a filter on the list, which parses each body again.
     return (
         answered.select("payload_id", *REQUEST, response_items(fields).alias("items"))
@@ -58,6 +55,19 @@ def scan_items(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> Dat
     )
 
 
+def distinct_items(items: DataFrame) -> DataFrame:
+    """One copy of each item. Only the columns that are used later are shuffled for it."""
+    return items.dropDuplicates(list(ITEM_ORIGIN))
+
+
+def scan_items(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
+    """One row per item: its origin, its response's ``n_items`` and the declared ``fields``.
+
+    Failed and malformed responses give no rows. Fields not asked for are skipped by the parser.
+    """
+    return distinct_items(landed_items(responses, fields))
+
+
 def page_items(items: DataFrame, offset: int = 0, size: int = PAGE_SIZE) -> DataFrame:
     """One page of each response, in the list's own order; ``n_cut`` items lie beyond it."""
     end = offset + size

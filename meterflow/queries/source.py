@@ -91,6 +91,6 @@ def multiplier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abandoned_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The meter-days whose fetches all failed and that no scheduled load will try again."""
+    """The missing meter-days whose fetches all failed and that no scheduled load will retry."""
     tables = read_tables(spark, data_dir, "meters", "readings_raw", "payloads")
     return source_audit.abandoned_days(*tables)

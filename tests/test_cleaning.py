@@ -47,6 +47,9 @@ def test_bodies_without_items_get_their_reason(spark):
         whole + "]}": "not_json",
         whole + " and more": "not_json",
         whole + whole: "not_json",
+        whole + '],"x":[1': "not_json",
+        '1],"x":[2': "not_json",
+        '1],"documents":[' + whole: "not_json",
         whole + "," + whole: "not_json",
         whole.replace('"', "'"): "not_json",
         listing("{},"): "not_json",
@@ -94,6 +97,23 @@ def test_odd_elements_and_fields_cost_no_item(spark):
     assert [count for _, count in counts] == [len(own) for own in times.values()]
 
 
+def test_repeated_keys_in_nested_objects_neither_cost_an_item_nor_supply_a_measure(spark):
+    time, nested = '"ngaygio":"2025-12-01T00:00:00"', '"v_A":{"a":{"k":1,"k":2},"aP_T":9}'
+    powers = {
+        f'{time},{nested},"aP_T":5': 5,
+        f"{nested},{time}": None,
+        f'{time},"aP_T":3,"aP_T":{{"k":1,"k":2}}': None,
+        f'{time},"aP_T":"1.5"': 1.5,
+        f'{time},"aP_T":true': 1,
+        f'{time},"aP_T":"true"': None,
+        f'{time},"aP_T":1e999': math.inf,
+    }
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    responses = with_bodies(spark, [listing(",".join(f"{{{fields}}}" for fields in powers))])
+    found = rows_of(clean_readings(responses), "pos", "power_total")
+    assert found == list(enumerate(powers.values()))
+
+
 def test_failed_and_repeated_responses(spark):
     responses = payloads(
         spark,
