@@ -17,15 +17,19 @@ from meterflow.functions.times import (
     time_bucket,
 )
 from meterflow.operators.clean import drop_untimed, round_columns, typed_items
+from meterflow.operators.days import populated_days
 from meterflow.operators.fleet import fits_broadcast, readings_with_setting, with_setting
-from meterflow.operators.merge import LOAD_ORDER, first_per_key
+from meterflow.operators.merge import LOAD_ORDER, anti_join_existing, first_per_key
 from meterflow.operators.registers import daily_advance
 from meterflow.operators.resample import resample_thinned
+from meterflow.operators.sequence import on_days
 from meterflow.schema import MEASURES, METER_DAY, READING_KEY, REGISTERS
+from meterflow.workspace import materialize
 
 BANDS = ("bt", "cd", "td")
 """Suffixes of the normal, peak and off-peak tariff bands."""
 
+_BILL = ("meter_id", "month", "customer_code")
 _FLOW_FIELDS = ("importkwh", "exportkwh")
 _IDLE_KW = 0.001
 
@@ -78,6 +82,32 @@ def monthly_bill(consumption: DataFrame, meters: DataFrame, tariffs: DataFrame)
     )
 
 
+def bill_adjustments(
+    readings: DataFrame, changes: DataFrame, meters: DataFrame, tariffs: DataFrame
+) -> DataFrame:
+    """The credit (negative) or extra charge for each monthly bill that ``changes`` alter.
+
+    ``changes`` are whole readings that replace stored ones or are new. Only their meters are billed
+    again, but for all months, since a step belongs to its earlier reading.
+    """
+    registers = (*READING_KEY, *REGISTERS)
+    affected = populated_days(readings).join(changes.select("meter_id").distinct(), "meter_id")
+    before = materialize(on_days(readings, affected).select(*registers))
+    after = anti_join_existing(before, changes).union(changes.select(*registers))
+
+    def billed(series: DataFrame, side: str) -> DataFrame:
+        bills = monthly_bill(daily_consumption(series, meters), meters, tariffs)
+        totals = f"amount AS {side}_amount", f"kwh_bt + kwh_cd + kwh_td AS {side}_kwh"
+        return bills.selectExpr(*_BILL, *totals)
+
+    both = billed(before, "old").join(billed(after, "new"), list(_BILL), "full").fillna(0.0)
+    return both.where("abs(new_amount - old_amount) > 0.005").selectExpr(
+        *_BILL,
+        *("old_amount", "new_amount", "new_amount - old_amount AS adjustment"),
+        "round(new_kwh - old_kwh, 2) AS kwh_change",
+    )
+
+
 def customer_rollup(consumption: DataFrame, meters: DataFrame) -> DataFrame:
     """The listed meters' ``daily_consumption`` by customer and month, with every subtotal."""
     meter_months = (

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.analytics import energy
+from meterflow.operators.merge import correction_changes
 from meterflow.sources.inputs import read_table, read_tables
+from meterflow.workspace import materialize
 
 
 def billing_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +49,11 @@ def net_energy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_gap_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy of each long gap, spread over its hours."""
     return energy.estimate_gap_energy(*read_tables(spark, data_dir, "readings_raw", "meters"))
+
+
+def rebill_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit or extra charge for each monthly bill that the staged readings change."""
+    names = ("staged_readings", "readings_raw", "meters", "tariffs")
+    staged, stored, meters, tariffs = read_tables(spark, data_dir, *names)
+    changes = materialize(correction_changes(staged, stored, "arrival_id"))
+    return energy.bill_adjustments(stored, changes, meters, tariffs)
