@@ -7,8 +7,8 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from meterflow.defaults import INITIAL_DATE, LOOKBACK_DAYS
-from meterflow.plans import append, load, publish, rebuild, repair
+from meterflow.defaults import FILE_BYTES, INITIAL_DATE, LOOKBACK_DAYS, SHARDS
+from meterflow.plans import append, load, publish, rebuild, repair, upkeep
 from meterflow.queries.catalog import all_queries
 from meterflow.session import build_session
 from meterflow.sources.database import URL_SETTING
@@ -37,11 +37,19 @@ def _log_run(run: load.Run) -> None:
     log.info("Run %s: %s", run.run_id, ", ".join(f"{name}={n}" for name, n in totals.items()))
 
 
+def _database(store: Store, *, create: bool = False) -> publish.Published:
+    return publish.Published.at(store.spark, store.spark.conf.get(URL_SETTING), create=create)
+
+
 def _load(store: Store, args: Arguments) -> None:
     """Resume each meter, load its landed responses and rebuild those days."""
     meters = read_parquet(store.spark, args.meters, "meters")
     options = {"initial_date": args.initial_date, "lookback": args.lookback}
-    _log_run(load.incremental_load(store, meters, args.landing, args.today, **options))
+    inputs = store, meters, args.landing, args.today
+    if args.publish:
+        _log_run(publish.load_and_publish(*inputs, _database(store), **options))
+    else:
+        _log_run(load.incremental_load(*inputs, **options))
 
 
 def _backfill(store: Store, args: Arguments) -> None:
@@ -58,7 +66,7 @@ def _ingest(store: Store, args: Arguments) -> None:
 def _stream(store: Store, args: Arguments) -> None:
     """Keep both tables current as responses land."""
     responses = stream_landing(store.spark, args.landing, args.max_files)
-    writer = ingest_stream(responses, store, resample=True, finite_only=True)
+    writer = ingest_stream(responses, store, resample=True)
     if args.every is None:
         drain(writer, args.checkpoint)
     else:
@@ -125,6 +133,17 @@ def _delete_range(store: Store, args: Arguments) -> None:
     rebuild.delete_range(store.grid, args.start, args.end)
 
 
+def _compact(store: Store, args: Arguments) -> None:
+    """Merge the small files that repeated loads leave in the raw table."""
+    log.info("Compacted %d cells", len(upkeep.compact_store(store, args.file_bytes)))
+
+
+def _archive(store: Store, args: Arguments) -> None:
+    """Move old readings to another store, keeping each meter's latest one."""
+    moved = upkeep.archive_history(store, Store(store.spark, args.archive, shards=1), args.before)
+    log.info("Archived %d readings", moved)
+
+
 def _export(store: Store, args: Arguments) -> None:
     """Write a range of raw readings as tab-separated text."""
     write_delimited(store.raw.read_range(args.start, args.end), args.output)
@@ -132,8 +151,8 @@ def _export(store: Store, args: Arguments) -> None:
 
 def _publish(store: Store, args: Arguments) -> None:
     """Copy a range of both tables to the database at spark.meterflow.jdbc.url."""
-    url = store.spark.conf.get(URL_SETTING)
-    counts = publish.publish_range(store, url, args.start, args.end, create=args.create)
+    database = _database(store, create=args.create)
+    counts = publish.publish_range(store, database, args.start, args.end)
     log.info("Published %d new readings and %d slots", *counts)
 
 
@@ -149,6 +168,11 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 _OPTIONS = {
     "store": {"required": True, "help": "name of the store's database in the catalog"},
     "location": {"help": "folder of the database, if it has to be created"},
+    "shards": {"type": int, "default": SHARDS, "help": "parts of a day in tables that are new"},
+    "archive": {"required": True, "help": "name of the store that takes the old readings"},
+    "before": {"required": True, "type": wall_clock, "help": "first instant that stays"},
+    "file-bytes": {"type": int, "default": FILE_BYTES, "help": "file size to merge towards"},
+    "publish": {"action": "store_true", "help": "also send the changes to the database"},
     "meters": {"required": True, "help": "Parquet list of the meters to load"},
     "landing": {"required": True, "help": "folder of landed responses"},
     "requests": {"required": True, "help": "Parquet list of requests"},
@@ -167,7 +191,7 @@ _OPTIONS = {
 }
 
 _JOBS: dict[str, tuple[Callable[[Store, Arguments], None], Sequence[str]]] = {
-    "load": (_load, ["meters", "landing", "today", "initial-date", "lookback"]),
+    "load": (_load, ["meters", "landing", "today", "initial-date", "lookback", "publish"]),
     "backfill": (_backfill, ["meters", "landing", "today", "initial-date"]),
     "ingest": (_ingest, ["landing"]),
     "stream": (_stream, ["landing", "checkpoint", "every", "max-files"]),
@@ -181,6 +205,8 @@ _JOBS: dict[str, tuple[Callable[[Store, Arguments], None], Sequence[str]]] = {
     "rebuild-yesterday": (_rebuild_yesterday, ["today"]),
     "rebuild-requested": (_rebuild_requested, ["requests"]),
     "delete-range": (_delete_range, ["start", "end"]),
+    "compact": (_compact, ["file-bytes"]),
+    "archive": (_archive, ["archive", "before"]),
     "export": (_export, ["start", "end", "output"]),
     "publish": (_publish, ["start", "end", "create"]),
 }
@@ -191,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (job, options) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for option in ("store", "location", *options):
+        for option in ("store", "location", "shards", *options):
             command.add_argument(f"--{option}", **_OPTIONS[option])
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

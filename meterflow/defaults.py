@@ -22,3 +22,9 @@ MAX_ATTEMPTS = 5
 
 MAX_SILENCE = timedelta(minutes=90)
 """Longest time between two readings that still counts as continuous reporting."""
+
+SHARDS = 16
+"""Parts into which a new store splits each day by meter. A small change rewrites only its part."""
+
+FILE_BYTES = 128 * 2**20
+"""Size towards which compaction merges the raw table's files."""

@@ -21,11 +21,15 @@ def populated_days(readings: DataFrame) -> DataFrame:
 
 
 def pack_months(readings: DataFrame, known: DataFrame) -> DataFrame:
-    """Add the readings' days to ``(meter_id, month, days)`` rows, where each day is one bit."""
+    """Add the readings' days to ``(meter_id, month, days, latest_ts)`` rows, one bit each."""
     own = with_day(readings).select(
-        "meter_id", month_of("day").alias("month"), F.expr("shiftleft(1L, day(day)) AS days")
+        "meter_id",
+        month_of("day").alias("month"),
+        F.expr("shiftleft(1L, day(day)) AS days"),
+        F.col("ts").alias("latest_ts"),
     )
-    return own.unionByName(known).groupBy("meter_id", "month").agg(F.bit_or("days").alias("days"))
+    months = own.unionByName(known).groupBy("meter_id", "month")
+    return months.agg(F.bit_or("days").alias("days"), F.max("latest_ts").alias("latest_ts"))
 
 
 def unpack_months(months: DataFrame) -> DataFrame:
@@ -88,6 +92,11 @@ def with_adjacent_days(meter_days: DataFrame, populated: DataFrame) -> DataFrame
     )
 
 
+def needed_days(meter_days: DataFrame) -> DataFrame:
+    """For ``with_adjacent_days`` rows, the meter-days whose readings it takes to rebuild them."""
+    return meter_days.selectExpr("meter_id", "stack(2, day, previous_day) AS day")
+
+
 def days_to_rebuild(new: DataFrame, stored: DataFrame) -> DataFrame:
     """The meter-days whose slots can change once the ``new`` readings are stored.
 

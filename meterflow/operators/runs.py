@@ -75,14 +75,14 @@ def runs(
     return whole.where(keep).drop("own_group", "run")
 
 
-def merge_periods(periods: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Join a meter's periods that overlap or lie within ``max_gap``, and add their counts."""
-    in_order = Window.partitionBy("meter_id").orderBy("start_ts", "end_ts")
+def merge_periods(periods: DataFrame, max_gap: timedelta, *group: str) -> DataFrame:
+    """Join a group's periods that overlap or lie within ``max_gap``, and add their counts."""
+    in_order = Window.partitionBy(*group).orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         periods.withColumn("after_gap", F.col("start_ts") > reached + interval(max_gap))
         .withColumn("period", F.count_if("after_gap").over(in_order))
-        .groupBy("meter_id", "period")
+        .groupBy(*group, "period")
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),

@@ -123,13 +123,14 @@ def upsert_corrections(
 ) -> DataFrame:
     """Merge corrected readings, the highest ``arrival`` of a key winning.
 
-    Only days with a change are rewritten. Returns the keys that were touched, with an ``action``
+    Only cells with a change are rewritten. Returns the keys that were touched, with an ``action``
     of 'inserted' or 'updated'. With ``rebuild`` the 30-minute table is brought up to date too.
     """
-    stored = store.raw.snapshot(distinct_values(corrections, day_of()))
+    stored = store.raw.read_cells(store.raw.cells_of(with_day(corrections)))
     changes = materialize(with_day(correction_changes(corrections, stored, arrival)))
-    rewritten = store.raw.read(distinct_values(changes, "day"))
-    store.raw.replace(rewritten.join(changes, list(READING_KEY), "left_anti").unionByName(changes))
+    cells = store.raw.cells_of(changes)
+    unchanged = store.raw.read_cells(cells).join(changes, list(READING_KEY), "left_anti")
+    store.raw.replace_cells(unchanged.unionByName(changes), cells)
     if rebuild:
         # All corrected days, because a repeat after a stop between the writes finds no changes.
         rebuild_after_change(store, storable(corrections))

@@ -1,7 +1,7 @@
 """Jobs that rewrite parts of the 30-minute table ``grid`` from the raw readings ``raw``.
 
 A predecessor may be of any age, but these jobs never read the measures of all history. They first
-find the days on which the predecessors lie, and read only those besides the days they rebuild.
+find the day on which each meter's predecessor lies, and take only that meter's readings from it.
 Given ``Store.populated_days`` as ``populated``, they find those days without reading ``raw``.
 """
 
@@ -10,14 +10,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import DAY, TICK, among_days, start_of, within
-from meterflow.operators.days import latest_dates, populated_days, with_adjacent_days
+from meterflow.functions.times import DAY, TICK, among_days, instant, start_of, within
+from meterflow.operators.days import latest_dates, needed_days, populated_days, with_adjacent_days
 from meterflow.operators.ranges import daily_pieces, not_covered, surviving_slots
 from meterflow.operators.resample import resample_at, resample_daily, resample_days, resample_range
-from meterflow.operators.sequence import with_day
+from meterflow.operators.sequence import on_days, with_day
 from meterflow.schema import METER_DAY
 from meterflow.sources.store import ReadingTable, Store
-from meterflow.workspace import Batch, distinct_values, scratch
+from meterflow.workspace import distinct_values, materialize, scratch
 
 
 def _stamped(slots: DataFrame) -> DataFrame:
@@ -28,10 +28,35 @@ def _partly_covered(days: list[date], start: datetime, end: datetime) -> list[da
     return [day for day in days if start > start_of(day) or end - start_of(day) < DAY]
 
 
-def days_involved(meter_days: DataFrame) -> tuple[list[date], set[date]]:
-    """For ``with_adjacent_days`` rows, their days, and the days of readings that rebuild them."""
-    days, earlier = meter_days.agg(F.collect_set("day"), F.collect_set("previous_day")).first()
-    return sorted(days), {*days, *earlier}
+def _between_days(raw: DataFrame, first: date, last: date) -> DataFrame:
+    """The bounds on ``day`` prune partitions, and those on ``ts`` reach a scan without any."""
+    times = F.col("ts").between(instant(start_of(first)), instant(start_of(last) + (DAY - TICK)))
+    return with_day(raw).where(F.col("day").between(first, last) & times)
+
+
+def readings_to_rebuild(store: Store, meter_days: DataFrame) -> tuple[DataFrame, list[str]]:
+    """For ``with_adjacent_days`` rows, the readings that rebuild them and their cells of the grid."""
+    cells = (store.grid.cell(), store.raw.cell(), store.raw.cell("previous_day"))
+    targets, own, earlier = meter_days.agg(*map(F.collect_set, cells)).first()
+    return on_days(store.raw.read_cells({*own, *earlier}), needed_days(meter_days)), targets
+
+
+def readings_for_range(
+    raw: DataFrame, start: datetime, end: datetime, populated: DataFrame | None = None
+) -> DataFrame:
+    """The readings of the days that ``[start, end)`` touches, and of each such meter's day before."""
+    day, first, last = F.col("day"), start.date(), (end - TICK).date()
+    before, in_range = day < F.lit(first), day.between(first, last)
+    last_before = materialize(
+        with_day(raw if populated is None else populated)
+        .groupBy("meter_id")
+        .agg(F.max(F.when(before, day)).alias("day"), F.bool_or(in_range).alias("active"))
+        .where("active")
+    )
+    days = distinct_values(last_before, "day")
+    earlier = _between_days(raw, min(days, default=first), max(days, default=first))
+    seeds = on_days(earlier.where(among_days(days)), last_before)
+    return _between_days(raw, first, last).unionByName(seeds)
 
 
 def delete_range(grid: ReadingTable, start: datetime, end: datetime) -> None:
@@ -50,11 +75,12 @@ def replace_range(grid: ReadingTable, slots: DataFrame, start: datetime, end: da
     grid.replace(kept.unionByName(_stamped(slots.where(within(start, end)))), days)
 
 
-def replace_meter_days(grid: ReadingTable, slots: DataFrame, meter_days: Batch) -> None:
-    """Make the meter-days hold exactly ``slots``, and keep the other meters' rows of those days."""
-    replaced = meter_days.rows.select(*METER_DAY)
-    kept = grid.read(meter_days.days).join(replaced, list(METER_DAY), "left_anti")
-    grid.replace(kept.unionByName(_stamped(slots)), meter_days.days)
+def replace_meter_days(
+    grid: ReadingTable, slots: DataFrame, meter_days: DataFrame, cells: list[str]
+) -> None:
+    """Make the meter-days hold exactly ``slots``, and keep the other rows of their ``cells``."""
+    kept = grid.read_cells(cells).join(meter_days.select(*METER_DAY), list(METER_DAY), "left_anti")
+    grid.replace_cells(kept.unionByName(_stamped(slots)), cells)
 
 
 def rebuild_all(grid: ReadingTable, raw: DataFrame) -> None:
@@ -70,15 +96,7 @@ def rebuild_range(
     populated: DataFrame | None = None,
 ) -> None:
     """Rebuild ``[start, end)`` as one range. A meter without a reading in it keeps no rows."""
-    day = F.col("day")
-    before, in_range = day < F.lit(start.date()), day.between(start.date(), (end - TICK).date())
-    last_before = (
-        with_day(raw if populated is None else populated)
-        .groupBy("meter_id")
-        .agg(F.max(F.when(before, day)).alias("day"), F.bool_or(in_range).alias("active"))
-        .where("active")
-    )
-    readings = with_day(raw).where(in_range | among_days(distinct_values(last_before, "day")))
+    readings = readings_for_range(raw, start, end, populated)
     replace_range(grid, resample_range(readings, start, end), start, end)
 
 
@@ -107,9 +125,8 @@ def rebuild_after_change(store: Store, changed: DataFrame) -> None:
     )
     with scratch(store.spark) as work:
         affected = work.keep(affected)
-        days, needed = days_involved(affected)
-        slots = resample_days(store.raw.read(needed), affected)
-        replace_meter_days(store.grid, slots, Batch(affected, days))
+        readings, cells = readings_to_rebuild(store, affected)
+        replace_meter_days(store.grid, resample_days(readings, affected), affected, cells)
 
 
 def rebuild_requested(
@@ -121,8 +138,12 @@ def rebuild_requested(
     with scratch(grid.spark) as work:
         populated, raw_days = work.keep_batch(populated, "day")
         pieces = work.keep(daily_pieces(requests, latest_dates(populated), grid_days))
-        days, needed = days_involved(with_adjacent_days(populated_days(pieces), populated))
-        readings = with_day(raw).where(among_days(needed.intersection(raw_days)))
+        meter_days = work.keep(with_adjacent_days(populated_days(pieces), populated))
+        involved = map(F.collect_set, (grid.cell(), "day", "previous_day"))
+        cells, days, earlier = meter_days.agg(*involved).first()
+        stored = with_day(raw).where(among_days({*days, *earlier}.intersection(raw_days)))
+        readings = on_days(stored, needed_days(meter_days))
         slots = resample_at(work.keep(surviving_slots(pieces, readings)), readings)
-        covered = grid_days.intersection(days)
-        grid.replace(not_covered(grid.read(covered), pieces).unionByName(_stamped(slots)), covered)
+        covered = set(grid.cells()).intersection(cells)
+        kept = not_covered(grid.read_cells(covered), pieces)
+        grid.replace_cells(kept.unionByName(_stamped(slots)), covered)

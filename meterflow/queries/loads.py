@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.analytics.coverage import stored_per_day
+from meterflow.defaults import SHARDS
 from meterflow.functions.times import day_of
 from meterflow.plans import append, load, repair
 from meterflow.queries.dates import RUN_DATES, TODAY
 from meterflow.queries.working_copy import GRID, RAW, store_and_landing, stored_slots, working_store
 from meterflow.schema import READING_COLUMNS, READING_KEY
-from meterflow.sources.inputs import read_table
-from meterflow.sources.landing import read_landing
+from meterflow.sources.inputs import read_table, read_tables
+from meterflow.sources.landing import land_responses, read_landing
 from meterflow.sources.store import Store
+from meterflow.workspace import new_folder
 
 
 def incremental_load(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -46,12 +48,14 @@ def scheduled_runs(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:
     """What the daily job does for each meter on successive days, seeing only what had landed."""
-    store, landing_dir = store_and_landing(spark, data_dir, RAW, GRID)
-    meters, responses = read_table(spark, data_dir, "meters"), read_landing(spark, landing_dir)
+    store, landing_dir = working_store(spark, data_dir, RAW, GRID), new_folder(spark, "landing")
+    meters, waiting = read_tables(spark, data_dir, "meters", "payloads")
     summaries = []
     for today in run_dates:
-        landed = responses.where(day_of("fetched_at") <= F.lit(today))
-        summaries.append(load.load_responses(store, meters, landed, today).summary(meters))
+        has_arrived = day_of("fetched_at") <= F.lit(today)
+        land_responses(waiting.where(has_arrived), landing_dir)
+        waiting = waiting.where(~has_arrived)
+        summaries.append(load.incremental_load(store, meters, landing_dir, today).summary(meters))
     return reduce(DataFrame.unionByName, summaries)
 
 
@@ -89,7 +93,7 @@ def append_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after merging the staged readings as corrections, with each row's action."""
-    store = working_store(spark, data_dir, RAW)
+    store = working_store(spark, data_dir, RAW, shards=SHARDS)
     staged = read_table(spark, data_dir, "staged_readings")
     actions = append.upsert_corrections(store, staged, "arrival_id")
     merged = store.raw.read().join(actions, list(READING_KEY), "left")

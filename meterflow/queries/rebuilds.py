@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.defaults import SHARDS
 from meterflow.operators import resample
 from meterflow.plans import rebuild
 from meterflow.queries.dates import (
@@ -42,7 +43,7 @@ def rebuild_yesterday(spark: SparkSession, data_dir: str, today: date = TODAY) -
 
 def rebuild_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after working off the queued rebuild requests."""
-    store = working_store(spark, data_dir, GRID)
+    store = working_store(spark, data_dir, GRID, shards=SHARDS)
     requests = read_table(spark, data_dir, "rebuild_requests")
     rebuild.rebuild_requested(store.grid, read_table(spark, data_dir, RAW), requests)
     return stored_slots(store)
@@ -68,6 +69,6 @@ def replace_range(
 ) -> DataFrame:
     """The table after swapping ``[start, end)`` for the day-by-day slots that lie in it."""
     store = working_store(spark, data_dir, GRID)
-    slots = resample.resample_daily(read_table(spark, data_dir, RAW))
-    rebuild.replace_range(store.grid, slots, start, end)
+    readings = rebuild.readings_for_range(read_table(spark, data_dir, RAW), start, end)
+    rebuild.replace_range(store.grid, resample.resample_daily(readings), start, end)
     return stored_slots(store)

@@ -131,9 +131,12 @@ def slot_grid(
     return range_horizon(spark, data_dir, start, end).select("meter_id", slots.alias("ts"))
 
 
-def join_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_slots(
+    spark: SparkSession, data_dir: str, start: datetime = REBUILD_START, end: datetime = REBUILD_END
+) -> DataFrame:
     """Those slots with their bucket readings, and nothing filled."""
-    return resample.join_slots(slot_grid(spark, data_dir), read_readings(spark, data_dir))
+    readings = read_readings(spark, data_dir).where(times.within(start, end))
+    return resample.join_slots(slot_grid(spark, data_dir, start, end), readings)
 
 
 def fill_from_previous(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.defaults import SHARDS
 from meterflow.plans.rebuild import rebuild_all
 from meterflow.queries.working_copy import RAW, stored_slots, working_store
 from meterflow.schema import READING_COLUMNS, READING_KEY
@@ -16,19 +17,27 @@ from meterflow.streaming.replay import replay_responses, replay_table
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that the stream of responses adds to the raw table, NaN included."""
+    """The readings that the stream of responses adds to the raw table."""
     store = working_store(spark, data_dir, RAW)
     after_id = store.raw.last_id()
-    job = partial(ingest_stream, store=store, finite_only=False)
+    job = partial(ingest_stream, store=store)
     replay_responses(read_table(spark, data_dir, "payloads"), job)
     return store.raw.read().where(F.col("id") > after_id).selectExpr(*READING_COLUMNS)
 
 
+def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That stream's log: each response's items fetched, cleaned, inserted, skipped and refused."""
+    store = working_store(spark, data_dir, RAW)
+    replay_responses(read_table(spark, data_dir, "payloads"), partial(ingest_stream, store=store))
+    counts = ("n_items", "n_clean", "n_inserted", "n_duplicate", "n_rejected")
+    return store.load_log.read().select("payload_id", "meter_id", "fetch_date", *counts)
+
+
 def stream_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-minute table as that stream leaves it."""
-    store, stored = working_store(spark, data_dir), read_readings(spark, data_dir)
+    store, stored = working_store(spark, data_dir, shards=SHARDS), read_readings(spark, data_dir)
     concurrently(spark, lambda: store.raw.append(stored), lambda: rebuild_all(store.grid, stored))
-    job = partial(ingest_stream, store=store, resample=True, finite_only=False)
+    job = partial(ingest_stream, store=store, resample=True)
     replay_responses(read_table(spark, data_dir, "payloads"), job)
     return stored_slots(store)
 
@@ -51,7 +60,7 @@ def stream_area_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's periods of continuous reporting among the staged readings."""
-    monitor = monitors.ReportingSessions(working_store(spark, data_dir))
+    monitor = monitors.ReportingSessions(working_store(spark, data_dir, shards=SHARDS))
     staged = read_table(spark, data_dir, "staged_readings").select("arrival_id", *READING_KEY)
     replay_table(staged, "arrival_id", monitor.watch)
     return monitor.read()

@@ -14,9 +14,13 @@ from meterflow.workspace import new_folder
 RAW, GRID = "readings_raw", "readings_30min"
 
 
-def working_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    """A new store that starts with copies of the given tables, ``RAW``, ``GRID`` or both."""
-    store = Store(spark, f"meterflow_{uuid.uuid4().hex}", new_folder(spark, "store"))
+def working_store(spark: SparkSession, data_dir: str, *tables: str, shards: int = 1) -> Store:
+    """A new store that starts with copies of the given tables, ``RAW``, ``GRID`` or both.
+
+    Only a job that replaces scattered meter-days gains from ``shards``. One that appends, or
+    rewrites whole days, would just write more files.
+    """
+    store = Store(spark, f"meterflow_{uuid.uuid4().hex}", new_folder(spark, "store"), shards)
 
     def copy(name: str):
         target = store.raw if name == RAW else store.grid

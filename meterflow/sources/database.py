@@ -13,8 +13,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from meterflow.functions.times import DAY, day_of, instant, interval, within
+from meterflow.functions.times import DAY, day_of, instant, interval, midnight, within
 from meterflow.operators.merge import key_violations, new_readings
 from meterflow.schema import READING_KEY
 
@@ -25,11 +26,18 @@ URL_SETTING = "spark.meterflow.jdbc.url"
 # keeps such codes apart in the unique key, and also splits the table evenly for reading.
 _UNIQUE_KEY = ("key_hash", *READING_KEY)
 _HASH_LIMIT = 2**62
-_COLUMN_TYPES = "meter_id VARCHAR(255)"
+# Microsecond time types by JDBC subprotocol, where the standard one is missing. For some of these
+# Spark's own choice would round the key.
+_TIME_TYPES = {
+    "sqlserver": "DATETIME2(6)",
+    "mysql": "DATETIME(6)",
+    "mariadb": "DATETIME(6)",
+    "derby": "TIMESTAMP",
+}
 
 
-def _quoted(columns: Iterable[str]) -> str:
-    return ", ".join(f'"{name}"' for name in columns)
+def _keyed(schema: StructType) -> list[StructField]:
+    return [*schema, StructField("key_hash", LongType())]
 
 
 def _with_key_hash(rows: DataFrame) -> DataFrame:
@@ -40,7 +48,8 @@ def _with_key_hash(rows: DataFrame) -> DataFrame:
 class DatabaseTable:
     """A database table of readings or slots with a unique ``(meter_id, ts)``.
 
-    ``properties`` go to the connection. Reads and writes each use ``connections`` of them.
+    ``properties`` go to the connection. Reads and writes each use ``connections`` of them. Meter
+    codes may have up to ``code_bytes`` bytes; a batch with a longer one is refused.
     """
 
     spark: SparkSession
@@ -48,12 +57,21 @@ class DatabaseTable:
     name: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    code_bytes: int = 255
 
     def create(self, schema: str) -> None:
         """Create the table, in the database's own types; it must not exist yet."""
-        self._write(self.spark.createDataFrame([], schema).limit(0))
-        index = f"{self.name.rpartition('.')[2]}_key"
-        self._execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({_quoted(_UNIQUE_KEY)})")
+        self._execute(*self.definition(StructType.fromDDL(schema)))
+
+    def definition(self, schema: StructType) -> list[str]:
+        """The statements that create the table, its unique key and its index on time."""
+        columns = (f"{self._quoted([own.name])} {self._column_type(own)}" for own in _keyed(schema))
+        short = self.name.rpartition(".")[2]
+        return [
+            f"CREATE TABLE {self.name} ({', '.join(columns)})",
+            f"CREATE UNIQUE INDEX {short}_key ON {self.name} ({self._quoted(_UNIQUE_KEY)})",
+            f"CREATE INDEX {short}_ts ON {self.name} ({self._quoted(['ts'])})",
+        ]
 
     def read(self) -> DataFrame:
         """The table, read over several connections. Filters and columns are pushed down."""
@@ -96,18 +114,47 @@ class DatabaseTable:
             self._staged(ends.selectExpr("'' AS meter_id", "col AS ts")) as bounds,
             self._staged(rows.where(within(start, end))) as staging,
         ):
+            ts = self._quoted(["ts"])
             delete = f"""DELETE FROM {self.name}
-                         WHERE "ts" >= (SELECT MIN("ts") FROM {bounds.name})
-                           AND "ts" < (SELECT MAX("ts") FROM {bounds.name})"""
+                         WHERE {ts} >= (SELECT MIN({ts}) FROM {bounds.name})
+                           AND {ts} < (SELECT MAX({ts}) FROM {bounds.name})"""
             return self._execute(delete, self._copy_from(staging))
 
+    def replace_meter_days(self, rows: DataFrame, meter_days: DataFrame) -> int:
+        """Make the ``(meter_id, day)`` pairs hold exactly ``rows``, in one transaction."""
+        with (
+            self._staged(meter_days.select("meter_id", midnight("day").alias("ts"))) as days,
+            self._staged(rows) as staging,
+        ):
+            key, meter = self._quoted(["key_hash"]), self._quoted(["meter_id"])
+            delete = f"""DELETE FROM {self.name}
+                         WHERE {key} IN (SELECT {key} FROM {days.name} listed
+                                         WHERE listed.{meter} = {self.name}.{meter})"""
+            return self._execute(delete, self._copy_from(staging))
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _quoted(self, columns: Iterable[str]) -> str:
+        return ", ".join(map(self._dialect().quoteIdentifier, columns))
+
+    def _column_type(self, column: StructField) -> str:
+        if column.dataType == TimestampNTZType():
+            return _TIME_TYPES.get(self.url.split(":")[1], "TIMESTAMP(6)")
+        if column.dataType == StringType():
+            return f"VARCHAR({self.code_bytes})"
+        sql = self.spark._jvm.org.apache.spark.sql
+        kind = sql.types.DataType.fromJson(column.dataType.json())
+        chosen = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, self._dialect())
+        return chosen.databaseTypeDefinition()
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[Self]:
         """The rows in a short-lived table without a key, where a retried task can do no harm."""
         staging = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:8]}")
-        staging._write(rows.limit(0))
+        self._execute(staging.definition(rows.schema)[0])
         try:
-            staging._write(rows.repartition(self.connections, *READING_KEY), "append")
+            staging._write(rows)
             yield staging
         finally:
             self._execute(f"DROP TABLE {staging.name}")
@@ -115,13 +162,17 @@ class DatabaseTable:
     def _copy_from(self, staging: Self) -> str:
         """The statement that moves staged rows over. It sorts them only if a retry left copies."""
         staged = staging.read()
-        columns = _quoted([*staged.columns, "key_hash"])
+        columns = self._quoted([*staged.columns, "key_hash"])
         select = "SELECT" if key_violations(staged).isEmpty() else "SELECT DISTINCT"
         return f"INSERT INTO {self.name} ({columns}) {select} {columns} FROM {staging.name}"
 
-    def _write(self, rows: DataFrame, mode: str = "error") -> None:
-        writer = _with_key_hash(rows).write.option("createTableColumnTypes", _COLUMN_TYPES)
-        writer.option("batchsize", 10_000).jdbc(self.url, self.name, mode, dict(self.properties))
+    def _write(self, rows: DataFrame) -> None:
+        """Codes are checked ahead of the shuffle, and so before any row is sent."""
+        refusal = F.concat(F.lit(f"A meter code exceeds code_bytes={self.code_bytes}: "), "meter_id")
+        code = F.when(F.octet_length("meter_id") > self.code_bytes, F.raise_error(refusal))
+        checked = rows.withColumn("meter_id", code.otherwise(F.col("meter_id")))
+        writer = _with_key_hash(checked.repartition(self.connections, *READING_KEY)).write
+        writer.option("batchsize", 10_000).jdbc(self.url, self.name, "append", dict(self.properties))
 
     def _execute(self, *statements: str) -> int:
         """Run statements in one transaction, and return the rows that the last one changed."""

@@ -3,28 +3,28 @@
 Writes can be repeated safely but are not atomic across partitions; run one writer at a time.
 """
 
-import json
 import re
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.defaults import SHARDS
 from meterflow.functions.times import TICK, within
 from meterflow.operators.days import pack_months, unpack_months
 from meterflow.operators.merge import with_audit_columns
 from meterflow.operators.sequence import with_day
 from meterflow.schema import READING_COLUMNS, READING_DDL, READING_KEY, RESPONSE_DDL
-from meterflow.sources.table import Table
+from meterflow.sources.table import SHARDS_PROPERTY, Table
 
 _CREATED_AT = "created_at TIMESTAMP_NTZ DEFAULT localtimestamp()"
 _LAST_ID = "meterflow.last_id"
-_TOUCHED_DAYS = "meterflow.touched_days"
-# A metastore may limit a property to 4000 characters.
-_MAX_NOTED_DAYS = 250
+_TRACKS_DAYS = "meterflow.tracks_days"
+# One property per day, since a metastore may limit the length of a value.
+_TOUCHED = "meterflow.touched."
 
 
 class ReadingTable(Table):
@@ -73,7 +73,7 @@ class RawTable(ReadingTable):
         highest = 0
         if self.partitions():
             highest = self.read().agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
-        self.set_properties({_LAST_ID: highest, _TOUCHED_DAYS: None})
+        self.set_properties({_LAST_ID: highest, _TRACKS_DAYS: None})
         return highest
 
     def snapshot(self, days: Collection[date] | None = None) -> DataFrame:
@@ -81,14 +81,25 @@ class RawTable(ReadingTable):
         self.last_id()
         return self.read(days)
 
+    def read_cells(self, cells: Collection[str]) -> DataFrame:
+        """The ``snapshot`` of the given cells."""
+        self.last_id()
+        return super().read_cells(cells)
+
     def touched_days(self) -> list[date] | None:
         """The days written since ``forget_touched_days``, or ``None`` if they are not known."""
         self.last_id()
-        noted = self.get_property(_TOUCHED_DAYS)
-        return None if noted is None else sorted(map(date.fromisoformat, json.loads(noted)))
+        noted = self.properties()
+        days = (key.removeprefix(_TOUCHED) for key in noted if key.startswith(_TOUCHED))
+        return sorted(map(date.fromisoformat, days)) if _TRACKS_DAYS in noted else None
 
     def forget_touched_days(self) -> None:
-        self.set_properties({_TOUCHED_DAYS: "[]"})
+        noted = (key for key in self.properties() if key.startswith(_TOUCHED))
+        self.set_properties(dict.fromkeys(noted) | {_TRACKS_DAYS: True})
+
+    def touch_all_days(self) -> None:
+        """Call this before removing readings, which summaries cannot follow day by day."""
+        self.set_properties({_TRACKS_DAYS: None})
 
     def append_new(self, readings: DataFrame) -> Appended:
         """Append readings whose keys are distinct and new, adding ``id`` and ``created_at``."""
@@ -102,14 +113,12 @@ class RawTable(ReadingTable):
         return self.read(appended.days).where(ids)
 
     def _insert(self, how: str, rows: DataFrame) -> Row:
-        last_id, noted = self.last_id(), self.get_property(_TOUCHED_DAYS)
+        last_id = self.last_id()
         highest = F.greatest(F.max("id"), F.lit(last_id)).alias("last_id")
         self.set_properties({_LAST_ID: None})
         written = super()._insert(how, with_audit_columns(rows, last_id), highest)
-        if noted is not None:
-            touched = sorted({*json.loads(noted), *written.partitions})
-            noted = json.dumps(touched) if len(touched) <= _MAX_NOTED_DAYS else None
-        self.set_properties({_LAST_ID: written.last_id, _TOUCHED_DAYS: noted})
+        touched = {f"{_TOUCHED}{day}": True for day in written.partitions}
+        self.set_properties({_LAST_ID: written.last_id} | touched)
         return written
 
 
@@ -128,14 +137,18 @@ class RunTable(Table):
 class Store:
     """Open the store ``name``. Its database and each of its tables are created when first needed.
 
-    ``location`` is the folder of a new database; by default the catalog chooses.
+    ``location`` is the folder of a new database; by default the catalog chooses. New reading
+    tables split each day into ``shards``; existing ones keep the number they were created with.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    def __init__(
+        self, spark: SparkSession, name: str, location: str | None = None, shards: int = SHARDS
+    ):
         if not re.fullmatch(r"\w+", name, re.ASCII):
             raise ValueError(f"A store name has only letters, digits and underscores: {name!r}")
         self.spark = spark
         self.name = name
+        self.shards = shards
         create = f"CREATE DATABASE IF NOT EXISTS {name}"
         if location is None:
             spark.sql(create)
@@ -146,28 +159,40 @@ class Store:
         """Open a table of this store; ``layout`` holds the remaining fields of ``Table``."""
         table = kind(self.spark, f"{self.name}.{name}", columns, **layout)
         table.create()
+        if "shards" in layout:
+            return replace(table, shards=int(table.get_property(SHARDS_PROPERTY) or 1))
         return table
 
+    def by_meter_day(self, name: str, columns: str, kind: type = ReadingTable) -> ReadingTable:
+        """Open a table of ``(meter_id, ts)`` rows whose days are split into the store's shards."""
+        return self.table(name, columns, kind, sort_by=READING_KEY, shards=self.shards)
+
     @cached_property
     def raw(self) -> RawTable:
         columns = f"id BIGINT, {READING_DDL}, {_CREATED_AT}"
-        return self.table("readings_raw", columns, RawTable, sort_by=READING_KEY)
+        return self.by_meter_day("readings_raw", columns, RawTable)
 
     @cached_property
     def grid(self) -> ReadingTable:
         """The 30-minute table."""
         columns = f"{READING_DDL}, is_interpolated BOOLEAN DEFAULT false, {_CREATED_AT}"
-        return self.table("readings_30min", columns, ReadingTable, sort_by=READING_KEY)
+        return self.by_meter_day("readings_30min", columns)
 
     @cached_property
     def _months(self) -> Table:
-        return self.table("reading_months", "meter_id STRING, days BIGINT", partition="month")
+        columns = "meter_id STRING, days BIGINT, latest_ts TIMESTAMP_NTZ"
+        return self.table("reading_months", columns, partition="month")
 
     def populated_days(self) -> DataFrame:
-        """The meter-days that have a reading, from a summary with one row per meter and month.
+        """The meter-days that have a reading, from a summary with one row per meter and month."""
+        return unpack_months(self._current_months())
 
-        Only the days written since the last call are read to bring the summary up to date.
-        """
+    def latest_times(self) -> DataFrame:
+        """Each meter's ``latest_ts``, from the same summary."""
+        return self._current_months().groupBy("meter_id").agg(F.max("latest_ts").alias("latest_ts"))
+
+    def _current_months(self) -> DataFrame:
+        """Only the days written since the last call are read to bring the summary up to date."""
         months, touched = self._months, self.raw.touched_days()
         if touched is None:
             months.replace(pack_months(self.raw.read(), months.read([])), months.partitions())
@@ -175,7 +200,7 @@ class Store:
             known = months.read({day.replace(day=1) for day in touched})
             months.replace(pack_months(self.raw.read(touched), known))
         self.raw.forget_touched_days()
-        return unpack_months(months.read())
+        return months.read()
 
     @cached_property
     def pending(self) -> Table:
@@ -185,11 +210,27 @@ class Store:
 
     @cached_property
     def load_days(self) -> Table:
-        """Every meter-day that a load planned, with its counts, which are 0 if it was empty."""
-        columns = """meter_id STRING, day DATE, previous_day DATE,
-                     n_items BIGINT, n_clean BIGINT, n_rejected BIGINT, n_inserted BIGINT"""
+        """Every meter-day that a load planned, with its counts, which are 0 if it was empty.
+
+        ``version`` stands for the landed files it saw, and its new readings lie on ``new_days``.
+        """
+        columns = """meter_id STRING, day DATE, previous_day DATE, version BIGINT,
+                     n_items BIGINT, n_clean BIGINT, n_rejected BIGINT, n_inserted BIGINT,
+                     new_days ARRAY<DATE>"""
         return self.table("load_days", columns, RunTable)
 
+    @cached_property
+    def load_log(self) -> Table:
+        """Every response that the stream has loaded, with what became of its items."""
+        columns = """payload_id BIGINT, meter_id STRING, n_items BIGINT, n_clean BIGINT,
+                     n_inserted BIGINT, n_duplicate BIGINT, n_rejected BIGINT"""
+        return self.table("load_log", columns, partition="fetch_date")
+
+    @cached_property
+    def safety_copy(self) -> Table:
+        """The raw readings whose files are being rewritten; empty otherwise."""
+        return self.table("safety_copy", f"id BIGINT, {READING_DDL}, {_CREATED_AT}", RunTable)
+
     @cached_property
     def rejected(self) -> Table:
         """Readings that the raw table cannot hold; ``origin`` says in JSON where each is from."""
@@ -204,6 +245,6 @@ class Store:
 
     def recreate(self) -> None:
         """Discard the readings, the slots and any unfinished load, and start with empty tables."""
-        for table in (self.pending, self.grid, self.raw, self._months):
+        for table in (self.pending, self.safety_copy, self.load_log, self.grid, self.raw):
             table.drop()
             table.create()

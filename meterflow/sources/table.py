@@ -2,6 +2,9 @@
 
 Parquet tables have no ``DELETE`` or ``MERGE``, so rows are changed by rewriting the partitions
 they lie in. Every change is a SQL statement on the table; the catalog owns the files.
+
+A partition may be split into shards by a hash of the meter. One shard of one partition is a *cell*,
+named as its folder is, and is the least that a change has to read and rewrite.
 """
 
 import secrets
@@ -11,7 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.workspace import observed_values
+from meterflow.workspace import distinct_values, observed_values
+
+SHARDS_PROPERTY = "meterflow.shards"
+
+
+def _partition_of(cell: str) -> str:
+    return cell.partition("/")[0].partition("=")[2]
 
 
 @dataclass(frozen=True)
@@ -24,14 +33,36 @@ class Table:
     partition: str = "day"
     partition_type: str = "DATE"
     sort_by: tuple[str, ...] = ()
+    shards: int = 1
+
+    @property
+    def _levels(self) -> dict[str, str]:
+        """The columns that name a cell, and their types."""
+        return {self.partition: self.partition_type} | ({"shard": "INT"} if self.shards > 1 else {})
+
+    def _shard(self) -> Column:
+        # The extra input keeps this hash apart from the one that spreads meters over tasks.
+        return F.expr(f"int(pmod(xxhash64(meter_id, 'shard'), {self.shards}))")
+
+    def cell(self, partition: str | None = None, shard: Column | None = None) -> Column:
+        """The cell that a row belongs in, by its ``meter_id`` and the column ``partition``."""
+        name = F.expr(f"'{self.partition}=' || string({partition or self.partition})")
+        if self.shards == 1:
+            return name
+        own = self._shard() if shard is None else shard
+        return F.concat(name, F.lit("/shard="), own.cast("string"))
+
+    def cells_of(self, rows: DataFrame) -> list[str]:
+        return distinct_values(rows, self.cell())
 
     def create(self) -> None:
         """Create the table unless it exists."""
+        levels = ", ".join(f"{name} {kind}" for name, kind in self._levels.items())
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name}
-                ({self.columns}, {self.partition} {self.partition_type})
+            f"""CREATE TABLE IF NOT EXISTS {self.name} ({self.columns}, {levels})
                 USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-                PARTITIONED BY ({self.partition})"""
+                PARTITIONED BY ({", ".join(self._levels)})
+                TBLPROPERTIES ('{SHARDS_PROPERTY}' = '{self.shards}')"""
         )
 
     def drop(self) -> None:
@@ -43,6 +74,22 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
+        return self._scan(partitions).drop("shard")
+
+    def read_cells(self, cells: Collection[str]) -> DataFrame:
+        """Only the given cells. No other files are listed or read."""
+        rows = self._scan(set(map(_partition_of, cells)))
+        if self.shards == 1 or not cells:
+            return rows.drop("shard")
+        named = rows.withColumn("cell", self.cell(shard=F.col("shard")))
+        return named.where(f"cell IN ({', '.join(map(repr, cells))})").drop("cell", "shard")
+
+    def files(self) -> DataFrame:
+        """The ``cell``, ``file_path`` and ``file_size`` of each file. No column is read for it."""
+        cell = self.cell(shard=F.col("shard")).alias("cell")
+        return self._scan().select(cell, "_metadata.file_path", "_metadata.file_size").distinct()
+
+    def _scan(self, partitions: Collection | None = None) -> DataFrame:
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
@@ -51,12 +98,14 @@ class Table:
         values = ", ".join(f"CAST('{value}' AS {self.partition_type})" for value in partitions)
         return rows.where(f"{self.partition} IN ({values})" if values else "false")
 
+    def cells(self) -> list[str]:
+        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
     def partitions(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [row.partition.removeprefix(f"{self.partition}=") for row in listed]
+        return sorted(set(map(_partition_of, self.cells())))
 
     def append(self, rows: DataFrame) -> Row:
-        """Add the rows and return their ``n_rows`` and ``partitions``.
+        """Add the rows and return their ``n_rows``, ``partitions`` and ``cells``.
 
         Columns that the rows lack take their defaults.
         """
@@ -67,16 +116,37 @@ class Table:
 
         ``rows`` may be computed from the partitions that they replace.
         """
-        written = self._insert("OVERWRITE", self._clustered(rows)).partitions
-        self.drop_partitions(set(map(str, partitions)).difference(written))
-
-    def drop_partitions(self, partitions: Collection) -> None:
-        if partitions:
-            specs = ", ".join(f"PARTITION ({self.partition} = '{value}')" for value in partitions)
+        written = self._insert("OVERWRITE", self._clustered(rows))
+        self.drop_partitions([*partitions, *written.partitions], but=written.cells)
+
+    def replace_cells(self, rows: DataFrame, cells: Collection[str]) -> None:
+        """Like ``replace``, but the other cells of the same partitions stay as they are."""
+        written = self._insert("OVERWRITE", self._clustered(rows))
+        self._drop_cells(set(cells).difference(written.cells))
+
+    def rewrite(self, n_files: Mapping[str, int]) -> None:
+        """Write each of the given cells again, unchanged, as at most so many files."""
+        counts = F.expr(f"map({', '.join(f'{cell!r}, {n}' for cell, n in n_files.items())})")
+        part = F.pmod(F.xxhash64(*self.sort_by), counts[self.cell()])
+        rows = self.read_cells(n_files).repartition(sum(n_files.values()), self.cell(), part)
+        self._insert("OVERWRITE", self._with_shard(rows))
+
+    def drop_partitions(self, partitions: Collection, but: Collection[str] = ()) -> None:
+        """Drop the partitions, except for the cells in ``but``."""
+        names = set(map(str, partitions))
+        self._drop_cells({c for c in self.cells() if _partition_of(c) in names}.difference(but))
+
+    def _drop_cells(self, cells: Collection[str]) -> None:
+        if cells:
+            values = (cell.replace("=", " = '").replace("/", "', ") for cell in cells)
+            specs = ", ".join(f"PARTITION ({value}')" for value in values)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
+    def properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
     def get_property(self, key: str) -> str | None:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+        return self.properties().get(key)
 
     def set_properties(self, values: Mapping[str, object | None]) -> None:
         """Keep small pieces of state with the table.
@@ -90,9 +160,12 @@ class Table:
         if kept:
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({kept})")
 
+    def _with_shard(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", self._shard()) if self.shards > 1 else rows
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; Spark splits a large one over tasks."""
-        return rows.hint("rebalance", self.partition)
+        """Gather each cell's rows into few files; Spark splits a large one over tasks."""
+        return self._with_shard(rows).hint("rebalance", *self._levels)
 
     def _insert(self, how: str, rows: DataFrame, *metrics: Column) -> Row:
         written = Observation()
@@ -100,6 +173,7 @@ class Table:
             written,
             F.count("*").alias("n_rows"),
             observed_values(self.partition).alias("partitions"),
+            observed_values(self.cell()).alias("cells"),
             *metrics,
         )
         # Hadoop commits every finished task it finds under its attempt number, even those that a
@@ -108,6 +182,6 @@ class Table:
                       'partitionOverwriteMode' = 'dynamic'"""
         rows.sparkSession.sql(
             f"INSERT {how} {self.name} WITH ({options}) BY NAME SELECT * FROM {{rows}}",
-            rows=observed.sortWithinPartitions(self.partition, *self.sort_by),
+            rows=observed.sortWithinPartitions(*self._levels, *self.sort_by),
         )
         return Row(**written.get)

@@ -5,45 +5,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterflow.functions.times import day_of
+from meterflow.operators.accounting import with_load_counts
 from meterflow.operators.clean import clean_items, drop_untimed
-from meterflow.operators.merge import ARRIVAL_ORDER, storable
-from meterflow.plans.append import append_batch
+from meterflow.operators.merge import ARRIVAL_ORDER, first_per_key, storable
+from meterflow.plans.append import append_batch, report_rejected
 from meterflow.plans.rebuild import rebuild_after_change
+from meterflow.schema import READING_KEY
 from meterflow.sources.store import Store
+from meterflow.streaming.replay import stream_id
 from meterflow.workspace import Batch, scratch
 
-_OUTDATED_AFTER = "meterflow.outdated_after_id"
+_BATCH_AFTER = "meterflow.batch_after_id"
 
 
-def _append_and_rebuild(store: Store, batch: Batch) -> None:
-    """Append the batch and rebuild only the days on which it brought something new.
-
-    When a batch is repeated after a stop between the two writes, none of it is new any more. The
-    last id from before the first attempt is therefore kept until the rebuild is done.
-    """
-    after_id = int(store.grid.get_property(_OUTDATED_AFTER) or store.raw.last_id())
-    store.grid.set_properties({_OUTDATED_AFTER: after_id})
-    if append_batch(store, batch, ARRIVAL_ORDER).last_id > after_id:
-        rebuild_after_change(store, store.raw.read(batch.days).where(F.col("id") > after_id))
-    store.grid.set_properties({_OUTDATED_AFTER: None})
+def _record(store: Store, run_id: str, responses: Batch, items: DataFrame, new: DataFrame) -> None:
+    """Report the refused readings and log the counts of the responses that are not logged yet."""
+    logged = store.load_log.read(responses.days).select("payload_id")
+    if run_id not in store.rejected.partitions():
+        unreported = drop_untimed(items).join(logged, "payload_id", "left_anti")
+        report_rejected(store, run_id, unreported, ARRIVAL_ORDER)
+    firsts = first_per_key(storable(items), ARRIVAL_ORDER)
+    counted = with_load_counts(
+        responses.rows.join(logged, "payload_id", "left_anti"),
+        items,
+        firsts.join(new, list(READING_KEY), "left_semi"),
+        by=["payload_id"],
+    )
+    store.load_log.append(counted.selectExpr("*", "n_clean - n_rejected - n_inserted n_duplicate"))
 
 
 def ingest_stream(
-    responses: DataFrame, store: Store, *, resample: bool = False, finite_only: bool = True
+    responses: DataFrame, store: Store, *, resample: bool = False
 ) -> DataStreamWriter:
     """Append each batch's new readings and, with ``resample``, rebuild the days they affect.
 
-    The first reading to arrive for a key wins. Those with a NaN or an infinity are passed over, as
-    they are by the batch loads, unless ``finite_only`` is turned off.
+    The first reading to arrive for a key wins. Those with a NaN or an infinity are refused and go
+    to ``store.rejected``, and every response is counted once in ``store.load_log``.
+
+    When a batch is repeated after a stop between its writes, none of it is new any more. The last
+    id from before the first attempt is therefore kept until all of them are done.
     """
 
     def load(landed: DataFrame, batch_id: int) -> None:
+        unfinished = store.load_log.get_property(_BATCH_AFTER)
+        if unfinished:
+            store.load_log.recover()
+        after_id = int(unfinished or store.raw.last_id())
+        store.load_log.set_properties({_BATCH_AFTER: after_id})
         with scratch(store.spark) as work:
             items, days = work.keep_batch(clean_items(landed), day_of())
-            batch = Batch(storable(items) if finite_only else drop_untimed(items), days)
-            if resample:
-                _append_and_rebuild(store, batch)
-            else:
-                append_batch(store, batch, ARRIVAL_ORDER)
+            last_id = append_batch(store, Batch(storable(items), days), ARRIVAL_ORDER).last_id
+            new = store.raw.read(days).where(F.col("id") > after_id)
+            if resample and last_id > after_id:
+                rebuild_after_change(store, new)
+            headers = landed.select("payload_id", "meter_id", "fetch_date").distinct()
+            run_id = f"stream-{stream_id(store.spark)}-{batch_id}"
+            _record(store, run_id, work.keep_batch(headers, "fetch_date"), items, new)
+        store.load_log.set_properties({_BATCH_AFTER: None})
 
     return responses.writeStream.foreachBatch(load)

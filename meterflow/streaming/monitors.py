@@ -1,38 +1,49 @@
 """Live tables for watching the fleet and the source. Each monitor owns its tables in a store.
 
 ``watch`` gives the stream's writer, ``update`` takes in one batch, and ``read`` gives the table.
-Batch numbers come from the stream's checkpoint, so a monitor's tables belong to one checkpoint.
+Batch numbers come from the stream's checkpoint, so a monitor that relies on them refuses any other.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterflow.analytics.supply import phase_losses
 from meterflow.defaults import MAX_ATTEMPTS, MAX_SILENCE
-from meterflow.functions.aggregates import first_row
+from meterflow.functions.aggregates import first_row, last_row
 from meterflow.functions.times import HOUR, day_of, half_hour_bit, time_bucket
 from meterflow.operators.fleet import with_setting
-from meterflow.operators.merge import anti_join_existing, storable
+from meterflow.operators.merge import storable
 from meterflow.operators.responses import HTTP_OK, HTTP_THROTTLED
-from meterflow.operators.runs import merge_periods, runs
-from meterflow.operators.sequence import with_day
+from meterflow.operators.runs import merge_periods
+from meterflow.operators.sequence import on_days, with_day
 from meterflow.schema import MEASURES, MEASURES_DDL, METER_DAY, READING_KEY
-from meterflow.session import concurrently
 from meterflow.sources.store import Store
+from meterflow.sources.table import Table
+from meterflow.streaming.replay import stream_id
 from meterflow.workspace import distinct_values, scratch
 
-SHARDS = 8
-"""Partitions of a table with rows per meter; a batch rewrites those that hold one of its meters."""
-
-_SHARDED = {"partition": "shard", "partition_type": "INT"}
 _KEY_DDL = "meter_id STRING, ts TIMESTAMP_NTZ"
+_STREAM = "meterflow.stream_id"
+
+Update = Callable[[DataFrame, int], None]
+
+
+def _from_one_checkpoint(table: Table, update: Update) -> Update:
+    """Tie a table to the first stream that writes it. Another one would reuse its batch numbers."""
 
+    def checked(rows: DataFrame, batch_id: int) -> None:
+        own, first = stream_id(table.spark), table.get_property(_STREAM)
+        if first is None:
+            table.set_properties({_STREAM: own})
+        elif first != own:
+            raise ValueError(f"{table.name} belongs to the checkpoint of stream {first}.")
+        update(rows, batch_id)
 
-def _shard(shards: int) -> Column:
-    return F.pmod(F.hash("meter_id"), F.lit(shards))
+    return checked
 
 
 def _not_yet_added(rows: DataFrame, stored: DataFrame, partition: str, batch_id: int) -> DataFrame:
@@ -44,13 +55,15 @@ def _not_yet_added(rows: DataFrame, stored: DataFrame, partition: str, batch_id:
 class LatestState:
     """Each meter's newest reading and its number of rows; late rows never set it back.
 
-    This state is one row per meter, so it does live in Spark's state store.
+    This state is one row per meter, so it does live in Spark's state store. A batch writes only
+    the states that it changed, and after ``fold_after`` batches they are folded into one partition.
     """
 
-    def __init__(self, store: Store, shards: int = SHARDS):
+    def __init__(self, store: Store, fold_after: int = 50):
         columns = f"{_KEY_DDL}, arrival_id BIGINT, {MEASURES_DDL}, n_rows BIGINT"
-        self._table = store.table("latest_readings", columns, **_SHARDED)
-        self._shards = shards
+        layout = {"partition": "batch_id", "partition_type": "BIGINT"}
+        self._table = store.table("latest_readings", columns, **layout)
+        self._fold_after = fold_after
 
     def watch(self, readings: DataFrame) -> DataStreamWriter:
         newest = f"max(struct(ts, ~arrival_id AS earliness, arrival_id, {', '.join(MEASURES)}))"
@@ -58,19 +71,26 @@ class LatestState:
             storable(readings)
             .groupBy("meter_id")
             .agg(F.expr(f"{newest} AS newest"), F.count("*").alias("n_rows"))
-            .select("meter_id", "newest.*", "n_rows", _shard(self._shards).alias("shard"))
+            .select("meter_id", "newest.*", "n_rows")
             .drop("earliness")
         )
-        return states.writeStream.outputMode("update").foreachBatch(self.update)
+        update = _from_one_checkpoint(self._table, self.update)
+        return states.writeStream.outputMode("update").foreachBatch(update)
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
-        with scratch(self._table.spark) as work:
-            changed = work.keep(changed)
-            stored = self._table.read(distinct_values(changed, "shard"))
-            self._table.replace(stored.join(changed, "meter_id", "left_anti").unionByName(changed))
+        stored = self._table.partitions()
+        # An earlier attempt at this batch may have folded the others into its own partition.
+        folded = stored if len(stored) >= self._fold_after else {str(batch_id)} & set(stored)
+        if folded:
+            changed = self._newest(self._table.read(folded).drop("batch_id").unionByName(changed))
+        self._table.replace(changed.withColumn("batch_id", F.lit(batch_id)), folded)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("shard")
+        return self._newest(self._table.read().drop("batch_id"))
+
+    @staticmethod
+    def _newest(states: DataFrame) -> DataFrame:
+        return states.groupBy("meter_id").agg(*last_row(states.columns[1:], "n_rows"))
 
 
 class AreaWindows:
@@ -90,7 +110,7 @@ class AreaWindows:
 
     def watch(self, readings: DataFrame) -> DataStreamWriter:
         needed = readings.select(*READING_KEY, "voltage_ll_avg", "power_total")
-        return needed.writeStream.foreachBatch(self.update)
+        return needed.writeStream.foreachBatch(_from_one_checkpoint(self._windows, self.update))
 
     def update(self, readings: DataFrame, batch_id: int) -> None:
         stamp = {"batch_id": F.lit(batch_id)}
@@ -134,35 +154,35 @@ class AreaWindows:
 
 
 class ReportingSessions:
-    """Each meter's periods of continuous reporting. A late reading may join two of them."""
+    """Each meter's periods of continuous reporting. A late reading may join two of them.
+
+    Periods are stored cut at midnight and joined when read, so a batch recomputes only the
+    meter-days that it has readings for, and repeating it changes nothing.
+    """
 
-    def __init__(self, store: Store, max_silence: timedelta = MAX_SILENCE, shards: int = SHARDS):
+    def __init__(self, store: Store, max_silence: timedelta = MAX_SILENCE):
         session = "meter_id STRING, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, n_readings BIGINT"
         self._max_silence = max_silence
-        self._shards = shards
-        self._seen = store.table("reported_times", f"{_KEY_DDL}, batch_id BIGINT")
-        self._sessions = store.table("sessions", f"{session}, batch_id BIGINT", **_SHARDED)
+        self._seen = store.by_meter_day("reported_times", _KEY_DDL)
+        self._sessions = store.table("daily_sessions", session, shards=store.shards)
 
     def watch(self, readings: DataFrame) -> DataStreamWriter:
         return readings.select(*READING_KEY).dropna().writeStream.foreachBatch(self.update)
 
     def update(self, times: DataFrame, batch_id: int) -> None:
-        stamp = {"batch_id": F.lit(batch_id), "shard": _shard(self._shards)}
-        seen = self._seen.read(distinct_values(times, day_of())).where(F.col("batch_id") < batch_id)
+        seen = self._seen.read_cells(self._seen.append(times.distinct()).cells)
         with scratch(self._seen.spark) as work:
-            new = work.keep(anti_join_existing(times.distinct(), seen)).withColumns(stamp)
-            stored = self._sessions.read(distinct_values(new, "shard"))
-            pending = _not_yet_added(new, stored, "shard", batch_id).withColumn("state", F.lit(1))
-            periods = stored.unionByName(runs(pending, max_gap=self._max_silence), True)
-            sessions = merge_periods(periods, self._max_silence).withColumns(stamp)
-            concurrently(
-                self._seen.spark,
-                lambda: self._seen.append(with_day(new.drop("shard"))),
-                lambda: self._sessions.replace(sessions),
+            touched = work.keep(with_day(times).select(*METER_DAY).distinct())
+            instants = on_days(seen, touched).distinct().selectExpr(
+                *METER_DAY, "ts AS start_ts", "ts AS end_ts", "1 AS n_readings"
             )
+            periods = merge_periods(instants, self._max_silence, *METER_DAY)
+            cells = self._sessions.cells_of(touched)
+            kept = self._sessions.read_cells(cells).join(touched, list(METER_DAY), "left_anti")
+            self._sessions.replace_cells(kept.unionByName(periods), cells)
 
     def read(self) -> DataFrame:
-        return self._sessions.read().drop("batch_id", "shard")
+        return merge_periods(self._sessions.read(), self._max_silence, "meter_id")
 
 
 class FetchHealth:

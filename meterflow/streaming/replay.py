@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +15,11 @@ Job = Callable[[DataFrame], DataStreamWriter]
 BATCHES = 3
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Inside ``foreachBatch``, the id that the stream keeps for as long as its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start from ``checkpoint``, process everything that has arrived, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -5,7 +5,8 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql.types import StructType
 
 from meterflow.schema import RAW_COLUMNS, TABLE_SCHEMAS
 from meterflow.sources.database import DatabaseTable
@@ -85,3 +86,24 @@ def test_a_range_is_replaced_in_one_transaction(spark, database):
     assert rows_of(database.read(), "power_total") == [(1,), (2,), (3,)]
     database.replace_range(raw(spark, reading("02 12:00", 7), reading("03", 8)), at("02"), at("03"))
     assert rows_of(database.read(), "power_total") == [(1,), (3,), (7,)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "column"),
+    [
+        ("sqlserver", '"ts" DATETIME2(6)'),
+        ("mysql", "`ts` DATETIME(6)"),
+        ("postgresql", '"ts" TIMESTAMP(6)'),
+    ],
+)
+def test_tables_keep_microseconds_and_have_an_index_on_time(spark, kind, column):
+    table = DatabaseTable(spark, f"jdbc:{kind}://never.contacted", "readings", code_bytes=600)
+    create, _, index = table.definition(StructType.fromDDL(TABLE_SCHEMAS["readings_raw"]))
+    assert column in create and "VARCHAR(600)" in create
+    assert index == f"CREATE INDEX readings_ts ON readings ({column.split()[0]})"
+
+
+def test_a_batch_with_too_long_a_code_is_refused(spark, database):
+    with pytest.raises(PySparkException, match="exceeds code_bytes=255"):
+        database.insert(raw(spark, reading("01"), reading("01", meter="M" * 256)))
+    assert database.read().count() == 0

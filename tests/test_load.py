@@ -150,3 +150,33 @@ def test_quarantine_keeps_bodies_and_learns_of_a_later_success(spark, store):
         repair.quarantine_responses(store, payloads(spark, *responses))
         kept = rows_of(store.quarantine.read(), "body", "reason", "recovered")
         assert kept == [("Slow down", "http_error", recovered)]
+
+
+def test_old_history_adds_neither_opened_files_nor_seed_rows(spark, store, tmp_path, monkeypatch):
+    others = [reading(f"0{day} 12:00", 1, f"other{n}") for day in (1, 2, 3) for n in range(40)]
+    store.raw.append(raw(spark, *others, reading("01 12:00", 7, "retired"), reading("08", 1)))
+    landing, meters = tmp_path / "landing", fleet(spark, "M", "retired")
+    old = [response(day, item(f"0{day}"), meter="other0") for day in range(1, 7)]
+    last_words = response(3, item("03 00:30", 8), meter="retired")
+    land_responses(payloads(spark, *old, last_words), str(landing))
+    load.incremental_load(store, meters, str(landing), on(8))
+
+    opened, resampled, select, resample = [], [], load.select_responses, load.resample_days
+
+    def note_files(landed, requests):
+        opened.extend(rows_of(landed.select("fetch_date").distinct()))
+        return select(landed, requests)
+
+    def note_readings(readings, days):
+        resampled.extend(rows_of(readings, "meter_id"))
+        return resample(readings, days)
+
+    monkeypatch.setattr(load, "select_responses", note_files)
+    monkeypatch.setattr(load, "resample_days", note_readings)
+    repaired = response(5, item("05", 9), meter="retired", payload_id=50)
+    land_responses(payloads(spark, repaired, response(9, item("09"), payload_id=51)), str(landing))
+    run = load.incremental_load(store, meters, str(landing), on(9))
+    assert opened == [(on(5),), (on(9),)]
+    assert resampled == [("M",)] * 2 + [("retired",)] * 3
+    assert rows_of(run.rebuilt_days(), "day") == [(on(3),), (on(5),), (on(9),)]
+    assert rows_of(store.grid.read(), "power_total") == [(1,), (7,), (8,), (9,)]

@@ -11,7 +11,7 @@ from meterflow.operators import fleet
 from meterflow.plans import rebuild
 from meterflow.queries.catalog import all_queries
 from meterflow.queries.definitions import definition
-from tests.support.build import at, on, raw, reading
+from tests.support.build import at, on, raw, reading, rows_of
 from tests.support.compare import assert_same_table, run_sql
 
 QUERIES = all_queries()
@@ -54,8 +54,26 @@ def test_a_report_on_power_reads_no_other_measure(plan_of):
     assert schemas == {"struct<meter_id:string,ts:timestamp_ntz,power_total:double>"}
 
 
-def test_a_time_range_reaches_the_scan(plan_of):
-    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts,", plan_of("scan_range"))
+def assert_time_bounds_reach_every_scan_of_readings(plan: str):
+    scans = re.findall(r"PushedFilters: (.*), ReadSchema: .*ts:timestamp_ntz", plan)
+    assert scans and all("GreaterThanOrEqual(ts," in filters for filters in scans)
+
+
+@pytest.mark.parametrize("name", ["scan_range", "join_slots"])
+def test_a_time_range_reaches_the_scan(plan_of, name):
+    assert_time_bounds_reach_every_scan_of_readings(plan_of(name))
+
+
+def test_replacing_a_range_does_not_resample_all_history(spark, data_root, capsys):
+    readings = spark.read.parquet(f"{data_root}/sf0.001/readings_raw.parquet")
+    rebuild.readings_for_range(readings, at("20 06:00"), at("22")).explain()
+    assert_time_bounds_reach_every_scan_of_readings(capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("name", ["scan_payloads", "clean_readings", "page_items"])
+def test_bodies_are_parsed_before_any_shuffle(plan_of, name):
+    below_the_parser = plan_of(name).rpartition("from_json")[2]
+    assert "FileScan" in below_the_parser and "Exchange" not in below_the_parser
 
 
 def test_bodies_are_parsed_in_one_place(plan_of):
@@ -66,19 +84,26 @@ def test_repeated_keys_are_thinned_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("net_energy_daily"))
 
 
-def test_a_rebuild_reads_only_its_days_and_those_of_its_predecessors(spark, store, monkeypatch):
+def test_a_rebuild_reads_only_its_days_and_those_of_its_predecessors(
+    spark, store, tmp_path, monkeypatch
+):
     readings = [reading(f"{day:02} 12:00", day) for day in (1, 3, 8, 10)]
+    readings.append(reading("03", meter="unrelated"))
     store.raw.append(raw(spark, *readings, reading("05", meter="retired")))
     assert days_read(store.raw.read_range(at("03"), at("10"))) == {"03", "05", "08"}
     used, resample = [], rebuild.resample_range
 
     def spy(rows, start, end):
-        used.append(days_read(rows))
+        used.extend(rows_of(rows, "meter_id", "day"))
         return resample(rows, start, end)
 
+    # Made-up garbage in the files that the job has no reason to open.
+    for file in (tmp_path / store.name / "readings_raw").glob("day=*[150]/*/*.parquet"):
+        file.write_text("not a Parquet file")
+    populated = raw(spark, *readings, reading("05", meter="retired"))
     monkeypatch.setattr(rebuild, "resample_range", spy)
-    rebuild.rebuild_yesterday(store.grid, store.raw.read(), on(9))
-    assert used == [{"03", "08"}]
+    rebuild.rebuild_yesterday(store.grid, store.raw.read(), on(9), populated)
+    assert used == [("M", on(3)), ("M", on(8))]
 
 
 @pytest.mark.parametrize("name", ["billing_energy", "voltage_excursions", "monthly_bill"])

@@ -151,7 +151,7 @@ def test_deleting_a_range_leaves_nothing_of_emptied_days(spark, store, tmp_path)
         rebuild.delete_range(store.grid, at("01 06:00"), at("03 03:00"))
         assert rows_of(store.grid.read(), "ts") == [(at("01 05:30"),), (at("04"),)]
     assert store.grid.days() == [on(1), on(4)]
-    assert len(list((tmp_path / store.name / "readings_30min").glob("day=*"))) == 2
+    assert len(list((tmp_path / store.name / "readings_30min").glob("day=*/shard=*"))) == 2
 
 
 def test_a_range_without_readings_is_cleared_and_a_reversed_one_is_not(spark, store):
@@ -203,7 +203,7 @@ def test_readings_from_a_broken_clock_are_stored_once(spark, store):
     assert (store.raw.read_appended(first).count(), second.n_rows) == (3, 0)
 
 
-def test_populated_days_follow_every_write_and_read_only_what_changed(spark, store, monkeypatch):
+def test_populated_days_follow_every_write_and_read_only_what_changed(spark, store):
     def add(*times):
         store.raw.append_new(staged(spark, *map(reading, times)))
 
@@ -218,9 +218,24 @@ def test_populated_days_follow_every_write_and_read_only_what_changed(spark, sto
     add("15")
     add("31 12:00")
     check([on(15), on(31)])
-    monkeypatch.setattr("meterflow.sources.store._MAX_NOTED_DAYS", 1)
-    add("02", "03")
-    check(None)
+    many = [datetime(2024, 1, 1) + timedelta(days=n) for n in range(300)]
+    add(*many)
+    check([ts.date() for ts in many])
     store.raw.drop()
     store.raw.create()
     check(None)
+
+
+def test_a_small_change_leaves_most_files_of_its_day_alone(spark, store, tmp_path):
+    store.raw.append(raw(spark, *(reading("01 01:00", 1, f"M{n}") for n in range(200))))
+    rebuild.rebuild_all(store.grid, store.raw.read())
+    before = set(files_of(tmp_path / store.name))
+    reopened = Store(spark, store.name, shards=3)
+    late = staged(spark, reading("01 00:10", 5, "M7"))
+    append.upsert_corrections(reopened, late, "arrival_id", rebuild=True)
+    request = {"request_id": 1, "meter_id": "M7", "from_ts": at("01"), "to_ts": at("02")}
+    queue = table(spark, "rebuild_requests", [request])
+    rebuild.rebuild_requested(reopened.grid, reopened.raw.read(), queue)
+    assert (len(before), sum(not file.exists() for file in before)) == (2 * store.shards, 2)
+    assert rows_of(store.grid.read().where("meter_id = 'M7'"), "power_total") == [(1,), (5,), (5,)]
+    assert store.grid.read().count() == 3 * 200

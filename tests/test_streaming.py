@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from meterflow.analytics.supply import phase_losses
 from meterflow.plans.rebuild import rebuild_all
 from meterflow.sources.landing import land_responses, stream_landing
+from meterflow.sources.table import Table
 from meterflow.streaming import ingest, monitors
 from meterflow.streaming.replay import drain, replay_responses, replay_table, slices
 from tests.support import brute_force
@@ -52,15 +53,60 @@ def test_a_late_reading_revises_later_days_even_after_a_stop(spark, store, tmp_p
     assert store.raw.read().count() == 4
 
 
-@pytest.mark.parametrize(("finite_only", "stored"), [(False, math.inf), (True, 2)])
-def test_arrival_order_decides_and_not_the_requested_day(spark, store, finite_only, stored):
+def test_arrival_order_decides_and_not_the_requested_day(spark, store):
     sent = [response(day, item("01", kw)) for day, kw in ((3, "inf"), (2, 2), (1, 1))]
+    replay_responses(payloads(spark, *sent), lambda rows: ingest.ingest_stream(rows, store), 1)
+    assert rows_of(store.raw.read(), "power_total") == [(2,)]
 
-    def job(stream):
-        return ingest.ingest_stream(stream, store, finite_only=finite_only)
 
-    replay_responses(payloads(spark, *sent), job, batches=1)
-    assert rows_of(store.raw.read(), "power_total") == [(stored,)]
+@pytest.mark.parametrize("stop", ["readings_raw", "load_log"])
+def test_the_log_counts_each_response_once_across_a_stop(spark, store, tmp_path, monkeypatch, stop):
+    landing, insert = str(tmp_path / "landing"), Table._insert
+    first = response(1, item("01", 1), item("01", 2), item("01 00:30", "NaN"), {}, payload_id=1)
+
+    def run(*responses):
+        land_responses(payloads(spark, *responses), landing)
+        drain(ingest.ingest_stream(stream_landing(spark, landing), store), f"{tmp_path}/checkpoint")
+
+    def dying(table, *args):
+        written = insert(table, *args)
+        return fail() if table.name.endswith(stop) else written
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "_insert", dying)
+        run(first)
+    run(first, response(1, item("01"), item("01 00:30", 3)), response(2, http_status=500))
+    counts = ("payload_id", "n_items", "n_clean", "n_inserted", "n_duplicate", "n_rejected")
+    assert rows_of(store.load_log.read(), *counts) == [
+        (1, 4, 3, 1, 1, 1),
+        (2, 2, 2, 1, 1, 0),
+        (3, 0, 0, 0, 0, 0),
+    ]
+    assert rows_of(store.rejected.read(), "origin") == [('{"payload_id":1,"pos":2}',)]
+
+
+def test_a_monitor_refuses_a_second_checkpoint(spark, store):
+    monitor, readings = monitors.AreaWindows(store, fleet(spark, "M")), raw(spark, reading("01"))
+    replay_table(readings, "id", monitor.watch)
+    with pytest.raises(StreamingQueryException, match="belongs to the checkpoint"):
+        replay_table(readings, "id", monitor.watch)
+
+
+def test_folding_the_latest_states_survives_a_repeated_batch(spark, store):
+    monitor = monitors.LatestState(store, fold_after=2)
+    for batch_id, meter in ((0, "A"), (1, "B"), (2, "B"), (2, "B")):
+        changed = staged(spark, reading("01", batch_id, meter))
+        monitor.update(changed.selectExpr("*", f"{batch_id + 1}L AS n_rows"), batch_id)
+    assert rows_of(monitor.read(), "meter_id", "power_total") == [("A", 0), ("B", 2)]
+    assert spark.sql(f"SHOW PARTITIONS {store.name}.latest_readings").count() == 1
+
+
+def test_old_sessions_are_not_rewritten(spark, store, tmp_path):
+    monitor, files = monitors.ReportingSessions(store), []
+    for batch_id, ts in enumerate(("01", "09")):
+        monitor.update(staged(spark, reading(ts)).select("meter_id", "ts"), batch_id)
+        files.append(set((tmp_path / store.name).rglob("*.parquet")))
+    assert files[0] < files[1]
 
 
 def test_latest_state_counts_a_repeated_batch_once(spark, store, tmp_path, monkeypatch):
