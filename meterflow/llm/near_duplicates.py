@@ -4,6 +4,9 @@
 2. Nodes that share a band of registers are candidates, and those whose corrected Jaccard estimate
    is high enough form a neighbourhood.
 3. Each neighbourhood's texts are brought together once, and linked by their exact similarity.
+
+Lists of keys grow with the corpus, so they are hashed per partition and never broadcast. That also
+spares the texts and registers on the other side of a join from being sorted.
 """
 
 from collections.abc import Iterator
@@ -110,7 +113,7 @@ def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     groups = bands.groupBy("band").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group")
     )
-    members = bands.join(splittable(groups.where("size > 1")), "band")
+    members = bands.join(splittable(groups.where("size > 1")).hint("shuffle_hash"), "band")
     return members.select("group", "node").distinct()
 
 
@@ -119,7 +122,8 @@ def _neighbourhoods(
 ) -> DataFrame:
     """The ``nodes`` that chains of high estimates connect, each with its ``group``."""
     with scratch(nodes.sparkSession) as work:
-        members = work.keep(_shared_bands(sketches.join(nodes, "node", "left_semi"), similarity))
+        distinct = sketches.join(nodes.hint("shuffle_hash"), "node", "left_semi")
+        members = work.keep(_shared_bands(distinct, similarity))
         close = linked_families(
             members.withColumn("bytes", F.lit(BUCKETS * REGISTER.itemsize)),
             sketches.select("node", "n_shingles", "registers"),
@@ -133,7 +137,7 @@ def _neighbourhoods(
 def _confirmed(
     docs: DataFrame, members: DataFrame, similarity: Similarity, tile_rows: int
 ) -> DataFrame:
-    texts = docs.select(row_key().alias("key"), "text").join(members, "key")
+    texts = docs.select(row_key().alias("key"), "text").join(members.hint("shuffle_hash"), "key")
     return linked_families(
         members.select("group", "node", "bytes"),
         texts.select("node", "text").dropDuplicates(["node"]),
@@ -180,7 +184,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``, even if it repeats."""
-    firsts = _first_of_group(docs, similarity, TILE_ROWS).where("key = first").groupBy("key").count()
+    grouped = _first_of_group(docs, similarity, TILE_ROWS)
+    firsts = grouped.where("key = first").groupBy("key").count().hint("shuffle_hash")
     rows = docs.select(packed(), row_key().alias("key"))
     single = rows.join(firsts.where("count = 1"), "key", "left_semi")
     repeated = rows.join(firsts.where("count > 1"), "key", "left_semi").dropDuplicates(["key"])

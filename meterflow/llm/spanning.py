@@ -58,6 +58,14 @@ def _first_connected(block: pa.RecordBatch, test: PairTest) -> np.ndarray:
     return labels
 
 
+def _precedence() -> Column:
+    """A number from 0 to 1 for each node; the lowest become anchors and roots.
+
+    It is the same in every group, so groups that overlap mostly report the same links.
+    """
+    return F.xxhash64("node", F.lit("precedence")) / 2.0**64 + 0.5
+
+
 def _solve(placed: DataFrame, test: PairTest) -> DataFrame:
     """``(group, node, root)`` for the members that are connected to an earlier one of a block."""
 
@@ -69,7 +77,7 @@ def _solve(placed: DataFrame, test: PairTest) -> DataFrame:
                 columns = [groups[joined], nodes[joined], roots[joined]]
                 yield pa.record_batch(columns, ["group", "node", "root"])
 
-    ordered = placed.repartition("block").sortWithinPartitions("block", F.desc("anchor"), "node")
+    ordered = placed.repartition("block").sortWithinPartitions("block", _precedence(), "node")
     return ordered.mapInArrow(solve, "group bigint, node bigint, root bigint")
 
 
@@ -116,11 +124,10 @@ def linked_families(
     sizes = weighted.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("weight") / TILE_BYTES).alias("tiles")
     )
-    spacing = F.greatest(F.ceil(F.col("size") / _ANCHORS), 2 * F.col("tiles"))
-    anchor = F.pmod(F.xxhash64("node", "group"), spacing) == 0
+    anchor = _precedence() < F.least(_ANCHORS / F.col("size"), 0.5 / F.col("tiles"))
     sized = weighted.join(splittable(sizes), "group").withColumn("anchor", anchor)
     with scratch(members.sparkSession) as work:
-        loaded = work.keep(sized.drop("size", "bytes").join(payloads, "node"))
+        loaded = work.keep(sized.drop("size", "bytes").hint("shuffle_hash").join(payloads, "node"))
         links = work.keep(_solve(_in_tiles(loaded), test))
         divided = loaded.where("tiles > 1")
         if not divided.isEmpty():
