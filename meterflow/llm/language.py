@@ -32,6 +32,8 @@ MAX_LANGUAGES = 1000
 _BUCKET_BITS = 18
 _SUBWORD_BYTES = (2, 3, 4)
 _SPAN_WORDS = 2 ** np.arange(7)
+_LABEL_NOISE = np.geomspace(0.001, 0.5, 10)[:, None]
+_ALWAYS_ACCEPTED = 0.9
 _KEEP_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
@@ -40,8 +42,9 @@ class Training:
     """How the model is fitted.
 
     The sample is shared equally among the languages. It has at most ``sample_rows`` documents and
-    ``sample_bytes`` of text, plus one document per language. A fifth of it sets the confidence
-    from which answers are right as often as ``precision`` says.
+    ``sample_bytes`` of text, plus one document per language. Short passages from a fifth of it set
+    the confidence from which answers are right as often as ``precision`` says, unless that would
+    reject more than ``max_rejected`` of those passages.
     """
 
     sample_rows: int = 4000
@@ -50,7 +53,8 @@ class Training:
     steps: int = 500
     batch_size: int = 48
     learning_rate: float = 1.0
-    precision: float = 0.99
+    precision: float = 0.999
+    max_rejected: float = 0.02
     seed: int = 0
 
 
@@ -152,25 +156,26 @@ def _descend(model: LanguageModel, spans: _Spans, subwords: Ragged, training: Tr
         model.seen[bags.values] = True
 
 
-def _calibrate(model: LanguageModel, spans: _Spans, subwords: Ragged, precision: float) -> None:
+def _calibrate(model: LanguageModel, spans: _Spans, subwords: Ragged, training: Training) -> None:
+    """Fit the sharpness together with a share of wrong labels.
+
+    A document may be mislabelled or quote another language, which is no reason to doubt the model.
+    """
     words, labels = spans.draw(4000)
     logits, counts, familiarity = model.evidence(words, subwords)
 
     def loss(setting: tuple[float, float]) -> float:
         model.sharpness, model.growth = setting
         right = model.probabilities(logits, counts)[np.arange(len(labels)), labels]
-        return -np.log(right + 1e-3).mean()
+        noisy = (1 - _LABEL_NOISE) * right + _LABEL_NOISE / len(model.languages)
+        return -np.log(noisy).mean(axis=1).max()
 
     settings = product(2 ** np.arange(-5, 3, 0.5), (0, 0.125, 0.25, 0.375, 0.5))
     model.sharpness, model.growth = min(settings, key=loss)
-    chances = model.probabilities(logits, counts)
-    confidence, wrong = chances.max(axis=1), chances.argmax(axis=1) != labels
-    enough = (
-        level
-        for level in np.arange(0.5, precision, 0.01)
-        if wrong[confidence >= level].sum() <= (1 - precision) * (confidence >= level).sum()
-    )
-    model.min_confidence = next(enough, precision)
+    surest_first = np.sort(model.probabilities(logits, counts).max(axis=1))[::-1]
+    n_precise = np.sum(np.cumsum(surest_first - training.precision) >= 0)
+    n_accepted = max(n_precise, round((1 - training.max_rejected) * len(labels)), 1)
+    model.min_confidence = min(surest_first[n_accepted - 1], _ALWAYS_ACCEPTED)
     model.min_familiarity = np.quantile(familiarity, 0.05) / 2
 
 
@@ -222,7 +227,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
         # Both layers are linear, so their product gives the same logits with fewer lookups.
         model.embeddings = (model.output.T @ model.embeddings).astype(np.float32)
         model.output = np.eye(len(languages))
-    _calibrate(model, _Spans(words, labels, tuning, training.seed), subwords, training.precision)
+    _calibrate(model, _Spans(words, labels, tuning, training.seed), subwords, training)
     return model
 
 

@@ -40,6 +40,14 @@ def test_an_unknown_language_is_rejected(model):
     assert found["rejected"] and found["lang_pred"] in LANGUAGES
 
 
+def test_wrong_labels_do_not_make_it_reject_clean_texts(spark):
+    labels = [LANGUAGES[(at + (at >= 400)) % 2] for at in range(450)]
+    rows = [(at, prose(at, lang=LANGUAGES[at % 2]), label) for at, label in enumerate(labels)]
+    model = fit_language_model(documents(spark, rows), Training(steps=150))
+    found = predicted(model, [prose(at, lang=LANGUAGES[at % 2]) for at in range(500, 600)])
+    assert all(own["score"] > 0.95 and not own["rejected"] for own in found)
+
+
 def test_scores_are_calibrated_on_short_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = fit_language_model(docs.where("doc_id % 2 = 0"))
