@@ -1,10 +1,13 @@
 """Web pages as trees of block elements whose leaves are blocks of text, held in flat arrays."""
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import cached_property
 from html.parser import HTMLParser
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 
@@ -33,6 +36,8 @@ _ROLE_OF = {tag: at for at, tags in enumerate(_TAGS_BY_ROLE.values()) for tag in
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = set("script style title template noscript svg iframe select textarea button".split())
 _CONTROLS = {"input", "select", "textarea", "button"}
+_WHOLE_PAGE = {"html", "body"}
+_CONTAINERS = {"", "div", "section", "article", "main"}
 # The open elements that a start tag ends.
 _ENDED_BY = {
     "li": {"li"},
@@ -51,10 +56,20 @@ _BOILERPLATE_NAMES = re.compile(
     "|modal|gdpr|legal|tags|meta|byline|pager|pagination|search|login|signup|teaser)(?![a-z])"
 )
 _ARTICLE_NAMES = re.compile("article|content|story|(?<![a-z])(?:post|entry|main|body|text|prose)")
+# Class names that tell an article's topic or a page's state, and not what an element is.
+_MODIFIERS = re.compile(r"(?<!\S)(?:tag|category|has|with|no)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_MARKUP = re.compile("<[a-zA-Z/!?]")
 
 
+class _Block(NamedTuple):
+    """An open block element, with its node and its place among all open elements."""
+
+    tag: str
+    node: int
+    place: int
+
+
 class _PageReader(HTMLParser):
     """Appends one page's nodes, parents first, to ``nodes`` and their text to ``texts``.
 
@@ -64,17 +79,18 @@ class _PageReader(HTMLParser):
     def __init__(self, nodes: list[list[int]], texts: list[str]):
         super().__init__()
         self._nodes, self._texts = nodes, texts
-        self._open: list[tuple[str, bool, bool]] = []
-        self._counts: Counter[str] = Counter()
-        self._blocks: list[tuple[str, int]] = []
+        self._open: list[tuple[str, bool]] = []
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
+        self._blocks: list[_Block] = []
         self._pieces: list[str] = []
-        self._linked = self._unread = 0
-        self._blocks.append(("", self._add(ROLES.index("page"))))
+        self._linked = self._unread = self._breaks = 0
+        self._blocks.append(_Block("", self._add(ROLES.index("page")), -1))
 
     def _add(self, role: int, names: str = "", text: str = "") -> int:
+        names = names and _MODIFIERS.sub("", names)
         bad = bool(names and _BOILERPLATE_NAMES.search(names))
         good = bool(names and _ARTICLE_NAMES.search(names))
-        parent, at = self._blocks[-1][1] if self._blocks else -1, len(self._nodes)
+        parent, at = self._blocks[-1].node if self._blocks else -1, len(self._nodes)
         linked = min(self._linked, len(text))
         self._nodes.append([parent, len(self._blocks), role, bad, good, 0, linked, at + 1])
         self._texts.append(text)
@@ -86,56 +102,79 @@ class _PageReader(HTMLParser):
                 self._add(0, text=text)
             self._pieces, self._linked = [], 0
 
-    def _close_last(self) -> str:
-        tag, is_block, is_unread = self._open.pop()
-        self._counts[tag] -= 1
-        self._unread -= is_unread
-        if is_block:
-            self._close_block()
-        return tag
+    def _release(self, place: int) -> None:
+        tag, is_unread = self._open[place]
+        if tag:
+            self._open[place] = "", False
+            self._places[tag].pop()
+            self._unread -= is_unread
 
     def _close_block(self) -> None:
         self._end_text()
-        self._nodes[self._blocks.pop()[1]][-1] = len(self._nodes)
+        self._nodes[self._blocks.pop().node][-1] = len(self._nodes)
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _role(self, tag: str, named: dict[str, str], names: str) -> int | None:
+        """None for an inline element, unless it stands between blocks with a suspect name."""
         if tag in _ROLE_OF:
-            while (last := self._blocks[-1][0]) == "p" or last in _ENDED_BY.get(tag, ()):
-                if self._unread:
-                    break
-                self.handle_endtag(last)
+            return _ROLE_OF.get(named.get("role"), _ROLE_OF[tag])
+        stands_alone = self._blocks[-1].tag in _CONTAINERS and not self._pieces
+        return _ROLE_OF["div"] if stands_alone and _BOILERPLATE_NAMES.search(names) else None
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        while tag in _ROLE_OF and not self._unread:
+            last = self._blocks[-1].tag
+            if last != "p" and last not in _ENDED_BY.get(tag, ()):
+                break
+            self.handle_endtag(last)
         if tag in _CONTROLS:
-            self._nodes[self._blocks[-1][1]][5] += 1
+            self._nodes[self._blocks[-1].node][5] += 1
         if tag in _VOID:
-            if tag == "hr":
-                self._end_text()
-            elif tag == "br":
-                self.handle_data(" ")
+            self._handle_void(tag)
             return
         named = {name: value or "" for name, value in attrs}
         is_hidden = bool(named) and ("hidden" in named or _INVISIBLE.search(named.get("style", "")))
-        is_unread = tag in _UNREAD or (bool(is_hidden) and tag not in ("html", "body"))
-        is_block = tag in _ROLE_OF and not self._unread
-        if is_block:
+        is_unread = tag in _UNREAD or (bool(is_hidden) and tag not in _WHOLE_PAGE)
+        has_name = ("class" in named or "id" in named or "-" in tag) and tag not in _WHOLE_PAGE
+        names = f"{named.get('class', '')} {named.get('id', '')}".lower() if has_name else ""
+        names += f" {tag}" if "-" in tag else ""
+        if not self._unread and (role := self._role(tag, named, names)):
             self._end_text()
-            names = f"{named.get('class', '')} {named.get('id', '')}".lower() if named else ""
-            role = _ROLE_OF.get(named.get("role"), _ROLE_OF[tag])
-            self._blocks.append((tag, self._add(role, names)))
-        self._open.append((tag, is_block, is_unread))
-        self._counts[tag] += 1
+            self._blocks.append(_Block(tag, self._add(role, names), len(self._open)))
+        self._places[tag].append(len(self._open))
+        self._open.append((tag, is_unread))
         self._unread += is_unread
 
+    def _handle_void(self, tag: str) -> None:
+        """A line break is white space, but a rule or an empty line ends a block of text."""
+        if tag in ("br", "hr") and not self._unread:
+            self.handle_data(" ")
+            self._breaks += 1
+            if tag == "hr" or self._breaks > 1:
+                self._end_text()
+
     def handle_endtag(self, tag: str) -> None:
-        if self._counts[tag]:
-            while self._close_last() != tag:
-                pass
-        elif tag == "p" and not self._unread:
-            self._end_text()
+        if not self._places[tag]:
+            if tag == "p" and not self._unread:
+                self._end_text()
+            return
+        place = self._places[tag][-1]
+        at = bisect_left(self._blocks, place, key=attrgetter("place"))
+        if at < len(self._blocks) and self._blocks[at].place > place:
+            # As in a browser, an inline element ends without ending the blocks inside it.
+            self._release(place)
+            return
+        while len(self._open) > place:
+            self._release(len(self._open) - 1)
+            self._open.pop()
+        while len(self._blocks) > at:
+            self._close_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._unread:
+        is_blank = data.isspace()
+        if not self._unread and (self._pieces or not is_blank):
             self._pieces.append(data)
-            if self._counts["a"]:
+            self._breaks *= is_blank
+            if self._places["a"]:
                 self._linked += len(data)
 
     def read(self, html: str) -> None:

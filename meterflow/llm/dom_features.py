@@ -54,8 +54,10 @@ def node_features(forest: Forest) -> np.ndarray:
     is_headline, is_marked_main = forest.has_role("headline"), forest.has_role("article", "main")
     is_wrapper = (below(is_headline | forest.has_role("main")) > 0) & (page_share(plain) > 0.5)
     is_wrapper |= page_share(plain) == 1
-    is_framing = forest.has_role("menu", "header", "footer", "aside", "form") | (forest.bad_name > 0)
-    is_title_block = (below(is_headline) > 0) & forest.within(is_marked_main | (forest.good_name > 0))
+    is_framing = forest.has_role("menu", "header", "footer", "aside", "form")
+    is_framing |= forest.bad_name > 0
+    in_marked_main = forest.within(is_marked_main | (forest.good_name > 0))
+    is_title_block = in_marked_main & (below(is_headline) > 0)
     is_suspect = is_framing & ~is_wrapper & ~is_title_block
     clean = np.where(forest.within(is_suspect), 0, plain)
 

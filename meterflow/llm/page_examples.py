@@ -20,9 +20,10 @@ _MARKUP = {
     "form": ("form", "search newsletter login signup"),
     "comments": ("section div", "comments comment-list discussion replies"),
     "comment": ("article div", "comment reply item post"),
+    "title": ("header", "entry-header post-title heading article-header"),
     "extras": ("div footer aside", "share tags related post-meta byline"),
     "article": ("article article main", "content post entry-content story article-body"),
-    "wrapper": ("main div div", "page container wrapper main row content has-sidebar"),
+    "wrapper": ("main div div", "page container wrapper main row content sidebar-layout"),
 }
 _NOTICES = ("We use cookies.", "Subscribe to our newsletter", "Advertisement", "", "", "")
 _LETTERS = "etaoinshrdlcumwfgypb"
@@ -128,8 +129,7 @@ class _Site:
     def article(self) -> str:
         title = self.content("h1", self.prose(1, 12)) if self.random.random() < 0.85 else ""
         title += self.maybe(0.2, self.part("extras", self.words(2, 6), True))
-        if self.style == "tags" and self.random.random() < 0.25:
-            title = f"<header>{title}</header>"
+        title = self.maybe(0.3, self.part("title", title)) or title
         tag = self.random.choice(("p", "p", "p", "p", "div"))
 
         def section() -> str:
@@ -137,15 +137,24 @@ class _Site:
             opening = self.content(tag, self.prose(1, 200))
             return opening + self.several(rest // 2, rest, lambda: self.passage(tag))
 
+        def titled_section() -> str:
+            return f"<section>{self.content('h2', self.words(1, 6))}{section()}</section>"
+
+        def wrapped_paragraph() -> str:
+            return f"<div>{self.content('p', self.prose(1, 200))}</div>"
+
         layout = self.random.random()
-        if layout < 0.15:
-            body = self.several(
-                2, 3, lambda: f"<section>{self.content('h2', self.words(1, 6))}{section()}</section>"
-            )
+        if layout < 0.12:
+            body = title + self.several(2, 3, titled_section)
+        elif layout < 0.24:
+            advert = self.maybe(0.7, self.notice("advert", True))
+            body = f"<div>{title}{section()}</div>{advert}<div>{section()}</div>"
+        elif layout < 0.3:
+            body = title + self.several(2, 9, wrapped_paragraph)
         else:
-            body = f"<div>{section()}</div>" if layout < 0.35 else section()
+            body = title + (f"<div>{section()}</div>" if layout < 0.5 else section())
         extras = self.maybe(0.25, self.part("extras", self.links()))
-        return self.part("article", title + body + extras + self.maybe(0.15, self.comments(True)))
+        return self.part("article", body + extras + self.maybe(0.15, self.comments(True)))
 
     def page(self) -> str:
         maybe, part = self.maybe, self.part
@@ -197,7 +206,7 @@ def example_page(seed: int) -> tuple[str, str]:
     """A page and its main text."""
     site = _Site(seed)
     layouts = (site.page, site.plain_page, site.table_page, site.empty_page)
-    [make] = site.random.choices(layouts, (16, 3, 1, 1))
+    [make] = site.random.choices(layouts, (16, 3, 2, 1))
     return f"<html><body>{make()}</body></html>", "\n\n".join(site.blocks)
 
 

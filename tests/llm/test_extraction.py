@@ -44,6 +44,8 @@ def test_messages_give_the_marginals_of_full_enumeration():
         ("<div>a<div hidden><p>b</div>c<span style='display: none'>d</span></div>", ["a", "c"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d</b></div>", ["a", "b", "c", "d"]),
         ("<![odd]>a<![CDATA[b]]><p>AT&T", ["a", "AT&T"]),
+        ("<div>a<br> <br>b<br>c<hr>d</div>", ["a", "b c", "d"]),
+        ("<b><p>a</b> b</p><span class='ad'>c</span>d", ["a b", "c", "d"]),
         ("<p>a<a href='cut", ["a"]),
         pytest.param("<div>" * 5000 + "deep", ["deep"], id="deep"),
     ],
@@ -54,10 +56,12 @@ def test_broken_markup_gives_clean_blocks(html, blocks):
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
-    f"<section id='comments'>{THREAD}</section></main><aside>{OTHER}</aside><footer>{OTHER}</footer>",
+    f"<section id='comments'>{THREAD}</section></main>"
+    f"<aside>{OTHER}</aside><footer>{OTHER}</footer>",
     "named": f"<div id='cookie-bar'>{OTHER}</div><div class='wrap'><div class='post'>{BODY}"
     f"<div class='ad'>{OTHER}</div></div><div class='sidebar'>{OTHER}</div></div>",
-    "bare": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{THREAD}</div></div><div>&copy; us</div>",
+    "bare": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{THREAD}</div></div>"
+    "<div>&copy; us</div>",
     "inner_comments": f"<article>{BODY}<div class='comments'>{THREAD}</div>"
     "<form><p>Tell us what you think.</p><input></form></article>",
     "table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr><tr><td>&copy; us</td></tr></table>",
