@@ -58,8 +58,8 @@ def fit_span_model(
     spared = (F.pmod(F.xxhash64("text"), 4) == 0).alias("spared")
     proposed = labelled.select(spared, "spans", F.inline_outer(candidates(text_or_empty())))
     label = F.coalesce(F.exists("spans", _is_true_span), F.lit(False)).alias("label")
-    distinct = proposed.where("kind IS NOT NULL").groupBy("features", label, "spared", "kind").count()
-    sample = distinct.orderBy(F.xxhash64("features", "label", "spared")).take(sample_rows)
+    distinct = proposed.where("kind IS NOT NULL").groupBy("features", label, "spared", "kind")
+    sample = distinct.count().orderBy(F.xxhash64("features", "label", "spared")).take(sample_rows)
     if len({(row.label, row.spared) for row in sample}) < 4:
         raise ValueError("Fitting and calibrating each need both true and false candidates.")
     rows, labels, spare, kinds, counts = map(np.array, zip(*sample))

@@ -35,11 +35,12 @@ class Rules:
     def failures(self) -> dict[str, Column]:
         n_words, chars = F.col("n_words"), F.col("word_chars")
         shortest, longest = self.mean_word_length
+        allowed_dup_lines = F.greatest(self.max_dup_line_share * F.col("n_lines"), F.lit(1))
         return {
             "too_short": n_words < self.min_words,
             "repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words,
             "symbols": F.col("n_symbols") > self.max_symbols_per_word * n_words,
-            "repeated_lines": F.col("n_dup_lines") > self.max_dup_line_share * F.col("n_lines"),
+            "repeated_lines": F.col("n_dup_lines") > allowed_dup_lines,
             "word_length": ~chars.between(shortest * n_words, longest * n_words),
             "capitals": F.col("n_capitals") > self.max_capital_share * chars,
         }

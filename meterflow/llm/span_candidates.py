@@ -76,9 +76,7 @@ GENERATORS = (
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
     Generator("card", "[0-9](?:[ -]?[0-9])++", _is_card),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: _digits(value).between(8, 15)),
-    Generator(
-        "email", r"(?<![\pL\pN._%+'-])[\pL\pN._%+'-]++@[\pL\pN-]++(?:\.[\pL\pN-]++)++"
-    ),
+    Generator("email", r"(?<![\pL\pN._%+'-])[\pL\pN._%+'-]++@[\pL\pN-]++(?:\.[\pL\pN-]++)++"),
     Generator(
         "email",
         rf"(?i)(?<![\w.+-])[\w.+-]++(?:(?:{_AT}| @ )[\w-]++(?:(?:{_DOT}|\.)[\w-]++)++"
@@ -89,6 +87,9 @@ GENERATORS = (
     Generator(
         "phone", r"(?<![0-9])\+?(?:[0-9]{1,4}[ .-])?\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,4}){2,4}\b"
     ),
+    Generator(
+        "phone", r"(?<![0-9])(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
+    ),
     Generator("national_id", r"(?<![0-9])[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}(?![0-9])"),
     Generator("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"),
     Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+=*+"),

@@ -1,4 +1,4 @@
-"""Made-up sentences with labelled personal data, to fit a span model where nobody has annotated any.
+"""Made-up sentences with labelled personal data, to fit a span model for want of real ones.
 
 In a format, ``#`` is a digit, ``%`` a hex digit, ``?`` a small letter, ``^`` a capital or digit,
 ``*`` any letter or digit, and a final ``!`` the Luhn check digit.
@@ -67,7 +67,7 @@ _HARMLESS = (
     "order |invoice no. |serial number: |tracking |ISBN |part |commit |checksum = \"|ticket ",
 )
 _PLAIN_STARTS = "||????, |???. |(|??: "
-_ENDINGS = " ???? ??| ?????.|. ???|, ????|\" ???|)||\n????"
+_ENDINGS = " ???? ??| ?????.|. ???|, ????|\" ???|)||\n????| # ???"
 
 
 def _cases() -> list[tuple[str, str, str]]:

@@ -42,8 +42,9 @@ PLAIN_RULES = {
 
 def test_certain_spans_match_the_plain_patterns(spark, model):
     draw = random.Random(1)
-    pieces = [*" .-+(@_aé😀\n", "1.", "25", "007.", "300", "a@b.c", "4111 1111 1111 1111", "+49 30 1"]
-    texts = ["".join(draw.choices([*pieces, "1.2.3"], k=40)) for _ in range(400)]
+    pieces = [*" .-+(@_aé😀\n", "1.", "25", "007.", "300", "a@b.c"]
+    pieces += ["4111 1111 1111 1111", "+49 30 1", "1.2.3"]
+    texts = ["".join(draw.choices(pieces, k=40)) for _ in range(400)]
     kinds = set()
     for text, row in zip(texts, judged(spark, model, texts)):
         expected = {
@@ -64,6 +65,7 @@ def test_format_and_context_decide_the_doubtful_spans(spark, model):
         "You can ring (415) 555-0132 tonight": "You can ring [PHONE] tonight",
         "Our phone is 4155550132 now": "Our phone is [PHONE] now",
         "dial +1 (017) 555-7713 soon": "dial [PHONE] soon",
+        "+1 (843) 555-7672 170.106.47.218 then": "[PHONE] [IP] then",
         "it was 9807915762804491 indeed": "it was [CARD] indeed",
         "SSN: 078-05-1120": "SSN: [NATIONAL_ID]",
         "ask jo [at] example [dot] com please": "ask [EMAIL] please",

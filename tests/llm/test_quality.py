@@ -40,7 +40,7 @@ def test_the_prior_recovers_the_distribution_of_host_rates(spark):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark, monkeypatch, broadcast):
+def test_a_bad_host_loses_good_documents_but_a_small_one_is_spared(spark, monkeypatch, broadcast):
     monkeypatch.setattr(skew, "fits_broadcast", lambda table: broadcast)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 7)
     records = {"https://WWW.Spam.example/a?b": (40, 36), "tiny.example": (3, 2), None: (9, 8)}
@@ -53,7 +53,8 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark, mo
     judged = judge_quality(documents(spark, rows)).collect()
     assert len(judged) == len(rows)
     assert {row.host for row in judged if row.host_blocked} == {"spam.example"}
-    assert [row.host for row in judged if not row.kept and not row.failed_rules] == ["spam.example"] * 4
+    lost = [row.host for row in judged if not row.kept and not row.failed_rules]
+    assert lost == ["spam.example"] * 4
 
 
 def test_each_rule_names_its_junk(spark):
