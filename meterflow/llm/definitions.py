@@ -31,7 +31,8 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY 1, 2
 
 BENCHMARK_CONTAINMENT = r"""
 WITH worded AS (
-    SELECT is_item, id, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pM\pN]+') AS words
+    SELECT is_item, id,
+        regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pM\pN]+') AS words
     FROM (SELECT false, doc_id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark) AS texts(is_item, id, text)
 ), shingles AS (
@@ -50,7 +51,8 @@ GROUP BY id, item_id, n_shingles HAVING 100 * count(*) >= 80 * n_shingles
 
 TEXT_COUNTS = r"""
 WITH worded AS (
-    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
         [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS (
@@ -61,13 +63,14 @@ WITH worded AS (
     FROM placed
 ), covered AS (
     SELECT doc_id, unnest(range(place - 7, place + 1)) AS place FROM (
-        SELECT * FROM windows WHERE place >= 7 QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1)
+        SELECT * FROM windows WHERE place >= 7
+        QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1)
 )
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-    (SELECT count(DISTINCT place) FROM covered WHERE covered.doc_id = worded.doc_id) AS n_repeat_words
+    (SELECT count(DISTINCT place) FROM covered c WHERE c.doc_id = worded.doc_id) AS n_repeat_words
 FROM worded
 """
 
@@ -79,9 +82,11 @@ WITH listed AS (
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
     FROM (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS place FROM listed)
 ), judged AS (
-    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+    FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY doc_id
 """

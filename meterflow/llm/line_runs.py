@@ -97,7 +97,7 @@ class LineRuns:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark learns a bucket layout only from its catalog. Dropping the entry keeps the files."""
+        """Spark knows a bucket layout only from its catalog. Dropping an entry keeps the files."""
         name = f"line_run_{uuid.uuid4().hex}"
         try:
             yield name

@@ -149,6 +149,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
             with files.open_input_file(f"{path}/{entry['file']}") as source:
                 yield from documents(TokenFile(source), entry["offset"])
 
-    placed = with_offset(manifest, [], F.shiftright("task", 8), ["task", "number"], F.col("n_tokens"))
+    task_range = F.shiftright("task", 8)
+    placed = with_offset(manifest, [], task_range, ["task", "number"], F.col("n_tokens"))
     tasks = placed.select("file", "offset").repartitionByRange(max(manifest.count(), 1), "offset")
     return tasks.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -17,8 +17,8 @@ def shingles(text: str) -> set:
 def test_search_finds_exactly_what_brute_force_does(spark, search):
     items = [prose(seed, 5 + seed**2 // 5) for seed in range(40)]
     texts = [
-        f"{prose(1000 + seed, 20 * seed)} {edited(items[seed % 40], seed % 6, seed)} {prose(-seed - 99)}"
-        for seed in range(150)
+        f"{prose(1000 + at, 20 * at)} {edited(items[at % 40], at % 6, at)} {prose(at + 99)}"
+        for at in range(150)
     ]
     item_sets, doc_sets = list(map(shingles, items)), list(map(shingles, texts))
     expected = [
@@ -29,7 +29,8 @@ def test_search_finds_exactly_what_brute_force_does(spark, search):
     ]
     docs = documents(spark, list(enumerate(texts)))
     assert 30 < len(expected) < 140
-    assert tuples(find_contamination(docs, benchmark(spark, items), search).drop("containment")) == expected
+    found = find_contamination(docs, benchmark(spark, items), search)
+    assert tuples(found.drop("containment")) == expected
 
 
 def test_case_punctuation_and_layout_hide_nothing(spark):

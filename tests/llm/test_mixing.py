@@ -34,7 +34,8 @@ def test_each_leaf_takes_a_token_prefix_of_its_seeded_epochs(spark):
     rows = [(at, prose(at, 9 + at % 7), "aa" if at < 40 else "bb", "web") for at in range(600)]
     docs, recipe = documents(spark, rows), replace(RECIPE, tokens=2600, max_epochs=4)
     uses = mix(docs, recipe).orderBy("epoch", "draw").collect()
-    stream = mix(docs.repartition(3), replace(recipe, tokens=10**6)).orderBy("epoch", "draw").collect()
+    everything = mix(docs.repartition(3), replace(recipe, tokens=10**6))
+    stream = everything.orderBy("epoch", "draw").collect()
     assert Counter(row.doc_id for row in stream) == dict.fromkeys(range(600), 4)
     for lang, epochs in (("aa", {0, 1, 2}), ("bb", {0})):
         own = [row for row in uses if row.lang == lang]

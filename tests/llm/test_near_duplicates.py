@@ -21,14 +21,17 @@ def shingles(text: str | None, width: int) -> set:
 def brute_force(texts: list[str], width: int) -> list[tuple]:
     sets, first = [shingles(text, width) for text in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if first[a] != first[b] and sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+        if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
             low, high = sorted((first[a], first[b]))
             first = [low if own == high else own for own in first]
     return [(at, len(sets[at]), own, own == at) for at, own in enumerate(first)]
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aAbÉé \t\n\x00\xa0😀", max_size=40), min_size=2), st.integers(1, 5))
+@given(
+    st.lists(st.none() | st.text("aAbÉé \t\n\x00\xa0😀", max_size=40), min_size=2),
+    st.integers(1, 5),
+)
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashed = stacked(Similarity(width).sets(pa.array(["skipped", *texts], pa.string())[1:]))
     sets = [shingles(text, width) for text in texts]
@@ -39,7 +42,8 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
 def agreement(size: int, shared: int, pairs: int) -> np.ndarray:
     values = np.random.default_rng(size).integers(2**64, size=(2, pairs, size), dtype=np.uint64)
     values[1, :, :shared] = values[0, :, :shared]
-    one, other = (hyperminhash.sketch(Ragged(v.ravel(), size * np.arange(pairs + 1))) for v in values)
+    offsets = size * np.arange(pairs + 1)
+    one, other = (hyperminhash.sketch(Ragged(side.ravel(), offsets)) for side in values)
     return one == other
 
 
