@@ -163,7 +163,7 @@ def voltage_groups(
         .join(tiled_areas.hint("merge"), "meter_id")
         .select("*", own_tile("tiles").alias("tile"), every_tile("tiles").alias("partner"))
         .selectExpr(
-            "concat_ws(' ', least(tile, partner), greatest(tile, partner), hex(area_code)) AS block",
+            "concat_ws(' ', least(tile, partner), greatest(tile, partner), hex(area_code)) block",
             *("chunk", "meter_id", "tile <= partner AS is_left", "tile >= partner AS is_right"),
             *("points.bucket AS buckets", "points.voltage_ll_avg AS values"),
         )

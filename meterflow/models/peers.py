@@ -1,9 +1,9 @@
 """Approximate nearest neighbours among the meters' load shapes.
 
-The fleet is thinned by hash into nested levels of pivots, each ``fanout`` times sparser than the one
-below. A shape is filed in the cell of its nearest pivot on the level above. Every meter descends
-the levels, keeping its ``probes`` nearest pivots and searching only their cells next. The levels
-grow with the logarithm of the fleet, and cells are cut into tiles, so no task grows with it.
+The fleet is thinned by hash into nested levels of pivots, each ``fanout`` times sparser than the
+one below. A shape is filed in the cell of its nearest pivot on the level above. Every meter
+descends the levels, keeping its ``probes`` nearest pivots and searching only their cells next. The
+levels grow with the logarithm of the fleet, and cells are cut into tiles, so no task grows with it.
 """
 
 import math

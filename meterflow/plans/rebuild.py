@@ -35,7 +35,7 @@ def _between_days(raw: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def readings_to_rebuild(store: Store, meter_days: DataFrame) -> tuple[DataFrame, list[str]]:
-    """For ``with_adjacent_days`` rows, the readings that rebuild them and their cells of the grid."""
+    """For ``with_adjacent_days`` rows, the readings that rebuild them, and their grid cells."""
     cells = (store.grid.cell(), store.raw.cell(), store.raw.cell("previous_day"))
     targets, own, earlier = meter_days.agg(*map(F.collect_set, cells)).first()
     return on_days(store.raw.read_cells({*own, *earlier}), needed_days(meter_days)), targets
@@ -44,7 +44,7 @@ def readings_to_rebuild(store: Store, meter_days: DataFrame) -> tuple[DataFrame,
 def readings_for_range(
     raw: DataFrame, start: datetime, end: datetime, populated: DataFrame | None = None
 ) -> DataFrame:
-    """The readings of the days that ``[start, end)`` touches, and of each such meter's day before."""
+    """The readings of the days that ``[start, end)`` touches, and those of their predecessors."""
     day, first, last = F.col("day"), start.date(), (end - TICK).date()
     before, in_range = day < F.lit(first), day.between(first, last)
     last_before = materialize(

@@ -168,11 +168,12 @@ class DatabaseTable:
 
     def _write(self, rows: DataFrame) -> None:
         """Codes are checked ahead of the shuffle, and so before any row is sent."""
-        refusal = F.concat(F.lit(f"A meter code exceeds code_bytes={self.code_bytes}: "), "meter_id")
+        refusal = F.concat(F.lit(f"Meter code exceeds code_bytes={self.code_bytes}: "), "meter_id")
         code = F.when(F.octet_length("meter_id") > self.code_bytes, F.raise_error(refusal))
         checked = rows.withColumn("meter_id", code.otherwise(F.col("meter_id")))
-        writer = _with_key_hash(checked.repartition(self.connections, *READING_KEY)).write
-        writer.option("batchsize", 10_000).jdbc(self.url, self.name, "append", dict(self.properties))
+        keyed = _with_key_hash(checked.repartition(self.connections, *READING_KEY))
+        writer = keyed.write.option("batchsize", 10_000)
+        writer.jdbc(self.url, self.name, "append", dict(self.properties))
 
     def _execute(self, *statements: str) -> int:
         """Run statements in one transaction, and return the rows that the last one changed."""

@@ -6,7 +6,18 @@ from pytest import approx
 
 from meterflow.analytics import coverage, demand, energy, source_audit, supply, validation
 from meterflow.operators import merge, registers, resample
-from tests.support.build import at, fleet, item, on, payloads, raw, reading, response, rows_of, table
+from tests.support.build import (
+    at,
+    fleet,
+    item,
+    on,
+    payloads,
+    raw,
+    reading,
+    response,
+    rows_of,
+    table,
+)
 
 
 def series(spark, measure: str, values: dict):
@@ -31,8 +42,9 @@ def test_only_registers_are_multiplied(spark):
 
 def test_a_midnight_reading_closes_the_day_and_a_restart_counts_nothing(spark):
     values = {"01 06:00": 10, "01 12:00": None, "02": 13, "02 08:00": 1, "04 08:00": 5}
-    used = energy.daily_consumption(series(spark, "energy_kwh", values), fleet(spark, "M", multiplier=2))
-    assert rows_of(used, "day", "kwh", "kwh_bt") == [(on(1), 6, None), (on(2), 8, None), (on(4), None, None)]
+    readings, meters = series(spark, "energy_kwh", values), fleet(spark, "M", multiplier=2)
+    used = rows_of(energy.daily_consumption(readings, meters), "day", "kwh", "kwh_bt")
+    assert used == [(on(1), 6, None), (on(2), 8, None), (on(4), None, None)]
 
 
 def test_a_gaps_energy_lands_in_the_interval_that_ends_it(spark):
@@ -63,7 +75,8 @@ def test_a_correction_moves_money_between_two_months(spark):
 
 def test_rollups_and_rankings_with_a_tie(spark):
     days = [("A", on(1), 5.0), ("A", on(8), 2.0), ("A", on(9), 1.0), ("B", on(8), 3.0)]
-    used = spark.createDataFrame([*days, ("B", on(9), None)], "meter_id string, day date, kwh double")
+    days.append(("B", on(9), None))
+    used = spark.createDataFrame(days, "meter_id string, day date, kwh double")
     meters = fleet(spark, "A", "B")
     assert {row[3:] for row in rows_of(energy.customer_rollup(used, meters))} == {(11, 2, 4)}
     assert [row[1:] for row in rows_of(energy.top_consumers(used, meters))] == [
@@ -75,29 +88,32 @@ def test_rollups_and_rankings_with_a_tie(spark):
 
 def test_exports_are_netted_against_imports(spark):
     items = item("01", importkwh=1, exportkwh=5), item("02", importkwh=2, exportkwh=8)
-    net = energy.net_energy_daily(payloads(spark, response(1, *items)), fleet(spark, "M", multiplier=10))
+    meters = fleet(spark, "M", multiplier=10)
+    net = energy.net_energy_daily(payloads(spark, response(1, *items)), meters)
     assert rows_of(net) == [("M", on(1), 10, 30, -20)]
 
 
 def test_gaps_start_beyond_ninety_minutes_and_are_spread_over_their_hours(spark):
     readings = series(spark, "energy_kwh", {"01": 0, "01 01:30": 1, "01 03:30": 9})
-    assert rows_of(coverage.reading_gaps(readings)) == [("M", at("01 01:30"), at("01 03:30"), 7200, 8)]
+    gaps = coverage.reading_gaps(readings)
+    assert rows_of(gaps) == [("M", at("01 01:30"), at("01 03:30"), 7200, 8)]
     spread = energy.estimate_gap_energy(readings, fleet(spark, "M", multiplier=1))
     assert [row[-1] for row in rows_of(spread)] == [2, 4, 2]
 
 
 def test_hourly_power_is_weighted_by_how_long_it_held(spark):
-    hourly = demand.downsample_hourly(power(spark, {"01 00:20": 8, "01 00:30": 4, "01 00:40": None}))
-    assert rows_of(hourly) == [("M", at("01"), 2, 8, 4, 4, 8, 5)]
+    readings = power(spark, {"01 00:20": 8, "01 00:30": 4, "01 00:40": None})
+    assert rows_of(demand.downsample_hourly(readings)) == [("M", at("01"), 2, 8, 4, 4, 8, 5)]
 
 
 def test_filled_slots_count_in_curves_but_not_in_peaks(spark):
     readings = power(spark, {"01": 6, "01 00:10": 9, "01 01:00": 6, "01 01:30": 3})
     [(curve, quality)] = rows_of(demand.day_vectors(readings), "power_kw", "quality")
     assert (curve, quality) == ([6, 9, 6, 3] + [None] * 44, "RFRR" + "-" * 44)
-    rolling = demand.rolling_demand(readings, timedelta(hours=1))
-    assert [row[2:] for row in rows_of(rolling)] == [(1, 6, 6), (2, 7.5, 9), (2, 7.5, 9), (2, 4.5, 6)]
-    assert [row[1:] for row in rows_of(demand.fleet_load_curve(readings))][:2] == [(1, 0, 6, 0), (1, 1, 9, 9)]
+    rolling = rows_of(demand.rolling_demand(readings, timedelta(hours=1)))
+    assert [row[2:] for row in rolling] == [(1, 6, 6), (2, 7.5, 9), (2, 7.5, 9), (2, 4.5, 6)]
+    totals = rows_of(demand.fleet_load_curve(readings))
+    assert [row[1:] for row in totals[:2]] == [(1, 0, 6, 0), (1, 1, 9, 9)]
     assert rows_of(demand.monthly_peak_demand(readings)) == [("M", on(1), 3, 6, at("01"), 5, 5 / 6)]
 
 
@@ -114,7 +130,8 @@ def test_the_earlier_of_two_equal_fleet_peaks_counts(spark):
 def test_usual_load_and_an_anomaly_beyond_but_not_on_the_limit(spark):
     weekdays = ("01", "02", "03", "04", "05", "08", "09", "10", "11")
     readings = power(spark, dict(zip(weekdays, (4, 9, 9, 10, 10, 10, 11, 11, 17))))
-    assert rows_of(demand.typical_load_profile(readings)) == [("M", "weekday", 0, 9, 8, 10, approx(12.2))]
+    usual = demand.typical_load_profile(readings)
+    assert rows_of(usual) == [("M", "weekday", 0, 9, 8, 10, approx(12.2))]
     assert rows_of(demand.load_anomalies(readings)) == [("M", at("11"), 17, 10, 1)]
 
 
@@ -130,7 +147,7 @@ def test_completeness_and_provenance_of_one_day(spark):
     assert rows_of(coverage.daily_completeness(readings)) == [("M", on(1), 3, 1, 2, 2, 44, 44)]
     origins = [row[-1] for row in rows_of(coverage.fill_provenance(readings))]
     assert origins == ["no_history", "read", "filled", "patched"]
-    slots = [reading("01 00:30", 1, is_interpolated=True), reading("01 01:00", 7, is_interpolated=True)]
+    slots = [reading(*own, is_interpolated=True) for own in (("01 00:30", 1), ("01 01:00", 7))]
     stored = table(spark, "readings_30min", [*slots, reading("01 09:00")])
     assert rows_of(coverage.reconcile(stored, readings)) == [("M", on(1), 2, 1, 2, 1, 1)]
 
@@ -177,7 +194,8 @@ def test_a_balance_on_its_limit_is_sound(spark):
 def test_values_are_stuck_across_midnight_but_not_without_load(spark):
     values = {"01 23:00": 5, "02": 5, "02 01:00": 5, "02 02:00": 0, "02 05:00": 0, "02 09:00": 0}
     readings = power(spark, values | {"02 10:00": -4, "02 11:00": None})
-    assert rows_of(validation.stuck_readings(readings)) == [("M", at("01 23:00"), at("02 01:00"), 3, 5)]
+    stuck = validation.stuck_readings(readings)
+    assert rows_of(stuck) == [("M", at("01 23:00"), at("02 01:00"), 3, 5)]
     profile = validation.measure_profile(readings).where("measure = 'power_total'")
     assert rows_of(profile)[1] == (on(2), "power_total", 6, 1, 3, 1, -4, 5, 1)
 
@@ -201,7 +219,8 @@ def test_imbalance_and_power_factor(spark):
     names = ("current_a", "current_b", "current_c", "power_total", "power_factor")
     values = {"01": (10, 10, 10, 3, 0.9), "02": (5, 10, 15, 1, 0.5), "02 01:00": (0, 0, 0, 0, 0.1)}
     readings = raw(spark, *(reading(ts) | dict(zip(names, own)) for ts, own in values.items()))
-    assert [row[-3:] for row in rows_of(supply.phase_imbalance(readings))] == [(1, 0, 0), (1, 50, 50)]
+    imbalances = rows_of(supply.phase_imbalance(readings))
+    assert [row[-3:] for row in imbalances] == [(1, 0, 0), (1, 50, 50)]
     assert rows_of(supply.monthly_power_factor(readings)) == [("M", on(1), 2, 1, 0.5, 0.8)]
 
 
@@ -220,14 +239,15 @@ def test_registers_are_interpolated_except_across_a_fall(spark):
 
 def test_repeated_keys_are_reported_and_the_first_is_kept(spark):
     history = raw(spark, reading("01", 2), reading("01", 1), reading("01", 1), reading(None))
-    assert rows_of(merge.key_violations(history), "n_rows", "reason") == [(1, "null_key"), (3, "duplicate")]
+    violations = merge.key_violations(history)
+    assert rows_of(violations, "n_rows", "reason") == [(1, "null_key"), (3, "duplicate")]
     kept = merge.dedup_first(history.dropna(subset="ts"))
     assert rows_of(kept, "id", "power_total", "n_copies", "n_versions") == [(1, 2, 3, 2)]
 
 
 def test_a_swapped_device_shows_a_wrong_multiplier(spark):
-    devices = {"01": (7, 20), "02": (8, 30)}
-    items = (item(ts, serialid=serial, tU_EX=200, tI_EX=ratio) for ts, (serial, ratio) in devices.items())
+    items = item("01", serialid=7, tU_EX=200, tI_EX=20), item("02", serialid=8, tU_EX=200, tI_EX=30)
     history = source_audit.device_history(payloads(spark, response(1, *items)))
     found = source_audit.multiplier_mismatches(history, fleet(spark, "M"))
-    assert rows_of(found, "valid_from", "device_multiplier", "billed_multiplier") == [(at("02"), 6000, 4000)]
+    periods = rows_of(found, "valid_from", "device_multiplier", "billed_multiplier")
+    assert periods == [(at("02"), 6000, 4000)]

@@ -7,7 +7,18 @@ import pytest
 from meterflow.plans import publish, upkeep
 from meterflow.sources.landing import land_responses
 from meterflow.sources.table import Table
-from tests.support.build import at, fleet, item, on, payloads, raw, reading, response, rows_of, table
+from tests.support.build import (
+    at,
+    fleet,
+    item,
+    on,
+    payloads,
+    raw,
+    reading,
+    response,
+    rows_of,
+    table,
+)
 
 
 def stop_between_delete_and_rename(monkeypatch, method: str) -> None:
@@ -35,7 +46,7 @@ def test_compaction_merges_only_scattered_cells_and_survives_a_stop(
     assert rows_of(store.raw.read(), *readings.columns) == rows_of(readings)
 
 
-def test_archiving_keeps_each_meters_last_reading_and_survives_a_stop(spark, new_store, monkeypatch):
+def test_archiving_keeps_the_last_readings_and_survives_a_stop(spark, new_store, monkeypatch):
     store, archive = new_store(), new_store()
     times = ("01", "02 06:00", "02 07:00", "02 12:00")
     store.raw.append(raw(spark, *map(reading, times), reading("01", meter="retired")))
