@@ -72,10 +72,16 @@ def node_features(forest: Forest) -> np.ndarray:
     is_box = forest.has_role("box", "article", "item")
     is_record = is_box & (below(is_text) > 1) & (below(forest.has_role("heading", "headline")) == 0)
     records = np.bincount(parent, is_record, len(parent))
+    boxes = np.bincount(parent, is_box, len(parent))
+    in_article = forest.within(forest.has_role("article"))
+    page_has_article = page_share(clean * in_article)[forest.roots][forest.page] > 0
+    story = _placed(forest, _best_per_page(forest, has_story * (forest.depth + 1)))
+    thread = [held == 0, boxes > 0, boxes > 1, records > 0]
     columns = [
         *(forest.role == role for role in range(len(ROLES))),
         *(forest.bad_name, forest.good_name, is_suspect, is_framing & is_title_block),
-        *(below(is_marked_main) > is_marked_main, forest.within(forest.has_role("article"))),
+        below(is_marked_main) > is_marked_main,
+        *(in_article, page_has_article & ~in_article & is_text),
         *(link_share, link_share * is_box, link_share > 0.8, below(chars) == 0),
         *(_magnitude(below(plain)), _magnitude(below(plain) / blocks)),
         *(page_share(plain), page_share(clean), held / np.maximum(below(plain), 1)),
@@ -84,6 +90,8 @@ def node_features(forest: Forest) -> np.ndarray:
         *(records > 1, is_record & (records[parent] > 1)),
         *_placed(forest, _best_per_page(forest, held)),
         *_placed(forest, headline),
-        *_placed(forest, _best_per_page(forest, has_story * (forest.depth + 1))),
+        *story,
+        # What follows the story is either more of it, or a thread of comments.
+        *(story[-1] & is_box & sign for sign in thread),
     ]
     return np.array(columns, np.float32).T

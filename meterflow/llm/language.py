@@ -125,10 +125,10 @@ class LanguageModel:
 
 
 class _Spans:
-    """Draws runs of 1 to 64 words from documents, equally often for every language."""
+    """Draws runs of 1 to 64 words from the chosen documents, equally often for every language."""
 
-    def __init__(self, words: Ragged, labels: np.ndarray, docs: np.ndarray, seed: int):
-        docs = docs[np.argsort(labels[docs], kind="stable")]
+    def __init__(self, words: Ragged, labels: np.ndarray, chosen: np.ndarray, seed: int):
+        docs = np.flatnonzero(chosen)[np.argsort(labels[chosen], kind="stable")]
         self._words, self._random = words.take(docs).values, np.random.default_rng(seed)
         self._offsets = offsets_of(np.bincount(labels[docs], words.lengths()[docs]).astype(int))
 
@@ -159,7 +159,7 @@ def _descend(model: LanguageModel, spans: _Spans, subwords: Ragged, training: Tr
 def _calibrate(model: LanguageModel, spans: _Spans, subwords: Ragged, training: Training) -> None:
     """Fit the sharpness together with a share of wrong labels.
 
-    A document may be mislabelled or quote another language, which is no reason to doubt the model.
+    A document may quote another language, which is no reason to doubt the model.
     """
     words, labels = spans.draw(4000)
     logits, counts, familiarity = model.evidence(words, subwords)
@@ -220,13 +220,14 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     model = LanguageModel(languages.tolist(), embeddings, output, unseen)
 
     spared = sample["rank"].to_numpy() % 5 == 0
-    too_rare_to_spare = ~np.isin(labels, labels[spared])
-    fitting, tuning = np.flatnonzero(~spared), np.flatnonzero(spared | too_rare_to_spare)
-    _descend(model, _Spans(words, labels, fitting, training.seed), subwords, training)
+    _descend(model, _Spans(words, labels, ~spared, training.seed), subwords, training)
     if len(languages) < training.dimensions:
         # Both layers are linear, so their product gives the same logits with fewer lookups.
         model.embeddings = (model.output.T @ model.embeddings).astype(np.float32)
         model.output = np.eye(len(languages))
+    # A label that the whole text contradicts is wrong, and says nothing about its passages.
+    credible = spared & (model.evidence(words, subwords)[0].argmax(axis=1) == labels)
+    tuning = credible | ~np.isin(labels, labels[credible])
     _calibrate(model, _Spans(words, labels, tuning, training.seed), subwords, training)
     return model
 

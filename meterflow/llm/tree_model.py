@@ -66,7 +66,7 @@ def node_states(forest: Forest, is_content: np.ndarray) -> np.ndarray:
 
 
 def fit_tree_model(
-    batches: Sequence[tuple[Forest, np.ndarray]], steps: int = 400, rate: float = 0.15
+    batches: Sequence[tuple[Forest, np.ndarray]], steps: int = 600, rate: float = 0.15
 ) -> TreeModel:
     """Maximise the likelihood of each forest's node states with Adam, one forest per step."""
     features = [node_features(forest) for forest, _ in batches]
