@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 from meterflow.llm.columns import packed, unpacked
 from meterflow.llm.skew import hash_range
 from meterflow.operators.offsets import total_before, with_offset
+from meterflow.operators.tiles import splittable
 from meterflow.workspace import Scratch, materialize, scratch
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """Link each document whose text occurs more than once to the smallest id with that text."""
-    digests = docs.where(F.isnotnull("text")).select("doc_id", F.md5("text").alias("digest"))
+    digests = materialize(docs.where("text IS NOT NULL").selectExpr("doc_id", "md5(text) digest"))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    return digests.join(groups.where("n > 1"), "digest").select("doc_id", "first")
+    return digests.join(splittable(groups.where("n > 1")), "digest").select("doc_id", "first")
 
 
 def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Both directions of every link, from all rows with its first id to one with its second."""
     ends = nodes.groupBy(F.col("doc_id").alias("other_id")).agg(F.min("node").alias("other"))
-    pairs = links.toDF("doc_id", "other_id").distinct().join(ends, "other_id").join(nodes, "doc_id")
+    linked = links.toDF("doc_id", "other_id").distinct().join(splittable(ends), "other_id")
+    pairs = linked.join(nodes, "doc_id")
     both_ways = pairs.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     return both_ways.where("node != other").distinct()
 
@@ -155,7 +157,7 @@ def assign_shards(
         linked = _counted(labels, ["shard"]).selectExpr("node", "shard", "offset AS slot")
         unlinked = _fill(dealt.where("NOT linked"), _loads(labels, shards), capacity)
         places = materialize(linked.union(unlinked))
-    return unpacked(rows.join(places, "node"), "shard", "slot")
+    return unpacked(rows.join(places.hint("shuffle_hash"), "node"), "shard", "slot")
 
 
 def in_shard_order(sharded: DataFrame) -> DataFrame:
