@@ -24,6 +24,13 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     return digests.join(splittable(groups.where("n > 1")), "digest").select("doc_id", "first")
 
 
+def shared_passage_links(docs: DataFrame) -> DataFrame:
+    """Like ``equal_text_links`` for each document's longest line, such as a quoted passage."""
+    sized = F.transform(F.split("text", "\n"), lambda line: F.struct(F.octet_length(line), line))
+    longest = F.array_max(sized).cast("struct<size: int, line: string>")["line"]
+    return equal_text_links(docs.select("doc_id", longest.alias("text")))
+
+
 def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Both directions of every link, from all rows with its first id to one with its second."""
     ends = nodes.groupBy(F.col("doc_id").alias("other_id")).agg(F.min("node").alias("other"))
@@ -33,10 +40,9 @@ def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return both_ways.where("node != other").distinct()
 
 
-def _counted(rows: DataFrame, groups: list[str], *first: Column) -> DataFrame:
-    """Number each group's rows from 0 as ``offset``, by ``first`` and then by their draw."""
-    part = F.struct(*first, hash_range("draw"))
-    return with_offset(rows, groups, part, ["draw", "node"], F.lit(1))
+def _counted(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Number each group's rows from 0 as ``offset``, in the order of their draws."""
+    return with_offset(rows, groups, hash_range("draw"), ["draw", "node"], F.lit(1))
 
 
 def _loads(labels: DataFrame, shards: int) -> list[int]:
@@ -114,8 +120,8 @@ def _propagate(
         moves = work.keep(_granted(work.keep(_uncrossed(wishes, edges)), room))
         if moves.isEmpty():
             break
-        moved = labels.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
-        labels = work.keep(moved.drop("target"))
+        moved = labels.join(moves, "node", "left")
+        labels = work.keep(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
     return labels
 
 
@@ -140,7 +146,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    # The numbers only have to be distinct, and are read back from disk, so a retry cannot shift them.
+    # Node numbers need only be distinct, and are read back from disk, so no retry can shift them.
     rows = materialize(docs.select(packed(), F.monotonically_increasing_id().alias("node")))
     nodes = rows.select("node", "row.doc_id", F.xxhash64(F.lit(seed), "row.doc_id").alias("draw"))
     even, extra = divmod(rows.count(), shards)

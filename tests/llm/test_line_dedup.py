@@ -52,6 +52,19 @@ def test_runs_are_compacted_and_a_repeated_batch_changes_nothing(spark, tmp_path
         feed(7)
 
 
+def test_only_the_batch_is_shuffled_to_meet_the_runs(spark, tmp_path, monkeypatch):
+    runs, write, plans = LineRuns(spark, str(tmp_path)), LineRuns._write, []
+
+    def spy(own, rows, *place):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(own, rows, *place)
+
+    monkeypatch.setattr(LineRuns, "_write", spy)
+    for batch in range(3):
+        dedup_batch(documents(spark, [(batch, prose(batch))]), runs, batch)
+    assert (plans[-1].count("SortMergeJoin"), plans[-1].count("Exchange")) == (2, 1)
+
+
 def test_awkward_and_empty_tables(awkward, empty):
     assert tuples(dedup_lines(awkward, batches=2).select(*RESULT)) == brute_force(awkward_rows())
     assert dedup_lines(empty).isEmpty()

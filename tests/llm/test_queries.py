@@ -94,7 +94,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, awkward):
     unwanted = [(300 + at, text, "aa", "src1") for at, text in enumerate(("123", copy, leak))]
     docs = with_clashing_columns(documents(spark, plentiful + scarce + unwanted))
     result = run_pipeline(spark, tmp_path, docs.union(awkward.where("NOT doc_id <=> 7")))
-    assert result.columns == [name for name in docs.columns if name != "Shard"] + ["shard", "slot"]
+    assert result.columns == [*docs.drop("Shard", "slot").columns, "shard", "slot"]
     rows = result.collect()
     assert_even_and_gapless(rows, recipes.SHARDS)
     assert {row.doc_id for row in rows if row.source == "src1"} == set(range(200, 210))

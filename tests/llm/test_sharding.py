@@ -3,8 +3,13 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 
-from meterflow.llm.sharding import assign_shards, equal_text_links, in_shard_order
-from tests.llm.support import documents
+from meterflow.llm.sharding import (
+    assign_shards,
+    equal_text_links,
+    in_shard_order,
+    shared_passage_links,
+)
+from tests.llm.support import documents, tuples
 
 
 def assert_even_and_gapless(rows: list, shards: int) -> None:
@@ -40,6 +45,12 @@ def test_swaps_cut_fewer_links_when_no_shard_has_room(spark):
     assert cut(3) < 0.5 * cut(0)
 
 
+def test_documents_are_linked_by_their_longest_line(spark):
+    texts = ["hi\na long quote", "a long quote\nbye", "hi\nsomething else", None, None]
+    links = shared_passage_links(documents(spark, list(enumerate(texts))))
+    assert tuples(links) == [(0, 0), (1, 0)]
+
+
 def test_awkward_and_empty_tables(awkward, empty):
     rows = assign_shards(awkward, equal_text_links(awkward), 3).collect()
     assert_even_and_gapless(rows, 3)
