@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.columns import packed, text_or_empty, unpacked, words
-from meterflow.llm.skew import hash_range, with_lookup
+from meterflow.llm.skew import with_lookup
 from meterflow.operators.offsets import total_before
 from meterflow.workspace import Scratch, materialize, scratch
 
+_NARROWING_BITS = (7, 14)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -93,7 +95,7 @@ def _draw(recipe: Recipe, epoch: str) -> Column:
 def _cut_points(sized: DataFrame, plan: DataFrame, recipe: Recipe, work: Scratch) -> DataFrame:
     """Per leaf, the ``cut`` at which its last epoch ends, and the tokens taken from that document.
 
-    Totals per range of draws locate the cut, so only the one range that holds it is sorted.
+    Totals per range of draws narrow the cut down in steps, so only a sliver of a leaf is sorted.
     """
 
     def crossing(rows: DataFrame, step: str) -> DataFrame:
@@ -103,13 +105,14 @@ def _cut_points(sized: DataFrame, plan: DataFrame, recipe: Recipe, work: Scratch
         left = F.col("wanted") - total_before("n_tokens", ["path"], step)
         return totals.withColumn("wanted", left).where("wanted BETWEEN 1 AND n_tokens")
 
-    drawn = (
-        with_lookup(sized, plan, "path", F.col("identity"))
-        .withColumns({"cut": _draw(recipe, "epochs"), "wanted": F.expr("quota % supply")})
-        .withColumn("range", hash_range("cut"))
+    drawn = with_lookup(sized, plan, "path", F.col("identity")).withColumns(
+        {"cut": _draw(recipe, "epochs"), "wanted": F.expr("quota % supply")}
     )
-    ranges = work.keep(crossing(drawn, "range").select("path", "range", "wanted"))
-    last = crossing(drawn.drop("wanted").join(ranges, ["path", "range"]), "cut")
+    for bits in _NARROWING_BITS:
+        drawn = drawn.withColumn("range", F.shiftright("cut", 64 - bits))
+        ranges = work.keep(crossing(drawn, "range").select("path", "range", "wanted"))
+        drawn = work.keep(drawn.drop("wanted").join(ranges, ["path", "range"]))
+    last = crossing(drawn, "cut")
     return last.selectExpr("path", "cut", "ceil(wanted / n_rows) AS cut_tokens")
 
 
@@ -139,12 +142,11 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
         plan = work.keep(quotas.withColumn("epochs", F.expr("quota DIV supply")))
         plan = materialize(plan.join(_cut_points(sized, plan, recipe, work), "path", "left"))
 
-    is_cut = (F.col("epoch") == F.col("epochs")) & (F.col("draw") == F.col("cut"))
     uses = (
         with_lookup(rows, plan, "path", F.col("identity"))
         .withColumn("epoch", F.expr("explode(sequence(0L, epochs))"))
         .withColumn("draw", _draw(recipe, "epoch"))
         .where("epoch < epochs OR draw <= cut")
-        .withColumn("tokens_taken", F.when(is_cut, F.col("cut_tokens")).otherwise(F.col("n_tokens")))
+        .selectExpr("*", "if(epoch = epochs AND draw = cut, cut_tokens, n_tokens) AS tokens_taken")
     )
     return unpacked(uses, "epoch", "draw", "n_tokens", "tokens_taken")
