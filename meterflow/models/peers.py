@@ -64,12 +64,13 @@ def _search_level(placed: DataFrame, level: int, count: int, tile_size: int) ->
 
 
 def nearest_shapes(
-    shapes: DataFrame, count: int = 5, *, probes: int = 48, fanout: int = 32, tile_size: int = 2048
+    shapes: DataFrame, count: int = 5, *, probes: int = 16, fanout: int = 128, tile_size: int = 2048
 ) -> DataFrame:
     """For each meter, ``count`` others with nearly its unit ``shape``, ranked by true cosine.
 
     ``probes`` is the search depth: a meter is compared with about ``probes * fanout`` shapes on
-    each level. More find more of the true best where many shapes differ by noise alone.
+    each level. More find more of the true best where many shapes differ by noise alone. Keep it
+    well below ``fanout``, as each cell passes on that many pivots as rows.
     """
     probes = max(probes, count + 1)
     with scratch(shapes.sparkSession) as work:

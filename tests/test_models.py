@@ -65,7 +65,7 @@ def test_peers_when_few_cells_are_probed_and_a_third_of_the_shapes_are_equal(spa
     flat = np.ones((1500, 24)) * rng.random((1500, 1))
     shapes = unit(pd.DataFrame(np.vstack([varied, flat])).rename("M{}".format))
     rows = pa.table({"meter_id": list(shapes.index), "shape": shapes.to_numpy().tolist()})
-    found = peers.nearest_shapes(spark.createDataFrame(rows), tile_size=500)
+    found = peers.nearest_shapes(spark.createDataFrame(rows), fanout=32, tile_size=500)
     assert_good_peers(found.toArrow().to_pandas(), shapes)
 
 
