@@ -1,12 +1,14 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary, each distinct word only once."""
 
 import os
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from meterflow.llm.arrays import Ragged, offsets_of, split_words
@@ -16,14 +18,32 @@ CACHED_WORDS = 800_000
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = ".,;:!?#$%&*)"
+_FOLDING_PROBE = ("Hello,", "WORLD!?", "Café.", "A;", f"{_LETTERS}{_PUNCTUATION}")
 _SPACING_PROBE = " Two  words,\tit's 3.14\r\n\nnaïve\x0b(end)\x0c. "
 
 
+def _folded(words: pa.Array) -> pa.Array:
+    """Turn ``Word,`` into ``word ,``. Only Latin letters followed by punctuation are touched."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+    stems, tails = pc.ascii_rtrim(words, _PUNCTUATION), pc.utf8_ltrim(words, _LETTERS)
+    apart = pc.binary_join_element_wise(pc.ascii_lower(stems), tails, " ")
+    return pc.if_else(is_plain, apart, words)
+
+
+def _joined(pieces: Ragged, ids: Ragged) -> Ragged:
+    """For each row of piece numbers, the ``ids`` of those pieces one after the other."""
+    values, offsets = ids.take(pieces.values)
+    return Ragged(values, offsets[pieces.offsets])
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     If the vocabulary drops the white space between words, a text's ids are those of its words, and
-    the words are looked up in a bounded cache. Other vocabularies encode whole texts.
+    the words are looked up in a bounded cache. If it also ignores case and splits off punctuation,
+    the spellings of a word share one entry. Other vocabularies encode whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -44,6 +64,11 @@ class Encoder:
         whole, by_word = self._each([_SPACING_PROBE]), self._each(_SPACING_PROBE.split())
         return np.array_equal(whole.values, by_word.values)
 
+    @cached_property
+    def _folds_spellings(self) -> bool:
+        folded = _folded(pa.array(_FOLDING_PROBE)).to_pylist()
+        return np.array_equal(self._each(list(_FOLDING_PROBE)).values, self._each(folded).values)
+
     def _each(self, texts: list[str]) -> Ragged:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         rows = [encoding.ids for encoding in encodings]
@@ -61,8 +86,8 @@ class Encoder:
         data, size = ids.tobytes(), TOKEN.itemsize
         return [data[a:b] for a, b in zip((starts * size).tolist(), (ends * size).tolist())]
 
-    def _looked_up(self, words: list[bytes]) -> Ragged:
-        cache = self._cache
+    def _looked_up(self, distinct: pa.Array) -> Ragged:
+        cache, words = self._cache, np.array(distinct.cast(pa.binary())).tolist()
         if len(cache) > CACHED_WORDS:
             # Frequent words turn up early, so the newest entries make way.
             while len(cache) > CACHED_WORDS * 0.9:
@@ -76,13 +101,17 @@ class Encoder:
         lengths = np.fromiter(map(len, rows), np.int64, len(rows)) // TOKEN.itemsize
         return Ragged(np.frombuffer(b"".join(rows), TOKEN), offsets_of(lengths))
 
+    def _word_ids(self, words: pa.Array) -> Ragged:
+        if not self._folds_spellings:
+            return self._looked_up(words)
+        pieces, distinct = split_words(_folded(words.cast(pa.string())))
+        return _joined(pieces, self._looked_up(distinct))
+
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """Each text's ids followed by ``end_id``. A null text is empty."""
         if self._drops_white_space:
             words, distinct = split_words(texts)
-            spellings = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-            ids, word_offsets = self._looked_up(spellings).take(words.values)
-            offsets = word_offsets[words.offsets]
+            ids, offsets = _joined(words, self._word_ids(distinct))
         else:
             ids, offsets = self._each(texts.fill_null("").to_pylist())
         return Ragged(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
