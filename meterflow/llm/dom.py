@@ -51,7 +51,7 @@ _ENDED_BY = {
 _BOILERPLATE_NAMES = re.compile(
     "comment(?!ary)|sidebar|advert|sponsor|cookie|consent|footer|masthead|breadcrumb|newsletter"
     "|menu|banner|promo|related|widget|social|subscri|copyright|disclaimer|popup|notice|recommend"
-    r"|(?<![a-z])(?:ads?|adsense|ad(?:box|slot|unit)|\w*nav|nav(?:bar|igation)|header|top(?:bar)?"
+    "|(?<![a-z])(?:ad(?:s|sense|box|slot|unit)?|[a-z]*nav|nav(?:bar|igation)|header|top(?:bar)?"
     "|side|aside|rail|foot|bottom|share|sharing|repl(?:y|ies)|responses?|discussion|disqus|alert"
     "|modal|gdpr|legal|tags|meta|byline|pager|pagination|search|login|signup|teaser)(?![a-z])"
 )
@@ -59,6 +59,8 @@ _ARTICLE_NAMES = re.compile("article|content|story|(?<![a-z])(?:post|entry|main|
 # Class names that tell an article's topic or a page's state, and not what an element is.
 _MODIFIERS = re.compile(r"(?<!\S)(?:tag|category|has|with|no)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A numeric reference beyond Unicode, which Python refuses to convert once it is very long.
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,}")
 _CUT_OFF_MARKUP = re.compile("<[a-zA-Z/!?]")
 
 
@@ -178,6 +180,7 @@ class _PageReader(HTMLParser):
                 self._linked += len(data)
 
     def read(self, html: str) -> None:
+        html = _HUGE_REFERENCE.sub("&#65533", html)
         # Browsers take marked sections for comments, while this parser refuses unknown ones.
         self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
         if not _CUT_OFF_MARKUP.match(self.rawdata):

@@ -2,8 +2,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from meterflow.llm.dom import Forest
+from meterflow.llm.dom_features import node_features
 from meterflow.llm.extraction import extract_main_text, fit_extractor, main_texts
 from meterflow.llm.page_examples import example_page, labelled_pages
 from meterflow.llm.tree_model import sum_product
@@ -47,6 +50,7 @@ def test_messages_give_the_marginals_of_full_enumeration():
         ("<div>a<br> <br>b<br>c<hr>d</div>", ["a", "b c", "d"]),
         ("<b><p>a</b> b</p><span class='ad'>c</span>d", ["a b", "c", "d"]),
         ("<p>a<a href='cut", ["a"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"], id="huge_reference"),
         pytest.param("<div>" * 5000 + "deep", ["deep"], id="deep"),
     ],
 )
@@ -54,6 +58,21 @@ def test_broken_markup_gives_clean_blocks(html, blocks):
     assert list(filter(None, Forest([html]).texts)) == blocks
 
 
+TAGS = "p div b a li td tr h1 article script title svg br body ad-box".split()
+SOUP = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{} hidden>", "<{} id=ad>")]
+SOUP += ["<", "<!", "<![", "<?", "&#", "-->"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(SOUP) | st.text(max_size=3)))
+def test_any_tag_soup_gives_a_proper_tree(pieces):
+    forest = Forest(["".join(pieces)] * 2)
+    children = np.flatnonzero(forest.parent >= 0)
+    parents = forest.parent[children]
+    assert np.all((parents < children) & (forest.end[children] <= forest.end[parents]))
+    assert np.all(np.abs(node_features(forest) - 0.5) <= 0.5)
+
+
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
     f"<section id='comments'>{THREAD}</section></main>"
