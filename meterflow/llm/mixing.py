@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.columns import packed, text_or_empty, unpacked, words
-from meterflow.llm.skew import with_lookup
-from meterflow.operators.offsets import total_before
+from meterflow.llm.skew import hash_range, with_lookup
+from meterflow.operators.offsets import total_before, with_offset
+from meterflow.operators.tiles import splittable
 from meterflow.workspace import Scratch, materialize, scratch
 
 _NARROWING_BITS = (7, 14)
+_CLASS = ["parent", "weight", "capacity"]
 
 
 @dataclass(frozen=True)
@@ -50,20 +52,37 @@ class Recipe:
         return F.coalesce(found, F.lit(float(self.default_weight)))
 
 
-def _divide(children: DataFrame) -> DataFrame:
-    """Fill the children of each ``parent`` in proportion to weight, each up to its capacity."""
-    siblings = Window.partitionBy("parent")
-    order = (F.col("capacity") / F.col("weight"), F.col("path"))
+def _shares(classes: DataFrame) -> DataFrame:
+    """Fill each ``parent``'s classes of ``n`` alike children by weight, each up to its capacity.
+
+    Every child gets ``whole`` tokens, and the first ``n_rounded_up`` of a class one more.
+    """
+    siblings, n = Window.partitionBy("parent"), F.col("n")
+    capacity, weight = F.col("capacity"), F.col("weight")
+    order = (capacity / weight, capacity, weight)
     later = siblings.orderBy(*(key.desc() for key in order))
     # Supposing that all scarcer siblings are used up never overstates the level, and is right once.
-    left = F.col("budget") - total_before("capacity", ["parent"], *order)
-    levels = children.withColumn("level", left / F.sum("weight").over(later))
-    exact = F.least(F.col("capacity"), F.max("level").over(siblings) * F.col("weight"))
-    shares = levels.withColumn("exact", F.round(exact, 3)).withColumn("whole", F.floor("exact"))
-    spare = F.col("budget") - F.sum("whole").over(siblings)
-    turn = F.row_number().over(siblings.orderBy(F.col("whole") - F.col("exact"), "path"))
-    quota = F.least(F.col("capacity"), F.col("whole") + (turn <= spare).cast("long"))
-    return shares.select("path", quota.alias("quota"))
+    left = F.col("budget") - total_before(n * capacity, ["parent"], *order)
+    levels = classes.withColumn("level", left / F.sum(n * weight).over(later))
+    exact = F.least(capacity, F.max("level").over(siblings) * weight)
+    shares = levels.withColumn("exact", exact).withColumn("whole", F.floor("exact"))
+    spare = F.col("budget") - F.sum(n * F.col("whole")).over(siblings)
+    takers = F.when(F.col("whole") < capacity, n).otherwise(0)
+    ahead = total_before(takers, ["parent"], F.col("whole") - F.col("exact"), *order)
+    return shares.select(*_CLASS, "whole", F.least(takers, spare - ahead).alias("n_rounded_up"))
+
+
+def _divide(children: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Each child's ``quota`` of its parent's budget.
+
+    A parent may have millions of children, such as hosts. Those of equal weight and capacity are
+    solved as one class, and t tokens allow fewer than sqrt(2 t) classes for each weight.
+    """
+    classes = children.groupBy(*_CLASS).agg(F.count("*").alias("n")).join(budgets, "parent")
+    numbered = with_offset(children, _CLASS, hash_range(F.xxhash64("path")), ["path"], F.lit(1))
+    return numbered.join(splittable(_shares(classes)), _CLASS).selectExpr(
+        "path", "whole + bigint(offset < n_rounded_up) AS quota"
+    )
 
 
 def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
@@ -83,7 +102,7 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         children = nodes.withColumns(
             {"parent": F.slice("path", 1, depth - 1), "weight": recipe.weight(depth)}
         )
-        quotas = _divide(children.join(quotas.toDF("parent", "budget"), "parent"))
+        quotas = _divide(children, quotas.toDF("parent", "budget"))
     return leaves.join(quotas, "path", "left").fillna(0, ["quota"])
 
 

@@ -1,6 +1,7 @@
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,23 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, expected):
     assert [quotas[tuple(path)] for path in paths] == expected
 
 
+@pytest.mark.parametrize("tokens", [7, 29_999, 250_001])
+def test_a_budget_is_divided_exactly_among_very_many_siblings(spark, tokens):
+    leaves = spark.range(30_000).selectExpr(
+        "array(if(id = 29, 'web', string(id))) AS path", "1 + id % 30 AS supply"
+    )
+    rows = allocate(leaves, Recipe({"source": {"web": 3}}, tokens=tokens)).collect()
+    quotas, supplies = np.array([(row.quota, row.supply) for row in rows]).T
+    weights = np.array([3 if row.path == ["web"] else 1 for row in rows])
+    low, high = 0.0, 30.0
+    for _ in range(60):
+        level = (low + high) / 2
+        is_short = np.minimum(supplies, level * weights).sum() < tokens
+        low, high = (level, high) if is_short else (low, level)
+    assert quotas.sum() == tokens and (quotas <= supplies).all()
+    assert np.abs(quotas - np.minimum(supplies, level * weights)).max() < 1
+
+
 def test_each_leaf_takes_a_token_prefix_of_its_seeded_epochs(spark):
     rows = [(at, prose(at, 9 + at % 7), "aa" if at < 40 else "bb", "web") for at in range(600)]
     docs, recipe = documents(spark, rows), replace(RECIPE, tokens=2600, max_epochs=4)
