@@ -120,8 +120,9 @@ def write_tokens(
             entry = {"task": task, "number": number, "file": name, "n_docs": len(counts)}
             yield pa.RecordBatch.from_pylist([entry | {"n_tokens": counts.sum()}])
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    # Identical rows may come in any order, so their origin can divide very many among writers.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("origin")]
+    texts = docs.selectExpr("bigint(doc_id) doc_id", "text text", "spark_partition_id() origin")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 

@@ -67,6 +67,17 @@ def test_files_hold_the_documents_in_id_order_and_ignore_leftovers(spark, tmp_pa
         TokenFile(source)
 
 
+def test_copies_of_one_row_are_divided_among_writers(spark, tmp_path):
+    copies = spark.range(0, 8000, 1, 8).selectExpr("7L AS doc_id", "'the same text' AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_tokens(copies, str(tmp_path), vocabulary(), 2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(tmp_path.glob("tokens/*.pfor"))) >= 4
+    assert stored(spark, tmp_path) == [(7, *plain_ids(["the same text"], vocabulary()))] * 8000
+
+
 def test_awkward_and_empty_tables(spark, tmp_path, awkward, empty):
     write_tokens(awkward, str(tmp_path / "awkward"), vocabulary(), 2)
     ids, texts, *_ = zip(*awkward_rows())
