@@ -18,6 +18,7 @@ from meterflow.operators.accounting import REQUESTED_DAY, with_load_counts
 from meterflow.operators.clean import clean_items, drop_untimed, typed_items, with_time
 from meterflow.operators.days import planned_days, requests_for, resume_points
 from meterflow.operators.fleet import with_setting
+from meterflow.operators.hot_keys import join_spread
 from meterflow.operators.merge import (
     ARRIVAL_ORDER,
     LOAD_ORDER,
@@ -173,9 +174,10 @@ def field_profile(responses: DataFrame) -> DataFrame:
 def revised_values(sent: DataFrame, stored: DataFrame) -> DataFrame:
     """Each measure in which a ``clean_readings`` row differs from the reading already stored."""
     pairs = ", ".join(f"'{name}', stored.{name}, sent.{name}" for name in MEASURES)
+    values = F.struct(*MEASURES)
+    sent = materialize(sent.select(*ARRIVAL_ORDER, *READING_KEY, values.alias("sent")))
     return (
-        sent.alias("sent")
-        .join(stored.alias("stored"), list(READING_KEY))
+        join_spread(sent, stored.select(*READING_KEY, values.alias("stored")), READING_KEY)
         .selectExpr(
             *ARRIVAL_ORDER,
             *READING_KEY,

@@ -20,6 +20,7 @@ from meterflow.functions.times import (
 )
 from meterflow.operators.components import connected_components
 from meterflow.operators.fleet import readings_with_setting
+from meterflow.operators.hot_keys import join_spread
 from meterflow.operators.resample import first_per_bucket
 from meterflow.operators.runs import runs
 from meterflow.operators.sequence import with_day
@@ -153,7 +154,8 @@ def voltage_groups(
         return correlation_links(batches, min_shared, min_correlation)
 
     areas = _areas(meters)
-    tiled_areas = areas.join(tile_counts(areas, "area_code", tile_size, "tiles"), "area_code")
+    tiles = tile_counts(areas, "area_code", tile_size, "tiles")
+    tiled_areas = join_spread(areas, tiles, ["area_code"])
     bucket = seconds_between(instant(datetime(2000, 1, 1)), "bucket").alias("bucket")
     links = (
         first_per_bucket(readings.select(*READING_KEY, "voltage_ll_avg"))
@@ -173,9 +175,9 @@ def voltage_groups(
     )
     members = connected_components(links).toDF("meter_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    return (
-        meters.join(members, "meter_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "meter_id"))
-        .join(sizes, "group_id", "left")
-        .selectExpr("meter_id", "area_code", "group_id", "coalesce(group_size, 1) AS group_size")
+    grouped = meters.join(members, "meter_id", "left").selectExpr(
+        "meter_id", "area_code", "coalesce(group_id, meter_id) AS group_id"
+    )
+    return join_spread(grouped, sizes, ["group_id"], "left").selectExpr(
+        *grouped.columns, "coalesce(group_size, 1) AS group_size"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.aggregates import first_row, last_row
 from meterflow.functions.numbers import any_not_finite
+from meterflow.operators.hot_keys import join_spread
 from meterflow.schema import MEASURES, READING_COLUMNS, READING_KEY
 
 LOAD_ORDER = ("fetch_date", "payload_id", "pos")
@@ -37,11 +38,15 @@ def first_per_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
-def anti_join_existing(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows whose key is not stored."""
+def anti_join_existing(
+    incoming: DataFrame, stored: DataFrame, *, repeats: bool = False
+) -> DataFrame:
+    """The incoming rows whose key is not stored. With ``repeats``, a frequent key is split."""
+    keys = stored.select(*READING_KEY)
+    if repeats:
+        return join_spread(incoming, keys, READING_KEY, "left_anti")
     # Keys compress so well that Spark would take millions of them for small enough to broadcast.
-    keys = stored.select(*READING_KEY).hint("merge")
-    return incoming.join(keys, list(READING_KEY), "left_anti")
+    return incoming.join(keys.hint("merge"), list(READING_KEY), "left_anti")
 
 
 def new_readings(incoming: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.aggregates import last_row
 from meterflow.functions.times import day_of, instant
+from meterflow.operators.hot_keys import join_spread
 from meterflow.schema import METER_DAY, READING_KEY
 
 _WITHIN_DAY = "PARTITION BY meter_id, day ORDER BY ts"
@@ -128,4 +129,4 @@ def asof_previous(rows: DataFrame, readings: DataFrame) -> DataFrame:
     """
     found = readings_around(rows.select(*READING_KEY).dropna().distinct(), readings)
     previous = found.selectExpr(*READING_KEY, *(f"prev_{name}" for name in _carried(readings)))
-    return rows.join(previous, list(READING_KEY), "left")
+    return join_spread(rows, previous, READING_KEY, "left")

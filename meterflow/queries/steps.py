@@ -100,7 +100,7 @@ def day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def anti_join_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged readings whose key is not stored, repeats included."""
     staged, stored = read_tables(spark, data_dir, "staged_readings", "readings_raw")
-    return merge.anti_join_existing(staged, stored).selectExpr(*staged.columns)
+    return merge.anti_join_existing(staged, stored, repeats=True).selectExpr(*staged.columns)
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
