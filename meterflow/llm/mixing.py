@@ -85,6 +85,10 @@ def _divide(children: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
+def _ancestor(depth: int) -> Column:
+    return F.slice("path", 1, depth)
+
+
 def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Add a whole ``quota`` of tokens to leaves, which have a ``path`` and a ``supply`` of tokens.
 
@@ -93,17 +97,15 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     depths = range(1, len(recipe.weights) + 1)
     usable = leaves.where(F.array_min(F.array(*map(recipe.weight, depths))) > 0)
     budget = F.sum("supply") * recipe.share if recipe.tokens is None else F.lit(recipe.tokens)
-    root = F.array().cast("array<string>")
-    quotas = leaves.groupBy(root.alias("path")).agg(F.floor(budget).alias("quota"))
-    for depth in depths:
-        nodes = usable.groupBy(F.slice("path", 1, depth).alias("path")).agg(
-            (F.sum("supply") * recipe.max_epochs).alias("capacity")
-        )
-        children = nodes.withColumns(
-            {"parent": F.slice("path", 1, depth - 1), "weight": recipe.weight(depth)}
-        )
-        quotas = _divide(children, quotas.toDF("parent", "budget"))
-    return leaves.join(quotas, "path", "left").fillna(0, ["quota"])
+    quotas = leaves.groupBy(_ancestor(0).alias("path")).agg(F.floor(budget).alias("quota"))
+    with scratch(leaves.sparkSession) as work:
+        for depth in depths:
+            nodes = usable.groupBy(_ancestor(depth).alias("path")).agg(
+                (F.sum("supply") * recipe.max_epochs).alias("capacity")
+            )
+            own = {"parent": _ancestor(depth - 1), "weight": recipe.weight(depth)}
+            quotas = work.keep(_divide(nodes.withColumns(own), quotas.toDF("parent", "budget")))
+        return materialize(leaves.join(quotas, "path", "left").fillna(0, ["quota"]))
 
 
 def _draw(recipe: Recipe, epoch: str) -> Column:
@@ -157,8 +159,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
         leaves = sized.groupBy("path").agg(
             F.count("*").alias("n_docs"), F.sum("n_tokens").alias("supply")
         )
-        quotas = allocate(work.keep(leaves), recipe)
-        plan = work.keep(quotas.withColumn("epochs", F.expr("quota DIV supply")))
+        plan = allocate(work.keep(leaves), recipe).withColumn("epochs", F.expr("quota DIV supply"))
         plan = materialize(plan.join(_cut_points(sized, plan, recipe, work), "path", "left"))
 
     uses = (
