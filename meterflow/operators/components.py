@@ -2,27 +2,27 @@
 
 Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). The passes needed grow with the logarithm of a component's size, and
-each is an aggregate and a join, so no task has to hold a component.
+each is an aggregate and a join that splits a hub's edges, so no task has to hold a component.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.tiles import splittable
+from meterflow.operators.hot_keys import join_spread
 from meterflow.workspace import materialize, scratch
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest of it and its neighbours."""
     smallest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("smallest"))
-    joined = edges.join(splittable(smallest), "parent", "left")
+    joined = join_spread(edges, smallest, ["parent"], "left")
     return joined.selectExpr("node", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
-    joined = edges.join(splittable(smallest), "node")
+    joined = join_spread(edges, smallest, ["node"])
     return joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 
@@ -42,5 +42,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     with scratch(links.sparkSession) as work:
         edges = work.keep(ordered.where("node != parent").distinct())
         while not _is_stars(edges):
-            edges = work.keep(_small_star(_large_star(edges)).distinct())
+            edges = work.keep(_small_star(work.keep(_large_star(edges))).distinct())
         return materialize(edges)

@@ -9,25 +9,42 @@ ROWS_PER_PART = 500_000
 HOT_KEYS = 4096
 
 
-def _parts_of_hot_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """The most frequent keys, in 16 bytes each. No other has over 1 in ``HOT_KEYS`` of the rows."""
-    counts = rows.groupBy(key.alias("_hot")).count()
-    parts = counts.select("_hot", F.ceil(F.col("count") / ROWS_PER_PART).alias("_parts"))
-    return parts.where("_parts > 1").orderBy(F.desc("_parts"), "_hot").limit(HOT_KEYS)
+def parts_for(size: str) -> Column:
+    """Into how many parts a key is split, given the column that counts its rows."""
+    return F.ceil(F.col(size) / ROWS_PER_PART)
+
+
+def hot_key_parts(counts: DataFrame, key: Column, size: str) -> DataFrame:
+    """``(_hot, _parts)`` for the most frequent values of a 64-bit ``key``, ready to be broadcast.
+
+    The list is at most ``HOT_KEYS`` long, and no other key has over 1 in that many of the rows.
+    """
+    parts = counts.select(key.alias("_hot"), parts_for(size).alias("_parts"))
+    return F.broadcast(parts.where("_parts > 1").orderBy(F.desc("_parts"), "_hot").limit(HOT_KEYS))
 
 
 def join_spread(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    size: str | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """The same as ``rows.join(table, keys, how)``, for a ``table`` with few rows per key.
 
     The rows of a hot key, null included, are dealt into parts, and the table's rows for that key
-    are copied to each part. The keys of ``rows`` are read once more to count them.
+    are copied to each part. The keys of ``rows`` are read once more to count them, unless ``size``
+    names a column of the table that has those counts. ``strategy`` is the table's join hint.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched table rows.")
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    hot = F.broadcast(_parts_of_hot_keys(rows, key))
+    if size is None:
+        hot = hot_key_parts(rows.groupBy(key.alias("key")).count(), F.col("key"), "count")
+    else:
+        hot = hot_key_parts(table, key, size).groupBy("_hot").agg(F.max("_parts").alias("_parts"))
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_part(side: DataFrame, part: Column) -> DataFrame:
@@ -37,4 +54,4 @@ def join_spread(
     # Dealing whole partitions separates even identical rows, and a retried task deals them alike.
     dealt = with_part(rows, F.spark_partition_id() % parts)
     copied = with_part(table, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_part"], how).drop("_part")
+    return dealt.join(copied.hint(strategy), [*keys, "_part"], how).drop("_part")

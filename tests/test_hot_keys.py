@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.operators import hot_keys
+from meterflow.operators.components import connected_components
 from meterflow.operators.hot_keys import join_spread
 from tests.support.build import rows_of
 
@@ -42,6 +43,22 @@ def test_identical_rows_are_split_without_adaptive_execution(spark, rows, table)
     assert max(row["count"] for row in loads) <= 320 / 3
 
 
+def test_counts_that_the_table_has_spare_the_second_pass(rows, table, capsys):
+    counted = table.withColumn("n", F.when(F.col("code") == 7, 320).otherwise(1))
+    spread = join_spread(rows, counted, ["code"], size="n", strategy="shuffle_hash")
+    spread.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Range (0, 960") == 1
+    assert (plan.count("ShuffledHashJoin"), plan.count("BroadcastHashJoin")) == (1, 2)
+    assert rows_of(spread) == rows_of(rows.join(counted, "code"))
+
+
+def test_a_hub_whose_edges_are_split_stays_one_component(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 10)
+    star = spark.range(0, 200, 1, 8).selectExpr("100L AS hub", "id")
+    assert rows_of(connected_components(star)) == [(node, 0) for node in range(1, 200)]
+
+
 def test_outer_joins_towards_the_table_are_refused(rows, table):
     with pytest.raises(ValueError, match="full join"):
         join_spread(rows, table, ["code"], "full")
