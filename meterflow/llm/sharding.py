@@ -3,6 +3,8 @@
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013).
 Linked documents start evenly dealt. In each pass they ask for the shard that holds most of their
 neighbours, and quotas between shards decide who moves. Unlinked documents then fill what is left.
+
+A hub's edges are dealt into parts once, and in each pass its label is copied to all of them.
 """
 
 from itertools import accumulate
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.columns import packed, unpacked
 from meterflow.llm.skew import hash_range
+from meterflow.operators.hot_keys import hot_key_parts, join_spread, parts_for
 from meterflow.operators.offsets import total_before, with_offset
-from meterflow.operators.tiles import splittable
 from meterflow.workspace import Scratch, materialize, scratch
 
 
@@ -21,7 +23,7 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     """Link each document whose text occurs more than once to the smallest id with that text."""
     digests = materialize(docs.where("text IS NOT NULL").selectExpr("doc_id", "md5(text) digest"))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    return digests.join(splittable(groups.where("n > 1")), "digest").select("doc_id", "first")
+    return join_spread(digests, groups.where("n > 1"), ["digest"]).select("doc_id", "first")
 
 
 def shared_passage_links(docs: DataFrame) -> DataFrame:
@@ -31,15 +33,32 @@ def shared_passage_links(docs: DataFrame) -> DataFrame:
     return equal_text_links(docs.select("doc_id", longest.alias("text")))
 
 
-def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _edges(nodes: DataFrame, links: DataFrame, work: Scratch) -> DataFrame:
     """Both directions of every link, from all rows with its first id to one with its second."""
     ends = nodes.groupBy(F.col("doc_id").alias("other_id")).agg(F.min("node").alias("other"))
-    linked = links.toDF("doc_id", "other_id").distinct().join(splittable(ends), "other_id")
-    pairs = linked.join(nodes, "doc_id")
+    distinct = work.keep(links.toDF("doc_id", "other_id").distinct())
+    linked = join_spread(distinct, ends, ["other_id"])
+    pairs = join_spread(nodes.select("node", "doc_id"), linked, ["doc_id"])
     both_ways = pairs.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     return both_ways.where("node != other").distinct()
 
 
+def _in_parts(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Add ``node_part`` and ``other_part``: where the edge lies among those of either end."""
+    hubs = hot_key_parts(degrees, F.col("node"), "degree")
+    for end, far_end in (("node", "other"), ("other", "node")):
+        part = F.pmod(F.xxhash64(far_end), F.coalesce("parts", F.lit(1)))
+        marked = edges.join(hubs.toDF(end, "parts"), end, "left")
+        edges = marked.withColumn(f"{end}_part", part).drop("parts")
+    return edges
+
+
+def _for_each_part(nodes: DataFrame, end: str, *facts: str) -> DataFrame:
+    """Facts about the nodes, keyed to meet each part of the edges that have them at ``end``."""
+    part = F.explode(F.sequence(F.lit(0), parts_for("degree") - 1)).alias(f"{end}_part")
+    return nodes.select(F.col("node").alias(end), part, *map(F.expr, facts))
+
+
 def _counted(rows: DataFrame, groups: list[str]) -> DataFrame:
     """Number each group's rows from 0 as ``offset``, in the order of their draws."""
     return with_offset(rows, groups, hash_range("draw"), ["draw", "node"], F.lit(1))
@@ -59,8 +78,8 @@ def _wishes(labels: DataFrame, edges: DataFrame, room: Column, turn: int) -> Dat
 
     ``crowd`` is the largest degree among the neighbours there.
     """
-    others = labels.selectExpr("node AS other", "shard AS target", "degree AS crowd")
-    votes = edges.join(others, "other").groupBy("node", "target")
+    others = _for_each_part(labels, "other", "shard AS target", "degree AS crowd")
+    votes = edges.join(others, ["other", "other_part"]).groupBy("node", "target")
     tally = votes.agg(F.count("*").alias("n"), F.max("crowd").alias("crowd")).join(labels, "node")
     own = Window.partitionBy("node")
     at_home = F.sum(F.expr("if(target = shard, n, 0)")).over(own)
@@ -80,8 +99,10 @@ def _uncrossed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Otherwise two linked nodes would trade places for ever.
     """
-    leaving = wishes.selectExpr("node AS other", "shard AS target", "rank AS other_rank")
-    crossing = edges.join(leaving, "other").join(wishes, ["node", "target"])
+    leaving = _for_each_part(wishes, "other", "shard AS target", "rank AS other_rank")
+    coming = _for_each_part(wishes, "node", "target", "gain", "rank")
+    to_leavers = edges.join(leaving, ["other", "other_part"])
+    crossing = to_leavers.join(coming, ["node", "node_part", "target"])
     lost = crossing.where("other_rank < rank").groupBy("node", "gain").count()
     return wishes.join(lost.where("count >= gain"), "node", "left_anti")
 
@@ -153,13 +174,13 @@ def assign_shards(
     capacity = [even + (shard < extra) for shard in range(shards)]
 
     with scratch(docs.sparkSession) as work:
-        edges = work.keep(_edges(nodes, links))
+        edges = work.keep(_edges(nodes, links, work))
         degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
         known = nodes.join(degrees, "node", "left").withColumn("linked", F.isnotnull("degree"))
         dealt = work.keep(_counted(known, ["linked"]))
         start = (F.col("offset") % shards).cast("int").alias("shard")
         labels = dealt.where("linked").select("node", "draw", "degree", start)
-        labels = _propagate(labels, edges, capacity, passes, work)
+        labels = _propagate(labels, work.keep(_in_parts(edges, labels)), capacity, passes, work)
         linked = _counted(labels, ["shard"]).selectExpr("node", "shard", "offset AS slot")
         unlinked = _fill(dealt.where("NOT linked"), _loads(labels, shards), capacity)
         places = materialize(linked.union(unlinked))

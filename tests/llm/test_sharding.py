@@ -9,6 +9,7 @@ from meterflow.llm.sharding import (
     in_shard_order,
     shared_passage_links,
 )
+from meterflow.operators import hot_keys
 from tests.llm.support import documents, tuples
 
 
@@ -30,6 +31,15 @@ def test_small_groups_stay_whole_while_a_huge_one_is_split(spark):
     assert len({(row.text, row.shard) for row in rows if row.text.startswith("copy")}) == 30
 
 
+def test_splitting_hubs_moves_no_document(spark, monkeypatch):
+    texts = ["hot"] * 100 + [f"copy {at % 10}" for at in range(80)] + [str(at) for at in range(120)]
+    docs = documents(spark, list(enumerate(texts)))
+    whole = tuples(assign_shards(docs, equal_text_links(docs), 4, passes=2))
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 5)
+    monkeypatch.setattr(hot_keys, "HOT_KEYS", 3)
+    assert tuples(assign_shards(docs, equal_text_links(docs), 4, passes=2)) == whole
+
+
 def test_swaps_cut_fewer_links_when_no_shard_has_room(spark):
     draw = random.Random(1)
     pairs = [(at, at // 10 * 10 + draw.randrange(10)) for at in range(400) for _ in range(3)]
