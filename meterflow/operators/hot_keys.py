@@ -40,7 +40,8 @@ def join_spread(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched table rows.")
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    fields = rows.schema.toNullable()
+    key = F.xxhash64(*(F.col(name).try_cast(fields[name].dataType) for name in keys))
     if size is None:
         hot = hot_key_parts(rows.groupBy(key.alias("key")).count(), F.col("key"), "count")
     else:
