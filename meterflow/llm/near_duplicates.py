@@ -6,7 +6,8 @@
 3. Each neighbourhood's texts are brought together once, and linked by their exact similarity.
 
 Lists of keys grow with the corpus, so they are hashed per partition and never broadcast. That also
-spares the texts and registers on the other side of a join from being sorted.
+spares the texts and registers on the other side of a join from being sorted. Wherever members meet
+their band, group or set, a very large one is dealt into parts first.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import (
@@ -38,8 +39,8 @@ from meterflow.llm.hyperminhash import (
     sketch,
 )
 from meterflow.llm.spanning import TILE_ROWS, linked_families
-from meterflow.operators.tiles import splittable
-from meterflow.workspace import materialize, scratch
+from meterflow.operators.hot_keys import join_spread
+from meterflow.workspace import Scratch, materialize, scratch
 
 
 @dataclass(frozen=True)
@@ -103,17 +104,21 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.select("key", "bytes", "own.*", F.monotonically_increasing_id().alias("node"))
 
 
-def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each band value that several nodes have; equal member sets appear once."""
+def _band_hashes(similarity: Similarity) -> Column:
     width = band_width(similarity.percent / 100)
     size = width * REGISTER.itemsize
-    bands = nodes.select("*", F.explode(F.lit(list(range(BUCKETS // width)))).alias("at")).select(
-        "node", F.expr(f"xxhash64(at, substring(registers, at * {size} + 1, {size})) AS band")
-    )
+    bands = F.sequence(F.lit(0), F.lit(BUCKETS // width - 1))
+    return F.transform(bands, lambda n: F.xxhash64(n, F.substring("registers", n * size + 1, size)))
+
+
+def _shared_bands(nodes: DataFrame, work: Scratch) -> DataFrame:
+    """The members of each band value that several nodes have; equal member sets appear once."""
+    bands = nodes.select("node", F.explode("bands").alias("band"))
     groups = bands.groupBy("band").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group")
     )
-    members = bands.join(splittable(groups.where("size > 1")).hint("shuffle_hash"), "band")
+    shared = work.keep(groups.where("size > 1"))
+    members = join_spread(bands, shared, ["band"], size="size", strategy="shuffle_hash")
     return members.select("group", "node").distinct()
 
 
@@ -122,8 +127,10 @@ def _neighbourhoods(
 ) -> DataFrame:
     """The ``nodes`` that chains of high estimates connect, each with its ``group``."""
     with scratch(nodes.sparkSession) as work:
-        distinct = sketches.join(nodes.hint("shuffle_hash"), "node", "left_semi")
-        members = work.keep(_shared_bands(distinct, similarity))
+        banded = sketches.select("node", _band_hashes(similarity).alias("bands"))
+        distinct = banded.join(nodes.select("node").hint("shuffle_hash"), "node")
+        with scratch(nodes.sparkSession) as banding:
+            members = work.keep(_shared_bands(banding.keep(distinct), banding))
         close = linked_families(
             members.withColumn("bytes", F.lit(BUCKETS * REGISTER.itemsize)),
             sketches.select("node", "n_shingles", "registers"),
@@ -157,9 +164,11 @@ def _first_of_group(docs: DataFrame, similarity: Similarity, tile_rows: int) ->
         parents = _confirmed(docs, members, similarity, tile_rows)
 
         rooted = nodes.join(parents, "node", "left").selectExpr("*", "nvl(parent, node) AS root")
+        rooted = work.keep(rooted.select("digest", "key", "root"))
         smallest = rooted.groupBy("root").agg(F.min("key").alias("first"))
-        firsts = rooted.join(splittable(smallest), "root")
-        rows = sketches.join(firsts.select("digest", "first"), "digest", "left")
+        firsts = join_spread(rooted.drop("key"), smallest, ["root"]).drop("root")
+        keyed = sketches.select("key", "n_shingles", "digest")
+        rows = join_spread(keyed, firsts, ["digest"], "left")
         return materialize(rows.selectExpr("key", "n_shingles", "coalesce(first, key) AS first"))
 
 
@@ -185,8 +194,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``, even if it repeats."""
     grouped = _first_of_group(docs, similarity, TILE_ROWS)
-    firsts = grouped.where("key = first").groupBy("key").count().hint("shuffle_hash")
+    verdicts = materialize(grouped.groupBy("key", F.expr("key = first AS kept")).count())
     rows = docs.select(packed(), row_key().alias("key"))
-    single = rows.join(firsts.where("count = 1"), "key", "left_semi")
-    repeated = rows.join(firsts.where("count > 1"), "key", "left_semi").dropDuplicates(["key"])
-    return unpacked(single.union(repeated))
+    kept = join_spread(rows, verdicts, ["key"], size="count", strategy="shuffle_hash").where("kept")
+    return unpacked(kept.where("count = 1").union(kept.where("count > 1").dropDuplicates(["key"])))

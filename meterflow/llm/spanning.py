@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.components import connected_components
-from meterflow.operators.tiles import splittable
-from meterflow.workspace import scratch
+from meterflow.operators.hot_keys import join_spread
+from meterflow.workspace import Scratch, scratch
 
 TILE_BYTES = 8 * 2**20
 TILE_ROWS = 1024
@@ -93,20 +93,24 @@ def _in_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _strays_against_all(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pair each tile of strays with itself, the later ones and the tiles of the main family."""
+def _unsettled(members: DataFrame, links: DataFrame, work: Scratch) -> DataFrame:
+    """Per member of a group with strays: its ``root``, the ``main`` one and the ``stray_tiles``."""
     roots = links.groupBy("group", "node").agg(F.min("root").alias("root"))
-    rooted = members.join(roots, ["group", "node"], "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    rooted = members.select("group", "node", "weight").join(roots, ["group", "node"], "left")
+    rooted = work.keep(rooted.withColumn("root", F.coalesce("root", "node")))
     families = rooted.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     mains = families.groupBy("group").agg(
         F.max(F.struct("weight", "root"))["root"].alias("main"),
         F.ceil((F.sum("weight") - F.max("weight")) / TILE_BYTES).alias("stray_tiles"),
     )
+    return work.keep(join_spread(rooted.drop("weight"), mains.where("stray_tiles > 0"), ["group"]))
+
+
+def _strays_against_all(unsettled: DataFrame) -> DataFrame:
+    """Pair each tile of strays with itself, the later ones and the tiles of the main family."""
     is_stray, strays = F.col("root") != F.col("main"), F.col("stray_tiles")
     tile = F.when(is_stray, _own_tile(strays)).otherwise(strays + _own_tile("tiles"))
     partners = F.sequence(F.lit(0), strays - 1 + F.when(is_stray, F.col("tiles")).otherwise(0))
-    unsettled = rooted.join(splittable(mains.where(strays > 0)), "group")
     paired = unsettled.withColumn("other", F.explode(partners))
     block = F.xxhash64("group", F.least(tile, "other"), F.greatest(tile, "other"))
     return paired.withColumns({"block": block, "side": F.sign(tile - F.col("other")).cast("int")})
@@ -125,11 +129,12 @@ def linked_families(
         F.count("*").alias("size"), F.ceil(F.sum("weight") / TILE_BYTES).alias("tiles")
     )
     anchor = _precedence() < F.least(_ANCHORS / F.col("size"), 0.5 / F.col("tiles"))
-    sized = weighted.join(splittable(sizes), "group").withColumn("anchor", anchor)
+    sized = join_spread(weighted, sizes, ["group"]).withColumn("anchor", anchor)
     with scratch(members.sparkSession) as work:
         loaded = work.keep(sized.drop("size", "bytes").hint("shuffle_hash").join(payloads, "node"))
         links = work.keep(_solve(_in_tiles(loaded), test))
         divided = loaded.where("tiles > 1")
         if not divided.isEmpty():
-            links = links.union(_solve(_strays_against_all(divided, links), test))
+            unsettled = divided.join(_unsettled(divided, links, work), ["group", "node"])
+            links = links.union(_solve(_strays_against_all(unsettled), test))
         return connected_components(links.select("node", "root"))

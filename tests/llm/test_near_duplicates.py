@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from meterflow.llm import hyperminhash
 from meterflow.llm.arrays import Ragged, stacked
 from meterflow.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from meterflow.operators import hot_keys
+from meterflow.workspace import materialize
 from tests.llm.support import documents, edited, in_order, prose, tuples
 
 
@@ -74,6 +76,14 @@ def test_groups_match_brute_force_when_families_span_many_tiles(spark):
     assert tuples(found) == brute_force(texts, 2)
 
 
+def test_groups_match_brute_force_when_hot_keys_are_split(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 7)
+    family = [edited(prose(1, 100), seed % 4, seed) for seed in range(60)]
+    texts = [*family, *[prose(2)] * 60, *[None] * 30, *map(prose, range(3, 30))]
+    docs = documents(spark, list(enumerate(texts))).repartition(8, "doc_id")
+    assert tuples(near_duplicate_groups(docs, tile_rows=16)) == brute_force(texts, 5)
+
+
 def test_awkward_rows_are_each_judged_by_their_own_text(awkward):
     found = tuples(near_duplicate_groups(awkward).select("doc_id", "component_id"))
     alone = [(own, own) for own in (-9, 1, 2, 3, 4, 4, 5, 5, 7, 8, None, None)]
@@ -85,3 +95,14 @@ def test_dropping_keeps_one_unchanged_row_of_each_group(awkward):
     assert kept.columns == awkward.columns
     ids = [own for (own,) in tuples(kept.select("doc_id"))]
     assert ids == [-9, 1, 2, 3, 4, 5, 5, 7, 8, None, None]
+
+
+def test_dropping_shuffles_the_texts_once_even_if_a_row_repeats_often(spark, monkeypatch, capsys):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 7)
+    distinct = [(at, prose(at)) for at in range(20)]
+    docs = documents(spark, distinct + distinct[:1] * 50 + [(99, prose(1))] * 50)
+    kept = drop_near_duplicates(materialize(docs.repartition(8)))
+    assert [row[:2] for row in tuples(kept)] == distinct
+    kept.explain()
+    final_plan = capsys.readouterr().out.rpartition("\n+- == Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[row#", final_plan)
