@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.columns import packed, text_or_empty, unpacked, words
 from meterflow.llm.skew import hash_range, with_lookup
+from meterflow.operators.hot_keys import join_spread
 from meterflow.operators.offsets import total_before, with_offset
-from meterflow.operators.tiles import splittable
 from meterflow.workspace import Scratch, materialize, scratch
 
 _NARROWING_BITS = (7, 14)
@@ -80,7 +80,7 @@ def _divide(children: DataFrame, budgets: DataFrame) -> DataFrame:
     """
     classes = children.groupBy(*_CLASS).agg(F.count("*").alias("n")).join(budgets, "parent")
     numbered = with_offset(children, _CLASS, hash_range(F.xxhash64("path")), ["path"], F.lit(1))
-    return numbered.join(splittable(_shares(classes)), _CLASS).selectExpr(
+    return join_spread(numbered, _shares(classes), _CLASS).selectExpr(
         "path", "whole + bigint(offset < n_rounded_up) AS quota"
     )
 
