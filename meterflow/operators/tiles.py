@@ -17,12 +17,3 @@ def own_tile(n_tiles: str) -> Column:
 def every_tile(n_tiles: str) -> Column:
     """Repeat a row for each tile."""
     return F.explode(F.sequence(F.lit(0), F.col(n_tiles) - 1))
-
-
-def splittable(totals: DataFrame) -> DataFrame:
-    """Prepare per-key aggregates for a join back to their rows, of which one key may have most.
-
-    Spark splits such a key only if both sides come straight from a shuffle, and would otherwise
-    join the aggregates in the task that finishes them.
-    """
-    return totals.hint("rebalance")
