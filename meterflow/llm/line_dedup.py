@@ -1,7 +1,7 @@
 """Removing lines that an earlier document already has, batch by batch.
 
 A line's key is the line without ASCII white space at its ends and with A-Z in lower case. Keys are
-compared by a 128-bit hash.
+compared by a 128-bit hash. Very many copies of one row are dealt into parts before each join.
 """
 
 import string
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.vectors import bind
 from meterflow.llm.columns import WHITE_SPACE, packed, row_key, text_or_empty, unpacked
 from meterflow.llm.line_runs import LINE_HASH, LineRuns
+from meterflow.operators.hot_keys import join_spread
 from meterflow.workspace import materialize, scratch
 
 MIN_KEY_LENGTH = 10
@@ -50,7 +51,8 @@ def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
         )
 
     result = bind(F.split(text, "\n"), remaining).alias("result")
-    cut = rows.join(drops, "doc", "left").select("row", result).select("row", "result.*")
+    marked = join_spread(rows, drops, ["doc"], "left", strategy="shuffle_hash")
+    cut = marked.select("row", result).select("row", "result.*")
     return unpacked(cut, "text", "n_lines", "n_dropped")
 
 
@@ -61,9 +63,15 @@ def _lines_to_drop(docs: DataFrame, runs: LineRuns, batch: int, min_length: int)
         lines = work.keep(_hashed_lines(docs, min_length))
         owned = runs.add(batch, lines.groupBy(*LINE_HASH).agg(F.min("doc_id").alias("doc_id")))
         # The id is part of this key, which spreads a line that very many documents share.
-        same = [lines[name].eqNullSafe(owned[name]) for name in (*LINE_HASH, "doc_id")]
-        foreign = lines.join(owned, same, "left_anti")
-        per_doc = foreign.groupBy(F.struct("doc_id", "text_hash").alias("doc"))
+        # Inside a struct, a null id matches itself.
+        holder = F.struct("doc_id").alias("holder")
+        foreign = join_spread(
+            lines.select(*LINE_HASH, holder, "text_hash", "at"),
+            owned.select(*LINE_HASH, holder),
+            [*LINE_HASH, "holder"],
+            "left_anti",
+        )
+        per_doc = foreign.groupBy(F.struct("holder.doc_id", "text_hash").alias("doc"))
         return materialize(per_doc.agg(F.collect_set("at").alias("dropped")))
 
 

@@ -13,3 +13,11 @@ def awkward(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(awkward):
     return awkward.where("doc_id = -1000")
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Turn adaptive execution off, which would merge the tasks of a small shuffle."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")

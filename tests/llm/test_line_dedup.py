@@ -5,6 +5,7 @@ import pytest
 
 from meterflow.llm.line_dedup import dedup_batch, dedup_lines
 from meterflow.llm.line_runs import LineRuns
+from meterflow.operators import hot_keys
 from tests.llm.support import awkward_rows, documents, in_order, prose, tuples
 
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
@@ -65,6 +66,16 @@ def test_only_the_batch_is_shuffled_to_meet_the_runs(spark, tmp_path, monkeypatc
     assert (plans[-1].count("SortMergeJoin"), plans[-1].count("Exchange")) == (2, 1)
 
 
+@pytest.mark.usefixtures("fixed_partitions")
+def test_a_much_repeated_row_is_divided_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 5)
+    rows = corpus(30) + [(7, f"{prose(1)}\n{prose(2)}"), (None, f"{prose(2)}\n{prose(3)}")] * 40
+    result = dedup_lines(documents(spark, rows).repartition(8), batches=1)
+    placed = tuples(result.selectExpr(*RESULT, "spark_partition_id()"))
+    assert [row[:-1] for row in placed] == brute_force(rows)
+    assert len({row[-1] for row in placed if row[0] is None}) > 1
+
+
 def test_awkward_and_empty_tables(awkward, empty):
     assert tuples(dedup_lines(awkward, batches=2).select(*RESULT)) == brute_force(awkward_rows())
     assert dedup_lines(empty).isEmpty()
