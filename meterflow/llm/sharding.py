@@ -59,6 +59,14 @@ def _for_each_part(nodes: DataFrame, end: str, *facts: str) -> DataFrame:
     return nodes.select(F.col("node").alias(end), part, *map(F.expr, facts))
 
 
+def _drawn(nodes: DataFrame, seed: int) -> DataFrame:
+    """Each node's seeded ``draw``, by its id. Very many rows of one id, or of none, draw singly."""
+    by_id = nodes.select("node", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+    crowded = hot_key_parts(by_id.groupBy("draw").count(), F.col("draw"), "count")
+    marked = by_id.join(crowded.toDF("draw", "parts"), "draw", "left")
+    return marked.selectExpr("node", "if(parts IS NULL, draw, xxhash64(draw, node)) AS draw")
+
+
 def _counted(rows: DataFrame, groups: list[str]) -> DataFrame:
     """Number each group's rows from 0 as ``offset``, in the order of their draws."""
     return with_offset(rows, groups, hash_range("draw"), ["draw", "node"], F.lit(1))
@@ -169,15 +177,15 @@ def assign_shards(
         raise ValueError("There must be at least one shard.")
     # Node numbers need only be distinct, and are read back from disk, so no retry can shift them.
     rows = materialize(docs.select(packed(), F.monotonically_increasing_id().alias("node")))
-    nodes = rows.select("node", "row.doc_id", F.xxhash64(F.lit(seed), "row.doc_id").alias("draw"))
+    nodes = rows.select("node", "row.doc_id")
     even, extra = divmod(rows.count(), shards)
     capacity = [even + (shard < extra) for shard in range(shards)]
 
     with scratch(docs.sparkSession) as work:
         edges = work.keep(_edges(nodes, links, work))
         degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-        known = nodes.join(degrees, "node", "left").withColumn("linked", F.isnotnull("degree"))
-        dealt = work.keep(_counted(known, ["linked"]))
+        known = _drawn(nodes, seed).join(degrees, "node", "left")
+        dealt = work.keep(_counted(known.withColumn("linked", F.isnotnull("degree")), ["linked"]))
         start = (F.col("offset") % shards).cast("int").alias("shard")
         labels = dealt.where("linked").select("node", "draw", "degree", start)
         labels = _propagate(labels, work.keep(_in_parts(edges, labels)), capacity, passes, work)

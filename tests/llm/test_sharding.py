@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 
 from meterflow.llm.sharding import (
+    _drawn,
     assign_shards,
     equal_text_links,
     in_shard_order,
     shared_passage_links,
 )
+from meterflow.llm.skew import hash_range
 from meterflow.operators import hot_keys
 from tests.llm.support import documents, tuples
 
@@ -40,6 +42,16 @@ def test_splitting_hubs_moves_no_document(spark, monkeypatch):
     assert tuples(assign_shards(docs, equal_text_links(docs), 4, passes=2)) == whole
 
 
+def test_very_many_rows_of_one_id_are_numbered_in_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 5)
+    docs = documents(spark, [(doc_id, None) for doc_id in [None, 7] * 100 + list(range(50))])
+    nodes = docs.selectExpr("doc_id", "monotonically_increasing_id() AS node")
+    assert max(Counter(tuples(_drawn(nodes, 0).select(hash_range("draw")))).values()) <= 5
+    rows = assign_shards(docs, equal_text_links(docs), 4).collect()
+    assert_even_and_gapless(rows, 4)
+    assert Counter(row[:4] for row in rows) == Counter(tuples(docs))
+
+
 def test_swaps_cut_fewer_links_when_no_shard_has_room(spark):
     draw = random.Random(1)
     pairs = [(at, at // 10 * 10 + draw.randrange(10)) for at in range(400) for _ in range(3)]
