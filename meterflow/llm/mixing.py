@@ -126,7 +126,7 @@ def _cut_points(sized: DataFrame, plan: DataFrame, recipe: Recipe, work: Scratch
         left = F.col("wanted") - total_before("n_tokens", ["path"], step)
         return totals.withColumn("wanted", left).where("wanted BETWEEN 1 AND n_tokens")
 
-    drawn = with_lookup(sized, plan, "path", F.col("identity")).withColumns(
+    drawn = with_lookup(sized, plan, "path").withColumns(
         {"cut": _draw(recipe, "epochs"), "wanted": F.expr("quota % supply")}
     )
     for bits in _NARROWING_BITS:
@@ -163,7 +163,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
         plan = materialize(plan.join(_cut_points(sized, plan, recipe, work), "path", "left"))
 
     uses = (
-        with_lookup(rows, plan, "path", F.col("identity"))
+        with_lookup(rows, plan, "path")
         .withColumn("epoch", F.expr("explode(sequence(0L, epochs))"))
         .withColumn("draw", _draw(recipe, "epoch"))
         .where("epoch < epochs OR draw <= cut")

@@ -167,6 +167,6 @@ def judge_quality(docs: DataFrame, origin: str = "source", rules: Rules = Rules(
     ).select("doc_id", "host", "n.*")
     failed = F.concat_ws(",", *(F.when(fails, name) for name, fails in rules.failures().items()))
     checked = materialize(counted).withColumn("failed_rules", failed)
-    judged = with_lookup(checked, host_verdicts(checked, rules), "host", F.xxhash64("doc_id"))
+    judged = with_lookup(checked, host_verdicts(checked, rules), "host")
     kept = (F.col("failed_rules") == "") & ~F.col("host_blocked")
     return judged.select(*checked.columns, "host_rate", "host_blocked", kept.alias("kept"))

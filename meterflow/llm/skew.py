@@ -4,28 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.fleet import fits_broadcast
+from meterflow.operators.hot_keys import join_spread
 
-ROWS_PER_SALT = 100_000
 _RANGE_BITS = 12
 
 
-def with_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
+def with_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per ``key``, with that key's count ``n_docs``.
 
-    The table is broadcast if it measures small enough. Otherwise each key is split by the hash
-    ``spread`` into as many parts as its count calls for.
+    The table is broadcast if it measures small enough. Otherwise each key is split into as many
+    parts as its count calls for, even if its rows are all alike.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key)
-    total = table.agg(F.sum("n_docs")).first()[0]
-    # At most 4096 keys can exceed this share of the rows, which bounds the broadcast below.
-    per_salt = max(ROWS_PER_SALT, total >> _RANGE_BITS)
-    sized = table.withColumn("salts", F.ceil(F.col("n_docs") / per_salt))
-    hot = F.broadcast(sized.where("salts > 1").select(key, "salts"))
-    salt = F.pmod(spread, F.coalesce("salts", F.lit(1)))
-    salted = rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
-    copies = sized.withColumn("salt", F.expr("explode(sequence(0L, salts - 1))"))
-    return salted.join(copies, [key, "salt"]).drop("salt", "salts")
+    return join_spread(rows, table, [key], size="n_docs", strategy="shuffle_hash")
 
 
 def hash_range(draw: Column | str) -> Column:

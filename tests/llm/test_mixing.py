@@ -5,8 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.llm import skew
 from meterflow.llm.mixing import Recipe, allocate, mix
-from tests.llm.support import documents, prose
+from meterflow.operators import hot_keys
+from tests.llm.support import documents, prose, tuples
 
 RECIPE = Recipe({"lang": {"aa": 1, "bb": 1, "cc": 0}, "source": {"web": 3}})
 
@@ -76,3 +78,13 @@ def test_awkward_and_empty_tables(awkward, empty):
     assert mix(empty, RECIPE).isEmpty()
     with pytest.raises(ValueError, match="negative"):
         Recipe({"lang": {"aa": -1}})
+
+
+def test_a_plan_too_large_to_broadcast_gives_the_same_mix(spark, monkeypatch):
+    rows = [(at, prose(at, 9), "aa", ("web", "web", "books", None)[at % 4]) for at in range(60)]
+    docs = documents(spark, rows + rows[:1] * 30)
+    recipe = Recipe({"source": {"web": 1, "books": 2}}, share=1.2, max_epochs=3)
+    broadcast = tuples(mix(docs, recipe))
+    monkeypatch.setattr(skew, "fits_broadcast", lambda table: False)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 7)
+    assert broadcast and tuples(mix(docs, recipe)) == broadcast
