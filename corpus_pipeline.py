@@ -14,7 +14,7 @@ from meterflow.llm.language import drop_unidentified, fit_language_model
 from meterflow.llm.mixing import mix
 from meterflow.llm.near_duplicates import drop_near_duplicates
 from meterflow.llm.queries import read_corpus
-from meterflow.llm.sharding import assign_shards, in_shard_order, shared_passage_links
+from meterflow.llm.sharding import assign_shards, in_shard_order, passage_group_links
 from meterflow.workspace import materialize, scratch
 
 
@@ -43,9 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def lay_out_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``shard`` and ``slot``, and put the rows in that order.
 
-    Documents that share a passage are kept together, so a shard that is held out leaks less.
+    Documents that share a passage of over 50 words, or their longest line, are kept together as far
+    as even shards allow, so a shard that is held out leaks less.
     """
-    return in_shard_order(assign_shards(docs, shared_passage_links(docs), recipes.SHARDS))
+    links = passage_group_links(docs, recipes.SHARDS)
+    return in_shard_order(assign_shards(docs, links, recipes.SHARDS))
 
 
 STAGES = [

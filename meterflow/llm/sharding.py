@@ -9,15 +9,31 @@ A hub's edges are dealt into parts once, and in each pass its label is copied to
 
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.arrays import (
+    SPLIT_AT_SPACE,
+    Ragged,
+    as_sets,
+    chunks,
+    offsets_of,
+    ranges,
+    shingle_hashes,
+    word_hashes,
+)
 from meterflow.llm.columns import packed, unpacked
 from meterflow.llm.skew import hash_range
+from meterflow.operators.components import connected_components
 from meterflow.operators.hot_keys import hot_key_parts, join_spread, parts_for
 from meterflow.operators.offsets import total_before, with_offset
 from meterflow.workspace import Scratch, materialize, scratch
 
+_PASSAGE_WORDS = 51
+_FINGERPRINT_WORDS = 32
+
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """Link each document whose text occurs more than once to the smallest id with that text."""
@@ -26,11 +42,65 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     return join_spread(digests, groups.where("n > 1"), ["digest"]).select("doc_id", "first")
 
 
-def shared_passage_links(docs: DataFrame) -> DataFrame:
-    """Like ``equal_text_links`` for each document's longest line, such as a quoted passage."""
+def _winnowed(texts: pa.Array) -> pa.Array:
+    """Each text's distinct fingerprints: the smallest shingle hash of every passage in it.
+
+    That hash depends on the passage alone, so all texts that hold the passage have it. After
+    Schleimer, Wilkerson and Aiken, "Winnowing" (2003).
+    """
+    words = word_hashes(texts, SPLIT_AT_SPACE)
+    shingles = shingle_hashes(words, _FINGERPRINT_WORDS)
+    smallest = shingles.values.copy()
+    for step in range(1, _PASSAGE_WORDS - _FINGERPRINT_WORDS + 1):
+        np.minimum(smallest[:-step], shingles.values[step:], out=smallest[:-step])
+    passages = np.maximum(words.lengths() - _PASSAGE_WORDS + 1, 0)
+    sets = as_sets(Ragged(smallest[ranges(shingles.offsets[:-1], passages)], offsets_of(passages)))
+    return pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.values.view(np.int64))
+
+
+def _fingerprints(docs: DataFrame) -> DataFrame:
+    """A row for each ``fingerprint`` of a document's passages, and one for its longest line."""
+
+    @F.arrow_udf("array<bigint>")
+    def winnowed(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_winnowed(chunk) for chunk in chunks(texts)])
+
     sized = F.transform(F.split("text", "\n"), lambda line: F.struct(F.octet_length(line), line))
     longest = F.array_max(sized).cast("struct<size: int, line: string>")["line"]
-    return equal_text_links(docs.select("doc_id", longest.alias("text")))
+    own = F.array_append(winnowed("text"), F.xxhash64(longest))
+    return docs.where("text IS NOT NULL").select("doc_id", F.explode(own).alias("fingerprint"))
+
+
+def shared_passage_links(docs: DataFrame) -> DataFrame:
+    """Link the documents that share a fingerprint to the smallest id that has it, each pair once.
+
+    A shared passage of over 50 words always gives a common fingerprint, wherever it lies in the
+    texts and however many hold it. One of 32 to 50 words may. Words are runs of anything but ASCII
+    white space, with A-Z in lower case. An equal longest line links too, whatever its length, which
+    serves short texts and scripts without spaces. Null texts link to nothing.
+    """
+    with scratch(docs.sparkSession) as work:
+        held = work.keep(_fingerprints(docs))
+        first, n = F.min("doc_id").alias("first"), F.count("*").alias("n")
+        shared = work.keep(held.groupBy("fingerprint").agg(first, n).where("n > 1"))
+        links = join_spread(held, shared, ["fingerprint"], size="n", strategy="shuffle_hash")
+        return materialize(links.select("doc_id", "first").distinct())
+
+
+def passage_group_links(docs: DataFrame, shards: int) -> DataFrame:
+    """Link each document to the smallest id that a chain of ``shared_passage_links`` reaches.
+
+    Propagation gathers such a star in one shard, whereas a chain can come to rest in pieces. A
+    group that outgrows one of the ``shards`` keeps its direct links, which show where to split it.
+    """
+    links = shared_passage_links(docs)
+    members = connected_components(links).toDF("doc_id", "first")
+    others = members.groupBy("first").count()
+    # Each of these groups has more than a shard's rows, so they are fewer than the shards.
+    oversized = F.broadcast(others.where(F.col("count") >= docs.count() // shards))
+    whole = members.join(oversized, "first", "left_anti")
+    split = members.join(oversized, "first", "left_semi").select("doc_id")
+    return join_spread(links, split, ["doc_id"], "left_semi").unionByName(whole)
 
 
 def _edges(nodes: DataFrame, links: DataFrame, work: Scratch) -> DataFrame:

@@ -3,16 +3,18 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 
+import corpus_pipeline
 from meterflow.llm.sharding import (
     _drawn,
     assign_shards,
     equal_text_links,
     in_shard_order,
+    passage_group_links,
     shared_passage_links,
 )
 from meterflow.llm.skew import hash_range
 from meterflow.operators import hot_keys
-from tests.llm.support import documents, tuples
+from tests.llm.support import documents, prose, tuples
 
 
 def assert_even_and_gapless(rows: list, shards: int) -> None:
@@ -73,6 +75,47 @@ def test_documents_are_linked_by_their_longest_line(spark):
     assert tuples(links) == [(0, 0), (1, 0)]
 
 
+def quoting(passage: str, seed: int) -> str:
+    """A text with ``passage`` inside a line that is not its longest."""
+    line = f"{prose(1000 + seed, seed % 23)} {passage} {prose(2000 + seed, seed % 7)}"
+    return "\n".join([line, prose(3000 + seed, 120)][:: 1 if seed % 3 else -1])
+
+
+def test_every_passage_of_over_fifty_words_links_wherever_it_lies(spark):
+    inside = [quoting(prose(at, 51), at) for at in range(100)]
+    across = [quoting(prose(at, 51).upper().replace(" ", "\n", 9), 100 + at) for at in range(100)]
+    brief = [quoting(prose(at, 31), 200 + at) for at in range(100)]
+    links = shared_passage_links(documents(spark, list(enumerate(inside + across + brief))))
+    assert tuples(links) == [(at, at % 100) for at in range(200)]
+
+
+def test_all_holders_of_all_passages_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 5)
+    common, rare = prose(1, 51), prose(2, 51)
+    texts = [rare, *(quoting(common, at) for at in range(60)), f"{common} {rare}"]
+    links = tuples(shared_passage_links(documents(spark, list(enumerate(texts)))))
+    assert {doc_id for doc_id, first in links if first == 0} == {0, 61}
+    assert {doc_id for doc_id, first in links if first == 1} == set(range(1, 62))
+
+
+def test_a_chain_of_passages_is_one_group_unless_it_outgrows_a_shard(spark):
+    ids = [*range(4), *range(10, 15)]
+    docs = documents(spark, [(at, f"{prose(at, 51)} {prose(at + 1, 51)}") for at in ids])
+    links = tuples(passage_group_links(docs, 2).where("doc_id != first"))
+    assert links == [(1, 0), (2, 0), (3, 0), (11, 10), (12, 11), (13, 12), (14, 13)]
+
+
+def test_documents_that_quote_one_passage_share_a_shard(spark):
+    texts = [quoting(prose(at % 10 if at < 30 else at, 51), at) for at in range(640)]
+    rows = corpus_pipeline.lay_out_shards(spark, documents(spark, list(enumerate(texts))), "")
+    assert len({(row.doc_id % 10, row.shard) for row in rows.collect() if row.doc_id < 30}) == 10
+
+
+def test_passage_links_of_awkward_and_empty_tables(awkward, empty):
+    assert tuples(shared_passage_links(awkward)) == [(4, 4), (5, 5), (6, 4), (None, 5)]
+    assert shared_passage_links(empty).isEmpty()
+
+
 def test_awkward_and_empty_tables(awkward, empty):
     rows = assign_shards(awkward, equal_text_links(awkward), 3).collect()
     assert_even_and_gapless(rows, 3)
