@@ -7,12 +7,16 @@ Items are partitioned by their number of shingles, in powers of two. A partition
 how many minimum hashes its items keep: a few more than a containing document may lack, so none is
 missed. Its largest kept hash fixes how much of a document has to be looked up there. Documents
 that hit enough of a sketch are then verified on the item's full shingle set.
+
+An item of fewer words than a shingle is one shingle of its own width. Each such width has its own
+partition, which documents probe with their runs of that many words.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +64,15 @@ def _words(texts: pa.Array) -> Ragged:
     return word_hashes(plain, SPLIT_AT_PUNCTUATION)
 
 
+def _item_sets(words: Ragged, width: int) -> Ragged:
+    """Each item's shingles. A shorter item is hashed as a document's run of as many words is."""
+    shingles = shingle_hashes(words, width)
+    for fewer in range(1, width):
+        short = np.flatnonzero(words.lengths() == fewer)
+        shingles.values[shingles.offsets[short]] = shingle_hashes(words.take(short), fewer).values
+    return as_sets(shingles)
+
+
 class _Partition:
     """The bottom-k MinHash sketches of the items with at most ``upper`` shingles."""
 
@@ -81,32 +94,38 @@ class _Partition:
 
 
 class _Index:
-    """One block of the benchmark: its items' shingle sets, and their sketches by size."""
+    """One block of the benchmark: its items' shingle sets, and their sketches by width and size."""
 
     def __init__(self, items: pa.Table, search: Search):
-        values, sizes, usable = [], [], []
+        values, sizes, n_words = [], [], []
         for texts in chunks(items["text"].combine_chunks()):
             words = _words(texts)
-            sets = as_sets(shingle_hashes(words, search.width))
+            sets = _item_sets(words, search.width)
             values.append(sets.values)
             sizes.append(sets.lengths())
-            usable.append(words.lengths() >= search.width)
+            n_words.append(words.lengths())
         self.search, self.item_ids = search, items["item_id"].combine_chunks()
         self.sets = Ragged(np.concatenate(values), offsets_of(np.concatenate(sizes)))
 
-        indexed = np.flatnonzero(np.concatenate(usable))
-        uppers = 2 ** np.ceil(np.log2(self.sets.lengths()[indexed])).astype(int)
-        self.partitions = [
-            _Partition(self.sets, indexed[uppers == upper], upper, search)
-            for upper in np.unique(uppers)
-        ]
+        widths = np.minimum(np.concatenate(n_words), search.width)
+        self.partitions = {
+            width: self._by_size(np.flatnonzero(widths == width))
+            for width in np.unique(widths[widths > 0]).tolist()
+        }
         self.maybe_minimum = np.zeros(int(_FILTER_MASK) + 1, bool)
-        for partition in self.partitions:
+        for partition in chain.from_iterable(self.partitions.values()):
             self.maybe_minimum[partition.minima & _FILTER_MASK] = True
 
-    def _verified(self, hashes: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    def _by_size(self, items: np.ndarray) -> list[_Partition]:
+        uppers = 2 ** np.ceil(np.log2(self.sets.lengths()[items])).astype(int)
+        return [
+            _Partition(self.sets, items[uppers == upper], upper, self.search)
+            for upper in np.unique(uppers)
+        ]
+
+    def _verified(self, hashes: np.ndarray, probes: np.ndarray, width: int) -> np.ndarray:
         """Rows of (item, shared shingles, its shingles) for the items that one document holds."""
-        items = np.concatenate([part.candidates(probes) for part in self.partitions])
+        items = np.concatenate([part.candidates(probes) for part in self.partitions[width]])
         if not len(items):
             return np.empty((0, 3), np.int64)
         sets = self.sets.take(items)
@@ -114,15 +133,16 @@ class _Index:
         return np.stack([items, shared, sizes], 1)[sizes - shared <= self.search.may_lack(sizes)]
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        shingles = shingle_hashes(_words(texts), self.search.width)
-        slots = (shingles.values & _FILTER_MASK).view(np.int64)
-        probing = Ragged(self.maybe_minimum[slots], shingles.offsets)
-        counts, found = np.zeros(len(texts), np.int64), [np.empty((0, 3), np.int64)]
-        for doc in np.flatnonzero(probing.sums(probing.values)):
-            own = shingles.row(doc)
-            found.append(self._verified(own, np.unique(own[probing.row(doc)])))
-            counts[doc] = len(found[-1])
-        items, shared, sizes = np.concatenate(found).T
+        words, by_doc = _words(texts), [[] for _ in range(len(texts))]
+        for width in self.partitions:
+            shingles = shingle_hashes(words, width)
+            slots = (shingles.values & _FILTER_MASK).view(np.int64)
+            probing = Ragged(self.maybe_minimum[slots], shingles.offsets)
+            for doc in np.flatnonzero(probing.sums(probing.values)):
+                own = shingles.row(doc)
+                by_doc[doc].append(self._verified(own, np.unique(own[probing.row(doc)]), width))
+        counts = np.array([sum(map(len, found)) for found in by_doc], np.int64)
+        items, shared, sizes = np.concatenate([np.empty((0, 3), np.int64), *chain(*by_doc)]).T
         fields = pa.StructArray.from_arrays(
             [self.item_ids.take(items), shared, sizes], ["item_id", "n_shared", "n_shingles"]
         )
@@ -154,9 +174,10 @@ def find_contamination(
     """``doc_id``, ``item_id``, ``n_shared``, ``n_shingles`` and ``containment`` of every match.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case and punctuation do not count.
-    Items of fewer words than a shingle are no evidence and match nothing, nor do null or empty
-    texts. Repeated items count once and repeated documents each time. Null ids are passed on, other
-    columns are ignored, and an empty table on either side gives no rows. No document is shuffled.
+    An item of fewer words than a shingle is one shingle, and matches wherever all its words stand
+    in a row, however common the phrase. Null and wordless texts match nothing. Repeated items count
+    once and repeated documents each time. Null ids are passed on, other columns are ignored, and an
+    empty table on either side gives no rows. No document is shuffled.
     """
     found = [docs.select("doc_id", F.inline(probe)) for probe in _probes(benchmark, search)]
     containment = F.col("n_shared") / F.col("n_shingles")

@@ -35,11 +35,15 @@ WITH worded AS (
         regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pM\pN]+') AS words
     FROM (SELECT false, doc_id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark) AS texts(is_item, id, text)
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id, unnest([
-        concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])
-        FOR i IN range(1, len(words) - 3)]) AS shingle
-    FROM worded
+        concat_ws(' ', words[i],
+            if(width > 1, words[i + 1], NULL), if(width > 2, words[i + 2], NULL),
+            if(width > 3, words[i + 3], NULL), if(width > 4, words[i + 4], NULL))
+        FOR i IN range(1, len(words) - width + 2)]) AS shingle
+    FROM worded, widths WHERE NOT is_item OR width = least(len(words), 5)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles
     FROM shingles WHERE is_item

@@ -1,6 +1,8 @@
+import duckdb
 import pytest
 
 from meterflow.llm.decontamination import Search, decontaminate, find_contamination
+from meterflow.llm.definitions import BENCHMARK_CONTAINMENT
 from tests.llm.support import documents, edited, prose, tuples
 
 
@@ -36,7 +38,34 @@ def test_search_finds_exactly_what_brute_force_does(spark, search):
 def test_case_punctuation_and_layout_hide_nothing(spark):
     items = benchmark(spark, ["Which way is the große Straße, then?", "the end", "", None])
     docs = documents(spark, [(1, "so “WHICH way\nis—the GROSSE** STRASSE then”"), (2, "the end")])
-    assert tuples(find_contamination(docs, items.union(items))) == [(1, 0, 3, 3, 1.0)]
+    found = find_contamination(docs, items.union(items))
+    assert tuples(found) == [(1, 0, 3, 3, 1.0), (2, 1, 1, 1, 1.0)]
+
+
+def test_short_items_match_as_whole_word_sequences(spark):
+    # Made-up benchmark questions, and made-up documents that quote or nearly quote them.
+    question = "小明有三个苹果，吃了一个，还剩几个？"
+    short = ["Zorblat", "red fox", question, "Who built the mill?"]
+    items = benchmark(spark, [*short, prose(1), "?!"])
+    texts = [
+        f"{prose(2)} WHO built\nthe mill, {prose(1)} red fox, red fox",
+        "zorblat",
+        f"题目：{question}答案是两个。",
+        "zorblats, fox red, who built the old mill, red",
+        "fox who built the",
+        "?!",
+        None,
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    matches = [(0, 1, 1), (0, 3, 1), (0, 4, 56), (1, 0, 1), (2, 2, 1)]
+    expected = [(doc, item, n, n, 1.0) for doc, item, n in matches]
+    assert tuples(find_contamination(docs, items)) == expected
+    assert tuples(find_contamination(docs, items, Search(block_bytes=200))) == expected
+    assert tuples(decontaminate(docs, items).select("doc_id")) == [(3,), (4,), (5,), (6,)]
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.toArrow())
+        connection.register("benchmark", items.toArrow())
+        assert sorted(connection.sql(BENCHMARK_CONTAINMENT).fetchall()) == expected
 
 
 def test_awkward_and_empty_tables(spark, awkward, empty):
