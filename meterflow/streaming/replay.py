@@ -50,5 +50,5 @@ def replay_responses(responses: DataFrame, job: Job, batches: int = BATCHES) ->
     spark = responses.sparkSession
     folder = new_folder(spark, "replay")
     for part in slices(responses, "payload_id", batches):
-        land_responses(part, f"{folder}/landing")
+        land_responses(part, f"{folder}/landing", compress=True)
         drain(job(stream_landing(spark, f"{folder}/landing")), f"{folder}/checkpoint")

@@ -46,6 +46,14 @@ def test_landed_responses_read_back_unchanged(spark, tmp_path):
     assert rows_of(read_landing(spark, str(tmp_path)), *responses.columns) == rows_of(responses)
 
 
+def test_compressed_responses_read_back_beside_plain_ones(spark, tmp_path):
+    responses = payloads(spark, *(response(1, meter=code, body=code) for code in CODES))
+    land_responses(responses.where("payload_id = 1"), str(tmp_path))
+    land_responses(responses.where("payload_id > 1"), str(tmp_path), compress=True)
+    assert {file.suffix for file in tmp_path.glob("*/part-*")} == {".json", ".gz"}
+    assert rows_of(read_landing(spark, str(tmp_path)), *responses.columns) == rows_of(responses)
+
+
 def test_delimited_text_reads_back_unchanged(spark, readings, tmp_path):
     folder = str(tmp_path / "export")
     write_delimited(readings, folder)
