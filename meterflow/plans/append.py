@@ -21,6 +21,7 @@ from meterflow.operators.merge import (
     storable,
 )
 from meterflow.operators.sequence import with_day
+from meterflow.operators.sieve import maybe_on_days
 from meterflow.plans.rebuild import rebuild_after_change
 from meterflow.schema import READING_COLUMNS, READING_KEY, REGISTERS
 from meterflow.session import concurrently
@@ -48,7 +49,8 @@ def report_rejected(store: Store, run_id: str, rows: DataFrame, origin: Sequence
 
 def absent_from_store(store: Store, batch: Batch, order: Sequence[str]) -> DataFrame:
     """The batch's first row of each key that is not stored. Only the batch's days are read."""
-    return new_readings(batch.rows, store.raw.snapshot(batch.days), order)
+    stored = maybe_on_days(store.raw.snapshot(batch.days), batch.rows.select(*READING_KEY))
+    return new_readings(batch.rows, stored, order)
 
 
 def append_batch(store: Store, batch: Batch, order: Sequence[str]) -> Appended:

@@ -36,10 +36,13 @@ def _between_days(raw: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def readings_to_rebuild(store: Store, meter_days: DataFrame) -> tuple[DataFrame, list[str]]:
-    """For ``with_adjacent_days`` rows, the readings that rebuild them, and their grid cells."""
+    """For ``with_adjacent_days`` rows, the readings that rebuild them, and their grid cells.
+
+    A few other meter-days' readings may come along, which changes nothing for ``resample_days``.
+    """
     cells = (store.grid.cell(), store.raw.cell(), store.raw.cell("previous_day"))
     targets, own, earlier = meter_days.agg(*map(F.collect_set, cells)).first()
-    return on_days(store.raw.read_cells({*own, *earlier}), needed_days(meter_days)), targets
+    return maybe_on_days(store.raw.read_cells({*own, *earlier}), needed_days(meter_days)), targets
 
 
 def readings_for_range(

@@ -10,10 +10,10 @@ import pytest
 from meterflow import workspace
 from meterflow.operators import sieve
 from meterflow.operators.resample import resample_daily
-from meterflow.plans import rebuild
+from meterflow.plans import append, load, rebuild
 from meterflow.sources import table as tables
 from meterflow.sources.store import Store
-from tests.support.build import raw, reading, rows_of, staged
+from tests.support.build import fleet, item, on, payloads, raw, reading, response, rows_of, staged
 
 SLOTS = ("meter_id", "ts", "power_total", "is_interpolated")
 TIMES = [f"0{day} {hour:02}:00" for day in (1, 2, 3, 4, 5) for hour in range(6)]
@@ -96,3 +96,14 @@ def test_a_crowded_bitmap_loses_no_slot_and_files_do_not_pile_up(history, monkey
         n_files.append(history.grid.files().where("cell = 'day=2025-12-02'").count())
     assert n_files == [2, 1]
     assert_slots_are_current(history)
+
+
+def test_a_load_does_not_shuffle_the_stored_readings_of_other_meters(spark, history):
+    sent = (response(day, item(f"0{day} 06:00", -1), meter="M7") for day in (4, 5))
+    run = load.stage_run(history, fleet(spark, "M7"), payloads(spark, *sent), on(5))
+    with shuffles(spark) as counts:
+        load.finish_run(run)
+        late = staged(spark, *(reading(f"0{day} 07:00", -1, "M7") for day in (1, 2, 3)))
+        assert append.append_if_absent(history, late, ["arrival_id"]).n_rows == 3
+    assert 0 < sum(counts) < N_READINGS / 4
+    assert rows_of(history.grid.read(), "power_total") == [(-1,)] * 2 + [(7,)] * 24
