@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from meterflow.defaults import FILE_BYTES
 from meterflow.functions.times import day_of, instant
 from meterflow.operators.merge import anti_join_existing
+from meterflow.operators.sieve import maybe_on_days, surely_off_days
 from meterflow.plans.append import new_run_id
-from meterflow.schema import RAW_COLUMNS
+from meterflow.schema import RAW_COLUMNS, READING_KEY
 from meterflow.sources.store import Store
 from meterflow.workspace import distinct_values, scratch
 
 
 def _add_missing(store: Store, readings: DataFrame) -> None:
     stored = store.raw.snapshot(distinct_values(readings, day_of()))
-    store.raw.append(anti_join_existing(readings.select(*RAW_COLUMNS), stored))
+    offered = readings.select(*RAW_COLUMNS)
+    absent = anti_join_existing(maybe_on_days(offered, stored), stored)
+    store.raw.append(absent, surely_off_days(offered, stored))
 
 
 def restore_interrupted(store: Store) -> None:
@@ -54,6 +57,12 @@ def compact_store(store: Store, file_bytes: int = FILE_BYTES) -> set[str]:
         files = raw.files().where(F.col("cell").isin([c for c, n in scattered.items() if n > 1]))
 
 
+def _staying(stored: DataFrame, latest: DataFrame, cutoff: datetime) -> DataFrame:
+    """The readings from ``cutoff`` on, and those whose key is among the ``latest`` before it."""
+    last = maybe_on_days(stored, latest).join(latest.hint("merge"), list(READING_KEY), "left_semi")
+    return stored.where(F.col("ts") >= instant(cutoff)).unionByName(last)
+
+
 def archive_history(store: Store, archive: Store, cutoff: datetime) -> int:
     """Move the readings before ``cutoff`` to the archive's raw table, and return their number.
 
@@ -66,12 +75,16 @@ def archive_history(store: Store, archive: Store, cutoff: datetime) -> int:
     raw = store.raw
     old = raw.snapshot().where((F.col("day") <= cutoff.date()) & (F.col("ts") < instant(cutoff)))
     with scratch(store.spark) as work:
-        latest = old.groupBy("meter_id").agg(F.max("ts").alias("ts"))
-        moved = work.keep(anti_join_existing(old, latest))
-        if cells := raw.cells_of(moved):
+        latest = work.keep(old.groupBy("meter_id").agg(F.max("ts").alias("ts")))
+        # Only each meter's last day needs a join. Its earlier ones go whole, from file to file.
+        of_last_days = anti_join_existing(maybe_on_days(old, latest), latest)
+        of_last_days = work.keep(of_last_days.hint("rebalance", "day"))
+        moved = surely_off_days(old, latest).unionByName(of_last_days)
+        n_moved, cells = moved.agg(F.count("*"), F.collect_set(raw.cell())).first()
+        if cells:
             _add_missing(archive, moved)
-            remaining = work.keep(anti_join_existing(raw.read_cells(cells), moved))
+            remaining = work.keep(_staying(raw.read_cells(cells), latest, cutoff))
             raw.touch_all_days()
             with _safeguarded(store, remaining):
                 raw.replace_cells(remaining, cells)
-        return moved.count()
+        return n_moved

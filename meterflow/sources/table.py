@@ -109,12 +109,13 @@ class Table:
     def partitions(self) -> list[str]:
         return sorted(set(map(_partition_of, self.cells())))
 
-    def append(self, rows: DataFrame) -> Row:
+    def append(self, rows: DataFrame, grouped: DataFrame | None = None) -> Row:
         """Add the rows and return their ``n_rows``, ``partitions`` and ``cells``.
 
-        Columns that the rows lack take their defaults.
+        Columns that the rows lack take their defaults. ``grouped`` are further rows that already
+        lie together by partition, as those of another table do; they are not shuffled.
         """
-        return self._insert("INTO", self._clustered(rows))
+        return self._insert("INTO", self._placed(rows, grouped))
 
     def replace(
         self, rows: DataFrame, partitions: Collection = (), *, grouped: bool = False

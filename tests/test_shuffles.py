@@ -10,10 +10,21 @@ import pytest
 from meterflow import workspace
 from meterflow.operators import sieve
 from meterflow.operators.resample import resample_daily
-from meterflow.plans import append, load, rebuild
+from meterflow.plans import append, load, rebuild, upkeep
 from meterflow.sources import table as tables
 from meterflow.sources.store import Store
-from tests.support.build import fleet, item, on, payloads, raw, reading, response, rows_of, staged
+from tests.support.build import (
+    at,
+    fleet,
+    item,
+    on,
+    payloads,
+    raw,
+    reading,
+    response,
+    rows_of,
+    staged,
+)
 
 SLOTS = ("meter_id", "ts", "power_total", "is_interpolated")
 TIMES = [f"0{day} {hour:02}:00" for day in (1, 2, 3, 4, 5) for hour in range(6)]
@@ -107,3 +118,15 @@ def test_a_load_does_not_shuffle_the_stored_readings_of_other_meters(spark, hist
         assert append.append_if_absent(history, late, ["arrival_id"]).n_rows == 3
     assert 0 < sum(counts) < N_READINGS / 4
     assert rows_of(history.grid.read(), "power_total") == [(-1,)] * 2 + [(7,)] * 24
+
+
+def test_archiving_shuffles_only_the_last_day_of_each_meter(spark, history, new_store):
+    archive = new_store()
+    archive.raw.append(history.raw.read().where("id = 1"))
+    with shuffles(spark) as counts:
+        n_moved = upkeep.archive_history(history, archive, at("05 02:00"))
+    assert 0 < sum(counts) < N_READINGS
+    staying = [(at(ts),) for ts in TIMES[-5:] for _ in range(N_METERS)]
+    assert rows_of(history.raw.read(), "ts") == staying and n_moved == N_READINGS - len(staying)
+    both = history.raw.read().union(archive.raw.read())
+    assert rows_of(both, "id") == [(n + 1,) for n in range(N_READINGS)]
