@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.aggregates import first_row, last_row
 from meterflow.functions.numbers import any_not_finite
 from meterflow.operators.hot_keys import join_spread
+from meterflow.operators.sieve import maybe_on_days, surely_off_days
 from meterflow.schema import MEASURES, READING_COLUMNS, READING_KEY
 
 LOAD_ORDER = ("fetch_date", "payload_id", "pos")
@@ -96,6 +97,13 @@ def correction_changes(corrections: DataFrame, stored: DataFrame, arrival: str)
     )
 
 
+def with_actions(stored: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add ``day``, and the ``action`` that a merge reported for the key or else 'unchanged'."""
+    touched = maybe_on_days(stored, actions).join(actions.hint("merge"), list(READING_KEY), "left")
+    everything = touched.unionByName(surely_off_days(stored, actions), allowMissingColumns=True)
+    return everything.fillna("unchanged", ["action"])
+
+
 def dedup_first(history: DataFrame, order: str = "id") -> DataFrame:
     """The first whole row of each key, with its number of copies and of distinct versions."""
     versions = history.groupBy(*READING_COLUMNS).agg(

@@ -14,6 +14,7 @@ from meterflow.functions.times import day_of
 from meterflow.operators.clean import clean_items, drop_untimed, round_columns
 from meterflow.operators.merge import (
     LOAD_ORDER,
+    anti_join_existing,
     correction_changes,
     label_outcomes,
     new_readings,
@@ -21,7 +22,7 @@ from meterflow.operators.merge import (
     storable,
 )
 from meterflow.operators.sequence import with_day
-from meterflow.operators.sieve import maybe_on_days
+from meterflow.operators.sieve import maybe_on_days, surely_off_days
 from meterflow.plans.rebuild import rebuild_after_change
 from meterflow.schema import READING_COLUMNS, READING_KEY, REGISTERS
 from meterflow.session import concurrently
@@ -129,10 +130,12 @@ def upsert_corrections(
     of 'inserted' or 'updated'. With ``rebuild`` the 30-minute table is brought up to date too.
     """
     stored = store.raw.read_cells(store.raw.cells_of(with_day(corrections)))
-    changes = materialize(with_day(correction_changes(corrections, stored, arrival)))
+    concerned = maybe_on_days(stored, corrections.select(*READING_KEY))
+    changes = materialize(with_day(correction_changes(corrections, concerned, arrival)))
     cells = store.raw.cells_of(changes)
-    unchanged = store.raw.read_cells(cells).join(changes, list(READING_KEY), "left_anti")
-    store.raw.replace_cells(unchanged.unionByName(changes), cells)
+    around = store.raw.read_cells(cells)
+    unchanged = anti_join_existing(maybe_on_days(around, changes), changes)
+    store.raw.replace_cells(unchanged.unionByName(changes), cells, surely_off_days(around, changes))
     if rebuild:
         # All corrected days, because a repeat after a stop between the writes finds no changes.
         rebuild_after_change(store, storable(corrections))

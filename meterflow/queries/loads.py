@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.analytics.coverage import stored_per_day
 from meterflow.defaults import SHARDS
 from meterflow.functions.times import day_of
+from meterflow.operators.merge import with_actions
 from meterflow.plans import append, load, repair
 from meterflow.queries.dates import RUN_DATES, TODAY
 from meterflow.queries.working_copy import GRID, RAW, store_and_landing, stored_slots, working_store
@@ -96,8 +97,7 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir, RAW, shards=SHARDS)
     staged = read_table(spark, data_dir, "staged_readings")
     actions = append.upsert_corrections(store, staged, "arrival_id")
-    merged = store.raw.read().join(actions, list(READING_KEY), "left")
-    return merged.selectExpr(*READING_COLUMNS, "coalesce(action, 'unchanged') AS action")
+    return with_actions(store.raw.read(), actions).select(*READING_COLUMNS, "action")
 
 
 def migrate_legacy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from meterflow import workspace
 from meterflow.operators import sieve
+from meterflow.operators.merge import with_actions
 from meterflow.operators.resample import resample_daily
 from meterflow.plans import append, load, rebuild, upkeep
 from meterflow.sources import table as tables
@@ -130,3 +131,14 @@ def test_archiving_shuffles_only_the_last_day_of_each_meter(spark, history, new_
     assert rows_of(history.raw.read(), "ts") == staying and n_moved == N_READINGS - len(staying)
     both = history.raw.read().union(archive.raw.read())
     assert rows_of(both, "id") == [(n + 1,) for n in range(N_READINGS)]
+
+
+def test_corrections_shuffle_only_their_own_meter_days(spark, history):
+    sent = staged(spark, reading("02 01:00", -1, "M7"), reading("03 01:10", -2, "M8"))
+    with shuffles(spark) as counts:
+        actions = append.upsert_corrections(history, sent, "arrival_id")
+        merged = workspace.materialize(with_actions(history.raw.read(), actions))
+    assert 0 < sum(counts) < N_READINGS / 10
+    changed = merged.where("action != 'unchanged'")
+    assert rows_of(changed, "power_total", "action") == [(-2, "inserted"), (-1, "updated")]
+    assert merged.count() == merged.select("id").distinct().count() == N_READINGS + 1
