@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.schema import RAW_COLUMNS, TABLE_SCHEMAS
 
+ROWS_PER_FILE = 100_000
+"""Fields may hold line breaks, so one task has to read a whole file. This keeps that short."""
+
 _FORMAT = {
     "sep": "\t",
     "lineSep": "\n",
@@ -17,7 +20,8 @@ _FORMAT = {
 
 def write_delimited(readings: DataFrame, folder: str) -> None:
     """Write the readings to ``folder``, which must not exist yet. Nulls are empty fields."""
-    readings.selectExpr(*RAW_COLUMNS).write.options(**_FORMAT).csv(folder)
+    writer = readings.selectExpr(*RAW_COLUMNS).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.options(**_FORMAT).csv(folder)
 
 
 def read_delimited(spark: SparkSession, folder: str) -> DataFrame:

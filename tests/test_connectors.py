@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql.types import StructType
 
 from meterflow.schema import RAW_COLUMNS, TABLE_SCHEMAS
+from meterflow.sources import delimited
 from meterflow.sources.database import DatabaseTable
 from meterflow.sources.delimited import read_delimited, write_delimited
 from meterflow.sources.landing import land_responses, read_landing
@@ -62,6 +63,14 @@ def test_delimited_text_reads_back_unchanged(spark, readings, tmp_path):
     assert header.split("\t") == list(RAW_COLUMNS)
 
 
+def test_a_long_partition_is_exported_as_several_files(spark, readings, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", len(CODES))
+    folder = tmp_path / "export"
+    write_delimited(readings.coalesce(1), str(folder))
+    assert len(list(folder.glob("*.csv"))) == len(TIMES)
+    assert rows_of(read_delimited(spark, str(folder))) == rows_of(readings)
+
+
 def test_an_export_never_overwrites(readings, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_delimited(readings, str(tmp_path))
