@@ -57,10 +57,17 @@ def _rounded(readings: DataFrame) -> DataFrame:
 
 
 def first_per_bucket(readings: DataFrame, step: timedelta = STEP) -> DataFrame:
-    """The earliest whole reading of each clock ``bucket``, and the bucket's ``n_readings``."""
-    buckets = readings.groupBy("meter_id", time_bucket("ts", step).alias("bucket"))
-    earliest = first_row(["ts", *_measures(readings)], "ts")
-    return buckets.agg(*earliest, F.count("*").alias("n_readings"))
+    """The earliest whole reading of each clock ``bucket``, and the bucket's ``n_readings``.
+
+    Most buckets hold a single reading, so aggregating before the shuffle would only make each task
+    hold all that it scans. The readings are therefore dealt out by bucket first, and then sorted.
+    """
+    bucketed = _series(readings).withColumn("bucket", time_bucket("ts", step))
+    in_order = Window.partitionBy("meter_id", "bucket").orderBy(F.asc_nulls_last("ts"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"place": F.row_number().over(in_order), "n_readings": F.count("*").over(whole)}
+    earliest = bucketed.repartition("meter_id", "bucket").withColumns(ranks).where("place = 1")
+    return earliest.select("meter_id", "bucket", "ts", *_measures(readings), "n_readings")
 
 
 def range_horizon(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -80,6 +80,11 @@ def test_bodies_are_parsed_in_one_place(plan_of):
     assert sum("from_json" in line for line in plan_of("clean_readings").splitlines()) == 1
 
 
+def test_thinning_holds_no_readings_in_the_tasks_that_scan(plan_of):
+    _, scanning = plan_of("first_per_bucket").split("Exchange")
+    assert "FileScan" in scanning and not re.search("Aggregate|Sort", scanning)
+
+
 def test_repeated_keys_are_thinned_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("net_energy_daily"))
 
