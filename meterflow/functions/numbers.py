@@ -22,7 +22,9 @@ def coerce_numeric(value: Column) -> Column:
     # Of the JSON types only a string casts to binary; asking for the type by name is far slower.
     is_string = value.try_cast("binary").isNotNull()
     digits = F.regexp_extract(value.cast("string"), _NUMBER, 1)
-    return F.when(is_string, digits.try_cast("double")).otherwise(value.try_cast("double"))
+    by_type = F.when(is_string, digits.try_cast("double")).otherwise(value.try_cast("double"))
+    # Only a number's JSON text reads as a double, and printing a variant is faster than casting it.
+    return F.coalesce(F.to_json(value).try_cast("double"), by_type)
 
 
 def phase_average(a: str, b: str, c: str) -> Column:

@@ -195,13 +195,19 @@ class Table:
         gathered = self._clustered(rows)
         return gathered if grouped is None else self._with_shard(grouped).unionByName(gathered)
 
+    def _observed_cells(self) -> Column:
+        """The cells of the written rows. Each is named once, as naming it for every row is slow."""
+        name = " || '/' || ".join(f"'{level}=' || string(own.{level})" for level in self._levels)
+        cells = f"collect_set(struct({', '.join(self._levels)}))"
+        return F.expr(f"filter(transform({cells}, own -> {name}), cell -> cell IS NOT NULL)")
+
     def _insert(self, how: str, rows: DataFrame, *metrics: Column) -> Row:
         written = Observation()
         observed = rows.observe(
             written,
             F.count("*").alias("n_rows"),
             observed_values(self.partition).alias("partitions"),
-            observed_values(self.cell()).alias("cells"),
+            self._observed_cells().alias("cells"),
             *metrics,
         )
         # Hadoop commits every finished task it finds under its attempt number, even those that a

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterflow.analytics.source_audit import field_profile, responses_without_items
-from meterflow.functions.numbers import round_final, round_ingest
+from meterflow.functions.numbers import coerce_numeric, round_final, round_ingest
 from meterflow.operators.clean import clean_items, clean_readings
 from meterflow.operators.responses import count_items, page_items, scan_items
 from meterflow.schema import ITEM_FIELDS, MEASURES
@@ -210,3 +210,15 @@ def test_ingest_rounding_equals_python_for_any_double(spark, values):
 def test_final_rounding_takes_halves_away_from_zero(spark):
     rounded = computed(spark, [0.125, -0.125, 0.975, 1.1, None, math.inf], round_final("x"))
     assert rounded == [0.13, -0.13, 0.98, 1.1, None, math.inf]
+
+
+def test_json_numbers_are_read_exactly_and_before_any_test_of_their_type(spark, capsys):
+    rng = random.Random(3)
+    numbers = ["0", "-7", "1e3", "1E-400", "1e999", "-1e999", "9007199254740993", "1" * 45]
+    numbers += [f"{rng.uniform(-1e6, 1e6):.{rng.randrange(25)}f}" for _ in range(2000)]
+    others = {"true": 1, "false": 0, '" 1.5"': 1.5, '"true"': None, "null": None, "[1]": None}
+    texts = spark.createDataFrame([(text,) for text in (*numbers, *others)], "text STRING")
+    read = texts.withColumn("value", F.parse_json("text")).select(coerce_numeric(F.col("value")))
+    read.toDF("number").explain()
+    assert "coalesce(" in capsys.readouterr().out.partition("CASE WHEN")[0]
+    assert read.toArrow()[0].to_pylist() == [*map(float, numbers), *others.values()]
