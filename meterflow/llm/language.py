@@ -203,12 +203,8 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     return ranked.where(within).toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
-def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
-
-    Without any, the model answers ``und`` with score 0 and rejects only texts without a letter.
-    """
-    sample, buckets = _sample(labelled, training), 2**_BUCKET_BITS
+def _fitted(sample: pa.Table, training: Training) -> LanguageModel:
+    buckets = 2**_BUCKET_BITS
     unseen = np.zeros(buckets, bool)
     if not len(sample):
         return LanguageModel([UNDETERMINED], np.zeros((1, buckets)), np.zeros((1, 1)), unseen)
@@ -232,6 +228,17 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     return model
 
 
+def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
+    """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
+
+    Without any, the model answers ``und`` with score 0 and rejects only texts without a letter.
+    """
+    model = _fitted(_sample(labelled, training), training)
+    # Arrow would keep the freed working memory, many times the sample, through all later jobs.
+    pa.default_memory_pool().release_unused()
+    return model
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its calibrated ``score`` and ``rejected``, from the whole text alone.
 

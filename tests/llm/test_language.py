@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -68,3 +70,13 @@ def test_awkward_and_empty_tables(model, awkward, empty):
     assert (kept.columns, kept.count()) == (awkward.columns, 8)
     assert identify_languages(empty, model).isEmpty()
     assert drop_unidentified(awkward, fit_language_model(empty)).count() == 9
+
+
+def test_fitting_hands_back_its_memory_once_the_sample_is_freed(spark, monkeypatch):
+    labelled = documents(spark, [(at, prose(at, lang="aa"), "aa") for at in range(20)])
+    pool, held = pa.default_memory_pool(), []
+    watched = SimpleNamespace(release_unused=lambda: held.append(pool.bytes_allocated()))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: watched)
+    before = pool.bytes_allocated()
+    fit_language_model(labelled, Training(steps=5))
+    assert len(held) == 1 and held[0] <= before
