@@ -27,7 +27,9 @@ def _add_missing(store: Store, readings: DataFrame) -> None:
 def restore_interrupted(store: Store) -> None:
     """Put back the readings of any files that a stopped job had removed but not yet replaced."""
     if copies := store.safety_copy.partitions():
-        _add_missing(store, store.safety_copy.read())
+        saved = store.safety_copy.read().select(*RAW_COLUMNS)
+        stored = store.raw.snapshot(distinct_values(saved, day_of()))
+        store.raw.append(anti_join_existing(saved, stored))
         store.safety_copy.drop_partitions(copies)
 
 
